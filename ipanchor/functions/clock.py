@@ -23,6 +23,11 @@ def elapsed_ms(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} AS DECIMAL(20)) - CAST({start} AS DECIMAL(20))")
 
 
+def seen_between(first: str = "min_ts", last: str = "max_ts") -> list[Column]:
+    """Aggregates for ``min_ts`` and ``max_ts``, by default over rows that already have them."""
+    return [F.min(first).alias("min_ts"), F.max(last).alias("max_ts")]
+
+
 def arrival_day(ptime: str = "ptime") -> Column:
     """The day, ``yyyyMMdd``, of an arrival hour."""
     return floor_div(ptime, 100)

@@ -28,13 +28,19 @@ def cleaned_position() -> dict[str, Column]:
     }
 
 
-def mean_position() -> list[Column]:
+def mean_position(weight: str | None = None) -> list[Column]:
     """Aggregates for the mean latitude and longitude, each skipping its own nulls.
 
     The mean of equal values is that value exactly, where a sum would drift in the last bits. Rows
     of one network therefore keep one position and can be grouped by it again later.
     """
-    return [F.expr(f"IF(min({c}) = max({c}), min({c}), avg({c})) AS {c}") for c in POSITION]
+
+    def mean(c: str) -> str:
+        if weight is None:
+            return f"avg({c})"
+        return f"sum({c} * {weight}) / sum(IF({c} IS NULL, NULL, {weight}))"
+
+    return [F.expr(f"IF(min({c}) = max({c}), min({c}), {mean(c)}) AS {c}") for c in POSITION]
 
 
 def bounding_box() -> list[Column]:

@@ -60,11 +60,11 @@ class Surface:
         arc = f"{diameter} * nanvl(asin({chord} / {diameter}), pi() / 2)"
         return f"IF({chord} < {RESOLUTION_M}D, 0D, {arc})"
 
-    def chord_between(self, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-        """SQL for the straight-line distance between two positions."""
+    def short_way(self, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+        """SQL for the ``arc`` between two positions, which is all that a local threshold needs."""
         from_axis1, height1 = self._meridian_section(lat1)
         from_axis2, height2 = self._meridian_section(lat2)
-        return (
+        return self.arc(
             f"sqrt(pow({from_axis1} - {from_axis2}, 2) + pow({height1} - {height2}, 2)"
             f" + 4 * {from_axis1} * {from_axis2} * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
         )
@@ -90,7 +90,7 @@ def squared_distance(point1: str, point2: str) -> str:
 
 def great_circle_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """The shortest way on a sphere of 6371 km."""
-    return F.expr(SPHERE.arc(SPHERE.chord_between(lat1, lon1, lat2, lon2)))
+    return F.expr(SPHERE.short_way(lat1, lon1, lat2, lon2))
 
 
 def geodesic_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -99,7 +99,7 @@ def geodesic_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     Nearly all pairs in this domain are close together and take a closed formula.
     """
     nearby = f"abs({lat1} - {lat2}) + abs({lon1} - {lon2}) <= {_NEARBY_DEGREES}D"
-    short = WGS84.arc(WGS84.chord_between(lat1, lon1, lat2, lon2))
+    short = WGS84.short_way(lat1, lon1, lat2, lon2)
     long = _long_geodesic(lat1, lon1, lat2, lon2)
     return F.expr(f"CASE {nearby} WHEN true THEN {short} WHEN false THEN {long} END")
 

@@ -33,44 +33,47 @@ def cell_side(link_m: float) -> float:
 def box_of_points(point: str) -> Column:
     """An aggregate for ``struct<low, high, witness, points>`` of a set of points."""
 
-    def corner(extreme: str) -> str:
-        return "named_struct(" + ", ".join(f"'{a}', {extreme}({point}.{a})" for a in "xyz") + ")"
+    def corner(pick: str) -> str:
+        return "named_struct(" + ", ".join(f"'{a}', {pick}({point}.{a})" for a in "xyz") + ")"
 
     return F.expr(
         f"named_struct('low', {corner('min')}, 'high', {corner('max')},"
-        f" 'witness', min({point}), 'points', count(*))"
+        f" 'witness', {corner('first')}, 'points', count(*))"
     )
 
 
 def link_cells(
-    cells: DataFrame, members: DataFrame, keys: Sequence[str], link_m: float
+    cells: DataFrame, points: DataFrame, keys: Sequence[str], link_m: float
 ) -> DataFrame:
     """The pairs ``(src, dst)`` of a group's cells that have points at most ``link_m`` apart.
 
-    ``cells`` holds ``keys``, a unique ``node`` and the ``box`` of each cell; ``members`` holds the
-    ``node`` and ``_point`` of each point.
+    Both frames hold ``keys`` and ``_cell``. ``cells`` adds a unique ``node`` and the cell's
+    ``box``; ``points`` adds each ``_point``.
     """
-    reach = SPHERE.chord(link_m)
+    reach, side = SPHERE.chord(link_m), cell_side(link_m)
     pairs = checkpoint(_neighbouring_cells(cells, keys, reach))
     links = pairs.where("linked").select("src", "dst")
     doubts = pairs.where("NOT linked").drop("linked")
-    members = members.selectExpr("struct(node) AS id", "_point")
-    side = cell_side(link_m)
 
-    while True:
-        opened = snapshot(
-            doubts.selectExpr("stack(2, a, a_points, b, b_points) AS (id, points)").distinct()
-        )
-        if opened.count == 0:
-            return links
+    # Points know their cell, not its node. Once in a part, they go by the id of that part.
+    known_by = [*keys, "_cell"]
+    opened = _boxes_of(doubts).join(cells.selectExpr("struct(node) AS id", *known_by), "id")
+    while (boxes := snapshot(opened)).count:
         side /= _SPLIT
-        members = checkpoint(_into_parts(lookup(members, opened, ["id"]), side))
+        members = lookup(points.select(*known_by, "_point"), boxes, known_by)
+        members = checkpoint(_into_parts(members, side))
         pairs = checkpoint(_compare_parts(doubts, members, reach))
-        found = pairs.where("linked").select("src", "dst").distinct()
+        found = pairs.where("linked").select("src", "dst")
         links = links.unionByName(found)
-        doubts = pairs.join(found, ["src", "dst"], "left_anti")
+        doubts = pairs.where("size(doubts) > 0").join(found, ["src", "dst"], "left_anti")
         doubts = doubts.selectExpr("src", "dst", "inline(doubts)")
-        members = members.selectExpr("part AS id", "_point")
+        points, known_by = members.selectExpr("part AS id", "_point"), ["id"]
+        opened = _boxes_of(doubts)
+    return links
+
+
+def _boxes_of(doubts: DataFrame) -> DataFrame:
+    return doubts.selectExpr("stack(2, a, a_points, b, b_points) AS (id, points)").distinct()
 
 
 def _neighbouring_cells(cells: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:

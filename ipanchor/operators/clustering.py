@@ -3,14 +3,14 @@
 Every function takes rows with non-null ``keys`` and a valid ``latitude`` and ``longitude``, and
 adds ``cluster``: the smallest position of the row's cluster, as ``struct<latitude, longitude>``.
 That label does not depend on the order or the partitioning of the rows. Distances are great-circle
-metres.
+metres. All but ``cluster_small_groups`` read their rows several times: pass stored ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION
@@ -20,25 +20,28 @@ from ipanchor.operators.cells import box_of_points, cell_side, link_cells
 from ipanchor.operators.components import connected_components
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.proximity import join_within
+from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import checkpoint, snapshot
 
 SMALL_GROUP = 200
 
 
 def cluster_positions(
-    rows: DataFrame, keys: Sequence[str], link_m: float, small_group: int = SMALL_GROUP
+    rows: DataFrame, keys: Sequence[str], link_m: float, large_groups: DataFrame | None = None
 ) -> DataFrame:
     """Cluster the positions of each group that a chain of steps of at most ``link_m`` connects.
 
-    Nearly all groups are small and are clustered in one piece. Those with more than ``small_group``
-    rows are spread over a grid, so that no task ever holds one of them.
+    Nearly all groups are small and are clustered in one piece. Those with more than ``SMALL_GROUP``
+    rows are spread over a grid, so that no task ever holds one of them. A caller who has counted
+    the groups already can pass the keys of the ``large_groups``.
     """
-    rows = checkpoint(rows)
-    large = snapshot(rows.groupBy(*keys).count().where(F.col("count") > small_group).drop("count"))
+    if large_groups is None:
+        large_groups = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP)
+    large = snapshot(large_groups.select(*keys))
     if large.count == 0:
         return cluster_small_groups(rows, keys, link_m)
     in_one_piece = cluster_small_groups(lookup(rows, large, keys, "left_anti"), keys, link_m)
-    on_grid = _cluster_on_grid(lookup(rows, large, keys, "left_semi"), keys, link_m)
+    on_grid = cluster_on_grid(lookup(rows, large, keys, "left_semi"), keys, link_m)
     return in_one_piece.unionByName(on_grid)
 
 
@@ -77,56 +80,58 @@ def cluster_dense_positions(
     core point within reach, or is noise and is left out. Also adds ``is_core``.
     """
     place = [*keys, *POSITION]
-    cell = [*keys, "_cell"]
-    points = checkpoint(
-        rows.withColumn("_point", SPHERE.point())
-        .withColumn("_cell", cell_of("_point", cell_side(link_m)))
-        .drop("_point")
-    )
+    site = [*keys, *[f"site_{column}" for column in POSITION]]
 
-    def per_site(pairs: DataFrame):
-        return pairs.groupBy(*keys, *[F.col(f"site_{c}").alias(c) for c in POSITION])
+    def too_light(members: DataFrame, group: Sequence[str]) -> DataFrame:
+        """All rows of the groups that weigh less than ``min_points``; their first few tell."""
+        first_few = top_rows(members, group, POSITION, min_points, "_place")
+        total = F.sum(weight).over(Window.partitionBy(*group))
+        return first_few.withColumn("_total", total).where(F.col("_total") < min_points)
 
     # All points of a cell are neighbours, so only those of thin cells need their neighbours counted.
     # Few such points can lie around any spot, which keeps this join linear however dense the rest.
-    thin_cells = points.groupBy(*cell).agg(F.sum(weight).alias("_n")).where(f"_n < {min_points}")
-    doubtful = lookup(points, thin_cells, cell, "left_semi").select(*place).distinct()
-    around = join_within(points.select(*place, weight), doubtful, keys, link_m, SPHERE)
-    sparse = snapshot(
-        per_site(around).agg(F.sum(weight).alias("_n")).where(f"_n < {min_points}").drop("_n")
-    )
-
-    points = points.drop("_cell")
-    core = checkpoint(cluster_positions(lookup(points, sparse, place, "left_anti"), keys, link_m))
-    reached = join_within(core.select(*place, "cluster"), sparse.rows, keys, link_m, SPHERE)
-    border = lookup(points, per_site(reached).agg(F.min("cluster").alias("cluster")), place)
+    thin = snapshot(too_light(_in_cells(rows, link_m), [*keys, "_cell"]).select(*rows.columns))
+    doubtful = thin.view(thin.rows.select(*place).distinct())
+    around = join_within(rows.select(*place, weight), doubtful, keys, link_m, SPHERE)
+    neighbours = snapshot(too_light(around, site).select(*site, *POSITION).distinct())
+
+    itself = "site_latitude = latitude AND site_longitude = longitude"
+    not_core = neighbours.view(neighbours.rows.where(itself).select(*place))
+    core = checkpoint(lookup(rows, not_core, place, "left_anti"))
+    core = checkpoint(cluster_positions(core, keys, link_m))
+
+    others = neighbours.view(neighbours.rows.where(f"NOT ({itself})"))
+    reached = lookup(core, others, place).groupBy(*site).agg(F.min("cluster"))
+    border = lookup(thin.rows, neighbours.view(reached.toDF(*place, "cluster")), place)
     return core.withColumn("is_core", F.lit(True)).unionByName(
         border.withColumn("is_core", F.lit(False))
     )
 
 
-def _cluster_on_grid(rows: DataFrame, keys: Sequence[str], link_m: float) -> DataFrame:
-    """Cluster cells instead of points: a cell is so small that all its points belong together.
+def cluster_on_grid(rows: DataFrame, keys: Sequence[str], link_m: float) -> DataFrame:
+    """``cluster_positions`` for groups of any size, by way of cells whose points belong together.
 
     However many rows crowd one spot, they reach the shuffle as one summary per task.
     """
     cell = [*keys, "_cell"]
-    points = rows.withColumn("_point", SPHERE.point())
-    points = points.withColumn("_cell", cell_of("_point", cell_side(link_m)))
+    points = _in_cells(rows, link_m)
     cells = snapshot(
         points.groupBy(*cell)
         .agg(box_of_points("_point").alias("box"), F.min(F.struct(*POSITION)).alias("smallest"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes = cells.view(cells.rows.select(*cell, "node"))
-    members = lookup(points.select(*cell, "_point"), nodes, cell).select("node", "_point")
-    components = connected_components(link_cells(cells.rows, members, keys, link_m))
+    components = connected_components(link_cells(cells.rows, points, keys, link_m))
 
     grouped = checkpoint(
         cells.rows.join(components, "node", "left").select(
             *cell, "smallest", F.coalesce("component", "node").alias("component")
         )
     )
-    labels = grouped.groupBy("component").agg(F.min("smallest").alias("cluster"))
-    labelled = lookup(grouped, labels, ["component"]).select(*cell, "cluster")
+    labels = cells.view(grouped.groupBy("component").agg(F.min("smallest").alias("cluster")))
+    labelled = cells.view(lookup(grouped, labels, ["component"]).select(*cell, "cluster"))
     return lookup(points.drop("_point"), labelled, cell).drop("_cell")
+
+
+def _in_cells(rows: DataFrame, link_m: float) -> DataFrame:
+    points = rows.withColumn("_point", SPHERE.point())
+    return points.withColumn("_cell", cell_of("_point", cell_side(link_m)))

@@ -19,6 +19,7 @@ _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are cut into pieces of a quarter of a task's fair share, so that it does little harm
 # when two pieces hash to the same task.
 _PIECES_PER_TASK = 4
+_HASH_TABLE_BYTES = 128 * 1024**2
 
 
 def lookup(
@@ -32,9 +33,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` without piling a hot key of ``rows`` on one task.
 
-    The table is computed and measured first. If it is within the session's broadcast threshold,
-    ``rows`` are not shuffled at all. Otherwise the rows of each hot key are spread over many
-    tasks, and the table's rows for that key are copied to each of them.
+    The table is computed and measured first, unless it comes with a small enough bound. If it is
+    within the session's broadcast threshold, ``rows`` are not shuffled at all. Otherwise the rows
+    of each hot key are spread over many tasks, and the table's rows for that key go to all of them.
 
     Hot keys are found by counting ``traffic``, which defaults to ``rows``. Pass another frame with
     a similar spread of keys when ``rows`` is a stream or is costly to compute twice; it steers the
@@ -44,14 +45,21 @@ def lookup(
     """
     if how not in _JOIN_KINDS:
         raise ValueError(f"how must be one of {_JOIN_KINDS}")
+    limit = broadcast_limit(rows.sparkSession)
     if not isinstance(table, Snapshot):
         table = snapshot(table)
-    if table.size_bytes <= broadcast_limit(rows.sparkSession):
+    elif table.size_bytes > limit and not table.is_stored:
+        table = snapshot(table.rows)
+    if table.size_bytes <= limit:
         return _join(rows, F.broadcast(table.rows), keys, how, match_nulls)
 
-    hot = _hot_keys(rows if traffic is None else traffic, keys)
+    # Hashing saves sorting ``rows``, but cannot spill. Beyond this size Spark decides by itself.
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if table.size_bytes <= _HASH_TABLE_BYTES else side
+
+    hot = _hot_keys(rows if traffic is None else traffic, table.rows, keys)
     if hot.count == 0:
-        return _join(rows, table.rows, keys, how, match_nulls)
+        return _join(rows, hinted(table.rows), keys, how, match_nulls)
 
     def with_pieces(side: DataFrame) -> DataFrame:
         found = side.join(F.broadcast(hot.rows), F.xxhash64(*keys) == F.col("_hot_key"), "left")
@@ -63,7 +71,7 @@ def lookup(
     every_salt = F.explode(F.expr("sequence(0L, _pieces - 1)"))
     salted = with_pieces(rows).select(*rows.columns, salt.alias("_salt"))
     copied = with_pieces(table.rows).select(*table.rows.columns, every_salt.alias("_salt"))
-    return _join(salted, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    return _join(salted, hinted(copied), [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -73,18 +81,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
-    """The hashes of the keys that exceed one piece of the rows, with their number of pieces.
+def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """The hashes of the keys whose rows and matches exceed one piece of the work, and by how much.
 
     Fewer keys than there are pieces can do so, which makes the result safe to broadcast: its size
     follows the number of shuffle partitions, not the data.
     """
     pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loads = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
-    share = F.col("count") / loads.select(F.sum("count")).scalar()
-    return snapshot(
-        loads.select("_hot_key", F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")
+    key = F.xxhash64(*keys).alias("_hot_key")
+    loads = (
+        rows.select(key, F.lit(True).alias("is_row"))
+        .union(table.select(key, F.lit(False)))
+        .groupBy("_hot_key")
+        .agg(F.expr("count_if(is_row) AS n"), F.expr("count_if(NOT is_row) AS matches"))
+        .withColumn("work", F.expr("double(n) * greatest(matches, 1)"))
     )
+    share = F.try_divide("work", loads.select(F.sum("work")).scalar())
+    needed = F.least(F.ceil(share * pieces), F.col("n")).alias("_pieces")
+    return snapshot(loads.select("_hot_key", needed).where("_pieces > 1"))
 
 
 def _join(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ipanchor.functions.geodesy import WGS84, Surface, squared_distance
 from ipanchor.functions.grid import block_of, blocks_around
 from ipanchor.operators.joins import lookup
+from ipanchor.operators.snapshots import Snapshot
 
 
 def join_within(
     rows: DataFrame,
-    sites: DataFrame,
+    sites: Snapshot,
     keys: Sequence[str],
     radius_m: float,
     surface: Surface = WGS84,
@@ -30,14 +31,14 @@ def join_within(
     neighbouring blocks: pass the smaller side as ``sites``.
     """
     reaching = (
-        sites.withColumn("_site", surface.point())
+        sites.rows.withColumn("_site", surface.point())
         .withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
         .withColumn("_block", F.explode(blocks_around("_site", "_site", radius_m)))
     )
     blocked = rows.withColumn("_point", surface.point())
     blocked = blocked.withColumn("_block", block_of("_point", radius_m))
     return (
-        lookup(blocked, reaching, [*keys, "_block"])
+        lookup(blocked, sites.view(reaching, copies=8), [*keys, "_block"])
         .withColumn("distance", F.expr(surface.arc(f"sqrt{squared_distance('_point', '_site')}")))
         .where(F.col("distance") <= radius_m)
         .drop("_point", "_site", "_block")

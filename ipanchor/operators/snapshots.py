@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ipanchor.sources.scratch import shared_folder
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Stored rows with upper bounds on their number and on their size in memory."""
+    """Rows with proven upper bounds on their number and on the bytes of text in them."""
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    text_bytes: int
+    is_stored: bool = True
+
+    @property
+    def size_bytes(self) -> int:
+        """About the most room that the rows can take in memory."""
+        return self.text_bytes + self.count * _fixed_bytes(self.rows.schema)
 
     def view(self, rows: DataFrame, copies: int = 1) -> Snapshot:
-        """Carry the bounds over to ``rows``, which hold each row at most ``copies`` times."""
-        return Snapshot(rows, self.count * copies, self.size_bytes * copies)
+        """Bound ``rows`` without computing them.
+
+        They must stem from this snapshot and hold each of its rows, and each of its texts, at most
+        ``copies`` times. Filters, aggregations and added numbers all keep to that.
+        """
+        return Snapshot(rows, self.count * copies, self.text_bytes * copies, is_stored=False)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -32,20 +43,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def snapshot(rows: DataFrame) -> Snapshot:
     """Checkpoint ``rows`` and measure them in the same pass."""
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    text_bytes = " + ".join(["0L", *_text_lengths(rows.schema)])
+    measures = F.expr("count(*) AS count"), F.expr(f"coalesce(sum({text_bytes}), 0) AS text_bytes")
     observation = Observation()
-    measures = F.expr("count(*) AS count"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS size")
     stored = checkpoint(rows.observe(observation, *measures))
-    measured = observation.get
-    return Snapshot(stored, measured["count"], measured["size"])
-
-
-def _bytes(value: str, kind: DataType) -> str:
-    """SQL for about the room that a value takes in one of Spark's rows."""
-    if isinstance(kind, StructType):
-        return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
-    if isinstance(kind, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, (ArrayType, MapType)):
-        return f"16 + coalesce(16 * size({value}) + octet_length(to_json({value})), 0)"
-    return "8"
+    return Snapshot(stored, **observation.get)
+
+
+def _text_lengths(schema: StructType, parent: str = "") -> Iterator[str]:
+    """SQL for the size of each value that has no fixed width."""
+    for field in schema:
+        value = f"{parent}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            yield from _text_lengths(field.dataType, f"{value}.")
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            yield f"coalesce(octet_length({value}), 0)"
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            yield f"coalesce(16L * size({value}) + octet_length(to_json({value})), 0)"
+
+
+def _fixed_bytes(schema: StructType) -> int:
+    """A row takes eight bytes per field and eight for its null flags."""
+    nested = (field.dataType for field in schema if isinstance(field.dataType, StructType))
+    return 8 + 8 * len(schema) + sum(map(_fixed_bytes, nested))

@@ -14,14 +14,14 @@ from ipanchor.operators.ranking import number_rows
 from ipanchor.operators.snapshots import checkpoint
 from ipanchor.settings import DEFAULTS
 from ipanchor.stages.dictionaries import measured_positions
-from ipanchor.stages.networks import network_places
+from ipanchor.stages.networks import main_places
 
 _FIRST_POSITION = [f"cluster.{column} AS first_{column}" for column in POSITION]
 
 
 def ip_position_clusters(sightings: DataFrame, link_m: float = 1000.0) -> DataFrame:
     """One row per place at which an address's devices were, numbered from south to north."""
-    positions = (
+    positions = checkpoint(
         sightings.where(F.col("ip").isNotNull() & is_placed())
         .groupBy(*IP, *POSITION)
         .agg(F.count("*").alias("events"))
@@ -42,7 +42,7 @@ def dense_name_clusters(
     sightings: DataFrame, link_m: float = 500.0, min_points: int = 3
 ) -> DataFrame:
     """One row per place at which a name is densely sighted. Stray sightings are left out."""
-    points = (
+    points = checkpoint(
         sightings.where(is_placed()).groupBy(*IP_NAME, *POSITION).agg(F.count("*").alias("events"))
     )
     places = (
@@ -64,8 +64,8 @@ def single_place_ips(
 ) -> DataFrame:
     """The strict test for a static address: few networks in stage 4, all in one tight cluster."""
     return (
-        network_places(attached, link_m, max_networks)
-        .where("share = 1")
+        main_places(attached, link_m, max_networks)
+        .rows.where("share = 1")
         .select(*IP, F.size("networks").cast("bigint").alias("networks"), "events", *POSITION)
     )
 
@@ -76,8 +76,9 @@ def build_network_dictionary(
     """A fresh network dictionary: the measured access points of each sighted name, clustered."""
     sighted = sightings.where(~F.col("bssid").isin(*PLACEHOLDER_BSSIDS)).select(*NAME, "bssid")
     measured = measured_positions(bssid_dictionary.where(is_placed()))
+    access_points = checkpoint(lookup(sighted.distinct(), measured, ACCESS_POINT))
     networks = (
-        cluster_positions(lookup(sighted.distinct(), measured, ACCESS_POINT), NAME, link_m)
+        cluster_positions(access_points, NAME, link_m)
         .groupBy(*NAME, "cluster")
         .agg(
             F.min("bssid").alias("first_bssid"),

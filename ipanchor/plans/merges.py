@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ipanchor.functions.clock import seen_between
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import IP, IP_NAME
@@ -74,11 +75,7 @@ class NameHistory:
         by_device = checkpoint(
             sightings.where("ip IS NOT NULL")
             .groupBy(*IP_NAME, "ifa")
-            .agg(
-                F.count("*").alias("events"),
-                F.min("timestamp_ms").alias("min_ts"),
-                F.max("timestamp_ms").alias("max_ts"),
-            )
+            .agg(F.count("*").alias("events"), *seen_between("timestamp_ms", "timestamp_ms"))
         )
         parts = [
             by_device.withColumn("months", F.lit(0)),
@@ -106,7 +103,6 @@ def _history_totals() -> list[Column]:
     return [
         F.sum("events").alias("events"),
         F.coalesce(F.sum("ifas"), F.lit(0)).alias("ifas"),
-        F.min("min_ts").alias("min_ts"),
-        F.max("max_ts").alias("max_ts"),
+        *seen_between(),
         (F.sum("months") + 1).alias("months"),
     ]

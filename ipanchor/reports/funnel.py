@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.clock import DAY_MS, elapsed_ms
+from ipanchor.functions.coordinates import POSITION, box_diagonal_m
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.snapshots import checkpoint, snapshot
 from ipanchor.plans.stages import NARROWING_STAGES, STAGES, StageTables
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
 from ipanchor.sources.tables import literal_table, union_all
-from ipanchor.stages.networks import is_lasting, place_lifetimes
+from ipanchor.stages.networks import is_lasting, main_places, place_lifetimes
 
 _STEPS = {label: step for step, label in enumerate(STAGES)}
 _COUNTRY_STEP = [*COUNTRY, "step"]
@@ -97,11 +98,38 @@ def trace_watched_ips(stages: StageTables, watched_ips: DataFrame) -> DataFrame:
     )
 
 
+def address_outcomes(stages: StageTables) -> DataFrame:
+    """Every address of stage 1: its events, the last stage that held it, and whether it is located.
+
+    An address can be located although it fell out early, by way of another address's anchors.
+    """
+    final = _STEPS["final"]
+    return (
+        stack_stages(stages, STAGES, [*IP, "latitude"])
+        .where(f"ip IS NOT NULL AND (step < {final} OR latitude IS NOT NULL)")
+        .groupBy(*IP)
+        .agg(
+            F.expr("count_if(step = 0) AS events"),
+            F.expr(f"max(nullif(step, {final})) AS step"),
+            F.expr(f"bool_or(step = {final}) AS located"),
+        )
+        .select(*IP, "events", stage_label().alias("last_stage"), "located")
+    )
+
+
+def main_place_profile(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The figures on which stage 4.1 decides: the share and size of each address's main place."""
+    places = main_places(attached, settings.place_link_m, settings.max_networks).rows
+    networks = F.sort_array("networks").alias("networks")
+    diagonal = box_diagonal_m().alias("diagonal_m")
+    return places.select(*IP, networks, "events", "share", diagonal, *POSITION)
+
+
 def lifetime_threshold_sweep(
     colocated: DataFrame,
+    settings: Settings = DEFAULTS,
     min_days: Sequence[int] = (7, 15, 30),
     min_devices: Sequence[int] = (1, 2, 3),
-    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """What stage 5 would keep under every combination of thresholds, from one clustering."""
     choices = list(product(min_days, min_devices, ("min", "max")))

@@ -37,16 +37,27 @@ def search_by_network_pattern(stages: StageTables, patterns: Sequence[str]) -> D
     columns = [*IP_NETWORK, *POSITION, "ifas", "events"]
     found = (
         stack_stages(stages, ["6.1", "final"], columns)
-        .where(fits_any("network_id", patterns))
+        .where(_fits_any("network_id", patterns))
         .select(stage_label().alias("stage"), *columns)
     )
     order = [F.desc_nulls_last("ifas"), F.asc_nulls_last("ip"), "network_id"]
     return number_rows(found, ["stage", *COUNTRY], order, "place")
 
 
-def fits_any(column: str, patterns: Sequence[str]) -> Column:
-    """Whether the whole text fits one of the LIKE ``patterns``."""
-    return reduce(or_, [F.col(column).like(pattern) for pattern in patterns], F.lit(False))
+def inspect_stage(
+    rows: DataFrame,
+    ips: Sequence[str] = (),
+    network_patterns: Sequence[str] = (),
+    name_patterns: Sequence[str] = (),
+    largest_first: str | None = None,
+) -> DataFrame:
+    """Look into any stage: the rows that meet every criterion given, ordered by one measure."""
+    if ips:
+        rows = rows.where(F.col("ip").isin(*ips))
+    for column, patterns in {"network_id": network_patterns, "ssid": name_patterns}.items():
+        if patterns:
+            rows = rows.where(_fits_any(column, patterns))
+    return rows.orderBy(F.desc_nulls_last(largest_first), *IP) if largest_first else rows
 
 
 def rank_located_ips(located: DataFrame) -> DataFrame:
@@ -84,3 +95,8 @@ def accuracy_backtest(
         .withColumn("hit_share", F.expr("hits / events"))
         .join(quantile(errors, radius, "error", 0.5, "median_error"), radius)
     )
+
+
+def _fits_any(column: str, patterns: Sequence[str]) -> Column:
+    """Whether the whole text fits one of the LIKE ``patterns``."""
+    return reduce(or_, [F.col(column).like(pattern) for pattern in patterns], F.lit(False))

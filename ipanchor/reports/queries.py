@@ -11,9 +11,12 @@ from ipanchor.plans.stages import StageFrames
 from ipanchor.reports import coverage, funnel, located, profiles
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.tables import Sources, read_table
+from ipanchor.stages import networks
 
 # One router brand's networks, and ids that were stored with their quotes.
 NETWORK_PATTERNS = ("LBN_Qelvo_%", '"LBN_%')
+# Two kinds of venue.
+NAME_PATTERNS = ("%Hotel%", "%Cafe%")
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,21 @@ def trace_watched_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.trace_watched_ips(StageFrames(sources, reused=["5"]), sources["watched_ips"])
 
 
+def address_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each address got, and whether it was located."""
+    return funnel.address_outcomes(StageFrames(Sources.in_folder(spark, data_dir), reused=["5"]))
+
+
+def main_place_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share and size of each address's main place, as stage 4.1 sees them."""
+    return funnel.main_place_profile(StageFrames(Sources.in_folder(spark, data_dir))["4"])
+
+
+def spread_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that stage 6 drops, with the pair of networks that is to blame."""
+    return networks.spread_ips(StageFrames(Sources.in_folder(spark, data_dir))["5"])
+
+
 def lifetime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stage 5 would keep under 18 settings."""
     return funnel.lifetime_threshold_sweep(StageFrames(Sources.in_folder(spark, data_dir))["4.1"])
@@ -63,6 +81,14 @@ def search_by_network_pattern(
     return located.search_by_network_pattern(stages, patterns)
 
 
+def search_by_name_pattern(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = NAME_PATTERNS
+) -> DataFrame:
+    """The anchors whose name fits one of ``patterns``, those with most devices first."""
+    anchors = StageFrames(Sources.in_folder(spark, data_dir), reused=["6.1"])["6.1"]
+    return located.inspect_stage(anchors, name_patterns=patterns, largest_first="ifas")
+
+
 def rank_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All located addresses, placed by farthest match and by devices."""
     return located.rank_located_ips(StageFrames(Sources.in_folder(spark, data_dir))["final"])

@@ -80,6 +80,8 @@ class Settings:
                 raise ValueError(f"{code!r} is not a country code")
         if self.first_hour > self.last_hour:
             raise ValueError("first_hour lies after last_hour")
+        if self.min_place_share <= 0.5:
+            raise ValueError("min_place_share must be above one half, to single out one place")
         if self.last_seen not in ("min", "max"):
             raise ValueError("last_seen must be 'min' or 'max'")
 

@@ -22,6 +22,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._files.open(self._path_class(self._path, name))
@@ -39,5 +43,5 @@ class Folder:
         finally:
             stream.close()
         target = self._path_class(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,15 +25,20 @@ PartitionValue = str | int | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._version = max((int(name.split(".")[0]) for name in self._versions.names()), default=0)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions.names())
+        return bool(self._parts())
 
     def unused_folders(self) -> list[str]:
         """Subfolders that the current table does not use: superseded or unfinished writes."""
@@ -43,8 +47,9 @@ class _VersionedTable:
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _parts(self) -> list[dict]:
-        versions = self._versions.names()
-        return json.loads(self._versions.read(versions[-1])) if versions else []
+        while self._versions.has(_version_file(self._version + 1)):
+            self._version += 1
+        return json.loads(self._versions.read(_version_file(self._version))) if self._version else []
 
     def _parts_to_read(self) -> list[dict]:
         parts = self._parts()
@@ -53,21 +58,21 @@ class _VersionedTable:
         return parts
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict:
-        folder = uuid.uuid4().hex
+        # Named like a partition, so that one scan can read the subfolders of several writes.
+        folder = f"write={uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         return {"folder": folder, "schema": schema}
 
     def _commit(self, parts: list[dict]) -> None:
-        versions = self._versions.names()
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
-        self._versions.add(f"{number:012d}.json", json.dumps(parts, indent=1))
+        """Add the version after the one last read. This fails if another writer was quicker."""
+        self._versions.add(_version_file(self._version + 1), json.dumps(parts, indent=1))
+        self._version += 1
 
-    def _scan(self, folder: str, schema: str, subfolders: Iterable[str] = ("",)) -> DataFrame:
-        struct = StructType.fromDDL(schema)
-        base = f"{self.path}/{folder}"
-        reader = self.spark.read.schema(struct).option("basePath", base)
-        return reader.parquet(*[f"{base}/{name}" for name in subfolders]).select(*struct.names)
+    def _scan(self, schema: str, subfolders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
+        return rows.selectExpr(*[f"`{name}`" for name in StructType.fromDDL(schema).names])
 
 
 class PartitionedTable(_VersionedTable):
@@ -92,10 +97,11 @@ class PartitionedTable(_VersionedTable):
             wanted = {self._partition(value) for value in values}
             nothing = {**parts[-1], "filled": False}
             parts = [part for part in parts if part["partition"] in wanted] or [nothing]
-        writes = defaultdict(list)
+        subfolders = {part["schema"]: [] for part in parts}
         for part in parts:
-            writes[part["folder"], part["schema"]] += [part["partition"]] if part["filled"] else []
-        return union_all(self._scan(*write, partitions) for write, partitions in writes.items())
+            if part["filled"]:
+                subfolders[part["schema"]].append(f"{part['folder']}/{part['partition']}")
+        return union_all(self._scan(*layout) for layout in subfolders.items())
 
     def partition_values(self) -> list[str | None]:
         """The values of the first partition column that have rows, as text."""
@@ -138,8 +144,8 @@ class KeyedTable(_VersionedTable):
     """A table that takes numbered batches of changes, each exactly once.
 
     A batch writes only its own rows, which replace all older rows with the same keys when the table
-    is read. After ``max_batches`` batches the table is rewritten in one piece. With ``keys`` left
-    out, batches are simply appended. Key columns may hold nulls.
+    is read. Every ``merge_every`` writes of a like size are merged into one, which keeps reading
+    cheap. With ``keys`` left out, batches are simply appended. Key columns may hold nulls.
     """
 
     def __init__(
@@ -147,13 +153,13 @@ class KeyedTable(_VersionedTable):
         spark: SparkSession,
         path: str,
         keys: Sequence[str] = (),
-        partition_by: Sequence[str] = ("country_code",),
-        max_batches: int = 16,
+        partition_by: Sequence[str] = (),
+        merge_every: int = 12,
     ):
         super().__init__(spark, path)
         self.keys = tuple(keys)
         self.partition_by = tuple(partition_by)
-        self.max_batches = max_batches
+        self.merge_every = merge_every
 
     def last_batch(self) -> int | None:
         """The number of the newest batch; ``None`` for a table that has taken none."""
@@ -167,24 +173,30 @@ class KeyedTable(_VersionedTable):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose keys occur in ``only``."""
-        parts = self._parts_to_read()
-        rows = union_all(
-            self._scan(part["folder"], part["schema"]).withColumn("_age", F.lit(age))
-            for age, part in enumerate(reversed(parts))
-        )
-        if only is not None:
-            wanted = only.select(*self.keys).distinct().select(F.struct("*").alias("_key"))
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
-        if self.keys and len(parts) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
-            rows = rows.withColumn("_age", recency).where("_age = 1")
-        return rows.drop("_age")
+        return self._newest_rows(self._parts_to_read(), only)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the keys of ``rows``, unless this batch has been applied before."""
         if self.has_batch(batch):
             return
-        parts = [*self._parts(), {**self._write(rows, self.partition_by), "batch": batch}]
+        parts = [*self._parts(), self._write_batch(rows, batch, merges=0)]
         self._commit(parts)
-        if len(parts) > self.max_batches:
-            self._commit([{**self._write(self.read(), self.partition_by), "batch": batch}])
+        many = self.merge_every
+        while len(parts) >= many and parts[-many]["merges"] == parts[-1]["merges"]:
+            merged = self._newest_rows(parts[-many:])
+            parts[-many:] = [self._write_batch(merged, batch, parts[-1]["merges"] + 1)]
+            self._commit(parts)
+
+    def _write_batch(self, rows: DataFrame, batch: int, merges: int) -> dict:
+        numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+        return {**self._write(numbered, self.partition_by), "batch": batch, "merges": merges}
+
+    def _newest_rows(self, parts: list[dict], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts[-1]["schema"], [part["folder"] for part in parts])
+        if only is not None:
+            wanted = only.select(*self.keys).distinct().select(F.struct("*").alias("_key"))
+            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
+        if self.keys and len(parts) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_batch", "_age")

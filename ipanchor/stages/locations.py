@@ -15,8 +15,9 @@ from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.proximity import join_within
 from ipanchor.operators.ranking import accumulate, interpolate
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
 from ipanchor.settings import DEFAULTS, Settings
+from ipanchor.sources.tables import union_all
 
 
 def locate_ips(anchors: DataFrame, sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,26 +32,25 @@ def locate_ips(anchors: DataFrame, sightings: DataFrame, settings: Settings = DE
     """
     sightings = sightings.where("ip IS NOT NULL")
     activity = snapshot(
-        sightings.groupBy(*IP)
-        .agg(
+        sightings.groupBy(*IP).agg(
             F.count_distinct("ifa").alias("ifas"),
             F.count("*").alias("events"),
             F.count_distinct("ssid").alias("ssids"),
         )
-        .where(F.col("ssids") <= settings.max_names)
     )
+    # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
+    gateways = activity.view(activity.rows.where(F.col("ssids") > settings.max_names).select(*IP))
     reported = sightings.select(*IP_NAME, *POSITION).withColumns(cleaned_position())
-    observations = checkpoint(lookup(reported, activity, IP, "left_semi").distinct())
-    sites = checkpoint(_sites(anchors))
+    observations = checkpoint(lookup(reported, gateways, IP, "left_anti").distinct())
+    observed = snapshot(_sum_up(observations))
+    sites = _sites(anchors)
 
-    matches = _matches_nearby(observations, sites, settings).unionByName(
-        _matches_without_distance(observations, sites), allowMissingColumns=True
-    )
+    matches = [_matches_nearby(observations, sites, settings), _matches_blind(observed.rows, sites)]
     if settings.list_unobserved:
-        unobserved = lookup(sites, observations.select(*NAME).distinct(), NAME, "left_anti")
-        unobserved = unobserved.selectExpr(*NETWORK, "anchors AS pairs")
-        matches = matches.unionByName(unobserved, allowMissingColumns=True)
-    return _summarise(matches, settings).join(activity.rows, IP, "left")
+        names = observed.view(observed.rows.select(*NAME).distinct())
+        unobserved = lookup(sites.rows, names, NAME, "left_anti")
+        matches.append(unobserved.selectExpr(*NETWORK, "anchors AS pairs"))
+    return _summarise(union_all(matches), settings).join(activity.rows, IP, "left")
 
 
 def locate_ips_by_network(
@@ -79,14 +79,22 @@ def placed_ips(rows: DataFrame) -> DataFrame:
     return rows.where("ip IS NOT NULL AND latitude IS NOT NULL")
 
 
-def _sites(anchors: DataFrame) -> DataFrame:
-    return anchors.groupBy(*NAME, "network_id", *POSITION).agg(F.count("*").alias("anchors"))
+def _sites(anchors: DataFrame) -> Snapshot:
+    return snapshot(anchors.groupBy(*NETWORK, "ssid", *POSITION).agg(F.count("*").alias("anchors")))
 
 
-def _matches_nearby(observations: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
-    pairs = join_within(
-        observations.where(on_earth()), sites.where(on_earth()), NAME, settings.match_radius_m
+def _sum_up(observations: DataFrame) -> DataFrame:
+    """Total an address's placed observations of a name, and its unplaced ones."""
+    return observations.groupBy(*IP_NAME, on_earth().alias("placed")).agg(
+        F.count("*").alias("pairs"),
+        *[F.sum(c).alias(f"{c}_sum") for c in POSITION],
+        *[F.count(c).alias(f"{c}_count") for c in POSITION],
     )
+
+
+def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
+    placed_sites = sites.view(sites.rows.where(on_earth()))
+    pairs = join_within(observations.where(on_earth()), placed_sites, NAME, settings.match_radius_m)
     return pairs.selectExpr(
         *IP_NETWORK,
         "distance",
@@ -96,24 +104,19 @@ def _matches_nearby(observations: DataFrame, sites: DataFrame, settings: Setting
     )
 
 
-def _matches_without_distance(observations: DataFrame, sites: DataFrame) -> DataFrame:
+def _matches_blind(observed: DataFrame, sites: Snapshot) -> DataFrame:
     """An unplaced observation matches all sites of its name, a placed one the unplaced sites.
 
     Both sides are summed first, so the join yields at most two rows per entry of ``networks``.
     """
-    observed = observations.groupBy(*IP_NAME, on_earth().alias("placed")).agg(
-        F.count("*").alias("pairs"),
-        *[F.sum(c).alias(f"{c}_sum") for c in POSITION],
-        *[F.count(c).alias(f"{c}_count") for c in POSITION],
-    )
     serves = F.when(on_earth(), F.expr("array(false)")).otherwise(F.expr("array(false, true)"))
     networks = (
-        sites.withColumn("placed", F.explode(serves))
+        sites.rows.withColumn("placed", F.explode(serves))
         .groupBy(*NAME, "placed", "network_id")
         .agg(F.sum("anchors").alias("anchors"))
     )
     sums = [column for column in observed.columns if column not in (*IP_NAME, "placed")]
-    return lookup(observed, networks, [*NAME, "placed"]).selectExpr(
+    return lookup(observed, sites.view(networks, copies=2), [*NAME, "placed"]).selectExpr(
         *IP_NETWORK, *[f"anchors * {column} AS {column}" for column in sums]
     )
 

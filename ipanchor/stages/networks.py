@@ -9,21 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ipanchor.functions.clock import DAY_MS, elapsed_ms
-from ipanchor.functions.coordinates import (
-    POSITION,
-    bounding_box,
-    box_diagonal_m,
-    mean_position,
-    on_earth,
-)
+from ipanchor.functions.clock import DAY_MS, elapsed_ms, seen_between
+from ipanchor.functions.coordinates import POSITION, bounding_box, mean_position, on_earth
 from ipanchor.functions.geodesy import WGS84
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK
-from ipanchor.operators.clustering import cluster_positions, cluster_small_groups
+from ipanchor.operators.clustering import SMALL_GROUP, cluster_positions, cluster_small_groups
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import Snapshot, snapshot
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.stages.dictionaries import listed_access_points
 from ipanchor.stages.sightings import in_countries
@@ -44,43 +38,51 @@ def attach_networks(
     return attached.select(*ATTACHED_COLUMNS).distinct()
 
 
-def network_places(attached: DataFrame, link_m: float, max_networks: int) -> DataFrame:
-    """Cluster the networks of each address that has at most ``max_networks`` of them.
+def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapshot:
+    """Cluster the networks of each address that has at most ``max_networks``; keep its top cluster.
 
-    One row per cluster, with its ``networks``, its ``events``, their ``share`` of the address's
-    events, their mean position and their bounding box. Rows off the Earth are ignored.
+    One row per address: the ``networks`` of its busiest cluster, their ``events``, the ``share`` of
+    the address's events that these are, their mean position and their bounding box. Rows off the
+    Earth are ignored.
     """
-    points = checkpoint(
+    points = snapshot(
         attached.where(on_earth()).groupBy(*IP_NETWORK, *POSITION).agg(F.count("*").alias("events"))
     )
-    modest_ips = (
-        points.groupBy(*IP)
-        .agg(F.count_distinct("network_id").alias("known"), F.sum("events").alias("ip_events"))
-        .where(F.col("known") <= max_networks)
-        .drop("known")
+    # Only gateways and addresses with oddly listed networks stand out, so this table is small.
+    unusual = snapshot(
+        points.rows.groupBy(*IP)
+        .agg(F.expr(f"count(DISTINCT network_id) > {max_networks} AS busy"), F.expr("count(*) AS n"))
+        .where(f"busy OR n > {SMALL_GROUP}")
     )
-    return (
-        cluster_positions(lookup(points, modest_ips, IP), IP, link_m)
+    modest = lookup(points.rows, unusual.view(unusual.rows.where("busy")), IP, "left_anti")
+    places = (
+        cluster_positions(modest, IP, link_m, large_groups=unusual.rows.where("NOT busy"))
         .groupBy(*IP, "cluster")
         .agg(
-            F.collect_set("network_id").alias("networks"),
             F.sum("events").alias("events"),
-            F.expr("sum(events) / max(ip_events) AS share"),
-            *[F.expr(f"sum({c} * events) / sum(events) AS {c}") for c in POSITION],
             *bounding_box(),
+            *mean_position(weight="events"),
+            F.collect_set("network_id").alias("networks"),
         )
     )
+    place = F.struct(*[column for column in places.columns if column not in (*IP, "cluster")])
+    return points.view(
+        places.groupBy(*IP)
+        .agg(F.max(place).alias("top"), F.sum("events").alias("all_events"))
+        .selectExpr(*IP, "top.*", "top.events / all_events AS share")
+    )
 
 
 def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 4.1: keep the networks of the one small place that carries most of an address's rows."""
+    places = main_places(attached, settings.place_link_m, settings.max_networks)
+    diagonal = WGS84.short_way("south", "west", "north", "east")
     home_networks = (
-        network_places(attached, settings.place_link_m, settings.max_networks)
-        .where(F.col("share") >= settings.min_place_share)
-        .where(box_diagonal_m() <= settings.max_place_diagonal_m)
+        places.rows.where(F.col("share") >= settings.min_place_share)
+        .where(F.expr(diagonal) <= settings.max_place_diagonal_m)
         .select(*IP, F.explode("networks").alias("network_id"))
     )
-    return lookup(attached.where(on_earth()), home_networks, IP_NETWORK, "left_semi")
+    return lookup(attached.where(on_earth()), places.view(home_networks), IP_NETWORK, "left_semi")
 
 
 def profile_networks(colocated: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def profile_networks(colocated: DataFrame) -> DataFrame:
 
     This view is for people. The stages themselves only count devices and never list them.
     """
-    return _profile(colocated, F.sort_array(F.collect_set("ifa")).alias("ifas"))
+    return _profile(colocated, F.sort_array(F.collect_list("ifa")).alias("ifas"))
 
 
 def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) -> DataFrame:
@@ -98,9 +100,9 @@ def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) ->
     first and its last network fell silent, and ``place_ifas``, its distinct devices counted exactly
     up to ``enough_devices``. For that count each network need only name so many of its devices.
     """
-    devices = F.count_distinct("ifa").alias("ifas")
+    devices = F.count("ifa").alias("ifas")
     if enough_devices <= 2:
-        extremes = F.expr("array_compact(array(min(DISTINCT ifa), max(DISTINCT ifa))) AS some_ifas")
+        extremes = F.expr("array_compact(array(min(ifa), max(ifa))) AS some_ifas")
         profile = _profile(colocated, devices, extremes)
     else:
         known = colocated.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa").distinct()
@@ -155,20 +157,19 @@ def keep_lasting_networks(colocated: DataFrame, settings: Settings = DEFAULTS) -
 
 def drop_spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 6: drop addresses with two differently named networks too far apart for one site."""
-    metres = WGS84.arc(WGS84.chord_between("a.latitude", "a.longitude", "b.latitude", "b.longitude"))
-    spread = (
-        "exists(networks, a -> exists(networks, b ->"
-        f" a.ssid < b.ssid AND {metres} > {settings.max_spread_m}D))"
-    )
-    network = F.struct(*[column for column in lasting.columns if column not in IP])
     return (
-        lasting.groupBy(*IP)
-        .agg(F.collect_list(network).alias("networks"))
-        .where(f"({spread}) IS NOT TRUE")
+        _with_widest_pair(lasting)
+        .where(f"(widest.distance_m > {settings.max_spread_m}D) IS NOT TRUE")
         .selectExpr(*IP, "inline(networks)")
     )
 
 
+def spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The addresses that stage 6 drops, each with its two most distant, differently named networks."""
+    widest = _with_widest_pair(lasting).selectExpr(*IP, "inline(array(widest))")
+    return widest.where(F.col("distance_m") > settings.max_spread_m)
+
+
 def blank_split_names(networks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 6.1: null the positions of an address's name except where nearly all its events are.
 
@@ -187,11 +188,24 @@ def blank_split_names(networks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def _with_widest_pair(lasting: DataFrame) -> DataFrame:
+    """One row per address, with its ``networks`` and the ``widest`` pair of different names."""
+    metres = WGS84.short_way("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    widest = f"""
+        array_max(transform(networks, a -> array_max(transform(
+            filter(networks, b -> a.network_id < b.network_id AND a.ssid != b.ssid),
+            b -> named_struct(
+                'distance_m', {metres}, 'network_a', a.network_id, 'network_b', b.network_id)))))"""
+    network = F.struct(*[column for column in lasting.columns if column not in IP])
+    gathered = lasting.groupBy(*IP).agg(F.collect_list(network).alias("networks"))
+    return gathered.withColumn("widest", F.expr(widest))
+
+
 def _profile(colocated: DataFrame, *devices: Column) -> DataFrame:
-    return colocated.groupBy(*IP_NETWORK).agg(
-        *mean_position(),
-        *devices,
-        F.min("timestamp_ms").alias("min_ts"),
-        F.max("timestamp_ms").alias("max_ts"),
-        F.count("*").alias("events"),
+    """Sum up by device first, so that the ``devices`` aggregates see each of them once."""
+    by_device = colocated.groupBy(*IP_NETWORK, "ifa").agg(
+        *mean_position(), *seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events")
+    )
+    return by_device.groupBy(*IP_NETWORK).agg(
+        *mean_position(weight="events"), *devices, *seen_between(), F.sum("events").alias("events")
     )

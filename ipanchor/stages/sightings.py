@@ -12,7 +12,7 @@ from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import count_histogram
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
 
 RAW_COLUMNS = ["country_code", "ip", "ssid", "bssid", "ifa", "timestamp_ms", *POSITION]
@@ -50,17 +50,22 @@ def drop_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     sightings, and equal counts share the lowest rank, so an address that holds well over 1 % of a
     country's rows is not dropped here however many names it has.
     """
-    if settings.exact_counts:
-        pairs = _count_pairs(sightings)
-    else:
-        pairs = sightings.withColumn("events", F.lit(1))
-    return _with_partner_ranks(sightings, pairs, settings).where(_is_ordinary(settings))
+    if not settings.exact_counts:
+        counts = _count_partners(sightings.withColumn("events", F.lit(1)), settings)
+        return _with_partner_ranks(sightings, counts).where(_is_ordinary(settings))
+
+    # Exact counts need the distinct pairs anyway. Judging those leaves one join for the sightings.
+    pairs = snapshot(_count_pairs(sightings))
+    ranked = _with_partner_ranks(pairs.rows.drop("events"), _count_partners(pairs.rows, settings))
+    ordinary = pairs.view(ranked.where(_is_ordinary(settings)))
+    return lookup(sightings, ordinary, IP_NAME, match_nulls=True)
 
 
 def flag_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 2's verdict for each address and name, with the counts and ranks behind it."""
     pairs = checkpoint(_count_pairs(sightings))
-    return _with_partner_ranks(pairs, pairs, settings).withColumn("kept", _is_ordinary(settings))
+    ranked = _with_partner_ranks(pairs, _count_partners(pairs, settings))
+    return ranked.withColumn("kept", _is_ordinary(settings))
 
 
 def datacenter_ips(datacenters: DataFrame) -> DataFrame:
@@ -95,24 +100,24 @@ def _is_ordinary(settings: Settings) -> Column:
     return F.greatest(*_PARTNER_RANKS) < settings.outlier_rank
 
 
-def _with_partner_ranks(rows: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Add the names per address and the addresses per name, each with its percent rank.
-
-    Both sides are counted in one aggregation over ``pairs``, which must be distinct for exact
-    counts. Ranks come from a histogram of the counts, so that no sighting is ever sorted.
-    """
+def _count_partners(pairs: DataFrame, settings: Settings) -> Snapshot:
+    """Count each address's names and each name's addresses. Exact counts need distinct pairs."""
     count = F.count if settings.exact_counts else F.approx_count_distinct
-    side = [*COUNTRY, "side"]
     both_sides = "stack(2, 'ip', ip, ssid, 'ssid', ssid, ip) AS (side, value, partner)"
-    counts = checkpoint(
+    return snapshot(
         pairs.selectExpr(*COUNTRY, "events", both_sides)
-        .groupBy(*side, "value")
+        .groupBy(*COUNTRY, "side", "value")
         .agg(count("partner").alias("partners"), F.sum("events").alias("events"))
     )
-    ranks = count_histogram(counts, side, "partners", F.col("events")).selectExpr(
+
+
+def _with_partner_ranks(rows: DataFrame, counts: Snapshot) -> DataFrame:
+    """Add both counts and their percent ranks, which come from a histogram instead of a sort."""
+    side = [*COUNTRY, "side"]
+    ranks = count_histogram(counts.rows, side, "partners", F.col("events")).selectExpr(
         *side, "partners", "below / greatest(total - 1, 1) AS rank"
     )
-    ranked = snapshot(lookup(counts.drop("events"), ranks, [*side, "partners"]))
+    ranked = snapshot(lookup(counts.rows.drop("events"), counts.view(ranks), [*side, "partners"]))
 
     joined = rows
     for column, name in _PARTNER_COUNTS.items():

@@ -12,11 +12,14 @@ from ipanchor.sources.files import Folder
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.tables import SCHEMAS, Sources
 
+# Bounds the work of one batch, and with it what a hot key can load onto one task.
+FILES_PER_BATCH = 1000
+
 _ARRIVAL_COLUMNS = {"sightings": "ptime", "bids": "pday"}
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files that arrive in ``folder``, as a stream with the schema of the input ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -39,4 +42,5 @@ def replay(sources: Sources, table: str, batches_per_half: int = 2) -> Iterator[
         rows.where(half).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
         files = len(Folder(spark, inbox).names()) - delivered
         delivered += files
-        yield read_inbox(spark, inbox, table, max(math.ceil(files / batches_per_half), 1))
+        files_per_batch = math.ceil(files / batches_per_half) or 1
+        yield read_inbox(spark, inbox, table, min(files_per_batch, FILES_PER_BATCH))

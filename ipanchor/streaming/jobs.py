@@ -5,12 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ipanchor.functions.clock import DAY_MS, arrival_day, clock_day, elapsed_ms, floor_div
+from ipanchor.functions.clock import (
+    DAY_MS,
+    arrival_day,
+    clock_day,
+    elapsed_ms,
+    floor_div,
+    seen_between,
+)
 from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK
@@ -83,7 +91,7 @@ class _UpsertJob(StreamJob):
     keys: list[str]
     partition_by = COUNTRY
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.table_path, self.keys, self.partition_by)
 
@@ -154,8 +162,7 @@ class NetworkProfiles(_UpsertJob):
             .agg(
                 F.count("event").alias("events"),
                 F.count("ifa").alias("ifas"),
-                F.min("timestamp_ms").alias("min_ts"),
-                F.max("timestamp_ms").alias("max_ts"),
+                *seen_between("timestamp_ms", "timestamp_ms"),
             )
             .withColumn("lasting", lasting.eqNullSafe(True))
         )
@@ -229,11 +236,7 @@ class AddressSpells(_UpsertJob):
         # sort below thus sees a few pieces per month of a key, however many rows the key has.
         pieces = (
             batch.groupBy(*IP_NAME, floor_div("timestamp_ms", silence_ms).alias("slot"))
-            .agg(
-                F.min("timestamp_ms").alias("min_ts"),
-                F.max("timestamp_ms").alias("max_ts"),
-                F.count("*").alias("events"),
-            )
+            .agg(*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events"))
             .drop("slot")
         )
         in_order = Window.partitionBy(*IP_NAME).orderBy("min_ts")
@@ -244,11 +247,7 @@ class AddressSpells(_UpsertJob):
             .withColumn("reached", reached)
             .withColumn("spell", spell)
             .groupBy(*IP_NAME, "spell")
-            .agg(
-                F.min("min_ts").alias("min_ts"),
-                F.max("max_ts").alias("max_ts"),
-                F.sum("events").alias("events"),
-            )
+            .agg(*seen_between(), F.sum("events").alias("events"))
             .drop("spell")
         )
 

@@ -49,8 +49,9 @@ def assert_same_rows(
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]
-        floats = [(math.isnan(v), 0 if math.isnan(v) else round(v + 3e-10, 9)) for v in row if isinstance(v, float)]
-        return exact, floats
+        # The offset keeps values with few decimals away from the edges of the rounding.
+        floats = [round(value + 3e-10, 9) for value in row if isinstance(value, float)]
+        return exact, [(1, 0.0) if math.isnan(value) else (0, value) for value in floats]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
