@@ -82,20 +82,16 @@ def widespread_names(sightings: DataFrame, one_in: int = 1000) -> DataFrame:
     return lookup(names, top_counts, [*COUNTRY, "ips"])
 
 
-def measured_spread(bssid_dictionary: DataFrame) -> DataFrame:
-    """Per access point, its plausible ``measurements`` and ``spread_m``, the way across them."""
-    return (
-        bssid_dictionary.where(is_placed())
-        .groupBy(*ACCESS_POINT)
-        .agg(F.count("*").alias("measurements"), *bounding_box())
-        .select(*ACCESS_POINT, "measurements", box_diagonal_m().alias("spread_m"))
-    )
-
-
 def unwanted_bssids(
     sightings: DataFrame, bssid_dictionary: DataFrame, travel_m: float = TRAVEL_M
 ) -> DataFrame:
     """Sighted access points that are a placeholder, are malformed or have been measured far apart."""
+    spreads = (
+        bssid_dictionary.where(is_placed())
+        .groupBy(*ACCESS_POINT)
+        .agg(*bounding_box())
+        .select(*ACCESS_POINT, box_diagonal_m().alias("spread_m"))
+    )
     reason = (
         F.when(F.col("bssid").isin(*PLACEHOLDER_BSSIDS), "placeholder")
         .when(~is_mac_address("bssid"), "malformed")
@@ -104,7 +100,7 @@ def unwanted_bssids(
     return (
         sightings.groupBy(*ACCESS_POINT)
         .agg(F.count("*").alias("events"), F.count_distinct("ip").alias("ips"))
-        .join(measured_spread(bssid_dictionary), ACCESS_POINT, "left")
+        .join(spreads, ACCESS_POINT, "left")
         .select(*ACCESS_POINT, reason.alias("reason"), "events", "ips")
         .where("reason IS NOT NULL")
     )

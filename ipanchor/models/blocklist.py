@@ -8,48 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.audits.dictionary import usual_names
-from ipanchor.audits.feed import TRAVEL_M, measured_spread
-from ipanchor.functions.coordinates import is_placed
-from ipanchor.functions.geodesy import SPHERE
-from ipanchor.functions.grid import cell_of
+from ipanchor.audits.feed import TRAVEL_M
+from ipanchor.functions.coordinates import POSITION, is_placed
+from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.functions.names import PLACEHOLDER_BSSIDS, contains_any
 from ipanchor.keys import ACCESS_POINT
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import checkpoint
 from ipanchor.settings import BLOCKED_WORDS
+from ipanchor.sources.tables import union_all
 
 # Shorter runs of letters occur by chance inside too many innocent names.
 _FRAGMENT = r"[\p{L}\p{M}]{4,}"
-_AREA_M = 2000.0
+# The fewest fixes of which neither quartile is an extreme.
+_MIN_FIXES = 5
 _SHORTLIST_PER_SUGGESTION = 10
 
 
 def label_access_points(sightings: DataFrame, bssid_dictionary: DataFrame) -> DataFrame:
     """The usual name and the events of each access point, and whether it ``travels``.
 
-    With three or more placed sightings, it travels if they fall in three or more areas and none of
-    those holds a majority; a stray fix does not condemn it. With fewer, the spread of two or more
-    measurements decides. Access points without either kind of evidence are left out.
+    Its fixes are the positions of the devices on it and its own measurements. It travels if even
+    the middle half of them spans more than a kilometre, so a stray fix does not condemn it. Access
+    points with too few fixes to tell are left out.
     """
     sightings = sightings.where(~F.col("bssid").isin(*PLACEHOLDER_BSSIDS))
-    by_sightings = (
-        sightings.where(is_placed())
-        .withColumn("point", SPHERE.point())
-        .groupBy(*ACCESS_POINT, cell_of("point", _AREA_M))
-        .agg(F.count("*").alias("n"))
+    fixes = union_all(rows.select(*ACCESS_POINT, *POSITION) for rows in (sightings, bssid_dictionary))
+    quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(c) for c in POSITION]
+    middle_half = geodesic_m("latitude[0]", "longitude[0]", "latitude[1]", "longitude[1]")
+    verdicts = (
+        fixes.where(is_placed())
         .groupBy(*ACCESS_POINT)
-        .agg(F.expr("IF(sum(n) >= 3, count(*) >= 3 AND 2 * max(n) <= sum(n), NULL) AS roams"))
-    )
-    by_measurements = measured_spread(bssid_dictionary).where("measurements >= 2")
-    return (
-        usual_names(sightings)
-        .join(by_sightings, ACCESS_POINT, "left")
-        .join(by_measurements, ACCESS_POINT, "left")
-        .withColumn("travels", F.coalesce("roams", F.col("spread_m") > TRAVEL_M))
-        .where("travels IS NOT NULL")
-        .select(*ACCESS_POINT, "ssid", "events", "travels")
+        .agg(F.count("*").alias("fixes"), *quartiles)
+        .where(F.col("fixes") >= _MIN_FIXES)
+        .select(*ACCESS_POINT, (middle_half > TRAVEL_M).alias("travels"))
     )
+    return usual_names(sightings).join(verdicts, ACCESS_POINT)
 
 
 def suggest_blocklist_words(

@@ -183,7 +183,7 @@ class KeyedTable(_VersionedTable):
         self._commit(parts)
         many = self.merge_every
         while len(parts) >= many and parts[-many]["merges"] == parts[-1]["merges"]:
-            merged = self._newest_rows(parts[-many:])
+            merged = self._newest_rows(parts[-many:]).hint("rebalance", *self.partition_by)
             parts[-many:] = [self._write_batch(merged, batch, parts[-1]["merges"] + 1)]
             self._commit(parts)
 
