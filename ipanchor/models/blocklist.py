@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ipanchor.audits.dictionary import usual_names
 from ipanchor.audits.feed import TRAVEL_M
 from ipanchor.functions.coordinates import POSITION, is_placed
-from ipanchor.functions.geodesy import geodesic_m
+from ipanchor.functions.geodesy import great_circle_m
 from ipanchor.functions.names import PLACEHOLDER_BSSIDS, contains_any
 from ipanchor.keys import ACCESS_POINT
 from ipanchor.operators.joins import lookup
@@ -21,8 +21,9 @@ from ipanchor.sources.tables import union_all
 
 # Shorter runs of letters occur by chance inside too many innocent names.
 _FRAGMENT = r"[\p{L}\p{M}]{4,}"
-# The fewest fixes of which neither quartile is an extreme.
-_MIN_FIXES = 5
+# Two fixes cannot tell a journey from a stray. From five on, neither quartile is an extreme.
+_MIN_FIXES = 3
+_MANY_FIXES = 5
 _SHORTLIST_PER_SUGGESTION = 10
 
 
@@ -34,15 +35,16 @@ def label_access_points(sightings: DataFrame, bssid_dictionary: DataFrame) -> Da
     points with too few fixes to tell are left out.
     """
     sightings = sightings.where(~F.col("bssid").isin(*PLACEHOLDER_BSSIDS))
-    fixes = union_all(rows.select(*ACCESS_POINT, *POSITION) for rows in (sightings, bssid_dictionary))
-    quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(c) for c in POSITION]
-    middle_half = geodesic_m("latitude[0]", "longitude[0]", "latitude[1]", "longitude[1]")
+    feeds = [rows.select(*ACCESS_POINT, *POSITION) for rows in (sightings, bssid_dictionary)]
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in POSITION]
+    corners = [f"({c}[1] {sign} {_half_spread(c)})" for sign in "-+" for c in POSITION]
     verdicts = (
-        fixes.where(is_placed())
+        union_all(feeds)
+        .where(is_placed())
         .groupBy(*ACCESS_POINT)
         .agg(F.count("*").alias("fixes"), *quartiles)
         .where(F.col("fixes") >= _MIN_FIXES)
-        .select(*ACCESS_POINT, (middle_half > TRAVEL_M).alias("travels"))
+        .select(*ACCESS_POINT, (great_circle_m(*corners) > TRAVEL_M).alias("travels"))
     )
     return usual_names(sightings).join(verdicts, ACCESS_POINT)
 
@@ -96,6 +98,15 @@ def suggest_blocklist_words(
     return top_rows(words.join(explained, "word"), [], best_first, top, "place")
 
 
+def _half_spread(quartiles: str) -> str:
+    """SQL for half the range between the outer quartiles.
+
+    Among few fixes either of those may be a stray, so only the narrower side counts.
+    """
+    below, above = f"{quartiles}[1] - {quartiles}[0]", f"{quartiles}[2] - {quartiles}[1]"
+    return f"IF(fixes >= {_MANY_FIXES}, ({below} + {above}) / 2, least({below}, {above}))"
+
+
 def _wilson_lower_bound(share: str, trials: str, z: float = 1.96) -> Column:
     """The low end of the 95 % score interval of an observed share (Wilson, 1927)."""
     p, n = F.col(share), F.col(trials)
