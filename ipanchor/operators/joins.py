@@ -16,10 +16,17 @@ from ipanchor.operators.snapshots import Snapshot, snapshot
 
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
+# For sessions that set no threshold. Spark's own 10 MB is meant for sizes guessed from compressed
+# files; the sizes here are measured, and uncompressed.
+_DEFAULT_BROADCAST_LIMIT = "64m"
+# A hash join saves sorting the rows but cannot spill. Beyond this size Spark decides by itself.
+_HASH_TABLE_BYTES = 128 * 1024**2
+
 # Hot keys are cut into pieces of a quarter of a task's fair share, so that it does little harm
 # when two pieces hash to the same task.
 _PIECES_PER_TASK = 4
-_HASH_TABLE_BYTES = 128 * 1024**2
+# A key that can hold up a task stands out clearly when just one row in this many is counted.
+_COUNT_ONE_IN = 50
 
 
 def lookup(
@@ -37,7 +44,7 @@ def lookup(
     within the session's broadcast threshold, ``rows`` are not shuffled at all. Otherwise the rows
     of each hot key are spread over many tasks, and the table's rows for that key go to all of them.
 
-    Hot keys are found by counting ``traffic``, which defaults to ``rows``. Pass another frame with
+    Hot keys are found by a look at ``traffic``, which defaults to ``rows``. Pass another frame with
     a similar spread of keys when ``rows`` is a stream or is costly to compute twice; it steers the
     balance of the work, never the result.
 
@@ -45,39 +52,32 @@ def lookup(
     """
     if how not in _JOIN_KINDS:
         raise ValueError(f"how must be one of {_JOIN_KINDS}")
-    limit = broadcast_limit(rows.sparkSession)
     if not isinstance(table, Snapshot):
         table = snapshot(table)
-    elif table.size_bytes > limit and not table.is_stored:
+    elif not table.is_stored and not fits_broadcast(table):
         table = snapshot(table.rows)
-    if table.size_bytes <= limit:
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table.rows), keys, how, match_nulls)
 
-    # Hashing saves sorting ``rows``, but cannot spill. Beyond this size Spark decides by itself.
-    def hinted(side: DataFrame) -> DataFrame:
-        return side.hint("shuffle_hash") if table.size_bytes <= _HASH_TABLE_BYTES else side
-
     hot = _hot_keys(rows if traffic is None else traffic, table.rows, keys)
-    if hot.count == 0:
-        return _join(rows, hinted(table.rows), keys, how, match_nulls)
+    entries = table.rows
+    if hot.count:
+        rows, entries = _salted(rows, hot, keys), _copied(entries, hot, keys)
+        keys = [*keys, "_salt"]
+    if table.size_bytes <= _HASH_TABLE_BYTES:
+        entries = entries.hint("shuffle_hash")
+    return _join(rows, entries, keys, how, match_nulls).drop("_salt")
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        found = side.join(F.broadcast(hot.rows), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return found.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
-    # A retried task must salt its rows as before, so the salt cannot be random. The partition id
-    # spreads exact copies, which the row's own values would keep together.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
-    every_salt = F.explode(F.expr("sequence(0L, _pieces - 1)"))
-    salted = with_pieces(rows).select(*rows.columns, salt.alias("_salt"))
-    copied = with_pieces(table.rows).select(*table.rows.columns, every_salt.alias("_salt"))
-    return _join(salted, hinted(copied), [*keys, "_salt"], how, match_nulls).drop("_salt")
+def fits_broadcast(table: Snapshot) -> bool:
+    """Whether ``lookup`` can join this table without shuffling the other side."""
+    return table.size_bytes <= broadcast_limit(table.rows.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
@@ -90,10 +90,11 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapsho
     pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*keys).alias("_hot_key")
     loads = (
-        rows.select(key, F.lit(True).alias("is_row"))
-        .union(table.select(key, F.lit(False)))
+        rows.sample(1 / _COUNT_ONE_IN, seed=0)
+        .select(key, F.lit(_COUNT_ONE_IN).alias("n"), F.lit(0).alias("matches"))
+        .union(table.select(key, F.lit(0), F.lit(1)))
         .groupBy("_hot_key")
-        .agg(F.expr("count_if(is_row) AS n"), F.expr("count_if(NOT is_row) AS matches"))
+        .agg(F.sum("n").alias("n"), F.sum("matches").alias("matches"))
         .withColumn("work", F.expr("double(n) * greatest(matches, 1)"))
     )
     share = F.try_divide("work", loads.select(F.sum("work")).scalar())
@@ -101,6 +102,27 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapsho
     return snapshot(loads.select("_hot_key", needed).where("_pieces > 1"))
 
 
+def _salted(rows: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """Give each row the ``_salt`` of one piece of its key.
+
+    A retried task must salt its rows as before, so the salt cannot be random. The partition id
+    spreads exact copies, which the row's own values would keep together.
+    """
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
+    return _with_pieces(rows, hot, keys).select(*rows.columns, salt.alias("_salt"))
+
+
+def _copied(table: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row with the ``_salt`` of every piece of its key."""
+    every_salt = F.explode(F.expr("sequence(0L, _pieces - 1)"))
+    return _with_pieces(table, hot, keys).select(*table.columns, every_salt.alias("_salt"))
+
+
+def _with_pieces(side: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
+    found = side.join(F.broadcast(hot.rows), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return found.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:
@@ -108,4 +130,4 @@ def _join(
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    return joined.drop(*renamed.values()) if how in ("inner", "left") else joined

@@ -19,12 +19,14 @@ def join_within(
     keys: Sequence[str],
     radius_m: float,
     surface: Surface = WGS84,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Pair each row with the sites that have the same ``keys`` and are at most ``radius_m`` away.
 
     Both sides need a valid ``latitude`` and ``longitude``. The site's come back as
     ``site_latitude`` and ``site_longitude``, next to ``distance`` in metres. Radii are meant to be
-    local, up to some tens of kilometres.
+    local, up to some tens of kilometres. With ``distinct``, equal rows are paired only once.
 
     A row is only compared with the sites that reach into its own block of space, so a name that is
     used all over a country costs no more per row than a name used once. Sites are copied into
@@ -35,11 +37,22 @@ def join_within(
         .withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
         .withColumn("_block", F.explode(blocks_around("_site", "_site", radius_m)))
     )
-    blocked = rows.withColumn("_point", surface.point())
-    blocked = blocked.withColumn("_block", block_of("_point", radius_m))
+    # A point is cheaper to compute again after the join than to carry through its shuffle.
+    blocked = (
+        rows.withColumn("_point", surface.point())
+        .withColumn("_block", block_of("_point", radius_m))
+        .drop("_point")
+    )
+    candidates = lookup(
+        blocked.distinct() if distinct else blocked,
+        sites.view(reaching, copies=8),
+        [*keys, "_block"],
+        traffic=blocked,
+    )
+    gap = squared_distance("_point", "_site")
     return (
-        lookup(blocked, sites.view(reaching, copies=8), [*keys, "_block"])
-        .withColumn("distance", F.expr(surface.arc(f"sqrt{squared_distance('_point', '_site')}")))
-        .where(F.col("distance") <= radius_m)
+        candidates.withColumn("_point", surface.point())
+        .where(f"{gap} <= {surface.chord(radius_m) ** 2}D")
+        .withColumn("distance", F.expr(surface.arc(f"sqrt({gap})")))
         .drop("_point", "_site", "_block")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -34,6 +34,19 @@ class Snapshot:
         """
         return Snapshot(rows, self.count * copies, self.text_bytes * copies, is_stored=False)
 
+    def select(self, *columns: str) -> Snapshot:
+        """Some of the columns, each at most once and perhaps renamed with ``AS``."""
+        return Snapshot(self.rows.selectExpr(*columns), self.count, self.text_bytes, self.is_stored)
+
+    def union(self, other: Snapshot) -> Snapshot:
+        """The rows of both snapshots."""
+        return Snapshot(
+            self.rows.unionByName(other.rows),
+            self.count + other.count,
+            self.text_bytes + other.text_bytes,
+            self.is_stored and other.is_stored,
+        )
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and continue from a copy in the session's shared folder."""
@@ -43,11 +56,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def snapshot(rows: DataFrame) -> Snapshot:
     """Checkpoint ``rows`` and measure them in the same pass."""
+    stored, (size,) = _checkpoint_and_measure(rows, ["true"])
+    return Snapshot(stored, *size)
+
+
+def split(rows: DataFrame, condition: str) -> tuple[Snapshot, Snapshot]:
+    """Checkpoint ``rows`` once; return those that meet a SQL ``condition``, and all the others."""
+    parts = [f"({condition}) IS TRUE", f"({condition}) IS NOT TRUE"]
+    stored, sizes = _checkpoint_and_measure(rows, parts)
+    met, others = (Snapshot(stored.where(part), *size) for part, size in zip(parts, sizes))
+    return met, others
+
+
+def _checkpoint_and_measure(
+    rows: DataFrame, parts: Sequence[str]
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The stored rows, and the number and the text bytes of those that meet each of ``parts``."""
     text_bytes = " + ".join(["0L", *_text_lengths(rows.schema)])
-    measures = F.expr("count(*) AS count"), F.expr(f"coalesce(sum({text_bytes}), 0) AS text_bytes")
+    measures = []
+    for n, part in enumerate(parts):
+        measures.append(F.expr(f"count_if({part}) AS count_{n}"))
+        measures.append(F.expr(f"coalesce(sum(IF({part}, {text_bytes}, 0)), 0) AS bytes_{n}"))
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *measures))
-    return Snapshot(stored, **observation.get)
+    found = observation.get
+    return stored, [(found[f"count_{n}"], found[f"bytes_{n}"]) for n in range(len(parts))]
 
 
 def _text_lengths(schema: StructType, parent: str = "") -> Iterator[str]:

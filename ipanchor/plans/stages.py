@@ -61,7 +61,8 @@ _READ_TWICE = ("3", "4")
 class StageFrames:
     """The stages of a run, built when asked for and not stored as tables.
 
-    Name in ``reused`` the stages that will be read more than once; they are checkpointed.
+    Stage 2 comes without its counts and ranks, which no later stage reads. Name in ``reused`` the
+    stages that will be read more than once; they are checkpointed.
     """
 
     def __init__(self, sources: Sources, settings: Settings = DEFAULTS, reused: Iterable[str] = ()):
@@ -72,6 +73,14 @@ class StageFrames:
 
     def __getitem__(self, label: str) -> DataFrame:
         if label not in self._frames:
-            rows = STAGES[label].build(self, self.sources, self.settings)
+            rows = self._build(label)
             self._frames[label] = checkpoint(rows) if label in self._reused else rows
         return self._frames[label]
+
+    def _build(self, label: str) -> DataFrame:
+        if label == "2":
+            return sightings.without_outliers(self["1"], self.settings)
+        if label == "4":
+            inputs = self["3.1"], self.sources["network_dictionary"]
+            return networks.attach_networks(*inputs, self.settings, traffic=self["1"])
+        return STAGES[label].build(self, self.sources, self.settings)

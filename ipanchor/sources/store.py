@@ -21,6 +21,10 @@ from ipanchor.sources.tables import union_all
 
 PartitionValue = str | int | None
 
+# Addresses, devices, times and positions repeat too seldom within a file to pay for dictionary
+# encoding, which doubles the time of a write.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,7 +64,8 @@ class _VersionedTable:
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict:
         # Named like a partition, so that one scan can read the subfolders of several writes.
         folder = f"write={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{folder}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         return {"folder": folder, "schema": schema}
 

@@ -7,20 +7,26 @@ sites around them, and pairs without a distance are counted by multiplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipanchor.functions.coordinates import POSITION, cleaned_position, on_earth, round_up
-from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK
-from ipanchor.operators.joins import lookup
+from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed, on_earth
+from ipanchor.keys import IP, IP_NAME, IP_NETWORK, NAME, NETWORK
+from ipanchor.operators.joins import fits_broadcast, lookup
 from ipanchor.operators.proximity import join_within
-from ipanchor.operators.ranking import accumulate, interpolate
-from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import union_all
 
+# What a set of pairs adds to the usual network and to the mean position of its address.
+_SUMS = ["pairs", "latitude_sum", "latitude_count", "longitude_sum", "longitude_count"]
+
 
-def locate_ips(anchors: DataFrame, sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def locate_ips(
+    anchors: DataFrame, sightings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per located address, from the anchors of stage 6.1 and the sightings of stage 1.
 
     An observation is a distinct name and position reported by an address with few names. It matches
@@ -31,26 +37,22 @@ def locate_ips(anchors: DataFrame, sightings: DataFrame, settings: Settings = DE
     has no address.
     """
     sightings = sightings.where("ip IS NOT NULL")
-    activity = snapshot(
-        sightings.groupBy(*IP).agg(
-            F.count_distinct("ifa").alias("ifas"),
-            F.count("*").alias("events"),
-            F.count_distinct("ssid").alias("ssids"),
-        )
-    )
+    gateways, addresses = split(_activity(sightings), f"ssids > {settings.max_names}")
     # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
-    gateways = activity.view(activity.rows.where(F.col("ssids") > settings.max_names).select(*IP))
-    reported = sightings.select(*IP_NAME, *POSITION).withColumns(cleaned_position())
-    observations = checkpoint(lookup(reported, gateways, IP, "left_anti").distinct())
-    observed = snapshot(_sum_up(observations))
-    sites = _sites(anchors)
+    reported = lookup(sightings.select(*IP_NAME, *POSITION), gateways, IP, "left_anti")
+    if not fits_broadcast(gateways):
+        reported = checkpoint(reported)
+
+    placed_sites, blank_sites = split(_sites(anchors).withColumn("placed", on_earth()), "placed")
+    sites = placed_sites.union(blank_sites)
+    observed = snapshot(_observed_names(reported, blank_sites))
 
-    matches = [_matches_nearby(observations, sites, settings), _matches_blind(observed.rows, sites)]
+    matches = [_matches_nearby(reported, placed_sites, settings), _matches_blind(observed, sites)]
     if settings.list_unobserved:
         names = observed.view(observed.rows.select(*NAME).distinct())
         unobserved = lookup(sites.rows, names, NAME, "left_anti")
         matches.append(unobserved.selectExpr(*NETWORK, "anchors AS pairs"))
-    return _summarise(union_all(matches), settings).join(activity.rows, IP, "left")
+    return _summarise(union_all(matches), settings).join(addresses.rows, IP, "left")
 
 
 def locate_ips_by_network(
@@ -62,9 +64,10 @@ def locate_ips_by_network(
     names. ``events`` counts pairs of an anchor row and a distinct observation.
     """
     rounded = anchors.withColumns({column: F.round(column, 9) for column in POSITION})
-    observations = sightings.where(on_earth()).select(*IP_NAME, *POSITION).distinct()
+    sites = snapshot(_sites(rounded.where(on_earth())))
+    reported = sightings.where(on_earth()).select(*IP_NAME, *POSITION)
     return (
-        join_within(observations, _sites(rounded.where(on_earth())), NAME, radius_m)
+        join_within(reported, sites, NAME, radius_m, distinct=True)
         .groupBy(*IP_NAME, "network_id", *[F.col(f"site_{c}").alias(c) for c in POSITION])
         .agg(
             F.min("distance").alias("min_distance"),
@@ -79,23 +82,45 @@ def placed_ips(rows: DataFrame) -> DataFrame:
     return rows.where("ip IS NOT NULL AND latitude IS NOT NULL")
 
 
-def _sites(anchors: DataFrame) -> Snapshot:
-    return snapshot(anchors.groupBy(*NETWORK, "ssid", *POSITION).agg(F.count("*").alias("anchors")))
+def _activity(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*IP).agg(
+        F.count_distinct("ifa").alias("ifas"),
+        F.count("*").alias("events"),
+        F.count_distinct("ssid").alias("ssids"),
+    )
+
+
+def _sites(anchors: DataFrame) -> DataFrame:
+    return anchors.groupBy(*NETWORK, "ssid", *POSITION).agg(F.count("*").alias("anchors"))
+
 
+def _observed_names(reported: DataFrame, blank_sites: Snapshot) -> DataFrame:
+    """Total an address's placed observations of a name, and its unplaced ones.
 
-def _sum_up(observations: DataFrame) -> DataFrame:
-    """Total an address's placed observations of a name, and its unplaced ones."""
-    return observations.groupBy(*IP_NAME, on_earth().alias("placed")).agg(
-        F.count("*").alias("pairs"),
-        *[F.sum(c).alias(f"{c}_sum") for c in POSITION],
-        *[F.count(c).alias(f"{c}_count") for c in POSITION],
+    These totals only serve pairs without a distance. Most sightings are placed and name no blank
+    site; all that is kept of those is one row per name, to show that the name was observed.
+    """
+    blank_names = blank_sites.rows.selectExpr(*NAME, "true AS blank").distinct()
+    return (
+        lookup(reported, blank_sites.view(blank_names), NAME, "left")
+        .withColumns({"placed": is_placed(), **cleaned_position()})
+        .selectExpr(
+            *NAME,
+            "placed",
+            *[f"IF(blank OR NOT placed, {c}, NULL) AS {c}" for c in ("ip", *POSITION)],
+        )
+        .distinct()
+        .groupBy(*IP_NAME, "placed")
+        .agg(
+            F.count("*").alias("pairs"),
+            *[F.expr(f"{total}({c}) AS {c}_{total}") for c in POSITION for total in ("sum", "count")],
+        )
     )
 
 
-def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
-    placed_sites = sites.view(sites.rows.where(on_earth()))
-    pairs = join_within(observations.where(on_earth()), placed_sites, NAME, settings.match_radius_m)
-    return pairs.selectExpr(
+def _matches_nearby(reported: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
+    placed = reported.where(is_placed())
+    return join_within(placed, sites, NAME, settings.match_radius_m, distinct=True).selectExpr(
         *IP_NETWORK,
         "distance",
         "anchors AS pairs",
@@ -104,56 +129,70 @@ def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings
     )
 
 
-def _matches_blind(observed: DataFrame, sites: Snapshot) -> DataFrame:
-    """An unplaced observation matches all sites of its name, a placed one the unplaced sites.
+def _matches_blind(observed: Snapshot, sites: Snapshot) -> DataFrame:
+    """An unplaced observation matches all sites of its name, a placed one the blank sites.
 
     Both sides are summed first, so the join yields at most two rows per entry of ``networks``.
     """
-    serves = F.when(on_earth(), F.expr("array(false)")).otherwise(F.expr("array(false, true)"))
+    served = F.expr("explode(IF(placed, array(false), array(false, true)))")
     networks = (
-        sites.rows.withColumn("placed", F.explode(serves))
+        sites.rows.withColumn("placed", served)
         .groupBy(*NAME, "placed", "network_id")
         .agg(F.sum("anchors").alias("anchors"))
     )
-    sums = [column for column in observed.columns if column not in (*IP_NAME, "placed")]
-    return lookup(observed, sites.view(networks, copies=2), [*NAME, "placed"]).selectExpr(
-        *IP_NETWORK, *[f"anchors * {column} AS {column}" for column in sums]
-    )
+    pairs = lookup(observed.rows, sites.view(networks, copies=2), [*NAME, "placed"])
+    return pairs.selectExpr(*IP_NETWORK, *[f"anchors * {total} AS {total}" for total in _SUMS])
 
 
 def _summarise(matches: DataFrame, settings: Settings) -> DataFrame:
-    """Reduce an address's matches to one row, by way of a tally per network and one per ring.
-
-    The accuracy is a quantile rounded up to whole steps, so it is enough to know each step-wide
-    ring's count and its two extreme distances. The distances themselves are never gathered.
-    """
-    step = settings.accuracy_step_m
-    tallies = (
-        matches.withColumn("ring", round_up(F.col("distance"), step))
-        .groupingSets([IP_NETWORK, [*IP, "ring"]], *IP_NETWORK, "ring")
-        .agg(
-            F.sum("pairs").alias("pairs"),
-            F.min("distance").alias("nearest"),
-            F.max("distance").alias("farthest"),
-            *[F.sum(f"{c}_{of}").alias(f"{c}_{of}") for c in POSITION for of in ("sum", "count")],
-        )
-        .withColumn("weight", F.expr("IF(ring IS NULL, 0, pairs)"))
-    )
-    of_networks = "FILTER (WHERE network_id IS NOT NULL)"
+    """Reduce an address's matches to one row, by way of a tally per network."""
+    # Each figure of a tally: the aggregate that merges it, and its value for a single match.
+    figures = {
+        **{total: ("sum", total) for total in _SUMS},
+        "min_distance": ("min", "distance"),
+        "max_distance": ("max", "distance"),
+    }
+    for radius in _accuracy_radii(settings):
+        figures[f"pairs_within_{radius}"] = ("sum", f"IF(distance <= {radius}, pairs, NULL)")
+        figures[f"last_within_{radius}"] = ("max", f"IF(distance <= {radius}, distance, NULL)")
+        figures[f"first_beyond_{radius}"] = ("min", f"IF(distance > {radius}, distance, NULL)")
     return (
-        accumulate(tallies, IP, "ring")
-        .groupBy(*COUNTRY, "ip")
+        matches.groupBy(*IP_NETWORK)
+        .agg(*[F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in figures.items()])
+        .groupBy(*IP)
         .agg(
-            F.expr(f"min_by(network_id, struct(-pairs, network_id)) {of_networks} AS network_id"),
-            F.sort_array(F.collect_list("network_id")).alias("networks"),
-            *[
-                F.expr(f"try_divide(sum({c}_sum) {of_networks}, sum({c}_count) {of_networks}) {c}")
-                for c in POSITION
-            ],
-            F.min("nearest").alias("min_distance"),
-            F.max("farthest").alias("max_distance"),
-            round_up(interpolate(settings.accuracy_quantile, "nearest", "farthest"), step).alias(
-                "accuracy"
-            ),
+            F.expr("min_by(network_id, struct(-pairs, network_id)) AS network_id"),
+            F.expr("sort_array(collect_list(network_id)) AS networks"),
+            *[F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in figures.items()],
+        )
+        .select(
+            *IP_NETWORK,
+            "networks",
+            *[F.expr(f"try_divide({c}_sum, {c}_count) AS {c}") for c in POSITION],
+            "min_distance",
+            "max_distance",
+            _accuracy(settings).alias("accuracy"),
         )
     )
+
+
+def _accuracy_radii(settings: Settings) -> range:
+    step = settings.accuracy_step_m
+    return range(0, math.ceil(settings.match_radius_m / step) * step + 1, step)
+
+
+def _accuracy(settings: Settings) -> Column:
+    """The smallest radius that holds the interpolated quantile of an address's distances.
+
+    A radius holds it if enough pairs lie within, or if it falls between the last pair within and
+    the first one beyond but still inside. So the distances themselves are never gathered.
+    """
+    radii = _accuracy_radii(settings)
+    rank = f"1 + {settings.accuracy_quantile}D * (pairs_within_{radii[-1]} - 1)"
+
+    def holds(radius: int) -> str:
+        missing = f"({rank} - pairs_within_{radius})"
+        inner, outer = f"last_within_{radius}", f"first_beyond_{radius}"
+        return f"{missing} <= 0 OR {inner} + {missing} * ({outer} - {inner}) <= {radius}"
+
+    return F.expr("CASE " + " ".join(f"WHEN {holds(r)} THEN {r}L" for r in radii) + " END")

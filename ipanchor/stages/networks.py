@@ -14,10 +14,10 @@ from ipanchor.functions.coordinates import POSITION, bounding_box, mean_position
 from ipanchor.functions.geodesy import WGS84
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK
-from ipanchor.operators.clustering import SMALL_GROUP, cluster_positions, cluster_small_groups
+from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
-from ipanchor.operators.snapshots import Snapshot, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.stages.dictionaries import listed_access_points
 from ipanchor.stages.sightings import in_countries
@@ -27,14 +27,19 @@ LASTING_COLUMNS = [*IP_NETWORK, "ssid", *POSITION, "ifas", "events"]
 
 
 def attach_networks(
-    sightings: DataFrame, network_dictionary: DataFrame, settings: Settings = DEFAULTS
+    sightings: DataFrame,
+    network_dictionary: DataFrame,
+    settings: Settings = DEFAULTS,
+    *,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Stage 4: swap a sighting's access point and position for the known network and its position.
 
-    Unknown access points drop out, and rows that have become equal count once.
+    Unknown access points drop out, and rows that have become equal count once. If ``sightings`` are
+    not stored, pass an earlier stage as ``traffic`` to find the hot access points in.
     """
     listed = listed_access_points(network_dictionary.where(in_countries(settings.countries)))
-    attached = lookup(sightings.drop(*POSITION), listed.distinct(), ACCESS_POINT)
+    attached = lookup(sightings.drop(*POSITION), listed.distinct(), ACCESS_POINT, traffic=traffic)
     return attached.select(*ATTACHED_COLUMNS).distinct()
 
 
@@ -44,33 +49,28 @@ def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapsh
     One row per address: the ``networks`` of its busiest cluster, their ``events``, the ``share`` of
     the address's events that these are, their mean position and their bounding box. Rows off the
     Earth are ignored.
+
+    The first ``SMALL_GROUP + 1`` points of an address nearly always settle it: either they are all
+    that it has, or they show too many networks. The other addresses, whose networks are listed at
+    hundreds of positions, are clustered again with all their points.
     """
-    points = snapshot(
-        attached.where(on_earth()).groupBy(*IP_NETWORK, *POSITION).agg(F.count("*").alias("events"))
-    )
-    # Only gateways and addresses with oddly listed networks stand out, so this table is small.
-    unusual = snapshot(
-        points.rows.groupBy(*IP)
-        .agg(F.expr(f"count(DISTINCT network_id) > {max_networks} AS busy"), F.expr("count(*) AS n"))
-        .where(f"busy OR n > {SMALL_GROUP}")
-    )
-    modest = lookup(points.rows, unusual.view(unusual.rows.where("busy")), IP, "left_anti")
-    places = (
-        cluster_positions(modest, IP, link_m, large_groups=unusual.rows.where("NOT busy"))
-        .groupBy(*IP, "cluster")
-        .agg(
-            F.sum("events").alias("events"),
-            *bounding_box(),
-            *mean_position(weight="events"),
-            F.collect_set("network_id").alias("networks"),
-        )
-    )
-    place = F.struct(*[column for column in places.columns if column not in (*IP, "cluster")])
-    return points.view(
-        places.groupBy(*IP)
-        .agg(F.max(place).alias("top"), F.sum("events").alias("all_events"))
-        .selectExpr(*IP, "top.*", "top.events / all_events AS share")
+    points = attached.where(on_earth()).groupBy(*IP_NETWORK, *POSITION)
+    points = points.agg(F.count("*").alias("events"))
+    first_points = (
+        top_rows(points, IP, ["network_id"], SMALL_GROUP + 1, "place")
+        .withColumn("networks", F.size(F.collect_set("network_id").over(Window.partitionBy(*IP))))
+        .where(f"networks <= {max_networks}")
+        .drop("place", "networks")
     )
+    places = _busiest_clusters(cluster_small_groups(first_points, IP, link_m))
+    settled, unsettled = split(places, f"points <= {SMALL_GROUP}")
+    if not unsettled.count:
+        return settled
+
+    all_points = checkpoint(lookup(points, unsettled.select(*IP), IP, "left_semi"))
+    sizes = all_points.groupBy(*IP).agg(F.count_distinct("network_id").alias("networks"))
+    modest = lookup(all_points, sizes.where(f"networks <= {max_networks}"), IP, "left_semi")
+    return settled.union(snapshot(_busiest_clusters(cluster_on_grid(modest, IP, link_m))))
 
 
 def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -188,6 +188,27 @@ def blank_split_names(networks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def _busiest_clusters(points: DataFrame) -> DataFrame:
+    """Per address, the cluster with the most events, and how many ``points`` all its clusters have."""
+    cluster = F.struct(
+        F.sum("events").alias("events"),
+        *bounding_box(),
+        *mean_position(weight="events"),
+        F.collect_set("network_id").alias("networks"),
+    )
+    return (
+        points.groupBy(*IP, "cluster")
+        .agg(cluster.alias("place"), F.count("*").alias("points"))
+        .groupBy(*IP)
+        .agg(
+            F.max("place").alias("busiest"),
+            F.expr("max(place.events) / sum(place.events) AS share"),
+            F.sum("points").alias("points"),
+        )
+        .selectExpr(*IP, "busiest.*", "share", "points")
+    )
+
+
 def _with_widest_pair(lasting: DataFrame) -> DataFrame:
     """One row per address, with its ``networks`` and the ``widest`` pair of different names."""
     metres = WGS84.short_way("a.latitude", "a.longitude", "b.latitude", "b.longitude")
@@ -204,7 +225,9 @@ def _with_widest_pair(lasting: DataFrame) -> DataFrame:
 def _profile(colocated: DataFrame, *devices: Column) -> DataFrame:
     """Sum up by device first, so that the ``devices`` aggregates see each of them once."""
     by_device = colocated.groupBy(*IP_NETWORK, "ifa").agg(
-        *mean_position(), *seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events")
+        *mean_position(),
+        *seen_between("timestamp_ms", "timestamp_ms"),
+        F.count("*").alias("events"),
     )
     return by_device.groupBy(*IP_NETWORK).agg(
         *mean_position(weight="events"), *devices, *seen_between(), F.sum("events").alias("events")

@@ -11,8 +11,7 @@ from ipanchor.plans.stages import StageFrames
 from ipanchor.settings import DEFAULTS
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.tables import Sources
-from ipanchor.stages.networks import profile_networks
-from ipanchor.stages.sightings import flag_outliers
+from ipanchor.stages import networks, sightings
 
 
 def raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +23,13 @@ def raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: without the top 1 % by names per address and by addresses per name."""
-    return _stage(spark, data_dir, "2")
+    return sightings.drop_outliers(_stage(spark, data_dir, "1"))
 
 
 def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2's verdict for each address and name when the counts are estimated."""
-    return flag_outliers(_stage(spark, data_dir, "1"), replace(DEFAULTS, exact_counts=False))
+    settings = replace(DEFAULTS, exact_counts=False)
+    return sightings.flag_outliers(_stage(spark, data_dir, "1"), settings)
 
 
 def drop_datacenters_and_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def colocated_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4.1 summed up per address and network, with the list of devices."""
-    return profile_networks(_stage(spark, data_dir, "4.1"))
+    return networks.profile_networks(_stage(spark, data_dir, "4.1"))
 
 
 def lasting_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import count_histogram
-from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
 
 RAW_COLUMNS = ["country_code", "ip", "ssid", "bssid", "ifa", "timestamp_ms", *POSITION]
@@ -48,23 +48,32 @@ def drop_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     The former are gateways and the latter factory defaults; neither marks a place. Ranks count
     sightings, and equal counts share the lowest rank, so an address that holds well over 1 % of a
-    country's rows is not dropped here however many names it has.
+    country's rows is not dropped here however many names it has. The rows that stay get both counts
+    and their ranks.
     """
-    if not settings.exact_counts:
-        counts = _count_partners(sightings.withColumn("events", F.lit(1)), settings)
-        return _with_partner_ranks(sightings, counts).where(_is_ordinary(settings))
-
-    # Exact counts need the distinct pairs anyway. Judging those leaves one join for the sightings.
-    pairs = snapshot(_count_pairs(sightings))
-    ranked = _with_partner_ranks(pairs.rows.drop("events"), _count_partners(pairs.rows, settings))
-    ordinary = pairs.view(ranked.where(_is_ordinary(settings)))
+    ranks = _by_side(_partner_ranks(sightings, settings))
+    if all(map(fits_broadcast, ranks.values())):
+        return _with_ranks(sightings, ranks).where(_is_ordinary(settings))
+    # Judging the distinct pairs first leaves one shuffle of the sightings instead of two.
+    pairs = checkpoint(sightings.select(*IP_NAME).distinct())
+    ordinary = _with_ranks(pairs, ranks).where(_is_ordinary(settings))
     return lookup(sightings, ordinary, IP_NAME, match_nulls=True)
 
 
+def without_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of ``drop_outliers`` without the added columns. This joins only the few outliers."""
+    outliers = _partner_ranks(sightings, settings).where(F.col("rank") >= settings.outlier_rank)
+    kept = sightings
+    for side, listed in _by_side(outliers).items():
+        keys = [*COUNTRY, side]
+        kept = lookup(kept, listed, keys, "left_anti", match_nulls=True, traffic=sightings)
+    return kept
+
+
 def flag_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 2's verdict for each address and name, with the counts and ranks behind it."""
     pairs = checkpoint(_count_pairs(sightings))
-    ranked = _with_partner_ranks(pairs, _count_partners(pairs, settings))
+    ranked = _with_ranks(pairs, _by_side(_rank_pairs(pairs, settings)))
     return ranked.withColumn("kept", _is_ordinary(settings))
 
 
@@ -100,30 +109,44 @@ def _is_ordinary(settings: Settings) -> Column:
     return F.greatest(*_PARTNER_RANKS) < settings.outlier_rank
 
 
-def _count_partners(pairs: DataFrame, settings: Settings) -> Snapshot:
-    """Count each address's names and each name's addresses. Exact counts need distinct pairs."""
+def _partner_ranks(sightings: DataFrame, settings: Settings) -> DataFrame:
+    """Exact counts need the distinct pairs of address and name. Sketches save that shuffle."""
+    if settings.exact_counts:
+        return _rank_pairs(_count_pairs(sightings), settings)
+    return _rank_pairs(sightings.withColumn("events", F.lit(1)), settings)
+
+
+def _rank_pairs(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """Count the ``partners`` of each address and of each name, and add the count's percent rank.
+
+    ``side`` tells whether ``value`` is an 'ip' or an 'ssid'. The ranks come from a histogram of the
+    counts, so nothing large is sorted.
+    """
     count = F.count if settings.exact_counts else F.approx_count_distinct
+    side = [*COUNTRY, "side"]
     both_sides = "stack(2, 'ip', ip, ssid, 'ssid', ssid, ip) AS (side, value, partner)"
-    return snapshot(
+    counts = snapshot(
         pairs.selectExpr(*COUNTRY, "events", both_sides)
-        .groupBy(*COUNTRY, "side", "value")
+        .groupBy(*side, "value")
         .agg(count("partner").alias("partners"), F.sum("events").alias("events"))
     )
-
-
-def _with_partner_ranks(rows: DataFrame, counts: Snapshot) -> DataFrame:
-    """Add both counts and their percent ranks, which come from a histogram instead of a sort."""
-    side = [*COUNTRY, "side"]
     ranks = count_histogram(counts.rows, side, "partners", F.col("events")).selectExpr(
         *side, "partners", "below / greatest(total - 1, 1) AS rank"
     )
-    ranked = snapshot(lookup(counts.rows.drop("events"), counts.view(ranks), [*side, "partners"]))
+    return lookup(counts.rows.drop("events"), counts.view(ranks), [*side, "partners"])
+
+
+def _by_side(ranked: DataFrame) -> dict[str, Snapshot]:
+    """Store rows of ``_rank_pairs`` as one table keyed by ``ip`` and one keyed by ``ssid``."""
+    tables = {}
+    for (side, count), part in zip(_PARTNER_COUNTS.items(), split(ranked, "side = 'ip'")):
+        renamed = [f"value AS {side}", f"partners AS {count}", f"rank AS percent_rank_{count}"]
+        tables[side] = part.select(*COUNTRY, *renamed)
+    return tables
+
 
+def _with_ranks(rows: DataFrame, ranks: dict[str, Snapshot]) -> DataFrame:
     joined = rows
-    for column, name in _PARTNER_COUNTS.items():
-        one_side = ranked.rows.where(F.col("side") == column).selectExpr(
-            *COUNTRY, f"value AS {column}", f"partners AS {name}", f"rank AS percent_rank_{name}"
-        )
-        keys = [*COUNTRY, column]
-        joined = lookup(joined, ranked.view(one_side), keys, match_nulls=True, traffic=rows)
-    return joined.select(*rows.columns, *_PARTNER_COUNTS.values(), *_PARTNER_RANKS)
+    for side, table in ranks.items():
+        joined = lookup(joined, table, [*COUNTRY, side], match_nulls=True, traffic=rows)
+    return joined.selectExpr(*rows.columns, *_PARTNER_COUNTS.values(), *_PARTNER_RANKS)
