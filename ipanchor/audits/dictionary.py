@@ -10,7 +10,7 @@ from ipanchor.functions.geodesy import geodesic_m, great_circle_m
 from ipanchor.functions.names import has_text, name_in_id, number_in_id
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, NETWORK
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import columnar_checkpoint
 from ipanchor.stages.dictionaries import listed_access_points, measured_positions
 
 _LISTED_POSITION = {column: f"listed_{column}" for column in POSITION}
@@ -82,7 +82,7 @@ def dictionary_gaps(sightings: DataFrame, network_dictionary: DataFrame) -> Data
     """Sighted access points that no network lists, with their usual name and their traffic."""
     known = listed_access_points(network_dictionary).select(*ACCESS_POINT).distinct()
     reported = sightings.select(*ACCESS_POINT, "ssid", "ip", "ifa")
-    unknown = checkpoint(lookup(reported, known, ACCESS_POINT, "left_anti"))
+    unknown = columnar_checkpoint(lookup(reported, known, ACCESS_POINT, "left_anti"))
     reach = unknown.groupBy(*ACCESS_POINT).agg(
         F.count_distinct("ip").alias("ips"), F.count_distinct("ifa").alias("ifas")
     )

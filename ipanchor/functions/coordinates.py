@@ -28,6 +28,16 @@ def cleaned_position() -> dict[str, Column]:
     }
 
 
+def rounded(column: str, digits: int) -> Column:
+    """Exactly Spark's ``round``, with halves going away from zero, but several times faster.
+
+    ``round`` takes every double through decimal text. Only values close to a half need that.
+    """
+    scaled = f"({column} * 1e{digits}D)"
+    clear = f"abs({scaled}) < 1e12D AND abs({scaled} - rint({scaled})) < 0.499D"
+    return F.expr(f"IF({clear}, rint({scaled}) / 1e{digits}D + 0D, round({column}, {digits}))")
+
+
 def mean_position(weight: str | None = None) -> list[Column]:
     """Aggregates for the mean latitude and longitude, each skipping its own nulls.
 

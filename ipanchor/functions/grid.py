@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ipanchor.functions.geodesy import EQUATOR_RADIUS_M
+
 # A block is this many search radii wide. Wider blocks copy a searching point into fewer
 # neighbours (3.4 on average here) but compare it with more points in each.
 BLOCK_RADII = 4
 
+# The three coordinates of a cell share one bigint.
+_CELLS_PER_AXIS = 2**21
+MIN_CELL_SIDE_M = 2 * EQUATOR_RADIUS_M / (_CELLS_PER_AXIS - 2)
+
 
 def cell_of(point: str, side_m: float) -> Column:
-    """The exact coordinates, as ``struct<x, y, z>``, of the cube that holds ``point``."""
-    fields = ", ".join(f"'{a}', double(floor({point}.{a} / {side_m}D))" for a in "xyz")
-    return F.expr(f"named_struct({fields})")
+    """The number of the cube that holds ``point``. No two cubes on Earth have the same."""
+    if side_m < MIN_CELL_SIDE_M:
+        raise ValueError(f"cells must be at least {MIN_CELL_SIDE_M:.1f} m wide, not {side_m:.1f}")
+    x, y, z = (f"floor({point}.{axis} / {side_m}D)" for axis in "xyz")
+    return F.expr(f"({x} * {_CELLS_PER_AXIS} + {y}) * {_CELLS_PER_AXIS} + {z}")
+
+
+def cube_hash(point: str, side_m: float) -> Column:
+    """A hash of the cube that holds ``point``, for any size and for uses that bear a collision."""
+    return F.expr(_cube_hash([f"{point}.{axis}" for axis in "xyz"], side_m))
 
 
 def block_of(point: str, radius_m: float) -> Column:
     """A hash of the block that holds ``point``. A collision only adds candidates."""
-    return F.expr(_block([f"{point}.{a}" for a in "xyz"], radius_m))
+    return cube_hash(point, _block_side(radius_m))
 
 
 def blocks_around(low: str, high: str, radius_m: float) -> Column:
@@ -30,10 +44,13 @@ def blocks_around(low: str, high: str, radius_m: float) -> Column:
     """
     margin = f"{radius_m * 1.001 + 0.001}D"
     corners = product(*[(f"({low}.{a} - {margin})", f"({high}.{a} + {margin})") for a in "xyz"])
-    blocks = ", ".join(_block(corner, radius_m) for corner in corners)
+    blocks = ", ".join(_cube_hash(corner, _block_side(radius_m)) for corner in corners)
     return F.expr(f"array_distinct(array({blocks}))")
 
 
-def _block(coordinates: list[str] | tuple[str, ...], radius_m: float) -> str:
-    side = f"{max(BLOCK_RADII * radius_m, 1.0)}D"
-    return "xxhash64(" + ", ".join(f"floor({value} / {side})" for value in coordinates) + ")"
+def _block_side(radius_m: float) -> float:
+    return max(BLOCK_RADII * radius_m, 1.0)
+
+
+def _cube_hash(coordinates: Iterable[str], side_m: float) -> str:
+    return "xxhash64(" + ", ".join(f"floor({value} / {side_m}D)" for value in coordinates) + ")"

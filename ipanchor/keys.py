@@ -1,5 +1,9 @@
 """The columns that identify things. Nothing is the same thing in two countries."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
 COUNTRY = ["country_code"]
 IP = ["country_code", "ip"]
 NAME = ["country_code", "ssid"]
@@ -7,3 +11,12 @@ ACCESS_POINT = ["country_code", "bssid"]
 NETWORK = ["country_code", "network_id"]
 IP_NAME = ["country_code", "ip", "ssid"]
 IP_NETWORK = ["country_code", "ip", "network_id"]
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """``keys`` in the order that is quickest for a window, a join or an aggregate that sorts.
+
+    Spark settles most comparisons by a cached prefix of the first key alone, and the country tells
+    hardly any two rows apart.
+    """
+    return list(reversed(keys))

@@ -15,16 +15,16 @@ from ipanchor.functions.names import PLACEHOLDER_BSSIDS, contains_any
 from ipanchor.keys import ACCESS_POINT
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import checkpoint, snapshot
 from ipanchor.settings import BLOCKED_WORDS
 from ipanchor.sources.tables import union_all
 
-# Shorter runs of letters occur by chance inside too many innocent names.
-_FRAGMENT = r"[\p{L}\p{M}]{4,}"
+# Shorter runs of letters occur by chance inside too many innocent names, and no router can
+# broadcast a longer one.
+_SHORTEST_WORD, _LONGEST_WORD = 4, 32
 # Two fixes cannot tell a journey from a stray. From five on, neither quartile is an extreme.
 _MIN_FIXES = 3
 _MANY_FIXES = 5
-_SHORTLIST_PER_SUGGESTION = 10
 
 
 def label_access_points(sightings: DataFrame, bssid_dictionary: DataFrame) -> DataFrame:
@@ -63,39 +63,58 @@ def suggest_blocklist_words(
     and ``confidence`` a lower bound on that share. ``explains`` counts the travellers for which it
     is the best word; a word that merely accompanies a better one is not suggested.
     """
-    unblocked = checkpoint(access_points.where(~contains_any("ssid", blocked_words)))
+    names = checkpoint(
+        access_points.where(~contains_any("ssid", blocked_words))
+        .groupBy("ssid")
+        .agg(
+            F.count("*").alias("access_points"),
+            F.count_if("travels").alias("travelling"),
+            F.sum("events").alias("events"),
+        )
+    )
 
     def convincing(hits: DataFrame) -> DataFrame:
+        totals = [F.sum(count).alias(count) for count in ("access_points", "travelling", "events")]
         return (
             hits.groupBy("word")
-            .agg(
-                F.count("*").alias("access_points"),
-                F.count_if("travels").alias("travelling"),
-                F.sum("events").alias("events"),
-                F.min("ssid").alias("example"),
-            )
+            .agg(*totals, F.min("ssid").alias("example"))
             .withColumn("precision", F.expr("travelling / access_points"))
             .where((F.col("travelling") >= min_travelling) & (F.col("precision") >= min_precision))
             .withColumn("confidence", _wilson_lower_bound("precision", "access_points"))
         )
 
-    fragments = F.array_distinct(F.regexp_extract_all("ssid", F.lit(_FRAGMENT), 0))
-    best_first = [F.desc("confidence"), "word"]
-    candidates = convincing(unblocked.withColumn("word", F.explode(fragments))).orderBy(*best_first)
-    shortlist = [row.word for row in candidates.take(top * _SHORTLIST_PER_SUGGESTION)]
+    # Candidates are whole runs of letters. Each is then tried on every name that holds it anywhere.
+    runs = names.withColumn("runs", _runs_of_letters("ssid"))
+    candidates = convincing(runs.withColumn("word", F.explode("runs"))).select("word")
+    inside = runs.select(*names.columns, F.explode(_parts_of("runs")).alias("word"))
+    hits = snapshot(lookup(inside, candidates, ["word"], "left_semi"))
 
-    found = F.filter(F.lit(shortlist).cast("array<string>"), lambda w: F.col("ssid").contains(w))
-    hits = unblocked.where(contains_any("ssid", shortlist)).withColumn("word", F.explode(found))
-    words = checkpoint(convincing(hits))
+    words = hits.view(convincing(hits.rows))
+    confidence = words.select("word", "confidence")
     explained = (
-        lookup(hits.where("travels"), words.select("word", "confidence"), ["word"])
-        .groupBy(*ACCESS_POINT)
+        lookup(hits.rows.where("travelling > 0"), confidence, ["word"])
+        .groupBy("ssid", "travelling")
         .agg(F.expr("min_by(word, struct(-confidence, instr(ssid, word), word)) AS word"))
         .groupBy("word")
-        .agg(F.count("*").alias("explains"))
+        .agg(F.sum("travelling").alias("explains"))
         .where(F.col("explains") >= min_travelling)
     )
-    return top_rows(words.join(explained, "word"), [], best_first, top, "place")
+    best_first = [F.desc("confidence"), "word"]
+    return top_rows(words.rows.join(explained, "word"), [], best_first, top, "place")
+
+
+def _runs_of_letters(text: str) -> Column:
+    """The distinct runs of letters that are long enough to be a word."""
+    pattern = F.lit(rf"[\p{{L}}\p{{M}}]{{{_SHORTEST_WORD},}}")
+    return F.array_distinct(F.regexp_extract_all(text, pattern, 0))
+
+
+def _parts_of(runs: str) -> Column:
+    """The distinct stretches of the runs that have the length of a word."""
+    return F.expr(f"""
+        array_distinct(flatten(transform({runs}, run -> flatten(transform(
+            sequence({_SHORTEST_WORD}, least(length(run), {_LONGEST_WORD})),
+            n -> transform(sequence(1, length(run) - n + 1), at -> substring(run, at, n)))))))""")
 
 
 def _half_spread(quartiles: str) -> str:

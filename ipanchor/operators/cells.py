@@ -4,6 +4,8 @@ Comparing all points of two crowded cells would be quadratic. Instead each set o
 up as a box: its bounds and one witness among the points. Boxes whose bounds are out of reach are
 apart, and boxes whose witnesses are within reach are linked. Only pairs in between are opened up
 into smaller boxes and tried again, until the boxes are single points and no doubt is left.
+
+A cell is known by its ``node``, and a box by the node of its cell together with its own ``id``.
 """
 
 from __future__ import annotations
@@ -15,132 +17,129 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.functions.geodesy import SPHERE, squared_distance
-from ipanchor.functions.grid import block_of, blocks_around, cell_of
+from ipanchor.functions.grid import block_of, blocks_around, cube_hash
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 
 # An opened box falls into its points if it has at most this many, and otherwise into at most
 # _SPLIT ** 3 smaller boxes. Either way the number of parts is bounded.
 _FEW_POINTS = 64
 _SPLIT = 4
 
+_EDGE = ["src", "dst"]
+
 
 def cell_side(link_m: float) -> float:
     """The side of a cube whose diagonal is just short of ``link_m``."""
     return SPHERE.chord(link_m) / math.sqrt(3) * (1 - 1e-6)
 
 
-def box_of_points(point: str) -> Column:
-    """An aggregate for ``struct<low, high, witness, points>`` of a set of points."""
+def box_of_points(point: str, box_id: str = "0L") -> Column:
+    """An aggregate for ``struct<id, points, low, high, witness>`` of a set of points."""
 
     def corner(pick: str) -> str:
         return "named_struct(" + ", ".join(f"'{a}', {pick}({point}.{a})" for a in "xyz") + ")"
 
     return F.expr(
-        f"named_struct('low', {corner('min')}, 'high', {corner('max')},"
-        f" 'witness', {corner('first')}, 'points', count(*))"
+        f"named_struct('id', {box_id}, 'points', count(*),"
+        f" 'low', {corner('min')}, 'high', {corner('max')}, 'witness', {corner('first')})"
     )
 
 
-def link_cells(
-    cells: DataFrame, points: DataFrame, keys: Sequence[str], link_m: float
-) -> DataFrame:
+def link_cells(cells: Snapshot, points: DataFrame, keys: Sequence[str], link_m: float) -> Snapshot:
     """The pairs ``(src, dst)`` of a group's cells that have points at most ``link_m`` apart.
 
-    Both frames hold ``keys`` and ``_cell``. ``cells`` adds a unique ``node`` and the cell's
+    Both inputs hold ``keys`` and ``_cell``. ``cells`` adds a unique ``node`` and the cell's
     ``box``; ``points`` adds each ``_point``.
     """
     reach, side = SPHERE.chord(link_m), cell_side(link_m)
-    pairs = checkpoint(_neighbouring_cells(cells, keys, reach))
-    links = pairs.where("linked").select("src", "dst")
-    doubts = pairs.where("NOT linked").drop("linked")
-
-    # Points know their cell, not its node. Once in a part, they go by the id of that part.
-    known_by = [*keys, "_cell"]
-    opened = _boxes_of(doubts).join(cells.selectExpr("struct(node) AS id", *known_by), "id")
-    while (boxes := snapshot(opened)).count:
+    neighbours = _neighbouring_cells(cells.rows, keys, reach)
+    linked, doubts = split(_judged(neighbours, reach), "linked")
+    links, members = linked.select(*_EDGE), None
+
+    while doubts.count:
         side /= _SPLIT
-        members = lookup(points.select(*known_by, "_point"), boxes, known_by)
+        opened = doubts.view(_boxes_of(doubts.rows), copies=2)
+        if members is None:
+            members = _points_of_cells(opened, cells, points, [*keys, "_cell"])
+        else:
+            members = lookup(members.drop("parent"), opened, ["node", "id"])
         members = checkpoint(_into_parts(members, side))
-        pairs = checkpoint(_compare_parts(doubts, members, reach))
-        found = pairs.where("linked").select("src", "dst")
-        links = links.unionByName(found)
-        doubts = pairs.where("size(doubts) > 0").join(found, ["src", "dst"], "left_anti")
-        doubts = doubts.selectExpr("src", "dst", "inline(doubts)")
-        points, known_by = members.selectExpr("part AS id", "_point"), ["id"]
-        opened = _boxes_of(doubts)
-    return links
-
 
-def _boxes_of(doubts: DataFrame) -> DataFrame:
-    return doubts.selectExpr("stack(2, a, a_points, b, b_points) AS (id, points)").distinct()
+        pairs = _pairs_of_parts(doubts.rows, members)
+        linked, doubts = split(_judged(pairs, reach).distinct(), "linked")
+        links = links.union(linked.select(*_EDGE))
+        if doubts.count:
+            doubts = snapshot(lookup(doubts.rows, linked.select(*_EDGE), _EDGE, "left_anti"))
+    return links
 
 
 def _neighbouring_cells(cells: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    """Pairs of cells whose bounds are within reach. A block has room for only so many cells."""
+    """Pairs of cells that lie close together. A block has room for only so many cells."""
     # A cell resides where its low corner is, which can be one cell's side from its nearest point.
     radius = reach + reach / math.sqrt(3)
-    resident = cells.select(
-        *keys,
-        block_of("box.low", radius).alias("_block"),
-        F.col("node").alias("src"),
-        F.col("box").alias("a"),
-    )
-    visiting = cells.select(
-        *keys,
-        F.explode(blocks_around("box.low", "box.high", radius)).alias("_block"),
-        F.col("node").alias("dst"),
-        F.col("box").alias("b"),
-    )
+    home = block_of("box.low", radius).alias("_block")
+    around = F.explode(blocks_around("box.low", "box.high", radius)).alias("_block")
+    resident = cells.select(home, *keys, F.col("node").alias("src"), F.col("box").alias("a"))
+    visiting = cells.select(around, *keys, F.col("node").alias("dst"), F.col("box").alias("b"))
+    return resident.join(visiting, ["_block", *keys]).where("src < dst")
+
+
+def _judged(pairs: DataFrame, reach: float) -> DataFrame:
+    """Drop the pairs of boxes that are apart. Only those not yet ``linked`` name their boxes."""
+    sure = f"{squared_distance('a.witness', 'b.witness')} <= {reach**2}D"
+    boxes = [f"IF(linked, 0, {b}.{f}) AS {b}_{f}" for b in "ab" for f in ("id", "points")]
     return (
-        resident.join(visiting, [*keys, "_block"])
-        .where(f"src < dst AND {_may_link('a', 'b', reach)}")
-        .selectExpr(
-            "src",
-            "dst",
-            "named_struct('node', src) AS a",
-            "a.points AS a_points",
-            "named_struct('node', dst) AS b",
-            "b.points AS b_points",
-            f"{_surely_link('a', 'b', reach)} AS linked",
-        )
+        pairs.where(_may_link("a", "b", reach))
+        .withColumn("linked", F.expr(sure))
+        .selectExpr(*_EDGE, "linked", *boxes)
     )
 
 
+def _boxes_of(doubts: DataFrame) -> DataFrame:
+    both_ends = "stack(2, src, a_id, a_points, dst, b_id, b_points) AS (node, id, points)"
+    return doubts.selectExpr(both_ends).distinct()
+
+
+def _points_of_cells(
+    boxes: Snapshot, cells: Snapshot, points: DataFrame, cell: Sequence[str]
+) -> DataFrame:
+    """The members of boxes that are whole cells. Points know their cell, but not its node."""
+    located = cells.view(lookup(cells.rows.select(*cell, "node"), boxes, ["node"]))
+    return lookup(points.select(*cell, "_point"), located, cell)
+
+
 def _into_parts(members: DataFrame, side: float) -> DataFrame:
-    """Give each member of an opened box the id of its ``part``: itself, or a smaller cube."""
-    alone = F.col("points") <= _FEW_POINTS
-    where = F.when(alone, F.col("_point")).otherwise(cell_of("_point", side))
-    part = F.struct("id.node", alone.alias("alone"), where.alias("at"))
-    return members.select("id", part.alias("part"), "_point")
+    """Move each member of an opened box into a part of it: the point itself, or a smaller cube.
+
+    Should two parts of a cell hash to one id, they are opened together, which loses no link.
+    """
+    few = F.col("points") <= _FEW_POINTS
+    part = F.when(few, F.xxhash64("_point")).otherwise(cube_hash("_point", side))
+    return members.select(
+        "node", F.col("id").alias("parent"), F.xxhash64("id", part).alias("id"), "_point"
+    )
+
 
+def _pairs_of_parts(doubts: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each doubtful pair of boxes by the pairs of their parts.
 
-def _compare_parts(doubts: DataFrame, members: DataFrame, reach: float) -> DataFrame:
-    """For each doubtful pair of boxes: whether two parts link, or else which remain in doubt."""
+    The parts travel through the joins as one short list per box, and are paired only afterwards.
+    """
     parts = (
-        members.groupBy("id", "part")
-        .agg(box_of_points("_point").alias("box"))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("part", "box")).alias("parts"))
+        members.groupBy("node", "parent", "id")
+        .agg(box_of_points("_point", "id").alias("box"))
+        .groupBy("node", "parent")
+        .agg(F.collect_list("box"))
     )
-    linked = f"exists(a_parts, p -> exists(b_parts, q -> {_surely_link('p.box', 'q.box', reach)}))"
-    remaining = f"""
-        flatten(transform(a_parts, p -> transform(
-            filter(b_parts, q -> {_may_link('p.box', 'q.box', reach)}),
-            q -> named_struct(
-                'a', p.part, 'a_points', p.box.points, 'b', q.part, 'b_points', q.box.points))))"""
     return (
-        doubts.join(parts.toDF("a", "a_parts"), "a")
-        .join(parts.toDF("b", "b_parts"), "b")
-        .withColumn("linked", F.expr(linked))
-        .selectExpr("src", "dst", "linked", f"IF(linked, NULL, {remaining}) AS doubts")
+        doubts.join(parts.toDF("src", "a_id", "a_parts"), ["src", "a_id"])
+        .join(parts.toDF("dst", "b_id", "b_parts"), ["dst", "b_id"])
+        .selectExpr(*_EDGE, "b_parts", "explode(a_parts) AS a")
+        .selectExpr(*_EDGE, "a", "explode(b_parts) AS b")
     )
 
 
-def _surely_link(box1: str, box2: str, reach: float) -> str:
-    return f"{squared_distance(f'{box1}.witness', f'{box2}.witness')} <= {reach**2}D"
-
-
 def _may_link(box1: str, box2: str, reach: float) -> str:
     gaps = (
         f"greatest({box1}.low.{a} - {box2}.high.{a}, {box2}.low.{a} - {box1}.high.{a}, 0D)"

@@ -16,54 +16,54 @@ from pyspark.sql import functions as F
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import SPHERE, squared_distance
 from ipanchor.functions.grid import cell_of
+from ipanchor.keys import finest_first
 from ipanchor.operators.cells import box_of_points, cell_side, link_cells
 from ipanchor.operators.components import connected_components
-from ipanchor.operators.joins import lookup
+from ipanchor.operators.joins import lookup, stored_lookup
 from ipanchor.operators.proximity import join_within
 from ipanchor.operators.ranking import top_rows
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import columnar_checkpoint, snapshot
 
 SMALL_GROUP = 200
 
 
-def cluster_positions(
-    rows: DataFrame, keys: Sequence[str], link_m: float, large_groups: DataFrame | None = None
-) -> DataFrame:
+def cluster_positions(rows: DataFrame, keys: Sequence[str], link_m: float) -> DataFrame:
     """Cluster the positions of each group that a chain of steps of at most ``link_m`` connects.
 
     Nearly all groups are small and are clustered in one piece. Those with more than ``SMALL_GROUP``
-    rows are spread over a grid, so that no task ever holds one of them. A caller who has counted
-    the groups already can pass the keys of the ``large_groups``.
+    rows are spread over a grid, so that no task ever holds one of them.
     """
-    if large_groups is None:
-        large_groups = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP)
-    large = snapshot(large_groups.select(*keys))
+    large = snapshot(rows.groupBy(*keys).count().where(f"count > {SMALL_GROUP}").drop("count"))
     if large.count == 0:
         return cluster_small_groups(rows, keys, link_m)
     in_one_piece = cluster_small_groups(lookup(rows, large, keys, "left_anti"), keys, link_m)
-    on_grid = cluster_on_grid(lookup(rows, large, keys, "left_semi"), keys, link_m)
+    on_grid = cluster_on_grid(stored_lookup(rows, large, keys, "left_semi"), keys, link_m)
     return in_one_piece.unionByName(on_grid)
 
 
 def cluster_small_groups(rows: DataFrame, keys: Sequence[str], link_m: float) -> DataFrame:
     """``cluster_positions`` in a single shuffle, for groups that are known to be small.
 
-    Each group is gathered into an array. Its members are taken in turn, and each one merges all the
-    clusters so far that it comes near.
+    Each group is gathered into an array. Most lie wholly within reach of their first member. In the
+    others the members are taken in turn, and each merges the clusters so far that it comes near.
     """
+
+    def within_reach(other: str) -> str:
+        return f"{squared_distance('m._point', f'{other}._point')} <= {SPHERE.chord(link_m) ** 2}D"
+
     payload = [column for column in rows.columns if column not in (*keys, *POSITION)]
     member = F.struct(*POSITION, SPHERE.point().alias("_point"), *payload)
-    within_reach = f"{squared_distance('m._point', 'newcomer._point')} <= {SPHERE.chord(link_m)**2}D"
-    near = f"exists(c, m -> {within_reach})"
-    clusters = f"""
+    near = f"exists(c, m -> {within_reach('newcomer')})"
+    merged = f"""
         aggregate(_members, slice(array(_members), 1, 0), (clusters, newcomer) -> array_append(
             filter(clusters, c -> NOT {near}),
             array_append(flatten(filter(clusters, c -> {near})), newcomer)))"""
+    compact = f"forall(_members, m -> {within_reach('_members[0]')})"
     label = "array_min(transform(_members, m -> struct(m.latitude, m.longitude)))"
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(*finest_first(keys))
         .agg(F.collect_list(member).alias("_members"))
-        .selectExpr(*keys, f"explode({clusters}) AS _members")
+        .selectExpr(*keys, f"explode(IF({compact}, array(_members), {merged})) AS _members")
         .selectExpr("*", f"{label} AS cluster")
         .selectExpr(*keys, "cluster", "inline(_members)")
         .select(*rows.columns, "cluster")
@@ -88,8 +88,8 @@ def cluster_dense_positions(
         total = F.sum(weight).over(Window.partitionBy(*group))
         return first_few.withColumn("_total", total).where(F.col("_total") < min_points)
 
-    # All points of a cell are neighbours, so only those of thin cells need their neighbours counted.
-    # Few such points can lie around any spot, which keeps this join linear however dense the rest.
+    # All points of a cell are neighbours, so only those of thin cells need theirs counted. Few
+    # such points can lie around any spot, which keeps this join linear however dense the rest.
     thin = snapshot(too_light(_in_cells(rows, link_m), [*keys, "_cell"]).select(*rows.columns))
     doubtful = thin.view(thin.rows.select(*place).distinct())
     around = join_within(rows.select(*place, weight), doubtful, keys, link_m, SPHERE)
@@ -97,8 +97,8 @@ def cluster_dense_positions(
 
     itself = "site_latitude = latitude AND site_longitude = longitude"
     not_core = neighbours.view(neighbours.rows.where(itself).select(*place))
-    core = checkpoint(lookup(rows, not_core, place, "left_anti"))
-    core = checkpoint(cluster_positions(core, keys, link_m))
+    core = stored_lookup(rows, not_core, place, "left_anti")
+    core = columnar_checkpoint(cluster_positions(core, keys, link_m))
 
     others = neighbours.view(neighbours.rows.where(f"NOT ({itself})"))
     reached = lookup(core, others, place).groupBy(*site).agg(F.min("cluster"))
@@ -116,17 +116,15 @@ def cluster_on_grid(rows: DataFrame, keys: Sequence[str], link_m: float) -> Data
     cell = [*keys, "_cell"]
     points = _in_cells(rows, link_m)
     cells = snapshot(
-        points.groupBy(*cell)
+        points.groupBy(*finest_first(cell))
         .agg(box_of_points("_point").alias("box"), F.min(F.struct(*POSITION)).alias("smallest"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = connected_components(link_cells(cells.rows, points, keys, link_m))
+    components = connected_components(link_cells(cells, points, keys, link_m))
 
-    grouped = checkpoint(
-        cells.rows.join(components, "node", "left").select(
-            *cell, "smallest", F.coalesce("component", "node").alias("component")
-        )
-    )
+    nodes = cells.rows.select(*cell, "node", "smallest")
+    grouped = stored_lookup(nodes, components, ["node"], "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     labels = cells.view(grouped.groupBy("component").agg(F.min("smallest").alias("cluster")))
     labelled = cells.view(lookup(grouped, labels, ["component"]).select(*cell, "cluster"))
     return lookup(points.drop("_point"), labelled, cell).drop("_cell")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, snapshot
 
 CHUNK_EDGES = 1_000_000
 
@@ -21,11 +21,11 @@ CHUNK_EDGES = 1_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def connected_components(edges: Snapshot, chunk_edges: int = CHUNK_EDGES) -> Snapshot:
     """Label the nodes of an undirected graph given as ``(src, dst)`` of integers or text.
 
-    Returns ``(node, component)`` for every node that has an edge to another node. The component is
-    one of its nodes, with no promise as to which.
+    Returns ``(node, component)`` for every node that has an edge. The component is one of its
+    nodes, with no promise as to which.
 
     Each pass cuts the edges into chunks of bounded size and merges what every chunk connects into
     one root. A node that got different roots in different chunks links those roots, and these links
@@ -33,12 +33,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     chain shrinks by a constant factor and the number of passes grows with the logarithm of the
     graph (compare Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    kind = edges.schema["src"].dataType.simpleString()
-    graph = snapshot(edges.select("src", "dst").where("src != dst"))
-    passes = []
+    kind = dict(edges.rows.dtypes)["src"]
+    graph, passes = edges, []
     while graph.count:
         seed = len(passes)
-        roots = checkpoint(
+        roots = snapshot(
             graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
             # Unlike a plain repartition, a rebalance splits the edges of a hub over several tasks.
             .hint("rebalance", "src")
@@ -46,17 +45,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             .selectExpr("*", f"xxhash64(src, {seed}) src_lot", f"xxhash64(dst, {seed}) dst_lot")
             .mapInArrow(partial(_merge_chunks, size=chunk_edges), f"node {kind}, root {kind}")
         )
-        merged = roots.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(merged)
-        links = roots.join(merged, "node").where("root != component")
+        merged = roots.rows.groupBy("node").agg(F.min("root").alias("component"))
+        passes.append(roots.view(merged))
+        links = roots.rows.join(merged, "node").where("root != component")
         graph = snapshot(links.selectExpr("root AS src", "component AS dst").distinct())
 
     if not passes:
-        return graph.rows.toDF("node", "component")
+        return edges.select("src AS node", "dst AS component")
     labels = passes.pop()
-    for merged in reversed(passes):
-        labels = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
-        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
+    for earlier in reversed(passes):
+        later = labels.select("node AS component", "component AS final")
+        joined = lookup(earlier.rows, later, ["component"], "left")
+        labels = snapshot(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 

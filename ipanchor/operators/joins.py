@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipanchor.operators.snapshots import Snapshot, snapshot
+from ipanchor.keys import finest_first
+from ipanchor.operators.snapshots import Snapshot, columnar_checkpoint, snapshot
 
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -59,6 +60,7 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table.rows), keys, how, match_nulls)
 
+    keys = finest_first(keys)
     hot = _hot_keys(rows if traffic is None else traffic, table.rows, keys)
     entries = table.rows
     if hot.count:
@@ -69,6 +71,15 @@ def lookup(
     return _join(rows, entries, keys, how, match_nulls).drop("_salt")
 
 
+def stored_lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup`` of stored rows whose result is cheap to read several times.
+
+    A broadcast join costs less to repeat than to store. A join that shuffles is checkpointed.
+    """
+    joined = lookup(rows, table, keys, how)
+    return joined if fits_broadcast(table) else columnar_checkpoint(joined)
+
+
 def fits_broadcast(table: Snapshot) -> bool:
     """Whether ``lookup`` can join this table without shuffling the other side."""
     return table.size_bytes <= broadcast_limit(table.rows.sparkSession)
@@ -99,7 +110,8 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapsho
     )
     share = F.try_divide("work", loads.select(F.sum("work")).scalar())
     needed = F.least(F.ceil(share * pieces), F.col("n")).alias("_pieces")
-    return snapshot(loads.select("_hot_key", needed).where("_pieces > 1"))
+    seen_twice = loads.where(F.col("n") > _COUNT_ONE_IN)
+    return snapshot(seen_twice.select("_hot_key", needed).where("_pieces > 1"))
 
 
 def _salted(rows: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ipanchor.keys import finest_first
 from ipanchor.operators.snapshots import checkpoint
 
 
@@ -46,7 +47,7 @@ def top_rows(
     """The first ``limit`` rows of each group, numbered from 1 in ``name``."""
     # Up to this limit Spark cuts each task's rows to the best few before it shuffles them.
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*finest_first(groups)).orderBy(*order))
         numbered = rows.withColumn(name, place)
     else:
         numbered = number_rows(rows, groups, order, name)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ipanchor.sources.scratch import shared_folder
+from ipanchor.sources.files import Folder
+from ipanchor.sources.scratch import new_folder, shared_folder
+from ipanchor.sources.store import PARQUET_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def columnar_checkpoint(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for frames as large as the sightings, kept as Parquet until the session ends.
+
+    That takes longer to set up, but each later pass is several times faster and skips the columns
+    that it does not need.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder, mode="errorifexists")
+    Folder(spark, folder).delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def snapshot(rows: DataFrame) -> Snapshot:
     """Checkpoint ``rows`` and measure them in the same pass."""
     stored, (size,) = _checkpoint_and_measure(rows, ["true"])

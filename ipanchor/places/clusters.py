@@ -11,7 +11,7 @@ from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, NAME
 from ipanchor.operators.clustering import cluster_dense_positions, cluster_positions
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import number_rows
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import checkpoint, columnar_checkpoint, snapshot
 from ipanchor.settings import DEFAULTS
 from ipanchor.stages.dictionaries import measured_positions
 from ipanchor.stages.networks import main_places
@@ -21,18 +21,18 @@ _FIRST_POSITION = [f"cluster.{column} AS first_{column}" for column in POSITION]
 
 def ip_position_clusters(sightings: DataFrame, link_m: float = 1000.0) -> DataFrame:
     """One row per place at which an address's devices were, numbered from south to north."""
-    positions = checkpoint(
+    positions = columnar_checkpoint(
         sightings.where(F.col("ip").isNotNull() & is_placed())
         .groupBy(*IP, *POSITION)
         .agg(F.count("*").alias("events"))
     )
-    places = checkpoint(
+    places = snapshot(
         cluster_positions(positions, IP, link_m)
         .groupBy(*IP, "cluster")
         .agg(F.count("*").alias("positions"), F.sum("events").alias("events"))
     )
-    totals = places.groupBy(*IP).agg(F.sum("events").alias("ip_events"))
-    numbered = number_rows(lookup(places, totals, IP), IP, ["cluster"], "cluster_id", start=0)
+    totals = places.view(places.rows.groupBy(*IP).agg(F.sum("events").alias("ip_events")))
+    numbered = number_rows(lookup(places.rows, totals, IP), IP, ["cluster"], "cluster_id", start=0)
     return numbered.selectExpr(
         *IP, "cluster_id", *_FIRST_POSITION, "positions", "events", "events / ip_events event_share"
     )
@@ -42,7 +42,7 @@ def dense_name_clusters(
     sightings: DataFrame, link_m: float = 500.0, min_points: int = 3
 ) -> DataFrame:
     """One row per place at which a name is densely sighted. Stray sightings are left out."""
-    points = checkpoint(
+    points = columnar_checkpoint(
         sightings.where(is_placed()).groupBy(*IP_NAME, *POSITION).agg(F.count("*").alias("events"))
     )
     places = (

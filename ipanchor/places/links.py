@@ -80,9 +80,9 @@ def ip_network_sites(anchors: DataFrame) -> DataFrame:
         .groupBy(*NETWORK, "node", "first")
         .agg(F.sum("events").alias("events"), F.expr("count_if(node = first) AS ips"))
     )
-    components = connected_components(links.selectExpr("node AS src", "first AS dst"))
+    edges = snapshot(links.where("node != first").selectExpr("node AS src", "first AS dst"))
     return (
-        lookup(links, components, ["node"], "left")
+        lookup(links, connected_components(edges), ["node"], "left")
         .groupBy(*COUNTRY, F.coalesce("component", "node").alias("site"))
         .agg(
             F.min("network_id").alias("site_id"),

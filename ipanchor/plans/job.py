@@ -1,15 +1,16 @@
-"""The whole job: every stage is stored, and the next one continues from the stored table."""
+"""The whole job: stages are stored one by one, and each continues from the stored table before."""
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipanchor.plans.stages import STAGES
+from ipanchor.plans.stages import STAGES, StageFrames, stages_through
 from ipanchor.settings import COUNTRIES, DEFAULT_COUNTRY, DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.sources.tables import Sources
@@ -17,6 +18,10 @@ from ipanchor.stages.locations import locate_ips_by_network
 
 log = logging.getLogger(__name__)
 
+ALL_STAGES = tuple(STAGES)
+# What the users of a run need. The six stages before 5 are each about as large as the feed.
+RESULT_STAGES = ("6.1", "final")
+
 
 class StageStore:
     """The stage tables in one output folder, each partitioned by country.
@@ -40,17 +45,29 @@ class StageStore:
         """The same store, read for these countries alone."""
         return StageStore(self.spark, self.folder, countries)
 
+    def create_views(self) -> None:
+        """Open every stored stage to SQL, as a temporary view with the name of its table."""
+        for label, stage in STAGES.items():
+            if self.table(label).exists():
+                self[label].createOrReplaceTempView(stage.table)
+
 
 def run_job(
-    sources: Sources, output_dir: str, settings: Settings = DEFAULTS, *, resume: bool = False
+    sources: Sources,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    keep: Collection[str] = ALL_STAGES,
+    resume: bool = False,
 ) -> DataFrame:
     """Locate the addresses of the settings' countries and hours, and return them as stored.
 
     All countries run together. Their rows replace earlier ones in every stage table, even where a
-    country now has none; the files of other countries are not touched.
+    country now has none; the files of other countries are not touched. ``store_stages`` explains
+    ``keep`` and ``resume``.
     """
     store = StageStore(sources.spark, output_dir)
-    store_stages(sources, store, settings, resume=resume)
+    store_stages(sources, store, settings, keep=keep, resume=resume)
     return store.only(settings.countries)["final"]
 
 
@@ -67,33 +84,46 @@ def store_stages(
     settings: Settings = DEFAULTS,
     *,
     through: str = "final",
+    keep: Collection[str] = ALL_STAGES,
     resume: bool = False,
 ) -> set[tuple[str, str]]:
     """Store the stages up to ``through``; return the ``(country, stage)`` pairs that were reused.
 
-    Each finished partition is tagged with its run. With ``resume``, a country whose stored stage 1
-    was made under the same rules continues that run and keeps the stages that carry its tag.
-    Whatever an older run left further down has another tag and is made again.
+    Of the stages before ``through``, only those in ``keep`` are stored. The others are computed on
+    the way, and their tables are emptied of what older runs left for these countries.
+
+    Each finished partition is tagged with its run and with the settings that shaped it. With
+    ``resume``, a country continues its stored run up to the first stage that is missing, stems from
+    another run, or was made under other settings. That restarts a stopped run, and it also lets a
+    late threshold be tuned without reading the feed again.
     """
-    labels = list(STAGES)
-    labels = labels[: labels.index(through) + 1]
+    labels = stages_through(through)
+    kept = [label for label in labels if label in keep or label == through]
     sources.require(*[name for label in labels for name in STAGES[label].source_tables()])
-    runs = _runs_to_continue(store, settings) if resume else {}
-    fresh = {"run": uuid.uuid4().hex, "rules": settings.fingerprint()}
-    runs = {country: runs.get(country, fresh) for country in settings.countries}
 
-    for country, run in runs.items():
-        log.info("%s: %s", country, "started" if run is fresh else "resumed")
-    reused = set()
+    first_tags = store.table(kept[0]).tags(settings.countries) if resume else {}
+    rules = _rules(kept[0], settings)
+    continued = {c: tag["run"] for c, tag in first_tags.items() if tag and tag["rules"] == rules}
+    runs = {country: continued.get(country, uuid.uuid4().hex) for country in settings.countries}
+    for country in runs:
+        log.info("%s: %s", country, "resumed" if country in continued else "started")
+
+    reused, remade = set(), set()
     for label in labels:
         table = store.table(label)
-        stored = table.tags(settings.countries)
-        pending = {country: run for country, run in runs.items() if stored[country] != run}
-        reused |= {(country, label) for country in runs if country not in pending}
-        if pending:
-            scope = replace(settings, countries=tuple(pending))
-            table.replace(STAGES[label].build(store.only(scope.countries), sources, scope), pending)
-            log.info("stage %s stored for %s", label, ", ".join(pending))
+        tags = {c: {"run": run, "rules": _rules(label, settings)} for c, run in runs.items()}
+        outdated = [c for c, tag in table.tags(runs).items() if tag != tags[c] or c in remade]
+        if label not in kept:
+            table.clear(outdated)
+            continue
+        reused |= {(country, label) for country in runs if country not in outdated}
+        if outdated:
+            scope = replace(settings, countries=tuple(outdated))
+            earlier = _PartlyStored(sources, scope, store.only(outdated), kept)
+            rows = STAGES[label].build(earlier, sources, scope)
+            table.replace(rows, {country: tags[country] for country in outdated})
+            remade.update(outdated)
+            log.info("stage %s stored for %s", label, ", ".join(outdated))
     for country in runs:
         log.info("%s: completed through stage %s", country, through)
     return reused
@@ -109,6 +139,20 @@ def store_by_network(
     return store["final"]
 
 
-def _runs_to_continue(store: StageStore, settings: Settings) -> dict[str, dict]:
-    tags = store.table("1").tags(settings.countries)
-    return {c: tag for c, tag in tags.items() if tag and tag["rules"] == settings.fingerprint()}
+class _PartlyStored(StageFrames):
+    """Reads the ``kept`` stages from a store and builds the others."""
+
+    def __init__(
+        self, sources: Sources, settings: Settings, store: StageStore, kept: Collection[str]
+    ):
+        super().__init__(sources, settings)
+        self._store, self._kept = store, kept
+
+    def __getitem__(self, label: str) -> DataFrame:
+        return self._store[label] if label in self._kept else super().__getitem__(label)
+
+
+def _rules(label: str, settings: Settings) -> dict[str, object]:
+    """The settings that shape a stage and those before it, as they read back from a tag."""
+    names = [name for earlier in stages_through(label) for name in STAGES[earlier].rules]
+    return json.loads(json.dumps({name: getattr(settings, name) for name in names}))

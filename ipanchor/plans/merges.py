@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,8 @@ from ipanchor.functions.clock import seen_between
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import IP, IP_NAME
-from ipanchor.operators.snapshots import checkpoint
 from ipanchor.settings import Settings
-from ipanchor.sources.store import KeyedTable, PartitionedTable
+from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import union_all
 from ipanchor.stages.locations import placed_ips
 from ipanchor.stages.sightings import in_countries
@@ -37,7 +38,7 @@ def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Set
         .withColumn("window_end", F.lit(settings.last_hour).cast("bigint"))
     )
     old = table.read(countries) if table.exists() else new.where(F.lit(False))
-    outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained' ELSE 'updated' END"
+    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "retained")
     moved = geodesic_m("old.latitude", "old.longitude", "new.latitude", "new.longitude")
     merged = (
         old.select(*IP, F.struct(*_LOCATION_COLUMNS).alias("old"))
@@ -46,7 +47,7 @@ def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Set
         .select(
             *IP,
             "latest.*",
-            F.expr(outcome).alias("outcome"),
+            outcome.otherwise("updated").alias("outcome"),
             F.round(moved).cast("bigint").alias("moved_m"),
         )
     )
@@ -56,53 +57,64 @@ def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Set
 class NameHistory:
     """How often, by how many devices and over what time each address has reported each name.
 
-    Months are merged one by one, in ascending order. A side table remembers which devices have been
-    counted, so a merge needs nothing but its own month's sightings.
+    Months are merged one by one, in any order. A side table sums each month up by device, so a
+    merge can tell which devices are new without reading any earlier sightings.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._history = KeyedTable(spark, f"{folder}/history", IP_NAME)
-        self._devices = KeyedTable(spark, f"{folder}/counted_devices")
+        self._history = WholeTable(spark, f"{folder}/history")
+        self._devices = PartitionedTable(spark, f"{folder}/devices", ["month"])
 
     def read(self) -> DataFrame:
         """The history as stored."""
         return self._history.read()
 
+    def months(self) -> list[int]:
+        """The months that the history holds."""
+        return self._history.tag(default=[])
+
     def merge(self, month: int, sightings: DataFrame) -> bool:
-        """Add one month's sightings. Returns false, doing nothing, if the month is already in."""
-        if self._history.has_batch(month):
+        """Add one month's sightings. Returns false, doing nothing, if the month is already in.
+
+        The month counts as merged only once the history is replaced. Whatever a stopped merge left
+        in the side table is ignored until then, and is written again by the retry.
+        """
+        merged = self.months()
+        if month in merged:
             return False
-        by_device = checkpoint(
-            sightings.where("ip IS NOT NULL")
-            .groupBy(*IP_NAME, "ifa")
-            .agg(F.count("*").alias("events"), *seen_between("timestamp_ms", "timestamp_ms"))
-        )
-        parts = [
-            by_device.withColumn("months", F.lit(0)),
-            self._first_seen(month, by_device).withColumn("ifas", F.lit(1)),
-        ]
-        if self._history.exists():
-            parts.append(self._history.read(only=by_device))
-        changes = union_all(parts)
-        self._history.upsert(changes.groupBy(*IP_NAME).agg(*_history_totals()), month)
+        devices = self._by_device(sightings, merged)
+        self._devices.replace(devices.withColumn("month", F.lit(month)), {month: None})
+
+        parts = [self._devices.read([month]).withColumn("months", F.lit(0))]
+        if merged:
+            parts.append(self.read())
+        history = union_all(parts).groupBy(*IP_NAME).agg(*_history_totals())
+        self._history.replace(history, tag=sorted([*merged, month]))
         return True
 
-    def _first_seen(self, month: int, by_device: DataFrame) -> DataFrame:
-        """Record and return the devices that are new in ``month``.
-
-        They are stored with their month, so a merge that stopped after this step finds them again.
-        """
-        devices = by_device.where("ifa IS NOT NULL").select(*IP_NAME, "ifa")
-        if self._devices.exists():
-            devices = devices.join(self._devices.read(), devices.columns, "left_anti")
-        self._devices.upsert(devices.withColumn("month", F.lit(month).cast("bigint")), month)
-        return self._devices.read().where(F.col("month") == month).select(*IP_NAME)
+    def _by_device(self, sightings: DataFrame, merged: Sequence[int]) -> DataFrame:
+        """One row per address, name and device. ``ifas`` is 1 if no merged month had the device."""
+        device = [*IP_NAME, "ifa"]
+        rows = [sightings.where("ip IS NOT NULL").selectExpr(*device, "timestamp_ms", "0 AS ifas")]
+        if merged:
+            rows.append(self._devices.read(merged).where("ifas = 1").select(*device, "ifas"))
+        return (
+            union_all(rows)
+            .groupBy(*device)
+            .agg(
+                F.expr("count_if(ifas = 0) AS events"),
+                F.expr("IF(ifa IS NULL, 0, 1 - max(ifas)) AS ifas"),
+                *seen_between("timestamp_ms", "timestamp_ms"),
+            )
+            .where("events > 0")
+        )
 
 
 def _history_totals() -> list[Column]:
+    """Aggregates over stored rows, which have ``months``, and new ones, which have a ``month``."""
     return [
         F.sum("events").alias("events"),
-        F.coalesce(F.sum("ifas"), F.lit(0)).alias("ifas"),
+        F.sum("ifas").alias("ifas"),
         *seen_between(),
-        (F.sum("months") + 1).alias("months"),
+        F.expr("sum(months) + IF(count(month) > 0, 1, 0) AS months"),
     ]

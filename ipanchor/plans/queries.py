@@ -45,7 +45,7 @@ def locate_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_ips_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job with a final table that has one row per address and nearby anchor."""
     store = StageStore(spark, new_folder(spark, "stages"))
-    store_stages(Sources.in_folder(spark, data_dir), store, through="6.1")
+    store_stages(Sources.in_folder(spark, data_dir), store, through="6.1", keep=["1"])
     return store_by_network(store)
 
 

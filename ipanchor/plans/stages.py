@@ -1,4 +1,4 @@
-"""The order of the stages and what each one reads."""
+"""The order of the stages, and the tables and settings that each one reads."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import columnar_checkpoint
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import Sources
 from ipanchor.stages import locations, networks, sightings
@@ -22,11 +22,16 @@ class StageTables(Protocol):
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of the job. ``inputs`` holds labels of earlier stages and names of source tables."""
+    """One step of the job.
+
+    ``inputs`` holds labels of earlier stages and names of source tables. ``rules`` names the
+    settings that the step obeys; a stored stage stays valid while other settings change.
+    """
 
     table: str
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    rules: tuple[str, ...] = ()
 
     def source_tables(self) -> list[str]:
         """The inputs that are not stages."""
@@ -39,16 +44,71 @@ class Stage:
 
 
 STAGES = {
-    "1": Stage("raw_sightings", sightings.select_sightings, ("sightings",)),
-    "2": Stage("without_outliers", sightings.drop_outliers, ("1",)),
-    "3": Stage("without_blocked", sightings.drop_datacenters_and_names, ("2", "datacenters")),
-    "3.1": Stage("with_locations", sightings.require_locations, ("3",)),
-    "4": Stage("with_networks", networks.attach_networks, ("3.1", "network_dictionary")),
-    "4.1": Stage("colocated_networks", networks.keep_colocated_networks, ("4",)),
-    "5": Stage("lasting_networks", networks.keep_lasting_networks, ("4.1",)),
-    "6": Stage("compact_networks", networks.drop_spread_ips, ("5",)),
-    "6.1": Stage("anchor_networks", networks.blank_split_names, ("6",)),
-    "final": Stage("located_ips", locations.locate_ips, ("6.1", "1")),
+    "1": Stage(
+        "raw_sightings",
+        sightings.select_sightings,
+        inputs=("sightings",),
+        rules=("first_hour", "last_hour"),
+    ),
+    "2": Stage(
+        "without_outliers",
+        sightings.drop_outliers,
+        inputs=("1",),
+        rules=("outlier_rank", "exact_counts"),
+    ),
+    "3": Stage(
+        "without_blocked",
+        sightings.drop_datacenters_and_names,
+        inputs=("2", "datacenters"),
+        rules=("blocked_words",),
+    ),
+    "3.1": Stage(
+        "with_locations",
+        sightings.require_locations,
+        inputs=("3",),
+        rules=("min_locations", "location_digits"),
+    ),
+    "4": Stage(
+        "with_networks",
+        networks.attach_networks,
+        inputs=("3.1", "network_dictionary"),
+    ),
+    "4.1": Stage(
+        "colocated_networks",
+        networks.keep_colocated_networks,
+        inputs=("4",),
+        rules=("max_networks", "place_link_m", "min_place_share", "max_place_diagonal_m"),
+    ),
+    "5": Stage(
+        "lasting_networks",
+        networks.keep_lasting_networks,
+        inputs=("4.1",),
+        rules=("network_link_m", "min_days", "min_devices", "last_seen"),
+    ),
+    "6": Stage(
+        "compact_networks",
+        networks.drop_spread_ips,
+        inputs=("5",),
+        rules=("max_spread_m",),
+    ),
+    "6.1": Stage(
+        "anchor_networks",
+        networks.blank_split_names,
+        inputs=("6",),
+        rules=("name_link_m", "dominant_share"),
+    ),
+    "final": Stage(
+        "located_ips",
+        locations.locate_ips,
+        inputs=("6.1", "1"),
+        rules=(
+            "max_names",
+            "match_radius_m",
+            "accuracy_quantile",
+            "accuracy_step_m",
+            "list_unobserved",
+        ),
+    ),
 }
 
 # Each of these only removes addresses. The last step goes back to stage 1 and can add some again.
@@ -58,6 +118,12 @@ NARROWING_STAGES = tuple(label for label in STAGES if label != "final")
 _READ_TWICE = ("3", "4")
 
 
+def stages_through(last: str) -> list[str]:
+    """The labels of the stages up to and including ``last``."""
+    labels = list(STAGES)
+    return labels[: labels.index(last) + 1]
+
+
 class StageFrames:
     """The stages of a run, built when asked for and not stored as tables.
 
@@ -68,13 +134,14 @@ class StageFrames:
     def __init__(self, sources: Sources, settings: Settings = DEFAULTS, reused: Iterable[str] = ()):
         self.sources = sources
         self.settings = settings
-        self._reused = {*_READ_TWICE, *reused}
+        self._reused = set(reused)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, label: str) -> DataFrame:
         if label not in self._frames:
+            self._reused.update(name for name in STAGES[label].inputs if name in _READ_TWICE)
             rows = self._build(label)
-            self._frames[label] = checkpoint(rows) if label in self._reused else rows
+            self._frames[label] = columnar_checkpoint(rows) if label in self._reused else rows
         return self._frames[label]
 
     def _build(self, label: str) -> DataFrame:

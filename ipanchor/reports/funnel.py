@@ -13,7 +13,7 @@ from ipanchor.functions.clock import DAY_MS, elapsed_ms
 from ipanchor.functions.coordinates import POSITION, box_diagonal_m
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import snapshot
 from ipanchor.plans.stages import NARROWING_STAGES, STAGES, StageTables
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
 from ipanchor.sources.tables import literal_table, union_all
@@ -25,8 +25,10 @@ _COUNTRY_STEP = [*COUNTRY, "step"]
 
 def stack_stages(stages: StageTables, labels: Iterable[str], columns: Sequence[str]) -> DataFrame:
     """``columns`` of several stages in one frame; ``step`` is the stage's position in the job."""
+    # Latest first: stages that are built on demand then find the checkpoints that it leaves behind.
     return union_all(
-        stages[label].select(*columns, F.lit(_STEPS[label]).alias("step")) for label in labels
+        stages[label].select(*columns, F.lit(_STEPS[label]).alias("step"))
+        for label in sorted(labels, key=_STEPS.get, reverse=True)
     )
 
 
@@ -76,17 +78,18 @@ def watchlist_overlap(
 def trace_watched_ips(stages: StageTables, watched_ips: DataFrame) -> DataFrame:
     """Each network that a listed address had in stage 4: its weight, its span and how far it got."""
     watched = snapshot(watched_ips.select("ip").distinct())
+    later = stack_stages(stages, ["4.1", "5", "6.1"], IP_NETWORK)
     span_ms = elapsed_ms("min(timestamp_ms)", "max(timestamp_ms)").cast("double")
-    networks = checkpoint(
+    networks = snapshot(
         lookup(stages["4"], watched, ["ip"], "left_semi")
         .groupBy(*IP_NETWORK)
         .agg(F.count("*").alias("events"), (span_ms / DAY_MS).alias("span_days"))
     )
-    totals = networks.groupBy(*IP).agg(F.sum("events").alias("ip_events"))
-    later = lookup(stack_stages(stages, ["4.1", "5", "6.1"], IP_NETWORK), watched, ["ip"], "left_semi")
+    totals = networks.view(networks.rows.groupBy(*IP).agg(F.sum("events").alias("ip_events")))
+    later = lookup(later, watched, ["ip"], "left_semi")
     reached = later.groupBy(*IP_NETWORK).agg(F.max("step").alias("step"))
     return (
-        lookup(networks, totals, IP)
+        lookup(networks.rows, totals, IP)
         .join(reached, IP_NETWORK, "left")
         .select(
             *IP_NETWORK,

@@ -14,7 +14,7 @@ from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK, NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import number_rows, quantile
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.snapshots import columnar_checkpoint
 from ipanchor.plans.stages import StageTables
 from ipanchor.reports.funnel import stack_stages, stage_label
 from ipanchor.settings import DEFAULTS
@@ -82,7 +82,7 @@ def accuracy_backtest(
     )
     later = sightings.where((F.col("ptime") > after_hour) & is_placed()).select(*IP, *POSITION)
     error = geodesic_m(*POSITION, "ip_latitude", "ip_longitude").alias("error")
-    errors = checkpoint(lookup(later, claims, IP).select(*IP, "accuracy", error))
+    errors = columnar_checkpoint(lookup(later, claims, IP).select(*IP, "accuracy", error))
 
     radius = [*COUNTRY, "accuracy"]
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ipanchor.functions.clock import DAY_MS, arrival_month, floor_div
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.names import has_text
-from ipanchor.keys import ACCESS_POINT, COUNTRY, IP_NAME
+from ipanchor.keys import ACCESS_POINT, COUNTRY, IP_NAME, finest_first
 from ipanchor.operators.joins import lookup
 from ipanchor.settings import COUNTRIES
 from ipanchor.stages.dictionaries import measured_positions
@@ -63,7 +63,7 @@ def revisit_gap_histogram(sightings: DataFrame) -> DataFrame:
             F.max(time_of_day).alias("latest"),
         )
     )
-    in_order = Window.partitionBy(*IP_NAME).orderBy("day")
+    in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("day")
     last_day_incomplete = F.col("earliest") < F.lag("latest").over(in_order)
     away = F.col("day") - F.lag("day").over(in_order) - last_day_incomplete.cast("bigint")
     return (

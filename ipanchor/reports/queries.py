@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipanchor.plans.job import StageStore, store_stages
+from ipanchor.plans.job import ALL_STAGES, RESULT_STAGES, StageStore, store_stages
 from ipanchor.plans.stages import StageFrames
 from ipanchor.reports import coverage, funnel, located, profiles
 from ipanchor.sources.scratch import new_folder
@@ -59,7 +59,7 @@ def lifetime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of one day's ad requests that the stored anchors and final table can place."""
     sources = Sources.in_folder(spark, data_dir)
-    return coverage.bid_coverage(_stored(sources), sources["bids"])
+    return coverage.bid_coverage(_stored(sources, keep=RESULT_STAGES), sources["bids"])
 
 
 def unlocated_bid_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,9 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.monthly_reach(read_table(spark, data_dir, "sightings"))
 
 
-def _stored(sources: Sources, through: str = "final") -> StageStore:
+def _stored(
+    sources: Sources, through: str = "final", keep: Sequence[str] = ALL_STAGES
+) -> StageStore:
     store = StageStore(sources.spark, new_folder(sources.spark, "stages"))
-    store_stages(sources, store, through=through)
+    store_stages(sources, store, through=through, keep=keep)
     return store

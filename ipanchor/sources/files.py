@@ -34,6 +34,10 @@ class Folder:
         finally:
             stream.close()
 
+    def delete_on_exit(self) -> None:
+        """Have the folder removed when this application ends. Only for one that it just made."""
+        self._files.deleteOnExit(self._path)
+
     def add(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._path_class(self._path, f"_{uuid.uuid4().hex}")

@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ipanchor.keys import finest_first
 from ipanchor.sources.files import Folder
 from ipanchor.sources.tables import union_all
 
@@ -53,7 +55,9 @@ class _VersionedTable:
     def _parts(self) -> list[dict]:
         while self._versions.has(_version_file(self._version + 1)):
             self._version += 1
-        return json.loads(self._versions.read(_version_file(self._version))) if self._version else []
+        if not self._version:
+            return []
+        return json.loads(self._versions.read(_version_file(self._version)))
 
     def _parts_to_read(self) -> list[dict]:
         parts = self._parts()
@@ -74,12 +78,32 @@ class _VersionedTable:
         self._versions.add(_version_file(self._version + 1), json.dumps(parts, indent=1))
         self._version += 1
 
+    def _scan_whole(self, parts: list[dict]) -> DataFrame:
+        return self._scan(parts[-1]["schema"], [part["folder"] for part in parts])
+
     def _scan(self, schema: str, subfolders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
         return rows.selectExpr(*[f"`{name}`" for name in StructType.fromDDL(schema).names])
 
 
+class WholeTable(_VersionedTable):
+    """A table that is always replaced as a whole, together with a tag that says what it holds."""
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan_whole(self._parts_to_read())
+
+    def tag(self, default: Any = None) -> Any:
+        """What the last writer recorded; ``default`` if there has been none."""
+        parts = self._parts()
+        return parts[0]["tag"] if parts else default
+
+    def replace(self, rows: DataFrame, tag: Any = None) -> None:
+        """Replace all rows and the tag in one step."""
+        self._commit([{**self._write(rows, partition_by=()), "tag": tag}])
+
+
 class PartitionedTable(_VersionedTable):
     """A table that is replaced one value of its first partition column at a time.
 
@@ -113,23 +137,31 @@ class PartitionedTable(_VersionedTable):
         values = (part["partition"].split("=", 1)[1] for part in self._parts() if part["filled"])
         return [None if value == _NULL_PARTITION else value for value in values]
 
-    def tags(self, values: Iterable[PartitionValue]) -> dict[PartitionValue, object]:
+    def tags(self, values: Iterable[PartitionValue]) -> dict[PartitionValue, Any]:
         """What the last writer of each partition recorded about it; ``None`` if nothing."""
         tags = {part["partition"]: part["tag"] for part in self._parts()}
         return {value: tags.get(self._partition(value)) for value in values}
 
-    def replace(self, rows: DataFrame, tags: Mapping[PartitionValue, object] | None = None) -> None:
+    def replace(self, rows: DataFrame, tags: Mapping[PartitionValue, Any] | None = None) -> None:
         """Replace, with their columns, the partitions that occur in ``rows`` or in ``tags``.
 
         A partition that is named in ``tags`` but has no rows becomes empty.
         """
         self.publish(self.draft(rows), tags)
 
+    def clear(self, values: Iterable[PartitionValue]) -> None:
+        """Empty these partitions and forget their tags. Those that do not exist are passed over."""
+        cleared, parts = {self._partition(value) for value in values}, self._parts()
+        empty = {"filled": False, "tag": None}
+        changed = [part | empty if part["partition"] in cleared else part for part in parts]
+        if changed != parts:
+            self._commit(changed)
+
     def draft(self, rows: DataFrame) -> dict:
         """The first half of ``replace``: write the files, which no reader sees yet."""
         return self._write(rows, self.partition_by)
 
-    def publish(self, draft: dict, tags: Mapping[PartitionValue, object] | None = None) -> None:
+    def publish(self, draft: dict, tags: Mapping[PartitionValue, Any] | None = None) -> None:
         """The second half of ``replace``: make a draft's partitions the current ones."""
         filled = Folder(self.spark, f"{self.path}/{draft['folder']}").names()
         replaced = dict.fromkeys(filled) | {self._partition(v): t for v, t in (tags or {}).items()}
@@ -150,14 +182,14 @@ class KeyedTable(_VersionedTable):
 
     A batch writes only its own rows, which replace all older rows with the same keys when the table
     is read. Every ``merge_every`` writes of a like size are merged into one, which keeps reading
-    cheap. With ``keys`` left out, batches are simply appended. Key columns may hold nulls.
+    cheap. Key columns may hold nulls.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str] = (),
+        keys: Sequence[str],
         partition_by: Sequence[str] = (),
         merge_every: int = 12,
     ):
@@ -197,11 +229,13 @@ class KeyedTable(_VersionedTable):
         return {**self._write(numbered, self.partition_by), "batch": batch, "merges": merges}
 
     def _newest_rows(self, parts: list[dict], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts[-1]["schema"], [part["folder"] for part in parts])
+        rows = self._scan_whole(parts)
         if only is not None:
-            wanted = only.select(*self.keys).distinct().select(F.struct("*").alias("_key"))
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
-        if self.keys and len(parts) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+            wanted = only.selectExpr(*[f"{key} AS _{key}" for key in self.keys]).distinct()
+            same_key = " AND ".join(f"{key} <=> _{key}" for key in finest_first(self.keys))
+            rows = rows.join(wanted, F.expr(same_key), "left_semi")
+        if len(parts) > 1:
+            newest_first = Window.partitionBy(*finest_first(self.keys)).orderBy(F.desc("_batch"))
+            age = F.rank().over(newest_first)
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.drop("_batch", "_age")

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed, on_earth
-from ipanchor.keys import IP, IP_NAME, IP_NETWORK, NAME, NETWORK
-from ipanchor.operators.joins import fits_broadcast, lookup
+from ipanchor.keys import IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
+from ipanchor.operators.joins import lookup, stored_lookup
 from ipanchor.operators.proximity import join_within
-from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
+from ipanchor.operators.snapshots import Snapshot, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import union_all
 
@@ -39,9 +39,7 @@ def locate_ips(
     sightings = sightings.where("ip IS NOT NULL")
     gateways, addresses = split(_activity(sightings), f"ssids > {settings.max_names}")
     # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
-    reported = lookup(sightings.select(*IP_NAME, *POSITION), gateways, IP, "left_anti")
-    if not fits_broadcast(gateways):
-        reported = checkpoint(reported)
+    reported = stored_lookup(sightings.select(*IP_NAME, *POSITION), gateways, IP, "left_anti")
 
     placed_sites, blank_sites = split(_sites(anchors).withColumn("placed", on_earth()), "placed")
     sites = placed_sites.union(blank_sites)
@@ -52,7 +50,10 @@ def locate_ips(
         names = observed.view(observed.rows.select(*NAME).distinct())
         unobserved = lookup(sites.rows, names, NAME, "left_anti")
         matches.append(unobserved.selectExpr(*NETWORK, "anchors AS pairs"))
-    return _summarise(union_all(matches), settings).join(addresses.rows, IP, "left")
+    located = _summarise(union_all(matches), settings)
+    return located.join(addresses.rows, finest_first(IP), "left").select(
+        *located.columns, "ifas", "events", "ssids"
+    )
 
 
 def locate_ips_by_network(
@@ -140,7 +141,7 @@ def _matches_blind(observed: Snapshot, sites: Snapshot) -> DataFrame:
         .groupBy(*NAME, "placed", "network_id")
         .agg(F.sum("anchors").alias("anchors"))
     )
-    pairs = lookup(observed.rows, sites.view(networks, copies=2), [*NAME, "placed"])
+    pairs = lookup(observed.rows, sites.view(networks, copies=2), ["placed", *NAME])
     return pairs.selectExpr(*IP_NETWORK, *[f"anchors * {total} AS {total}" for total in _SUMS])
 
 
@@ -159,7 +160,7 @@ def _summarise(matches: DataFrame, settings: Settings) -> DataFrame:
     return (
         matches.groupBy(*IP_NETWORK)
         .agg(*[F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in figures.items()])
-        .groupBy(*IP)
+        .groupBy(*finest_first(IP))
         .agg(
             F.expr("min_by(network_id, struct(-pairs, network_id)) AS network_id"),
             F.expr("sort_array(collect_list(network_id)) AS networks"),

@@ -13,7 +13,7 @@ from ipanchor.functions.clock import DAY_MS, elapsed_ms, seen_between
 from ipanchor.functions.coordinates import POSITION, bounding_box, mean_position, on_earth
 from ipanchor.functions.geodesy import WGS84
 from ipanchor.functions.names import name_in_id
-from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK
+from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
@@ -25,6 +25,9 @@ from ipanchor.stages.sightings import in_countries
 ATTACHED_COLUMNS = [*IP_NETWORK, "ifa", "timestamp_ms", "locations", *POSITION]
 LASTING_COLUMNS = [*IP_NETWORK, "ssid", *POSITION, "ifas", "events"]
 
+_BY_IP = finest_first(IP)
+_BY_IP_NAME = finest_first(IP_NAME)
+
 
 def attach_networks(
     sightings: DataFrame,
@@ -56,9 +59,10 @@ def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapsh
     """
     points = attached.where(on_earth()).groupBy(*IP_NETWORK, *POSITION)
     points = points.agg(F.count("*").alias("events"))
+    networks = F.size(F.collect_set("network_id").over(Window.partitionBy(*_BY_IP)))
     first_points = (
         top_rows(points, IP, ["network_id"], SMALL_GROUP + 1, "place")
-        .withColumn("networks", F.size(F.collect_set("network_id").over(Window.partitionBy(*IP))))
+        .withColumn("networks", networks)
         .where(f"networks <= {max_networks}")
         .drop("place", "networks")
     )
@@ -90,7 +94,8 @@ def profile_networks(colocated: DataFrame) -> DataFrame:
 
     This view is for people. The stages themselves only count devices and never list them.
     """
-    return _profile(colocated, F.sort_array(F.collect_list("ifa")).alias("ifas"))
+    profile = _profile(colocated, F.sort_array(F.collect_list("ifa")).alias("ifas"))
+    return profile.select(*IP_NETWORK, *POSITION, "ifas", "min_ts", "max_ts", "events")
 
 
 def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) -> DataFrame:
@@ -113,7 +118,7 @@ def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) ->
         )
         profile = _profile(colocated, devices).join(first_few, IP_NETWORK, "left")
 
-    place = Window.partitionBy(*IP, "cluster")
+    place = Window.partitionBy(*_BY_IP, "cluster")
     place_ifas = F.array_distinct(F.flatten(F.collect_list("some_ifas").over(place)))
     return (
         cluster_small_groups(profile, IP, link_m)
@@ -176,8 +181,8 @@ def blank_split_names(networks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     The rows stay, since the name still belongs to the address. Adds ``cluster_id``, which numbers
     the places of the name from south to north.
     """
-    name = Window.partitionBy(*IP_NAME)
-    place = Window.partitionBy(*IP_NAME, "cluster")
+    name = Window.partitionBy(*_BY_IP_NAME)
+    place = Window.partitionBy(*_BY_IP_NAME, "cluster")
     dominant = F.sum("events").over(place) / F.sum("events").over(name) > settings.dominant_share
     cluster_id = F.dense_rank().over(name.orderBy("cluster")).cast("bigint") - 1
     return (
@@ -197,9 +202,9 @@ def _busiest_clusters(points: DataFrame) -> DataFrame:
         F.collect_set("network_id").alias("networks"),
     )
     return (
-        points.groupBy(*IP, "cluster")
+        points.groupBy(*_BY_IP, "cluster")
         .agg(cluster.alias("place"), F.count("*").alias("points"))
-        .groupBy(*IP)
+        .groupBy(*_BY_IP)
         .agg(
             F.max("place").alias("busiest"),
             F.expr("max(place.events) / sum(place.events) AS share"),
@@ -218,7 +223,7 @@ def _with_widest_pair(lasting: DataFrame) -> DataFrame:
             b -> named_struct(
                 'distance_m', {metres}, 'network_a', a.network_id, 'network_b', b.network_id)))))"""
     network = F.struct(*[column for column in lasting.columns if column not in IP])
-    gathered = lasting.groupBy(*IP).agg(F.collect_list(network).alias("networks"))
+    gathered = lasting.groupBy(*_BY_IP).agg(F.collect_list(network).alias("networks"))
     return gathered.withColumn("widest", F.expr(widest))
 
 
@@ -229,6 +234,6 @@ def _profile(colocated: DataFrame, *devices: Column) -> DataFrame:
         *seen_between("timestamp_ms", "timestamp_ms"),
         F.count("*").alias("events"),
     )
-    return by_device.groupBy(*IP_NETWORK).agg(
+    return by_device.groupBy(*_BY_IP, "network_id").agg(
         *mean_position(weight="events"), *devices, *seen_between(), F.sum("events").alias("events")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipanchor.functions.coordinates import POSITION
+from ipanchor.functions.coordinates import POSITION, rounded
 from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME
 from ipanchor.operators.joins import fits_broadcast, lookup
@@ -96,8 +96,8 @@ def require_locations(sightings: DataFrame, settings: Settings = DEFAULTS) -> Da
 
     Real fixes always scatter a little. One or two repeated positions are cached or faked.
     """
-    rounded = [F.round(column, settings.location_digits) for column in POSITION]
-    counts = sightings.groupBy(*IP).agg(F.count_distinct(*rounded).alias("locations"))
+    position = [rounded(column, settings.location_digits) for column in POSITION]
+    counts = sightings.groupBy(*IP).agg(F.count_distinct(*position).alias("locations"))
     return lookup(sightings, counts.where(F.col("locations") >= settings.min_locations), IP)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ipanchor.sources.files import Folder
 from ipanchor.sources.scratch import new_folder
+from ipanchor.sources.store import PARQUET_OPTIONS
 from ipanchor.sources.tables import SCHEMAS, Sources
 
 # Bounds the work of one batch, and with it what a hot key can load onto one task.
@@ -39,7 +40,8 @@ def replay(sources: Sources, table: str, batches_per_half: int = 2) -> Iterator[
 
     inbox, delivered = new_folder(spark, f"{table}-inbox"), 0
     for half in (~is_late, is_late):
-        rows.where(half).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
+        writer = rows.where(half).write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS)
+        writer.parquet(inbox, "append")
         files = len(Folder(spark, inbox).names()) - delivered
         delivered += files
         files_per_batch = math.ceil(files / batches_per_half) or 1

@@ -21,11 +21,11 @@ from ipanchor.functions.clock import (
 )
 from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
-from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK
+from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.snapshots import checkpoint, snapshot
 from ipanchor.settings import DEFAULTS, Settings
-from ipanchor.sources.store import KeyedTable
+from ipanchor.sources.store import PARQUET_OPTIONS, KeyedTable, WholeTable
 from ipanchor.sources.tables import SCHEMAS, union_all
 from ipanchor.stages.dictionaries import listed_access_points
 from ipanchor.stages.locations import placed_ips
@@ -82,7 +82,7 @@ class RawSightings(StreamJob):
         canonical = {c: F.expr(f"nanvl({c} + 0D, double('NaN'))") for c in POSITION}
         reports = select_sightings(stream, self.settings).withColumns(canonical).dropDuplicates()
         writer = reports.writeStream.format("parquet").partitionBy(*COUNTRY)
-        return writer.option("path", self.table_path)
+        return writer.options(path=self.table_path, **PARQUET_OPTIONS)
 
 
 class _UpsertJob(StreamJob):
@@ -117,13 +117,6 @@ class _UpsertJob(StreamJob):
         """The new rows of the keys that one batch of ``_transform`` touches."""
         return batch
 
-    def _with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with what the table holds for their keys."""
-        if not self.table.exists():
-            return rows
-        rows = checkpoint(rows)
-        return rows.unionByName(self.table.read(only=rows).select(*rows.columns))
-
 
 class NetworkProfiles(_UpsertJob):
     """A live profile of each address and known network, flagged ``lasting`` by stage 5's limits.
@@ -188,34 +181,40 @@ class DailyActivity(_UpsertJob):
         )
 
 
-class BidCoverage(_UpsertJob):
-    """Per country and day, the share of ad requests whose address has a position."""
+class BidCoverage(StreamJob):
+    """Per country and day, the share of ad requests whose address has a position.
+
+    The totals are few, so they need no state: each batch adds to the stored ones and replaces them,
+    tagged with its number so that a repeated batch is not added twice.
+    """
 
     source = "bids"
-    keys = [*COUNTRY, "pday"]
-    partition_by = []
 
     def __init__(
         self, spark: SparkSession, folder: str, located: DataFrame, settings: Settings = DEFAULTS
     ):
         super().__init__(spark, folder, settings)
+        self.table = WholeTable(spark, self.table_path)
         self._placed = snapshot(placed_ips(located).select(*IP, F.lit(True).alias("placed")))
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        arrived = (
-            lookup(batch, self._placed, IP, "left")
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("total_events"), F.count("placed").alias("located_events"))
-        )
-        return (
-            self._with_stored(arrived)
-            .groupBy(*self.keys)
-            .agg(*[F.sum(count).alias(count) for count in ("total_events", "located_events")])
-            .withColumn("ratio", F.expr("located_events / total_events"))
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        wanted = stream.where(in_countries(self.settings.countries))
+        return wanted.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        if number <= self.table.tag(default=-1):
+            return
+        day, counts = [*COUNTRY, "pday"], ["total_events", "located_events"]
+        rows = lookup(batch, self._placed, IP, "left").selectExpr(
+            *day, "1L AS total_events", "IF(placed, 1L, 0L) AS located_events"
         )
+        if self.table.exists():
+            rows = rows.unionByName(self.read().select(*day, *counts))
+        totals = rows.groupBy(*day).agg(*[F.sum(count).alias(count) for count in counts])
+        self.table.replace(totals.selectExpr("*", "located_events / total_events AS ratio"), number)
 
 
 class AddressSpells(_UpsertJob):
@@ -239,7 +238,7 @@ class AddressSpells(_UpsertJob):
             .agg(*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events"))
             .drop("slot")
         )
-        in_order = Window.partitionBy(*IP_NAME).orderBy("min_ts")
+        in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("min_ts")
         reached = F.max("max_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         spell = F.count_if(elapsed_ms("reached", "min_ts") >= silence_ms).over(in_order)
         return (
@@ -251,6 +250,13 @@ class AddressSpells(_UpsertJob):
             .drop("spell")
         )
 
+    def _with_stored(self, pieces: DataFrame) -> DataFrame:
+        """``pieces`` together with the spells that the table holds for their keys."""
+        if not self.table.exists():
+            return pieces
+        pieces = checkpoint(pieces)
+        return pieces.unionByName(self.table.read(only=pieces))
+
 
 def _addressed(sightings: DataFrame) -> DataFrame:
     return sightings.where(names_a_network() & F.col("ip").isNotNull())

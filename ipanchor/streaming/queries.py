@@ -27,7 +27,7 @@ def stream_network_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of ad requests that the stored result of a default run can place."""
     sources = Sources.in_folder(spark, data_dir)
-    located = run_job(sources, new_folder(spark, "stages"))
+    located = run_job(sources, new_folder(spark, "stages"), keep=["final"])
     return backfill(jobs.BidCoverage(spark, new_folder(spark, "bid-coverage"), located), sources)
 
 

@@ -15,6 +15,7 @@ from ipanchor.operators.clustering import (
     cluster_small_groups,
 )
 from ipanchor.operators.components import connected_components
+from ipanchor.operators.snapshots import snapshot
 from tests import brute_force
 from tests.building import HERE, frame, moved
 from tests.comparing import assert_same_rows
@@ -109,17 +110,16 @@ def test_components_equal_brute_force(spark, as_at_scale, kind):
 
     graph = frame(spark, edges, "src bigint, dst bigint")
     graph = graph.select(*[F.col(end).cast(kind) for end in graph.columns])
-    labels = connected_components(graph, chunk_edges=200).collect()
+    labels = connected_components(snapshot(graph), chunk_edges=200).rows.collect()
 
     found = defaultdict(set)
     for node, component in labels:
         found[int(component)].add(int(node))
-    assert set(map(frozenset, found.values())) == brute_force.components(
-        (a, b) for a, b in edges if a != b
-    )
+    assert set(map(frozenset, found.values())) == brute_force.components(edges)
     assert all(component in nodes for component, nodes in found.items())
     assert len(labels) == sum(map(len, found.values()))
 
 
 def test_a_graph_without_edges_has_no_components(spark):
-    assert connected_components(frame(spark, [], "src bigint, dst bigint")).collect() == []
+    edges = snapshot(frame(spark, [], "src bigint, dst bigint"))
+    assert connected_components(edges).rows.collect() == []

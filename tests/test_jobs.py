@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import logging
 import shutil
-from dataclasses import replace
+from dataclasses import fields, replace
 
 import pytest
 
 from ipanchor import cli
 from ipanchor.plans.bids import LocatedBids
 from ipanchor.plans.intake import validate_sightings
-from ipanchor.plans.job import StageStore, run_country, run_job, store_by_network, store_stages
+from ipanchor.plans.job import (
+    RESULT_STAGES,
+    StageStore,
+    run_country,
+    run_job,
+    store_by_network,
+    store_stages,
+)
 from ipanchor.plans.merges import NameHistory, merge_located_ips
-from ipanchor.plans.stages import STAGES
+from ipanchor.plans.stages import STAGES, StageFrames, stages_through
 from ipanchor.settings import COUNTRIES, DEFAULTS
-from ipanchor.sources.store import KeyedTable, PartitionedTable
+from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import SchemaError, Sources
 from tests.building import JULY_MS, frame, sighting
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -83,10 +90,32 @@ def test_resuming_never_trusts_what_an_older_run_left(spark, store, small_dir):
     assert_matches_definition(store["final"], "locate_ips_all_countries", small_dir)
 
 
-def test_resuming_under_other_rules_starts_over(spark, store, small_dir):
-    stricter = replace(LEBANON, min_days=30)
+def test_resuming_over_other_hours_starts_over(spark, store, small_dir):
+    shorter = replace(LEBANON, first_hour=2022060100)
+    sources = Sources.in_folder(spark, small_dir)
+    assert store_stages(sources, store, shorter, through="2", resume=True) == set()
+
+
+def test_a_changed_threshold_redoes_only_the_stages_from_there_on(spark, store, small_dir):
+    stricter = replace(DEFAULTS, min_days=120)
     sources = Sources.in_folder(spark, small_dir)
-    assert store_stages(sources, store, stricter, through="1", resume=True) == set()
+    before = store["final"].count()
+
+    reused = store_stages(sources, store, stricter, resume=True)
+    assert {label for _, label in reused} == set(stages_through("4.1"))
+    assert 0 < store["final"].count() < before
+    assert_same_rows(store["final"], StageFrames(sources, stricter)["final"])
+
+
+def test_every_setting_is_claimed_by_one_stage():
+    claimed = [name for stage in STAGES.values() for name in stage.rules]
+    assert sorted([*claimed, "countries"]) == sorted(field.name for field in fields(DEFAULTS))
+
+
+def test_a_lean_run_gives_the_same_result_and_leaves_no_older_stage(spark, store, small_dir):
+    located = run_job(Sources.in_folder(spark, small_dir), store.folder, keep=RESULT_STAGES)
+    assert_matches_definition(located, "locate_ips_all_countries", small_dir)
+    assert tuple(label for label in STAGES if store[label].inputFiles()) == RESULT_STAGES
 
 
 def test_the_detailed_last_step_replaces_one_countrys_columns(store):
@@ -173,17 +202,22 @@ def test_a_history_merge_that_stops_halfway_counts_nothing_twice(spark, tmp_path
     august = frame(spark, [sighting(ifa="a"), sighting(ifa="b", timestamp_ms=5)], "sightings")
     assert NameHistory(spark, tmp_path).merge(202207, july)
 
-    upsert = KeyedTable.upsert
-
-    def stop_after_first_write(table, rows, batch):
-        upsert(table, rows, batch)
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_after_first_write)
+        patch.setattr(WholeTable, "replace", stop)
         NameHistory(spark, tmp_path).merge(202208, august)
 
     assert NameHistory(spark, tmp_path).merge(202208, august)
     assert not NameHistory(spark, tmp_path).merge(202208, august)
     history = NameHistory(spark, tmp_path).read()
     assert_same_rows(history, [("LBN", "192.0.2.1", "Cafe", 5, 2, 5, JULY_MS, 2)])
+
+
+def test_a_month_that_is_delivered_late_is_still_merged(spark, tmp_path):
+    history = NameHistory(spark, tmp_path)
+    for month, devices in [(202208, "ab"), (202206, "bc"), (202207, "")]:
+        assert history.merge(month, frame(spark, [sighting(ifa=d) for d in devices], "sightings"))
+    assert history.months() == [202206, 202207, 202208]
+    assert_same_rows(history.read().select("events", "ifas", "months"), [(4, 3, 2)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipanchor.sources.files import Folder
 from ipanchor.sources.scratch import new_folder, shared_folder
-from ipanchor.sources.store import KeyedTable, PartitionedTable
+from ipanchor.sources.store import KeyedTable, PartitionedTable, WholeTable
 from ipanchor.sources.tables import SchemaError, Sources, conform, read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -54,6 +54,16 @@ def test_a_file_is_never_added_twice(spark, tmp_path):
     assert (folder.names(), folder.read("a")) == (["a"], "first é")
 
 
+def test_a_whole_table_changes_its_rows_and_its_tag_together(spark, tmp_path):
+    table = WholeTable(spark, tmp_path)
+    assert table.tag(default="none yet") == "none yet"
+    table.replace(frame(spark, [("LBN", 1)], ROWS), tag=1)
+    table.replace(table.read().withColumn("n", F.col("n") + 1), tag=2)
+    with pytest.raises(SparkRuntimeException):
+        table.replace(table.read().withColumn("n", F.expr("IF(n > 0, raise_error('no'), 0)")), 3)
+    assert (table.tag(), table.read().collect()) == (2, [("LBN", 2)])
+
+
 class TestPartitionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -99,12 +109,11 @@ class TestKeyedTable:
         assert_same_rows(table.read(), [("LBN", 5), ("SGP", 3), (None, 6), (None, 7)])
         assert_same_rows(table.read(only=frame(spark, [(None, 0)], ROWS)), [(None, 6), (None, 7)])
 
-    @pytest.mark.parametrize("keys", [["country_code"], []])
-    def test_merging_small_writes_keeps_the_rows(self, spark, tmp_path, keys):
-        table = KeyedTable(spark, tmp_path, keys, merge_every=2)
+    def test_merging_small_writes_keeps_the_rows(self, spark, tmp_path):
+        table = KeyedTable(spark, tmp_path, ["country_code"], merge_every=2)
         batches = [[("LBN", n), (f"C{n}", n)] for n in range(5)]
         for n, rows in enumerate(batches):
             table.upsert(frame(spark, rows, ROWS).coalesce(1), n)
         everything = [row for rows in batches for row in rows]
-        assert_same_rows(table.read(), dict(everything).items() if keys else everything)
+        assert_same_rows(table.read(), dict(everything).items())
         assert len(table.read().inputFiles()) == 2

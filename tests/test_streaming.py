@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ipanchor import cli
 from ipanchor.functions.clock import DAY_MS
-from ipanchor.sources.store import KeyedTable
+from ipanchor.sources.files import Folder
 from ipanchor.streaming import jobs
 from ipanchor.streaming.inbox import read_inbox
 from tests.building import HERE, JULY_MS, frame, sighting
@@ -33,15 +33,15 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def deliver_and_crash(deliver, monkeypatch):
     """Like ``deliver``, but the job dies after storing the batch and before saving its progress."""
-    upsert = KeyedTable.upsert
+    add = Folder.add
 
-    def store_then_die(table, rows, batch):
-        upsert(table, rows, batch)
+    def store_then_die(*arguments):
+        add(*arguments)
         raise RuntimeError("lost power")
 
     def deliver_and_crash(job, rows):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(KeyedTable, "upsert", store_then_die)
+            patch.setattr(Folder, "add", store_then_die)
             deliver(job, rows)
 
     return deliver_and_crash
