@@ -2,119 +2,87 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
+import json
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ipanchor.audits import queries as audit_queries
-from ipanchor.models import queries as model_queries
-from ipanchor.places import links
-from ipanchor.places import queries as place_queries
-from ipanchor.plans import queries as plan_queries
-from ipanchor.plans.job import StageStore, run_job, store_by_network
-from ipanchor.plans.merges import merge_located_ips
-from ipanchor.plans.stages import STAGES
-from ipanchor.reports import coverage, funnel, located
-from ipanchor.reports import queries as report_queries
+from pyspark.sql import functions as F
+
+from ipanchor.plans.bids import LocatedBids, locate_bids
+from ipanchor.plans.intake import validate_sightings
+from ipanchor.plans.job import ALL_STAGES, RESULT_STAGES, StageStore, run_job, store_by_network
+from ipanchor.plans.merges import NameHistory, merge_located_ips, sightings_of_month
+from ipanchor.registry import QUERIES, REPORTS, STREAMS, StoredRun
+from ipanchor.reports.coverage import REPORT_DAY
+from ipanchor.reports.located import inspect_stage
 from ipanchor.session import build_session
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.sources.tables import Sources
-from ipanchor.stages import networks
-from ipanchor.stages import queries as stage_queries
 from ipanchor.streaming import jobs
-from ipanchor.streaming import queries as stream_queries
 from ipanchor.streaming.inbox import FILES_PER_BATCH, read_inbox
 
-_QUERY_MODULES = (
-    plan_queries,
-    stage_queries,
-    report_queries,
-    audit_queries,
-    place_queries,
-    stream_queries,
-    model_queries,
-)
-
-# Every public function of a session and a folder of input tables.
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-}
-
-# Reports on a stored run. Each takes the stage tables, the input tables and the run's settings.
-REPORTS: dict[str, Callable[[StageStore, Sources, Settings], DataFrame]] = {
-    "funnel": lambda run, _, settings: funnel.stage_funnel(run, settings.countries),
-    "sizes": lambda run, _, settings: funnel.stage_sizes(run, settings.countries),
-    "outcomes": lambda run, *_: funnel.address_outcomes(run),
-    "main-places": lambda run, _, settings: funnel.main_place_profile(run["4"], settings),
-    "spread": lambda run, _, settings: networks.spread_ips(run["5"], settings),
-    "sweep": lambda run, _, settings: funnel.lifetime_threshold_sweep(run["4.1"], settings),
-    "overlap": lambda run, inputs, settings: funnel.watchlist_overlap(
-        run, inputs["watched_ips"], settings.countries
-    ),
-    "trace": lambda run, inputs, _: funnel.trace_watched_ips(run, inputs["watched_ips"]),
-    "shared": lambda run, *_: located.shared_networks(run["final"]),
-    "ranks": lambda run, *_: located.rank_located_ips(run["final"]),
-    "sites": lambda run, *_: links.ip_network_sites(run["6.1"]),
-    "backtest": lambda run, inputs, settings: located.accuracy_backtest(
-        run["final"], inputs["sightings"], settings.last_hour
-    ),
-}
-BID_REPORTS = {"coverage": coverage.bid_coverage, "unlocated": coverage.unlocated_bid_ips}
-
-STREAMS = {
-    "raw-sightings": jobs.RawSightings,
-    "daily-activity": jobs.DailyActivity,
-    "address-spells": jobs.AddressSpells,
-    "network-profiles": jobs.NetworkProfiles,
-    "bid-coverage": jobs.BidCoverage,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.settings = _settings(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ipanchor").setLevel(logging.INFO)
+
     result = args.command(build_session(), args)
     if result is None:
         return
     if args.save:
-        result.write.parquet(args.save)
+        result.write.format(args.format).option("header", True).save(args.save)
+    elif args.save_table:
+        result.write.format(args.format).saveAsTable(args.save_table)
     else:
         result.show(args.show, truncate=60)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = _settings(args)
-    result = run_job(_sources(spark, args), args.stages, settings, resume=args.resume)
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run the whole job and store its stages."""
+    keep = {*RESULT_STAGES} if args.lean else {*ALL_STAGES}
+    if args.by_network:
+        keep.add("1")
+    sources = _sources(spark, args)
+    result = run_job(sources, args.stages, args.settings, keep=keep, resume=args.resume)
     if args.merge_into:
-        merge_located_ips(PartitionedTable(spark, args.merge_into), result, settings)
+        merge_located_ips(PartitionedTable(spark, args.merge_into), result, args.settings)
     if args.by_network:
-        store_by_network(StageStore(spark, args.stages), settings.countries)
+        store_by_network(_store(spark, args), args.countries)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    run, sources = StageStore(spark, args.stages, args.countries), _sources(spark, args)
-    if args.name in BID_REPORTS:
-        return BID_REPORTS[args.name](run, sources["bids"], args.day, args.countries)
-    return REPORTS[args.name](run, sources, _settings(args))
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split the feed into accepted and quarantined sightings, and count both."""
+    return validate_sightings(_sources(spark, args)["sightings"], args.output, args.settings)
 
 
-def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rows = StageStore(spark, args.stages, args.countries)[args.stage]
-    return located.inspect_stage(rows, args.ip, args.network_like, args.name_like, args.largest)
+def _locate_bids(spark: SparkSession, args: Namespace) -> None:
+    """Store ad requests with the position of their address."""
+    bids = _sources(spark, args)["bids"]
+    if args.days:
+        bids = bids.where(F.col("pday").isin(args.days))
+    LocatedBids(spark, args.output).replace_days(locate_bids(bids, _store(spark, args)["final"]))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Merge months of sightings into the history of each address and name."""
+    history, sightings = NameHistory(spark, args.output), _sources(spark, args)["sightings"]
+    for month in args.months:
+        history.merge(month, sightings_of_month(sightings, month, args.countries))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from arriving files."""
     kind, static_inputs = STREAMS[args.name], []
     if kind is jobs.NetworkProfiles:
         sources = _sources(spark, args)
@@ -122,84 +90,152 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif kind is jobs.BidCoverage:
         if not args.stages:
             raise SystemExit("bid-coverage needs --stages")
-        static_inputs = [StageStore(spark, args.stages, args.countries)["final"]]
-    job = kind(spark, args.output, *static_inputs, _settings(args))
+        static_inputs = [_store(spark, args)["final"]]
+    job = kind(spark, args.output, *static_inputs, args.settings)
     arriving = read_inbox(spark, args.inbox, job.source, args.files_per_batch)
     job.start(arriving, args.every).awaitTermination()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on a stored run."""
+    run = StoredRun(_store(spark, args), _sources(spark, args), args.settings, args.day)
+    return REPORTS[args.name](run)
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show or export rows of a stored stage."""
+    rows = _store(spark, args)[args.stage]
+    return inspect_stage(rows, args.ip, args.network_like, args.name_like, args.largest)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the stored stages and the input tables."""
+    if args.stages:
+        _store(spark, args).create_views()
+    if args.data:
+        _sources(spark, args).create_views()
+    return spark.sql(args.statement)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one named query from the input tables alone, with the default settings."""
     return QUERIES[args.name](spark, args.data)
 
 
-def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the stage folders that no current table uses, for a retention job."""
     store = StageStore(spark, args.stages)
-    for label in STAGES:
+    for label in ALL_STAGES:
         for folder in store.table(label).unused_folders():
             print(folder)
 
 
-def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+def _sources(spark: SparkSession, args: Namespace) -> Sources:
     return Sources.in_folder(spark, args.data) if args.data else Sources.in_catalog(spark)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.countries, args.first_hour, args.last_hour, exact_counts=not args.approx)
+def _store(spark: SparkSession, args: Namespace) -> StageStore:
+    return StageStore(spark, args.stages, args.countries)
 
 
-def _parser() -> argparse.ArgumentParser:
-    countries = argparse.ArgumentParser(add_help=False)
-    countries.add_argument("--countries", nargs="+", default=DEFAULTS.countries, metavar="CODE")
+def _settings(args: Namespace) -> Settings:
+    options = vars(args)
+    given = {field.name: options[field.name] for field in fields(Settings) if field.name in options}
+    return Settings(**given | dict(options.get("set", ())))
+
+
+def _setting(assignment: str) -> tuple[str, object]:
+    """Read ``NAME=VALUE``. The value is JSON, except for a setting that holds plain text."""
+    name, _, text = assignment.partition("=")
+    if name == "countries" or name not in {field.name for field in fields(Settings)}:
+        raise ArgumentTypeError(f"{name!r} is not a threshold")
+    kind = type(getattr(DEFAULTS, name))
+    value = text if kind is str else json.loads(text)
+    if type(value) not in (kind, {float: int, tuple: list}.get(kind)):
+        raise ArgumentTypeError(f"{name} takes a value like {json.dumps(getattr(DEFAULTS, name))}")
+    return name, kind(value)
 
-    scope = argparse.ArgumentParser(add_help=False, parents=[countries])
-    scope.add_argument("--data", help="folder of input tables (default: the session's catalog)")
-    scope.add_argument("--first-hour", type=int, default=DEFAULTS.first_hour, metavar="yyyyMMddHH")
-    scope.add_argument("--last-hour", type=int, default=DEFAULTS.last_hour, metavar="yyyyMMddHH")
-    scope.set_defaults(approx=False)
 
-    stages = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    countries = ArgumentParser(add_help=False)
+    countries.add_argument("--countries", nargs="+", default=DEFAULTS.countries, metavar="CODE")
+
+    inputs = ArgumentParser(add_help=False, parents=[countries])
+    inputs.add_argument("--data", help="folder of input tables (default: the session's catalog)")
+
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--first-hour", type=int, default=DEFAULTS.first_hour, metavar="yyyyMMddHH")
+    rules.add_argument("--last-hour", type=int, default=DEFAULTS.last_hour, metavar="yyyyMMddHH")
+    rules.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="change a threshold, such as min_days=30; may be repeated",
+    )
+
+    stages = ArgumentParser(add_help=False)
     stages.add_argument("--stages", required=True, help="folder of the stage tables")
 
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=60, help="rows to print when not saving")
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder of the tables that this job keeps")
 
-    parser = argparse.ArgumentParser(prog="ipanchor", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    result = ArgumentParser(add_help=False)
+    target = result.add_mutually_exclusive_group()
+    target.add_argument("--show", type=int, default=60, help="print this many rows")
+    target.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
+    target.add_argument("--save-table", metavar="TABLE", help="write all rows to a new table")
+    result.add_argument("--format", default="parquet", help="any format that the session can write")
 
-    def command(name: str, action: Callable, summary: str, *parents) -> argparse.ArgumentParser:
+    parser = ArgumentParser(prog="ipanchor", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        summary = action.__doc__
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(command=action)
         return added
 
-    run = command("run", _run, "run the whole job and store every stage", scope, stages)
-    run.add_argument("--resume", action="store_true", help="keep a stopped run's finished stages")
-    run.add_argument("--approx", action="store_true", help="estimate the counts of stage 2")
+    run = command("run", _run, inputs, rules, stages)
+    run.add_argument("--resume", action="store_true", help="keep the stages that are still valid")
+    run.add_argument("--lean", action="store_true", help="store only the anchors and the result")
     run.add_argument("--merge-into", help="also merge the result into this table of last positions")
     run.add_argument("--by-network", action="store_true", help="end with one row per network")
 
-    report = command("report", _report, "report on a stored run", scope, stages, result)
-    report.add_argument("name", choices=[*REPORTS, *BID_REPORTS])
-    report.add_argument("--day", type=int, default=coverage.REPORT_DAY, metavar="yyyyMMdd")
+    command("validate", _validate, inputs, rules, output, result)
 
-    look = command("inspect", _inspect, "show rows of a stored stage", countries, stages, result)
-    look.add_argument("stage", choices=STAGES)
-    look.add_argument("--ip", nargs="+", default=())
-    look.add_argument("--network-like", nargs="+", default=(), metavar="PATTERN")
-    look.add_argument("--name-like", nargs="+", default=(), metavar="PATTERN")
-    look.add_argument("--largest", metavar="COLUMN", help="order by this column, descending")
+    bids = command("locate-bids", _locate_bids, inputs, stages, output)
+    bids.add_argument("--days", nargs="+", type=int, metavar="yyyyMMdd", help="default: all")
+
+    history = command("history", _history, inputs, output)
+    history.add_argument("--months", nargs="+", type=int, required=True, metavar="yyyyMM")
 
-    stream = command("stream", _stream, "keep a table up to date from arriving files", scope)
+    stream = command("stream", _stream, inputs, rules, output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--output", required=True, help="folder for the table and the progress")
     stream.add_argument("--stages", help="folder of the stage tables, for bid-coverage")
     stream.add_argument("--every", help="such as '5 minutes' (default: catch up, then stop)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
-    query = command("query", _query, "run one query from the input tables alone", result)
+    report = command("report", _report, inputs, rules, stages, result)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--day", type=int, default=REPORT_DAY, metavar="yyyyMMdd")
+
+    look = command("inspect", _inspect, countries, stages, result)
+    look.add_argument("stage", choices=ALL_STAGES)
+    look.add_argument("--ip", nargs="+", default=())
+    look.add_argument("--network-like", nargs="+", default=(), metavar="PATTERN")
+    look.add_argument("--name-like", nargs="+", default=(), metavar="PATTERN")
+    look.add_argument("--largest", metavar="COLUMN", help="order by this column, descending")
+
+    sql = command("sql", _sql, inputs, result)
+    sql.add_argument("statement")
+    sql.add_argument("--stages", help="folder of the stage tables")
+
+    query = command("query", _query, result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
 
-    command("unused", _unused, "list stage folders that no current table uses", stages)
+    command("unused", _unused, stages)
     return parser

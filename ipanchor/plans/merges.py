@@ -11,11 +11,11 @@ from ipanchor.functions.clock import seen_between
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import IP, IP_NAME
-from ipanchor.settings import Settings
+from ipanchor.settings import COUNTRIES, Settings
 from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import union_all
 from ipanchor.stages.locations import placed_ips
-from ipanchor.stages.sightings import in_countries
+from ipanchor.stages.sightings import in_countries, names_a_network
 
 _LOCATION_COLUMNS = ["network_id", *POSITION, "accuracy", "window_end"]
 
@@ -54,6 +54,14 @@ def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Set
     table.replace(merged, dict.fromkeys(countries, settings.last_hour))
 
 
+def sightings_of_month(
+    sightings: DataFrame, month: int, countries: Sequence[str] = COUNTRIES
+) -> DataFrame:
+    """The named sightings that arrived in ``month`` (yyyyMM), as a range that prunes partitions."""
+    arrived = F.col("ptime").between(month * 10_000, month * 10_000 + 9_999)
+    return sightings.where(arrived & in_countries(countries) & names_a_network())
+
+
 class NameHistory:
     """How often, by how many devices and over what time each address has reported each name.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +61,12 @@ class Sources:
         for name in names:
             self[name]
 
+    def create_views(self) -> None:
+        """Open the input tables to SQL as temporary views, leaving out those that are absent."""
+        for name in SCHEMAS:
+            with suppress(AnalysisException):
+                self[name].createOrReplaceTempView(name)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One checked input table of a folder."""

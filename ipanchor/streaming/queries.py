@@ -14,36 +14,36 @@ from ipanchor.streaming.inbox import replay
 def stream_raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1 with every report stored once."""
     job = jobs.RawSightings(spark, new_folder(spark, "raw-sightings"))
-    return backfill(job, Sources.in_folder(spark, data_dir))
+    return _backfill(job, Sources.in_folder(spark, data_dir))
 
 
 def stream_network_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each address and known network."""
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "network-profiles")
     job = jobs.NetworkProfiles(spark, folder, sources["network_dictionary"], sources["sightings"])
-    return backfill(job, sources)
+    return _backfill(job, sources)
 
 
 def stream_bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of ad requests that the stored result of a default run can place."""
     sources = Sources.in_folder(spark, data_dir)
     located = run_job(sources, new_folder(spark, "stages"), keep=["final"])
-    return backfill(jobs.BidCoverage(spark, new_folder(spark, "bid-coverage"), located), sources)
+    return _backfill(jobs.BidCoverage(spark, new_folder(spark, "bid-coverage"), located), sources)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and flaws per day of the device clock."""
     job = jobs.DailyActivity(spark, new_folder(spark, "daily-activity"))
-    return backfill(job, Sources.in_folder(spark, data_dir))
+    return _backfill(job, Sources.in_folder(spark, data_dir))
 
 
 def stream_address_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods of each address and name."""
     job = jobs.AddressSpells(spark, new_folder(spark, "address-spells"))
-    return backfill(job, Sources.in_folder(spark, data_dir))
+    return _backfill(job, Sources.in_folder(spark, data_dir))
 
 
-def backfill(job: jobs.StreamJob, sources: Sources) -> DataFrame:
+def _backfill(job: jobs.StreamJob, sources: Sources) -> DataFrame:
     """Replay the job's whole source table through it and return the job's table."""
     for stream in replay(sources, job.source):
         job.start(stream).awaitTermination()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ipanchor import cli
 from ipanchor.session import build_session
 from tests.awkward import awkward_rows
 from tests.building import configured, write_tables
@@ -69,3 +71,19 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, medium_dir: str) -> st
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def command(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Run the command line on the tests' session."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cli, "build_session", lambda: spark)
+        yield lambda *words: cli.main([str(word) for word in words])
+
+
+@pytest.fixture(scope="session")
+def finished_run(tmp_path_factory: pytest.TempPathFactory, command, small_dir: str) -> Path:
+    """The stage tables of a default run on the small tables. Tests must not change them."""
+    folder = tmp_path_factory.mktemp("run")
+    command("run", "--data", small_dir, "--stages", folder)
+    return folder

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pytest
 
 from ipanchor import definitions
-from ipanchor.cli import QUERIES
+from ipanchor.registry import QUERIES
 from tests.building import configured
 from tests.comparing import assert_matches_definition
 

@@ -8,7 +8,6 @@ from dataclasses import fields, replace
 
 import pytest
 
-from ipanchor import cli
 from ipanchor.plans.bids import LocatedBids
 from ipanchor.plans.intake import validate_sightings
 from ipanchor.plans.job import (
@@ -34,21 +33,6 @@ LOCATED = (
 )
 
 
-@pytest.fixture(scope="module")
-def command(spark):
-    """Run the command line on the tests' session."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cli, "build_session", lambda: spark)
-        yield lambda *words: cli.main([str(word) for word in words])
-
-
-@pytest.fixture(scope="module")
-def finished_run(command, small_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("run")
-    command("run", "--data", small_dir, "--stages", folder)
-    return folder
-
-
 @pytest.fixture
 def store(spark, finished_run, tmp_path):
     """A copy of the finished run that a test may change."""
@@ -123,39 +107,6 @@ def test_the_detailed_last_step_replaces_one_countrys_columns(store):
     assert "accuracy" in store.only(["SGP"])["final"].columns
 
 
-@pytest.mark.parametrize(
-    ("report", "definition"),
-    {
-        "funnel": "stage_funnel",
-        "outcomes": "address_outcomes",
-        "main-places": "main_place_profile",
-        "spread": "spread_ips",
-        "sweep": "lifetime_threshold_sweep",
-        "overlap": "watchlist_overlap",
-        "trace": "trace_watched_ips",
-        "shared": "shared_networks",
-        "ranks": "rank_located_ips",
-        "sites": "ip_network_sites",
-        "backtest": "accuracy_backtest",
-        "coverage": "bid_coverage",
-        "unlocated": "unlocated_bid_ips",
-    }.items(),
-)
-def test_reports_read_a_stored_run(
-    spark, command, finished_run, small_dir, tmp_path, report, definition
-):
-    saved = str(tmp_path / "report")
-    command("report", report, "--data", small_dir, "--stages", finished_run, "--save", saved)
-    assert_matches_definition(spark.read.parquet(saved), definition, small_dir)
-
-
-def test_inspect_shows_the_rows_of_one_address(spark, command, finished_run, capsys):
-    first, other = StageStore(spark, finished_run)["5"].select("ip").distinct().take(2)
-    command("inspect", "5", "--stages", finished_run, "--ip", first.ip, "--largest", "events")
-    shown = capsys.readouterr().out
-    assert f"{first.ip}|" in shown and f"{other.ip}|" not in shown
-
-
 def test_rejected_sightings_are_quarantined_unchanged(spark, tmp_path):
     rejected = sighting(country_code="", ssid="")
     feed = frame(spark, [sighting(ip=None), rejected], "sightings")

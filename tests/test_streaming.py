@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ipanchor import cli
 from ipanchor.functions.clock import DAY_MS
 from ipanchor.sources.files import Folder
 from ipanchor.streaming import jobs
@@ -109,10 +108,3 @@ def test_bids_count_once_for_their_own_day(spark, tmp_path, deliver, deliver_and
         deliver(job, [(1, "LBN", "placed"), (1, "THA", "placed")]),
         [("LBN", 1, 4, 2, 0.5), ("LBN", None, 2, 1, 0.5), ("SGP", 2, 1, 0, 0.0)],
     )
-
-
-def test_the_command_line_works_off_an_inbox(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    frame(spark, [sighting()], "sightings").write.parquet(f"{tmp_path}/inbox")
-    cli.main(["stream", "address-spells", "--inbox", f"{tmp_path}/inbox", "--output", str(tmp_path)])
-    assert jobs.AddressSpells(spark, tmp_path).read().count() == 1
