@@ -93,9 +93,10 @@ def dictionary_agreement(network_dictionary: DataFrame, bssid_dictionary: DataFr
     """Per network, how far its measured access points are from where it lists them."""
     listed = listed_access_points(network_dictionary.where(is_placed()))
     measured = measured_positions(bssid_dictionary.where(is_placed()))
+    offset = geodesic_m(*POSITION, *_LISTED_POSITION.values())
     return (
         lookup(listed.withColumnsRenamed(_LISTED_POSITION), measured, ACCESS_POINT, "left")
-        .select(*NETWORK, "bssid", geodesic_m(*POSITION, *_LISTED_POSITION.values()).alias("offset"))
+        .select(*NETWORK, "bssid", offset.alias("offset"))
         .groupBy(*NETWORK, "bssid")
         .agg(F.min("offset").alias("offset"))
         .groupBy(*NETWORK)

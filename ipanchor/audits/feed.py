@@ -85,7 +85,7 @@ def widespread_names(sightings: DataFrame, one_in: int = 1000) -> DataFrame:
 def unwanted_bssids(
     sightings: DataFrame, bssid_dictionary: DataFrame, travel_m: float = TRAVEL_M
 ) -> DataFrame:
-    """Sighted access points that are a placeholder, are malformed or have been measured far apart."""
+    """Sighted access points that are placeholders, malformed, or measured at distant places."""
     spreads = (
         bssid_dictionary.where(is_placed())
         .groupBy(*ACCESS_POINT)

@@ -10,29 +10,44 @@ from ipanchor.stages.sightings import select_sightings
 
 
 def blocklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that each blocked word catches."""
+    """The traffic that each blocked word catches.
+
+    A word that catches nothing on its own can leave the list.
+    """
     return feed.blocklist_hits(_sightings(spark, data_dir))
 
 
 def datacenter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data-centre share of all sightings and all ad requests, whatever their time."""
+    """The data-centre share of all sightings and all ad requests, whatever their time.
+
+    It is the part of each feed that can never be placed.
+    """
     feeds = {name: read_table(spark, data_dir, name) for name in ("sightings", "bids")}
     return feed.datacenter_traffic(feeds, read_table(spark, data_dir, "datacenters"))
 
 
 def widespread_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 0.1 % of names by number of addresses."""
+    """The top 0.1 % of names by number of addresses.
+
+    They are too common to identify a place, which makes them candidates for the blocklist.
+    """
     return feed.widespread_names(_sightings(spark, data_dir))
 
 
 def unwanted_bssids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder, malformed and travelling access points."""
+    """Placeholder, malformed and travelling access points.
+
+    None of them should give anything a position, whatever the dictionary says.
+    """
     measurements = read_table(spark, data_dir, "bssid_dictionary")
     return feed.unwanted_bssids(_sightings(spark, data_dir), measurements)
 
 
 def dictionary_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary rows per country and class of id."""
+    """Dictionary rows per country and class of id.
+
+    An id ends in a place's number, in a negative one for no single place, or in something else.
+    """
     return dictionary.suffix_counts(_networks(spark, data_dir))
 
 
@@ -49,34 +64,52 @@ def networks_of_name(
 
 
 def mismatched_network_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary entries whose id and name disagree."""
+    """Dictionary entries whose id and name disagree.
+
+    The last step goes by the name in the id, so such an anchor misses its own sightings.
+    """
     return dictionary.mismatched_network_ids(_networks(spark, data_dir))
 
 
 def ambiguous_bssids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Access points that the dictionary lists more than once."""
+    """Access points that the dictionary lists more than once.
+
+    Stage 4 copies their sightings once for every entry.
+    """
     return dictionary.ambiguous_bssids(_networks(spark, data_dir))
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sighted access points that the dictionary lacks."""
+    """Sighted access points that the dictionary lacks.
+
+    Stage 4 loses their sightings. The busiest are the ones most worth adding.
+    """
     return dictionary.dictionary_gaps(_sightings(spark, data_dir), _networks(spark, data_dir))
 
 
 def dictionary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed against measured positions, per network."""
+    """Listed against measured positions, per network.
+
+    A large offset means that the network has moved or was entered wrongly.
+    """
     measurements = read_table(spark, data_dir, "bssid_dictionary")
     return dictionary.dictionary_agreement(_networks(spark, data_dir), measurements)
 
 
 def sighting_network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance from each device to the network that it reported."""
+    """The distance from each device to the network that it reported.
+
+    It is given both on the ellipsoid, as for thresholds, and on the sphere, as for clusters.
+    """
     sightings = _sightings(spark, data_dir)
     return dictionary.sighting_network_distances(sightings, _networks(spark, data_dir))
 
 
 def approx_network_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated radius around each network that holds three quarters of its sightings."""
+    """The estimated radius around each network that holds three quarters of its sightings.
+
+    It tells whether the match radius of the last step suits real networks.
+    """
     return dictionary.network_radius(sighting_network_distances(spark, data_dir))
 
 

@@ -99,6 +99,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on a stored run."""
     run = StoredRun(_store(spark, args), _sources(spark, args), args.settings, args.day)
+    if mixed := run.stages.mixed_countries(args.countries):
+        raise SystemExit(f"the last run of {', '.join(mixed)} is unfinished; resume it first")
     return REPORTS[args.name](run)
 
 

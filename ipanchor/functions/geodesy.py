@@ -142,13 +142,13 @@ def _long_geodesic(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"IF(o.bisect, bearing + IF({missed} < 0, -1, 1) * pi() / pow(2, step + 1),"
         f" {spherical_bearing('e.east + l.lag')})",
     )
-    bearing = (
+    length = _trace("bearing", f"{_length()} + {EQUATOR_RADIUS_M}D * d.tilt * {missed}")
+    search = (
         f"aggregate(sequence(1, IF(o.bisect, {_BISECTION_STEPS}, {_REFINEMENT_STEPS})),"
         f" IF(o.bisect, pi() / 2, {spherical_bearing('e.east')}),"
-        f" (bearing, step) -> {next_bearing},"
-        f" bearing -> {_trace('bearing', f'{_length()} + {EQUATOR_RADIUS_M}D * d.tilt * {missed}')})"
+        f" (bearing, step) -> {next_bearing}, bearing -> {length})"
     )
-    metres = _let("e", ends, _let("o", {"bisect": opposite}, bearing))
+    metres = _let("e", ends, _let("o", {"bisect": opposite}, search))
     return _let("way", {"m": metres}, f"IF(way.m < {RESOLUTION_M}D, 0D, way.m)")
 
 
@@ -170,7 +170,9 @@ def _trace(bearing: str, body: str) -> str:
     track = {
         "arc": f"{before} + {after}",
         "middle": f"cos({after} - {before})",
-        "swept": "atan2(d.tilt * sin(e.south), d.leaving) + atan2(d.tilt * sin(e.goal), d.arriving)",
+        "swept": (
+            "atan2(d.tilt * sin(e.south), d.leaving) + atan2(d.tilt * sin(e.goal), d.arriving)"
+        ),
         "c": f"{FLATTENING / 16}D * {upright} * (4 + {FLATTENING}D * (4 - 3 * {upright}))",
     }
     lag = (

@@ -28,6 +28,17 @@ FEATURES = (
     "placed / events",
 )
 
+# Each of these counts the distinct values of a column. A logarithm hardly feels an error of this
+# size, and sketches so coarse let all five share one small shuffle.
+_VARIETIES = {
+    "names": "ssid",
+    "access_points": "bssid",
+    "devices": "ifa",
+    "days": "day",
+    "areas": "area",
+}
+_COUNT_ERROR = 0.1
+
 # Enough to keep the weights finite when the classes can be separated perfectly.
 _REGULARISATION = 1e-3
 _KM_PER_DEGREE = 111
@@ -53,11 +64,7 @@ def address_behaviour(sightings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.count("area").alias("placed"),
-            F.count_distinct("ssid").alias("names"),
-            F.count_distinct("bssid").alias("access_points"),
-            F.count_distinct("ifa").alias("devices"),
-            F.count_distinct("day").alias("days"),
-            F.count_distinct("area").alias("areas"),
+            *[F.approx_count_distinct(c, _COUNT_ERROR).alias(n) for n, c in _VARIETIES.items()],
             F.expr("max(day) - min(day) AS span_days"),
             # Rounded, because the last bits of a variance depend on the order of the rows.
             F.expr("round(stddev_pop(day), 6) AS scatter_days"),
@@ -83,8 +90,8 @@ def learn_and_score(behaviour: DataFrame, label: Column) -> DataFrame:
         rows.where("label IS NOT NULL").select(features, "label")
     )
     # Weights are rounded so that the order in which tasks finish leaves no trace in the scores.
-    terms = [f"{weight:.6f}D * ({feature})" for weight, feature in zip(model.coefficients, FEATURES)]
-    log_odds = " + ".join([f"{model.intercept:.6f}D", *terms])
+    weights = zip([model.intercept, *model.coefficients], ["1", *FEATURES])
+    log_odds = " + ".join(f"{weight:.6f}D * ({feature})" for weight, feature in weights)
     return rows.drop("label").withColumn("score", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
 

@@ -12,22 +12,34 @@ from ipanchor.sources.tables import Sources, conform, read_table
 
 
 def ip_position_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of every address in stage 1, gateways included."""
+    """The places of every address in stage 1, gateways included.
+
+    A fixed address has one place with nearly all of its events. No address is too large.
+    """
     return clusters.ip_position_clusters(StageFrames(Sources.in_folder(spark, data_dir))["1"])
 
 
 def dense_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense places of every name in stage 1."""
+    """The dense places of every name in stage 1.
+
+    This tells a single venue from a chain, without stray fixes counting as branches.
+    """
     return clusters.dense_name_clusters(StageFrames(Sources.in_folder(spark, data_dir))["1"])
 
 
 def single_place_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses whose networks form one cluster at 200 m."""
+    """The addresses whose networks form one cluster at 200 m.
+
+    It is a stricter test than stage 4.1, for uses that cannot bear a wrong position.
+    """
     return clusters.single_place_ips(StageFrames(Sources.in_folder(spark, data_dir))["4"])
 
 
 def rebuild_network_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a new network dictionary made from stage 1 and the measured access points."""
+    """Store a new network dictionary made from stage 1 and the measured access points.
+
+    It has the columns of the given one, so a run can use it instead.
+    """
     sources = Sources.in_folder(spark, data_dir)
     sightings = StageFrames(sources)["1"]
     networks = clusters.build_network_dictionary(sightings, sources["bssid_dictionary"])
@@ -37,10 +49,16 @@ def rebuild_network_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_network_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks within 250 m of each other whose names are at most three edits apart."""
+    """Networks within 250 m of each other whose names are at most three edits apart.
+
+    They are usually the bands and the guest network of one router.
+    """
     return links.similar_network_names(read_table(spark, data_dir, "network_dictionary"))
 
 
 def ip_network_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that the anchors form."""
+    """The sites that the anchors form.
+
+    A site is all addresses and networks that are linked through each other, such as one venue.
+    """
     return links.ip_network_sites(StageFrames(Sources.in_folder(spark, data_dir))["6.1"])

@@ -38,7 +38,9 @@ class LocatedBids:
         filed = {"country_code": F.when(plain, code), "odd_country_code": F.when(~plain, code)}
         self._table.replace(located_bids.withColumns(filed))
 
-    def read(self, days: Iterable[int | None] | None = None, country: str | None = None) -> DataFrame:
+    def read(
+        self, days: Iterable[int | None] | None = None, country: str | None = None
+    ) -> DataFrame:
         """The stored rows; only the folders of ``days`` and ``country`` are read if given."""
         rows = self._table.read(days)
         if country is not None:

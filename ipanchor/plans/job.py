@@ -7,6 +7,7 @@ import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,20 @@ class StageStore:
         """The same store, read for these countries alone."""
         return StageStore(self.spark, self.folder, countries)
 
+    def mixed_countries(self, countries: Sequence[str]) -> list[str]:
+        """Those countries whose stages do not belong together, because a rerun stopped halfway."""
+        tags = [self.table(label).tags(countries) for label in STAGES]
+
+        def follows(earlier: dict, later: dict) -> bool:
+            same_rules = all(later["rules"][name] == v for name, v in earlier["rules"].items())
+            return same_rules and later["run"] == earlier["run"]
+
+        def is_whole(country: str) -> bool:
+            stored = [of_stage[country] for of_stage in tags if of_stage[country]]
+            return all(follows(*pair) for pair in pairwise(stored))
+
+        return [country for country in countries if not is_whole(country)]
+
     def create_views(self) -> None:
         """Open every stored stage to SQL, as a temporary view with the name of its table."""
         for label, stage in STAGES.items():

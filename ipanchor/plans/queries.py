@@ -25,25 +25,38 @@ NEWER_WINDOW = replace(DEFAULTS, first_hour=2022060100, last_hour=2022113023)
 
 
 def locate_ips_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job for the six default countries."""
+    """The whole job for the six default countries.
+
+    Stores all ten stages by country and returns the last: one row per located address, with its
+    networks, position and accuracy radius.
+    """
     return run_job(Sources.in_folder(spark, data_dir), new_folder(spark, "stages"))
 
 
 def locate_ips_one_country(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """The whole job for one country."""
+    """The whole job for one country.
+
+    Reads only that country's rows, so a country can be scheduled or repaired on its own.
+    """
     return run_country(Sources.in_folder(spark, data_dir), new_folder(spark, "stages"), country)
 
 
 def locate_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job with sketches in stage 2, which saves shuffling every address and name pair."""
+    """The whole job with sketches in stage 2, which saves shuffling every address and name pair.
+
+    Only addresses and names right at the 1 % cut can fare differently than with exact counts.
+    """
     settings = replace(DEFAULTS, exact_counts=False)
     return run_job(Sources.in_folder(spark, data_dir), new_folder(spark, "stages"), settings)
 
 
 def locate_ips_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with a final table that has one row per address and nearby anchor."""
+    """The job with a final table that has one row per address and nearby anchor.
+
+    It shows the evidence for an address, with its distances, instead of summing it up.
+    """
     store = StageStore(spark, new_folder(spark, "stages"))
     store_stages(Sources.in_folder(spark, data_dir), store, through="6.1", keep=["1"])
     return store_by_network(store)
@@ -52,7 +65,10 @@ def locate_ips_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_one_country(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """Run all countries, refresh one over the newer window, and return the whole final table."""
+    """Run all countries, refresh one over the newer window, and return the whole final table.
+
+    The refreshed country keeps nothing of the first run. The others are not rewritten.
+    """
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "stages")
     run_job(sources, folder)
     run_country(sources, folder, country, NEWER_WINDOW)
@@ -60,7 +76,11 @@ def rerun_one_country(
 
 
 def resume_from_saved_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: break a run off inside stage 4.1, restart it, and report what was reused."""
+    """A recovery drill: stop a run inside stage 4.1, restart it, and report what was reused.
+
+    The restart knows only what is in storage. Returns the rows and addresses of each country's
+    stored stages, which must equal those of an unbroken run.
+    """
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "stages")
     broken = StageStore(spark, folder)
     store_stages(sources, broken, through="4")
@@ -75,13 +95,19 @@ def resume_from_saved_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed into accepted and quarantined sightings, and count both."""
+    """Split the feed into accepted and quarantined sightings, and count both.
+
+    Stage 1 drops rows silently. This shows how many and why, and keeps them for a closer look.
+    """
     sightings = read_table(spark, data_dir, "sightings")
     return intake.validate_sightings(sightings, new_folder(spark, "intake"))
 
 
 def locate_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every ad request with the position of its address."""
+    """Store every ad request with the position of its address.
+
+    This is what the located addresses are for. Requests that cannot be placed stay, with nulls.
+    """
     sources = Sources.in_folder(spark, data_dir)
     table = bids.LocatedBids(spark, new_folder(spark, "located-bids"))
     table.replace_days(bids.locate_bids(sources["bids"], StageFrames(sources)["final"]))
@@ -89,7 +115,11 @@ def locate_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the default run and then the newer one, which is offered twice as a retry would."""
+    """Merge the default run and then the newer one, which is offered twice as a retry would.
+
+    An address that a newer run no longer finds keeps its last known position, so coverage does not
+    drop whenever a venue has a quiet month.
+    """
     sources = Sources.in_folder(spark, data_dir)
     table = PartitionedTable(spark, new_folder(spark, "last-known"))
     merge_located_ips(table, StageFrames(sources)["final"], DEFAULTS)
@@ -100,7 +130,10 @@ def upsert_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the name history month by month; the last month is offered twice as a retry would."""
+    """Build the name history month by month; the last month is offered twice as a retry would.
+
+    The feed is first filed by month, so that each merge reads only its own rows.
+    """
     deliveries = PartitionedTable(spark, new_folder(spark, "months"), ["month"])
     deliveries.replace(
         read_table(spark, data_dir, "sightings")

@@ -139,6 +139,7 @@ class StageFrames:
 
     def __getitem__(self, label: str) -> DataFrame:
         if label not in self._frames:
+            # Marked only now, so that a stage which is itself the result is not stored for nothing.
             self._reused.update(name for name in STAGES[label].inputs if name in _READ_TWICE)
             rows = self._build(label)
             self._frames[label] = columnar_checkpoint(rows) if label in self._reused else rows

@@ -28,7 +28,7 @@ def bid_coverage(
     day: int = REPORT_DAY,
     countries: Sequence[str] = COUNTRIES,
 ) -> DataFrame:
-    """The share of a day's requests whose address has a position, before and after the last step."""
+    """The share of a day's requests that can be placed, before and after the last step."""
     placed = {"anchor": placed_ips(stages["6.1"]), "final": placed_ips(stages["final"])}
     marks = [rows.select(*IP, F.lit(True).alias(name)) for name, rows in placed.items()]
     counts = (

@@ -38,7 +38,7 @@ def stage_label(step: str = "step") -> Column:
 
 
 def stage_funnel(stages: StageTables, countries: Sequence[str] = COUNTRIES) -> DataFrame:
-    """Distinct addresses per country and stage, null included, and the ratio to the stage before."""
+    """Distinct addresses, null included, per country and stage, and the ratio to the one before."""
     addresses = stack_stages(stages, NARROWING_STAGES, IP).distinct()
     counts = addresses.groupBy(*_COUNTRY_STEP).agg(F.count("*").alias("ips"))
     before = F.lag("ips").over(Window.partitionBy(*COUNTRY).orderBy("step"))
@@ -76,7 +76,7 @@ def watchlist_overlap(
 
 
 def trace_watched_ips(stages: StageTables, watched_ips: DataFrame) -> DataFrame:
-    """Each network that a listed address had in stage 4: its weight, its span and how far it got."""
+    """Each network of a listed address in stage 4: its weight, its span and how far it got."""
     watched = snapshot(watched_ips.select("ip").distinct())
     later = stack_stages(stages, ["4.1", "5", "6.1"], IP_NETWORK)
     span_ms = elapsed_ms("min(timestamp_ms)", "max(timestamp_ms)").cast("double")
@@ -154,7 +154,9 @@ def lifetime_threshold_sweep(
     return grid.join(counts, [*COUNTRY, "choice"], "left").fillna(0).drop("choice")
 
 
-def _for_every_stage(counts: DataFrame, countries: Sequence[str], labels: Iterable[str]) -> DataFrame:
+def _for_every_stage(
+    counts: DataFrame, countries: Sequence[str], labels: Iterable[str]
+) -> DataFrame:
     """Name the steps of ``counts``, and add zeros where a country has no rows in a stage."""
     grid = literal_table(
         counts.sparkSession,

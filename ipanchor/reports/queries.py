@@ -20,24 +20,36 @@ NAME_PATTERNS = ("%Hotel%", "%Cafe%")
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many addresses survive each stored stage."""
+    """How many addresses survive each stored stage.
+
+    The ratio to the stage before shows which rule is the costly one in each country.
+    """
     return funnel.stage_funnel(_stored(Sources.in_folder(spark, data_dir), through="6.1"))
 
 
 def watchlist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many watched addresses each stored stage holds."""
+    """How many watched addresses each stored stage holds.
+
+    With a list of addresses that are known to be fixed, this is the recall of every stage.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return funnel.watchlist_overlap(_stored(sources), sources["watched_ips"])
 
 
 def trace_watched_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of the watched addresses, and how far each got."""
+    """The networks of the watched addresses, and how far each got.
+
+    Each comes with its share of the traffic and its life span, the usual reasons for a drop.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return funnel.trace_watched_ips(StageFrames(sources, reused=["5"]), sources["watched_ips"])
 
 
 def address_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each address got, and whether it was located."""
+    """How far each address got, and whether it was located.
+
+    This is the first place to look when an address has no position.
+    """
     return funnel.address_outcomes(StageFrames(Sources.in_folder(spark, data_dir), reused=["5"]))
 
 
@@ -52,31 +64,46 @@ def spread_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifetime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What stage 5 would keep under 18 settings."""
+    """What stage 5 would keep under 18 settings.
+
+    It prices a change of the lifetime or device threshold without a run for each candidate.
+    """
     return funnel.lifetime_threshold_sweep(StageFrames(Sources.in_folder(spark, data_dir))["4.1"])
 
 
 def bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of one day's ad requests that the stored anchors and final table can place."""
+    """The share of one day's ad requests that the stored anchors and final table can place.
+
+    The gap between the two figures is what the last step adds.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return coverage.bid_coverage(_stored(sources, keep=RESULT_STAGES), sources["bids"])
 
 
 def unlocated_bid_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's 100 busiest advertising addresses without a position."""
+    """Each country's 100 busiest advertising addresses without a position.
+
+    The stage at which each was lost tells where more coverage is to be had.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return coverage.unlocated_bid_ips(StageFrames(sources, reused=["5"]), sources["bids"])
 
 
 def shared_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks that more than three located addresses share."""
+    """The networks that more than three located addresses share.
+
+    They point to venues whose address changes, or that have several lines.
+    """
     return located.shared_networks(StageFrames(Sources.in_folder(spark, data_dir))["final"])
 
 
 def search_by_network_pattern(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = NETWORK_PATTERNS
 ) -> DataFrame:
-    """Anchors and located addresses whose network id fits one of ``patterns``."""
+    """Anchors and located addresses whose network id fits one of ``patterns``.
+
+    Use it to check how one router brand or one kind of malformed id has fared.
+    """
     stages = StageFrames(Sources.in_folder(spark, data_dir), reused=["6.1"])
     return located.search_by_network_pattern(stages, patterns)
 
@@ -90,40 +117,61 @@ def search_by_name_pattern(
 
 
 def rank_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All located addresses, placed by farthest match and by devices."""
+    """All located addresses, placed by farthest match and by devices.
+
+    Wrongly located addresses tend to be at the top of one of the two orders.
+    """
     return located.rank_located_ips(StageFrames(Sources.in_folder(spark, data_dir))["final"])
 
 
 def accuracy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy radii, tested on the sightings that arrived after the window."""
+    """The accuracy radii, tested on the sightings that arrived after the window.
+
+    A sound radius holds about three quarters of the sightings that the run has not seen.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return located.accuracy_backtest(StageFrames(sources)["final"], sources["sightings"])
 
 
 def locate_by_bssid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1 at the measured positions of its access points."""
+    """Stage 1 at the measured positions of its access points.
+
+    That gives a position even to sightings whose device had no fix.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return profiles.locate_by_bssid(StageFrames(sources)["1"], sources["bssid_dictionary"])
 
 
 def ip_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each address reported recently."""
+    """The names that each address reported recently.
+
+    Many times but one position or device betray a cached or faked report.
+    """
     return profiles.recent_name_profile(read_table(spark, data_dir, "sightings"))
 
 
 def ip_name_profile_located(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of each address in stage 1, by the measured positions of their access points."""
+    """The names of each address in stage 1, by the measured positions of their access points.
+
+    A name with many such positions is a chain or a hotspot rather than one place.
+    """
     sources = Sources.in_folder(spark, data_dir)
     return profiles.located_name_profile(StageFrames(sources)["1"], sources["bssid_dictionary"])
 
 
 def revisit_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days between successive sightings of an address and name in stage 1."""
+    """Days between successive sightings of an address and name in stage 1.
+
+    It shows how long a silence is normal, and so how long a window has to be.
+    """
     return profiles.revisit_gap_histogram(StageFrames(Sources.in_folder(spark, data_dir))["1"])
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated addresses and devices per month and to date."""
+    """Estimated addresses and devices per month and to date.
+
+    Once the figures to date level off, a longer window costs more than it adds.
+    """
     return profiles.monthly_reach(read_table(spark, data_dir, "sightings"))
 
 

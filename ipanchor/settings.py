@@ -82,6 +82,11 @@ class Settings:
             raise ValueError("min_place_share must be above one half, to single out one place")
         if self.last_seen not in ("min", "max"):
             raise ValueError("last_seen must be 'min' or 'max'")
+        if not 0 <= self.accuracy_quantile <= 1:
+            raise ValueError("accuracy_quantile must lie between 0 and 1")
+        for name, value in vars(self).items():
+            if name.endswith("_m") and value <= 0:
+                raise ValueError(f"{name} must be a positive number of metres")
 
 
 DEFAULTS = Settings()

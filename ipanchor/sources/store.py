@@ -24,8 +24,12 @@ from ipanchor.sources.tables import union_all
 PartitionValue = str | int | None
 
 # Addresses, devices, times and positions repeat too seldom within a file to pay for dictionary
-# encoding, which doubles the time of a write.
-PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+# encoding, which nearly doubles the time of a write. The quickest Zstandard saves more room.
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -78,7 +78,7 @@ def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapsh
 
 
 def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage 4.1: keep the networks of the one small place that carries most of an address's rows."""
+    """Stage 4.1: keep the networks of the one small place that has most of an address's rows."""
     places = main_places(attached, settings.place_link_m, settings.max_networks)
     diagonal = WGS84.short_way("south", "west", "north", "east")
     home_networks = (
@@ -170,7 +170,7 @@ def drop_spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The addresses that stage 6 drops, each with its two most distant, differently named networks."""
+    """The addresses that stage 6 drops, each with the pair of networks that is most to blame."""
     widest = _with_widest_pair(lasting).selectExpr(*IP, "inline(array(widest))")
     return widest.where(F.col("distance_m") > settings.max_spread_m)
 
@@ -194,7 +194,7 @@ def blank_split_names(networks: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def _busiest_clusters(points: DataFrame) -> DataFrame:
-    """Per address, the cluster with the most events, and how many ``points`` all its clusters have."""
+    """Per address, the cluster with the most events, and the ``points`` of all its clusters."""
     cluster = F.struct(
         F.sum("events").alias("events"),
         *bounding_box(),

@@ -22,53 +22,83 @@ def raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 2: without the top 1 % by names per address and by addresses per name."""
+    """Stage 2: without the top 1 % by names per address and by addresses per name.
+
+    Such addresses are gateways and such names factory defaults. Neither marks one place.
+    """
     return sightings.drop_outliers(_stage(spark, data_dir, "1"))
 
 
 def flag_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 2's verdict for each address and name when the counts are estimated."""
+    """Stage 2's verdict for each address and name when the counts are estimated.
+
+    It shows who would be dropped, and how narrowly, before a run relies on the estimates.
+    """
     settings = replace(DEFAULTS, exact_counts=False)
     return sightings.flag_outliers(_stage(spark, data_dir, "1"), settings)
 
 
 def drop_datacenters_and_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3: without data centres, emulators, phone hotspots and home routers."""
+    """Stage 3: without data centres, emulators, phone hotspots and home routers.
+
+    Their traffic is relayed, faked or on the move, or their names recur all over a country.
+    """
     return _stage(spark, data_dir, "3")
 
 
 def min_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3.1: only addresses seen at more than two positions."""
+    """Stage 3.1: only addresses seen at more than two positions.
+
+    Real fixes always scatter a little. One or two repeated positions are cached or faked.
+    """
     return _stage(spark, data_dir, "3.1")
 
 
 def attach_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4: sightings of known networks, at the networks' positions."""
+    """Stage 4: sightings of known networks, at the networks' positions.
+
+    From here on a device's own, noisy position plays no part until the last step.
+    """
     return _stage(spark, data_dir, "4")
 
 
 def colocated_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4.1: only the networks at an address's main place."""
+    """Stage 4.1: only the networks at an address's main place.
+
+    An address whose traffic is split between places, or that has many networks, is not fixed.
+    """
     return _stage(spark, data_dir, "4.1")
 
 
 def network_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4.1 summed up per address and network, with the list of devices."""
+    """Stage 4.1 summed up per address and network, with the list of devices.
+
+    These are the figures on which stage 5 decides.
+    """
     return networks.profile_networks(_stage(spark, data_dir, "4.1"))
 
 
 def lasting_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 5: the networks of places seen for 15 days by two devices."""
+    """Stage 5: the networks of places seen for 15 days by two devices.
+
+    A shorter life suggests a reassigned address, and one device alone proves little.
+    """
     return _stage(spark, data_dir, "5")
 
 
 def drop_spread_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 6: without addresses whose differently named networks are over 750 m apart."""
+    """Stage 6: without addresses whose differently named networks are over 750 m apart.
+
+    One site can have several names, but not at such a distance.
+    """
     return _stage(spark, data_dir, "6")
 
 
 def anchor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 6.1: the trusted networks, without a position where a name is split between places."""
+    """Stage 6.1: the trusted networks, without a position where a name is split between places.
+
+    The last step measures all addresses against these rows.
+    """
     return _stage(spark, data_dir, "6.1")
 
 

@@ -135,7 +135,7 @@ class NetworkProfiles(_UpsertJob):
         typical_sightings: DataFrame,
         settings: Settings = DEFAULTS,
     ):
-        """``typical_sightings`` shows which access points are hot, should the dictionary be large."""
+        """``typical_sightings`` shows the hot access points, in case the dictionary is large."""
         super().__init__(spark, folder, settings)
         listed = listed_access_points(network_dictionary.where(in_countries(settings.countries)))
         self._networks = snapshot(listed.drop(*POSITION).distinct())

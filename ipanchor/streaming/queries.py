@@ -12,33 +12,48 @@ from ipanchor.streaming.inbox import replay
 
 
 def stream_raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1 with every report stored once."""
+    """Stage 1 with every report stored once.
+
+    Devices re-send reports, sometimes weeks later. Those copies are recognised and dropped.
+    """
     job = jobs.RawSightings(spark, new_folder(spark, "raw-sightings"))
     return _backfill(job, Sources.in_folder(spark, data_dir))
 
 
 def stream_network_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of each address and known network."""
+    """The profile of each address and known network.
+
+    ``lasting`` shows a new anchor on the way, without waiting for the next run.
+    """
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "network-profiles")
     job = jobs.NetworkProfiles(spark, folder, sources["network_dictionary"], sources["sightings"])
     return _backfill(job, sources)
 
 
 def stream_bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's share of ad requests that the stored result of a default run can place."""
+    """Each day's share of ad requests that the stored result of a default run can place.
+
+    A falling share says that the located addresses are due for a new run.
+    """
     sources = Sources.in_folder(spark, data_dir)
     located = run_job(sources, new_folder(spark, "stages"), keep=["final"])
     return _backfill(jobs.BidCoverage(spark, new_folder(spark, "bid-coverage"), located), sources)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's volume and flaws per day of the device clock."""
+    """The feed's volume and flaws per day of the device clock.
+
+    A jump in late, unnamed or unplaced rows points to a fault upstream.
+    """
     job = jobs.DailyActivity(spark, new_folder(spark, "daily-activity"))
     return _backfill(job, Sources.in_folder(spark, data_dir))
 
 
 def stream_address_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods of each address and name."""
+    """The unbroken periods of each address and name.
+
+    One long spell marks a static address; many short ones mark a reassigned one.
+    """
     job = jobs.AddressSpells(spark, new_folder(spark, "address-spells"))
     return _backfill(job, Sources.in_folder(spark, data_dir))
 

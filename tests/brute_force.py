@@ -10,7 +10,8 @@ import numpy as np
 
 def haversine_m(lat1, lon1, lat2, lon2):
     lat1, lon1, lat2, lon2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    north, east = np.sin((lat2 - lat1) / 2), np.sin((lon2 - lon1) / 2)
+    h = north**2 + np.cos(lat1) * np.cos(lat2) * east**2
     return 2 * 6_371_000 * np.arcsin(np.sqrt(h))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +37,11 @@ def checks_in_background(request, spark, data_dir: str) -> Iterator[dict[str, Fu
         pool.shutdown(cancel_futures=True)
 
 
+def test_every_query_is_in_the_catalogue():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 class TestAwkwardTables:
     @pytest.fixture(scope="class")
     @classmethod

@@ -23,7 +23,8 @@ def test_outlier_flags_follow_exactly_from_close_estimates(spark, awkward_dir):
 
     names_per_ip = Counter((country, ip) for country, ip, _ in pairs)
     ips_per_name = Counter((country, ssid) for country, ip, ssid in pairs if ip is not None)
-    for key, count, exact in [("ip", "ssid_per_ip", names_per_ip), ("ssid", "ips_per_ssid", ips_per_name)]:
+    sides = [("ip", "ssid_per_ip", names_per_ip), ("ssid", "ips_per_ssid", ips_per_name)]
+    for key, count, exact in sides:
         estimates = {((row.country_code, row[key]), row[count]) for row in flags}
         assert len(estimates) == len(dict(estimates))
         errors = [(abs(estimate - exact[of]), exact[of]) for of, estimate in estimates]

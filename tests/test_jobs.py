@@ -66,9 +66,11 @@ def test_resuming_never_trusts_what_an_older_run_left(spark, store, small_dir):
     sources = Sources.in_folder(spark, small_dir)
     store_stages(sources, store, LEBANON, through="2")
     stopped = files_of(store, ["LBN"])
+    assert store.mixed_countries(COUNTRIES) == ["LBN"]
 
     reused = store_stages(sources, store, resume=True)
     assert reused == {(c, s) for c in COUNTRIES for s in STAGES if c != "LBN" or s in ("1", "2")}
+    assert store.mixed_countries(COUNTRIES) == []
     resumed = files_of(store, ["LBN"])
     assert [label for label in STAGES if resumed[label] == stopped[label]] == ["1", "2"]
     assert_matches_definition(store["final"], "locate_ips_all_countries", small_dir)
@@ -113,9 +115,11 @@ def test_rejected_sightings_are_quarantined_unchanged(spark, tmp_path):
     validate_sightings(frame(spark, [sighting(bssid="")], "sightings"), tmp_path)
 
     counts = validate_sightings(feed, tmp_path)
-    assert_same_rows(counts, [("LBN", "accepted", 1, 1, 0, 0, 0), ("", "other_country", 1, 0, 0, 0, 0)])
+    expected = [("LBN", "accepted", 1, 1, 0, 0, 0), ("", "other_country", 1, 0, 0, 0, 0)]
+    assert_same_rows(counts, expected)
     quarantine = PartitionedTable(spark, tmp_path / "quarantine", ["verdict"]).read()
-    assert [row.asDict() for row in quarantine.collect()] == [rejected | {"verdict": "other_country"}]
+    (stored,) = quarantine.collect()
+    assert stored.asDict() == rejected | {"verdict": "other_country"}
 
 
 def test_writing_a_day_of_bids_again_replaces_all_its_countries(spark, tmp_path):

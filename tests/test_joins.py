@@ -57,7 +57,8 @@ def test_broadcast_limit_reads_every_unit(spark, setting, limit):
 
 
 def test_snapshot_measures_nested_text_and_views_inherit_the_bound(spark):
-    stored = snapshot(spark.range(10).selectExpr("'é' AS a", "struct('xyz' AS b, string(null)) AS s"))
+    texts = ["'é' AS a", "struct('xyz' AS b, string(null)) AS s"]
+    stored = snapshot(spark.range(10).selectExpr(*texts))
     assert (stored.count, stored.text_bytes) == (10, 50)
     doubled = stored.view(stored.rows.union(stored.rows), copies=2)
     assert doubled.size_bytes == snapshot(doubled.rows).size_bytes

@@ -58,7 +58,9 @@ def test_neither_held_out_labels_nor_row_order_move_a_score(spark, medium_dir):
     )
 
 
-@pytest.mark.parametrize("labels", [[], [("a", True, False), ("b", False, True), ("z", False, False)]])
+@pytest.mark.parametrize(
+    "labels", [[], [("a", True, False), ("b", False, True), ("z", False, False)]]
+)
 def test_without_both_classes_the_score_is_constant(spark, labels):
     feed = frame(spark, [sighting(ip="a"), sighting(ip="b"), {"ip": "c"}, {"ip": "c"}], "sightings")
     scores = scores_of(score_fixed_ips(feed, frame(spark, labels, "ip_labels")))

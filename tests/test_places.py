@@ -26,10 +26,8 @@ def test_no_similar_pair_is_missed(spark, max_edits, crowded_block):
 
     stems = ["".join(chance.choices(letters, k=length)) for length in (1, 3, 5, 8, 13, 30)]
     names = {f"n{n:03}": mistyped(chance.choice(stems)) for n in range(250)}
-    rows = [
-        ("LBN", network, name, "", *moved((90.0, 0.0), chance.uniform(1, 120), chance.uniform(0, 360)))
-        for network, name in names.items()
-    ]
+    spots = [moved((90.0, 0.0), chance.uniform(1, 120), chance.uniform(0, 360)) for _ in names]
+    rows = [("LBN", *named, "", *spot) for named, spot in zip(names.items(), spots)]
     found = similar_network_names(
         frame(spark, rows, "network_dictionary"), max_edits=max_edits, crowded_block=crowded_block
     )
@@ -55,7 +53,8 @@ def test_a_crowd_at_one_position_is_not_compared_pair_by_pair(spark):
 def test_sites_follow_chains_but_not_countries_or_spelling(spark, either_plan):
     chain = [("LBN", f"ip{n}", f"net{n + side:02}", 1) for n in range(40) for side in (0, 1)]
     others = [("SGP", "ip1", "net05", 7), ("LBN", "net05", "ip1", 9)]
-    anchors = frame(spark, chain + others, "country_code string, ip string, network_id string, events bigint")
+    schema = "country_code string, ip string, network_id string, events bigint"
+    anchors = frame(spark, chain + others, schema)
     assert_same_rows(
         ip_network_sites(anchors),
         [("LBN", "net00", 40, 41, 80), ("SGP", "net05", 1, 1, 7), ("LBN", "ip1", 1, 1, 9)],

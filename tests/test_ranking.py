@@ -17,7 +17,9 @@ from tests.comparing import assert_same_rows
 def rows(spark):
     chance = random.Random(4)
     groups = ["large"] * 2000 + [None] * 301 + ["lone"] + ["pair"] * 2
-    values = [chance.choice([None, 5.0, 5.0, chance.uniform(0, 9), -chance.random()]) for _ in groups]
+    values = [
+        chance.choice([None, 5.0, 5.0, chance.uniform(0, 9), -chance.random()]) for _ in groups
+    ]
     return frame(spark, zip(groups, values, range(len(groups))), "grp string, value double, id int")
 
 
@@ -51,5 +53,6 @@ def test_quantile_equals_exact_percentile(rows, as_at_scale, fraction):
 
 def test_count_histogram_accumulates_weights(spark):
     counts = [("a", 1, 10), ("a", 1, 5), ("a", 7, 2), ("b", 3, 1)]
-    histogram = count_histogram(frame(spark, counts, "g string, n int, w int"), ["g"], "n", F.col("w"))
+    weighted = frame(spark, counts, "g string, n int, w int")
+    histogram = count_histogram(weighted, ["g"], "n", F.col("w"))
     assert_same_rows(histogram, [("a", 1, 15, 0, 17), ("a", 7, 2, 15, 17), ("b", 3, 1, 0, 1)])

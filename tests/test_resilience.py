@@ -1,4 +1,4 @@
-"""Jobs give the same result when shuffle output vanishes under them, as it does with an executor."""
+"""Jobs give the same result when shuffle output vanishes, as it does with a lost executor."""
 
 from __future__ import annotations
 

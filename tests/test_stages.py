@@ -6,8 +6,10 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ipanchor.functions.clock import DAY_MS
+from ipanchor.functions.coordinates import rounded
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import read_table
 from ipanchor.stages import locations, networks, sightings
@@ -63,7 +65,8 @@ def test_selection_compares_text_exactly_and_includes_both_hours(spark):
 
 
 def test_selection_reaches_the_scan(spark, small_dir):
-    plan = plan_of(sightings.select_sightings(read_table(spark, small_dir, "sightings")).select("ip"))
+    feed = read_table(spark, small_dir, "sightings")
+    plan = plan_of(sightings.select_sightings(feed).select("ip"))
     assert "GreaterThanOrEqual(ptime,2022040100)" in plan and "In(country_code" in plan
     assert "latitude" not in plan
 
@@ -86,7 +89,8 @@ def test_blocked_words_are_literal_and_case_sensitive(spark):
 
     def survivors(words):
         settings = replace(DEFAULTS, blocked_words=words)
-        return set(column(sightings.drop_datacenters_and_names(rows, nothing_listed, settings), "ifa"))
+        kept = sightings.drop_datacenters_and_names(rows, nothing_listed, settings)
+        return set(column(kept, "ifa"))
 
     assert survivors(DEFAULTS.blocked_words) == set(names[1:])
     assert survivors(["a.c", "\n(", "r 日"]) == {"my iPhone", "IPHONE", "family", "abc"}
@@ -104,6 +108,14 @@ def test_locations_are_counted_after_rounding(spark):
     assert_same_rows(kept.select("ip", "locations"), [("three", 3)] * 4)
 
 
+def test_quick_rounding_equals_sparks_own(spark):
+    values = spark.range(-200_000, 200_000).selectExpr(
+        "explode(array(id * 5e-7D, 103 + id / 2e6D, sin(id) * 180, id * 1e7D + 5e-7D)) AS x"
+    )
+    odd = frame(spark, [(x,) for x in (None, math.nan, math.inf, -0.0, 1e308, 5e-324)], "x double")
+    assert values.union(odd).where(~rounded("x", 6).eqNullSafe(F.round("x", 6))).isEmpty()
+
+
 def test_colocation_needs_share_size_and_few_networks(spark, either_plan):
     far = moved(HERE, 5000)
     rows = [attached("80 %", "a")] * 4 + [attached("80 %", "b", far)]
@@ -138,7 +150,8 @@ def test_a_place_lasts_until_its_first_network_falls_silent(spark):
 
     by_default = [("15 days", "Cafe_x", 2)]
     assert_same_rows(lasting(), by_default)
-    assert_same_rows(lasting(last_seen="max"), [*by_default, ("early end", "", 1), ("early end", "b", 1)])
+    ended_early = [("early end", "", 1), ("early end", "b", 1)]
+    assert_same_rows(lasting(last_seen="max"), by_default + ended_early)
     assert_same_rows(lasting(last_seen="max", min_devices=3), [])
 
 
@@ -208,6 +221,8 @@ def test_matches_are_weighted_by_anchor_rows_and_ties_go_to_the_smallest_id(spar
         {"first_hour": 2023010100},
         {"min_place_share": 0.5},
         {"last_seen": "mean"},
+        {"accuracy_quantile": 75},
+        {"accuracy_step_m": 0},
     ],
 )
 def test_senseless_settings_are_refused(changes):

@@ -50,8 +50,8 @@ def test_a_report_is_stored_once_however_late_its_copy(spark, tmp_path, deliver)
     odd = {"ip": None, "timestamp_ms": None, "longitude": math.nan}
     job = jobs.RawSightings(spark, tmp_path)
     deliver(job, [sighting(), sighting(), sighting(400), sighting(latitude=0.0, **odd)])
-    stored = deliver(job, [sighting(ptime=2022101800), sighting(latitude=-0.0, **odd), sighting(-9)])
-    assert stored.count() == 4
+    copies = [sighting(ptime=2022101800), sighting(latitude=-0.0, **odd)]
+    assert deliver(job, [*copies, sighting(-9)]).count() == 4
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, deliver):
@@ -64,7 +64,8 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path
 def test_profiles_survive_a_crash(spark, tmp_path, either_plan, deliver, deliver_and_crash):
     listed = [("LBN", "LBN_Cafe_0", "Cafe", sighting()["bssid"], *at) for at in (HERE, (1.0, 1.0))]
     dictionary = frame(spark, listed, "network_dictionary")
-    job = jobs.NetworkProfiles(spark, tmp_path, dictionary, frame(spark, [sighting()] * 9, "sightings"))
+    typical = frame(spark, [sighting()] * 500, "sightings")
+    job = jobs.NetworkProfiles(spark, tmp_path, dictionary, typical)
 
     def summary(profiles):
         return profiles.select("events", "ifas", "lasting")
