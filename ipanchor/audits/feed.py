@@ -13,8 +13,9 @@ from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, NAME
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import count_histogram
 from ipanchor.operators.snapshots import checkpoint
+from ipanchor.operators.zeros import with_zeros
 from ipanchor.settings import BLOCKLIST, COUNTRIES
-from ipanchor.sources.tables import literal_table, union_all
+from ipanchor.sources.tables import union_all
 from ipanchor.stages.sightings import datacenter_ips
 
 TRAVEL_M = 1000.0
@@ -42,12 +43,7 @@ def blocklist_hits(
             F.expr("sum(IF(size(words) = 1, events, 0)) AS sole_events"),
         )
     )
-    grid = literal_table(
-        sightings.sparkSession,
-        [(country, *entry) for country in countries for entry in categories.items()],
-        "country_code string, word string, category string",
-    )
-    return grid.join(hits, [*COUNTRY, "word"], "left").fillna(0)
+    return with_zeros(hits, countries, list(categories.items()), "word string, category string")
 
 
 def datacenter_traffic(feeds: Mapping[str, DataFrame], datacenters: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ipanchor.plans.merges import NameHistory, merge_located_ips, sightings_of_m
 from ipanchor.registry import QUERIES, REPORTS, STREAMS, StoredRun
 from ipanchor.reports.coverage import REPORT_DAY
 from ipanchor.reports.located import inspect_stage
+from ipanchor.reports.tuning import run_drift
 from ipanchor.session import build_session
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
@@ -104,6 +105,12 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return REPORTS[args.name](run)
 
 
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the addresses that were kept, gained, lost or moved since an earlier run."""
+    earlier = StageStore(spark, args.earlier, args.countries)
+    return run_drift(earlier["final"], _store(spark, args)["final"], args.settings)
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show or export rows of a stored stage."""
     rows = _store(spark, args)[args.stage]
@@ -224,6 +231,9 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--day", type=int, default=REPORT_DAY, metavar="yyyyMMdd")
 
+    compare = command("compare", _compare, countries, stages, result)
+    compare.add_argument("--earlier", required=True, help="folder of the earlier run's stages")
+
     look = command("inspect", _inspect, countries, stages, result)
     look.add_argument("stage", choices=ALL_STAGES)
     look.add_argument("--ip", nargs="+", default=())

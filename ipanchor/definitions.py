@@ -11,12 +11,12 @@ import re
 from functools import cache
 from pathlib import Path
 
-from ipanchor.settings import COUNTRIES, DEFAULTS
+from ipanchor.settings import DEFAULTS, NEWER_WINDOW, Settings
 
 # A file that ends like this holds an expression, which definitions insert as $name.
 _EXPRESSION_SUFFIX = ".expression.sql"
-# Selecting from newer_<name> reads <name> as it is for this window of arrival hours.
-_NEWER_PREFIX, _NEWER_HOURS = "newer_", (2022060100, 2022113023)
+# Selecting from newer_<name> reads <name> as it is for the newer window of arrival hours.
+_NEWER_PREFIX = "newer_"
 
 
 def names() -> set[str]:
@@ -24,23 +24,22 @@ def names() -> set[str]:
     return {file.removesuffix(".sql") for file in _files() if not file.endswith(_EXPRESSION_SUFFIX)}
 
 
-def statement(name: str, hours: tuple[int, int] = (DEFAULTS.first_hour, DEFAULTS.last_hour)) -> str:
-    """One self-contained statement for ``name``, which needs only the input tables."""
+def statement(name: str, window: Settings = DEFAULTS) -> str:
+    """``name`` as one statement over the input tables, for the scope of ``window``."""
     steps: dict[str, str] = {}
-    _add_step(name, hours, steps)
+    _add_step(name, {**vars(window), "countries": list(window.countries)}, steps)
     body = ",\n".join(f"{step} AS MATERIALIZED (\n{sql}\n)" for step, sql in steps.items())
     return f"WITH {body}\nSELECT * FROM {name}"
 
 
-def _add_step(name: str, hours: tuple[int, int], steps: dict[str, str]) -> None:
+def _add_step(name: str, scope: dict[str, object], steps: dict[str, str]) -> None:
     if name.startswith(_NEWER_PREFIX):
-        steps[name] = statement(name.removeprefix(_NEWER_PREFIX), _NEWER_HOURS)
+        steps[name] = statement(name.removeprefix(_NEWER_PREFIX), NEWER_WINDOW)
         return
-    scope = {"countries": list(COUNTRIES), "first_hour": hours[0], "last_hour": hours[1]}
     sql = _expand(_files()[f"{name}.sql"], scope)
     for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
         if source.removeprefix(_NEWER_PREFIX) in names() and source not in steps:
-            _add_step(source, hours, steps)
+            _add_step(source, scope, steps)
     steps[name] = sql
 
 

@@ -157,7 +157,7 @@ def _trace(bearing: str, body: str) -> str:
 
     ``body`` sees the line on the auxiliary sphere: ``d.tilt`` (the sine of its bearing at the
     equator), ``t.arc``, ``t.swept`` (longitude), and ``l.lag``, the longitude by which the
-    ellipsoid falls behind the sphere (series of Vincenty, Survey Review 23, 1975).
+    ellipsoid falls behind the sphere (series of Vincenty, 1975).
     """
     leaving = f"cos({bearing}) * cos(e.south)"
     direction = {

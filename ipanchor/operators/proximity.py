@@ -32,27 +32,25 @@ def join_within(
     used all over a country costs no more per row than a name used once. Sites are copied into
     neighbouring blocks: pass the smaller side as ``sites``.
     """
+
+    def in_blocks(positions: DataFrame) -> DataFrame:
+        points = positions.withColumn("_point", surface.point())
+        return points.withColumn("_block", block_of("_point", radius_m))
+
     reaching = (
         sites.rows.withColumn("_site", surface.point())
         .withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
         .withColumn("_block", F.explode(blocks_around("_site", "_site", radius_m)))
     )
-    # A point is cheaper to compute again after the join than to carry through its shuffle.
-    blocked = (
-        rows.withColumn("_point", surface.point())
-        .withColumn("_block", block_of("_point", radius_m))
-        .drop("_point")
-    )
     candidates = lookup(
-        blocked.distinct() if distinct else blocked,
+        in_blocks(rows.distinct() if distinct else rows),
         sites.view(reaching, copies=8),
         [*keys, "_block"],
-        traffic=blocked,
+        traffic=in_blocks(rows),
     )
     gap = squared_distance("_point", "_site")
     return (
-        candidates.withColumn("_point", surface.point())
-        .where(f"{gap} <= {surface.chord(radius_m) ** 2}D")
+        candidates.where(f"{gap} <= {surface.chord(radius_m) ** 2}D")
         .withColumn("distance", F.expr(surface.arc(f"sqrt({gap})")))
         .drop("_point", "_site", "_block")
     )

@@ -14,15 +14,12 @@ from ipanchor.plans.job import StageStore, run_country, run_job, store_by_networ
 from ipanchor.plans.merges import NameHistory, merge_located_ips
 from ipanchor.plans.stages import STAGES, StageFrames
 from ipanchor.reports.funnel import stage_sizes
-from ipanchor.settings import DEFAULT_COUNTRY, DEFAULTS
+from ipanchor.settings import DEFAULT_COUNTRY, DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.sources.tables import Sources, read_table
 from ipanchor.stages.sightings import in_countries, names_a_network
 
-# A later window, which the refresh jobs lay over the default one.
-NEWER_WINDOW = replace(DEFAULTS, first_hour=2022060100, last_hour=2022113023)
-
 
 def locate_ips_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job for the six default countries.

@@ -14,7 +14,7 @@ from ipanchor.places import clusters, links
 from ipanchor.places import queries as place_queries
 from ipanchor.plans import queries as plan_queries
 from ipanchor.plans.job import StageStore
-from ipanchor.reports import coverage, funnel, located
+from ipanchor.reports import coverage, funnel, located, tuning
 from ipanchor.reports import queries as report_queries
 from ipanchor.settings import Settings
 from ipanchor.sources.tables import Sources
@@ -63,7 +63,10 @@ REPORTS: dict[str, Callable[[StoredRun], DataFrame]] = {
     "main-places": lambda run: funnel.main_place_profile(run.stages["4"], run.settings),
     "single-places": lambda run: clusters.single_place_ips(run.stages["4"]),
     "profiles": lambda run: networks.profile_networks(run.stages["4.1"]),
-    "sweep": lambda run: funnel.lifetime_threshold_sweep(run.stages["4.1"], run.settings),
+    "lifetimes": lambda run: tuning.lifetime_threshold_sweep(run.stages["4.1"], run.settings),
+    "radii": lambda run: tuning.match_radius_sweep(
+        run.stages["6.1"], run.stages["1"], run.settings
+    ),
     "spread": lambda run: networks.spread_ips(run.stages["5"], run.settings),
     "sites": lambda run: links.ip_network_sites(run.stages["6.1"]),
     "shared": lambda run: located.shared_networks(run.stages["final"]),

@@ -11,10 +11,11 @@ from ipanchor.keys import COUNTRY, IP
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import snapshot
+from ipanchor.operators.zeros import with_zeros
 from ipanchor.plans.stages import NARROWING_STAGES, StageTables
 from ipanchor.reports.funnel import stack_stages, stage_label
 from ipanchor.settings import COUNTRIES
-from ipanchor.sources.tables import literal_table, union_all
+from ipanchor.sources.tables import union_all
 from ipanchor.stages.locations import placed_ips
 from ipanchor.stages.sightings import in_countries
 
@@ -41,18 +42,13 @@ def bid_coverage(
             *[F.expr(f"sum(events) FILTER (WHERE {name}) AS {name}_events") for name in placed],
         )
     )
-    grid = literal_table(bids.sparkSession, [(c,) for c in countries], "country_code string")
-    return (
-        grid.join(counts, COUNTRY, "left")
-        .fillna(0)
-        .selectExpr(
-            *COUNTRY,
-            "total_events",
-            "anchor_events",
-            "try_divide(anchor_events, total_events) AS anchor_ratio",
-            "final_events",
-            "try_divide(final_events, total_events) AS final_ratio",
-        )
+    return with_zeros(counts, countries).selectExpr(
+        *COUNTRY,
+        "total_events",
+        "anchor_events",
+        "try_divide(anchor_events, total_events) AS anchor_ratio",
+        "final_events",
+        "try_divide(final_events, total_events) AS final_ratio",
     )
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +12,11 @@ from ipanchor.functions.coordinates import POSITION, box_diagonal_m
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.snapshots import snapshot
+from ipanchor.operators.zeros import with_zeros
 from ipanchor.plans.stages import NARROWING_STAGES, STAGES, StageTables
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
-from ipanchor.sources.tables import literal_table, union_all
-from ipanchor.stages.networks import is_lasting, main_places, place_lifetimes
+from ipanchor.sources.tables import union_all
+from ipanchor.stages.networks import main_places
 
 _STEPS = {label: step for step, label in enumerate(STAGES)}
 _COUNTRY_STEP = [*COUNTRY, "step"]
@@ -128,39 +127,9 @@ def main_place_profile(attached: DataFrame, settings: Settings = DEFAULTS) -> Da
     return places.select(*IP, networks, "events", "share", diagonal, *POSITION)
 
 
-def lifetime_threshold_sweep(
-    colocated: DataFrame,
-    settings: Settings = DEFAULTS,
-    min_days: Sequence[int] = (7, 15, 30),
-    min_devices: Sequence[int] = (1, 2, 3),
-) -> DataFrame:
-    """What stage 5 would keep under every combination of thresholds, from one clustering."""
-    choices = list(product(min_days, min_devices, ("min", "max")))
-    passed = [
-        F.when(is_lasting(replace(settings, min_days=days, min_devices=devices, last_seen=end)), n)
-        for n, (days, devices, end) in enumerate(choices)
-    ]
-    counts = (
-        place_lifetimes(colocated, settings.network_link_m, max(min_devices))
-        .select(*IP, F.explode(F.array_compact(F.array(*passed))).alias("choice"))
-        .groupBy(*COUNTRY, "choice")
-        .agg(F.count_distinct("ip").alias("ips"), F.count("*").alias("networks"))
-    )
-    grid = literal_table(
-        colocated.sparkSession,
-        [(c, n, *choice) for c in settings.countries for n, choice in enumerate(choices)],
-        "country_code string, choice int, min_days bigint, min_devices bigint, last_seen string",
-    )
-    return grid.join(counts, [*COUNTRY, "choice"], "left").fillna(0).drop("choice")
-
-
 def _for_every_stage(
     counts: DataFrame, countries: Sequence[str], labels: Iterable[str]
 ) -> DataFrame:
     """Name the steps of ``counts``, and add zeros where a country has no rows in a stage."""
-    grid = literal_table(
-        counts.sparkSession,
-        [(country, _STEPS[label], label) for country in countries for label in labels],
-        "country_code string, step int, stage string",
-    )
-    return grid.join(counts, _COUNTRY_STEP, "left").fillna(0)
+    steps = [(_STEPS[label], label) for label in labels]
+    return with_zeros(counts, countries, steps, "step int, stage string")

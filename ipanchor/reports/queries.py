@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ipanchor.plans.job import ALL_STAGES, RESULT_STAGES, StageStore, store_stages
 from ipanchor.plans.stages import StageFrames
-from ipanchor.reports import coverage, funnel, located, profiles
+from ipanchor.reports import coverage, funnel, located, profiles, tuning
+from ipanchor.settings import NEWER_WINDOW
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.tables import Sources, read_table
 from ipanchor.stages import networks
@@ -68,7 +69,26 @@ def lifetime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It prices a change of the lifetime or device threshold without a run for each candidate.
     """
-    return funnel.lifetime_threshold_sweep(StageFrames(Sources.in_folder(spark, data_dir))["4.1"])
+    return tuning.lifetime_threshold_sweep(StageFrames(Sources.in_folder(spark, data_dir))["4.1"])
+
+
+def match_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses the last step would measure at five match radii.
+
+    Where a wider radius adds hardly any, it only makes the positions less exact.
+    """
+    stages = StageFrames(Sources.in_folder(spark, data_dir))
+    return tuning.match_radius_sweep(stages["6.1"], stages["1"])
+
+
+def run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the located addresses change from the default window to the newer one.
+
+    Check it before a new run replaces the old: many lost or moved addresses mean a broken input.
+    """
+    sources = Sources.in_folder(spark, data_dir)
+    earlier, later = StageFrames(sources), StageFrames(sources, NEWER_WINDOW)
+    return tuning.run_drift(earlier["final"], later["final"])
 
 
 def bid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,5 @@ class Settings:
 
 
 DEFAULTS = Settings()
+# A later window, which refresh jobs lay over the default one.
+NEWER_WINDOW = Settings(first_hour=2022060100, last_hour=2022113023)

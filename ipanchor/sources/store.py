@@ -202,19 +202,13 @@ class KeyedTable(_VersionedTable):
         self.partition_by = tuple(partition_by)
         self.merge_every = merge_every
 
-    def last_batch(self) -> int | None:
-        """The number of the newest batch; ``None`` for a table that has taken none."""
-        parts = self._parts()
-        return parts[-1]["batch"] if parts else None
-
     def has_batch(self, batch: int) -> bool:
         """Whether ``batch`` or a later one is already part of the table."""
-        last = self.last_batch()
-        return last is not None and batch <= last
+        return any(batch <= part["batch"] for part in self._parts())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys occur in ``only``."""
-        return self._newest_rows(self._parts_to_read(), only)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest_rows(self._parts_to_read())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the keys of ``rows``, unless this batch has been applied before."""
@@ -232,12 +226,8 @@ class KeyedTable(_VersionedTable):
         numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         return {**self._write(numbered, self.partition_by), "batch": batch, "merges": merges}
 
-    def _newest_rows(self, parts: list[dict], only: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(self, parts: list[dict]) -> DataFrame:
         rows = self._scan_whole(parts)
-        if only is not None:
-            wanted = only.selectExpr(*[f"{key} AS _{key}" for key in self.keys]).distinct()
-            same_key = " AND ".join(f"{key} <=> _{key}" for key in finest_first(self.keys))
-            rows = rows.join(wanted, F.expr(same_key), "left_semi")
         if len(parts) > 1:
             newest_first = Window.partitionBy(*finest_first(self.keys)).orderBy(F.desc("_batch"))
             age = F.rank().over(newest_first)

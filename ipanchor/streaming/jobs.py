@@ -23,8 +23,9 @@ from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.snapshots import snapshot
 from ipanchor.settings import DEFAULTS, Settings
+from ipanchor.sources.scratch import is_local
 from ipanchor.sources.store import PARQUET_OPTIONS, KeyedTable, WholeTable
 from ipanchor.sources.tables import SCHEMAS, union_all
 from ipanchor.stages.dictionaries import listed_access_points
@@ -55,7 +56,7 @@ class StreamJob(ABC):
         """Continue from the saved progress, ``every`` interval or until the inbox is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", self.progress_path)
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -86,7 +87,7 @@ class RawSightings(StreamJob):
 
 
 class _UpsertJob(StreamJob):
-    """A job whose batches replace the rows of the keys that they changed."""
+    """A streaming aggregate whose batches replace the stored rows of the keys that they changed."""
 
     keys: list[str]
     partition_by = COUNTRY
@@ -107,15 +108,11 @@ class _UpsertJob(StreamJob):
             # The table got this batch before a crash. It still has to run, for the state's sake.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(self._changes(batch), number)
+            self.table.upsert(batch, number)
 
     @abstractmethod
     def _transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The new rows of the keys that one batch of ``_transform`` touches."""
-        return batch
+        """The aggregate, with one row per value of ``keys``."""
 
 
 class NetworkProfiles(_UpsertJob):
@@ -220,42 +217,38 @@ class BidCoverage(StreamJob):
 class AddressSpells(_UpsertJob):
     """The unbroken periods in which an address keeps reporting a name.
 
-    A silence of ``min_days`` ends a spell. All spells of a key are replaced together, so two that
-    a late row has joined leave nothing behind.
+    A silence of ``min_days`` ends a spell. No such silence fits into a time slot of that length, so
+    the rows of a slot are always one piece of a spell. The stream keeps those pieces up to date,
+    and ``read`` joins them up. A batch thus touches only its own slots, and a late row that bridges
+    two spells leaves nothing stale behind.
     """
 
-    keys = IP_NAME
+    keys = ["slot", *IP_NAME]
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        return _addressed(stream).where("timestamp_ms IS NOT NULL").select(*IP_NAME, "timestamp_ms")
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        silence_ms = self.settings.min_days * DAY_MS
-        # No silence fits into a slot of that length, so a slot's rows are one piece of a spell. The
-        # sort below thus sees a few pieces per month of a key, however many rows the key has.
-        pieces = (
-            batch.groupBy(*IP_NAME, floor_div("timestamp_ms", silence_ms).alias("slot"))
-            .agg(*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events"))
-            .drop("slot")
-        )
-        in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("min_ts")
-        reached = F.max("max_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        spell = F.count_if(elapsed_ms("reached", "min_ts") >= silence_ms).over(in_order)
+    def read(self) -> DataFrame:
+        # The sort sees two pieces per month of an address and name, however many rows it has.
+        in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("slot")
+        silence = elapsed_ms("previous_end", "min_ts") >= self._silence_ms
         return (
-            self._with_stored(pieces)
-            .withColumn("reached", reached)
-            .withColumn("spell", spell)
+            self.table.read()
+            .withColumn("previous_end", F.lag("max_ts").over(in_order))
+            .withColumn("spell", F.count_if(silence).over(in_order))
             .groupBy(*IP_NAME, "spell")
             .agg(*seen_between(), F.sum("events").alias("events"))
             .drop("spell")
         )
 
-    def _with_stored(self, pieces: DataFrame) -> DataFrame:
-        """``pieces`` together with the spells that the table holds for their keys."""
-        if not self.table.exists():
-            return pieces
-        pieces = checkpoint(pieces)
-        return pieces.unionByName(self.table.read(only=pieces))
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return (
+            _addressed(stream)
+            .where("timestamp_ms IS NOT NULL")
+            .groupBy(*IP_NAME, floor_div("timestamp_ms", self._silence_ms).alias("slot"))
+            .agg(*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events"))
+        )
+
+    @property
+    def _silence_ms(self) -> int:
+        return self.settings.min_days * DAY_MS
 
 
 def _addressed(sightings: DataFrame) -> DataFrame:
@@ -263,11 +256,15 @@ def _addressed(sightings: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [key for key in _STATE_CONFIG if spark.conf.get(key, None) is None]
+    config = dict(_STATE_CONFIG)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
+        config["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in config if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_CONFIG[key])
+        spark.conf.set(key, config[key])
     try:
         yield
     finally:

@@ -22,7 +22,8 @@ from tests.comparing import assert_matches_definition, assert_same_rows, evaluat
         "single-places": "single_place_ips",
         "profiles": "network_profile",
         "spread": "spread_ips",
-        "sweep": "lifetime_threshold_sweep",
+        "lifetimes": "lifetime_threshold_sweep",
+        "radii": "match_radius_sweep",
         "overlap": "watchlist_overlap",
         "trace": "trace_watched_ips",
         "shared": "shared_networks",
@@ -76,6 +77,13 @@ def test_a_wrong_threshold_is_refused_before_any_work(command, tmp_path, assignm
         command("run", "--stages", tmp_path, "--set", assignment)
 
 
+def test_a_run_does_not_drift_from_itself(spark, command, finished_run, tmp_path):
+    saved = str(tmp_path / "drift")
+    command("compare", "--stages", finished_run, "--earlier", finished_run, "--save", saved)
+    kept, *changes = spark.read.parquet(saved).groupBy().sum().first()
+    assert kept > 0 and changes == [0, 0, 0, 0]
+
+
 def test_validate_counts_what_it_stored(spark, command, small_dir, tmp_path):
     command("validate", "--data", small_dir, "--output", tmp_path, "--save", tmp_path / "counts")
     counts = spark.read.parquet(f"{tmp_path}/counts")

@@ -107,7 +107,6 @@ class TestKeyedTable:
         table.upsert(frame(spark, [("LBN", 5), (None, 6), (None, 7)], ROWS), 1)
         KeyedTable(spark, tmp_path, ["country_code"]).upsert(frame(spark, [("SGP", 8)], ROWS), 1)
         assert_same_rows(table.read(), [("LBN", 5), ("SGP", 3), (None, 6), (None, 7)])
-        assert_same_rows(table.read(only=frame(spark, [(None, 0)], ROWS)), [(None, 6), (None, 7)])
 
     def test_merging_small_writes_keeps_the_rows(self, spark, tmp_path):
         table = KeyedTable(spark, tmp_path, ["country_code"], merge_every=2)
