@@ -94,14 +94,16 @@ def great_circle_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
 
 
 def geodesic_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """The shortest way on the WGS-84 ellipsoid, to about 0.1 mm, between any two positions.
+    """The shortest way on the WGS-84 ellipsoid, to about 0.1 mm, between any two positions."""
+    return F.expr(geodesic(lat1, lon1, lat2, lon2))
 
-    Nearly all pairs in this domain are close together and take a closed formula.
-    """
+
+def geodesic(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for ``geodesic_m``. Nearly all pairs are close together and take a closed formula."""
     nearby = f"abs({lat1} - {lat2}) + abs({lon1} - {lon2}) <= {_NEARBY_DEGREES}D"
     short = WGS84.short_way(lat1, lon1, lat2, lon2)
     long = _long_geodesic(lat1, lon1, lat2, lon2)
-    return F.expr(f"CASE {nearby} WHEN true THEN {short} WHEN false THEN {long} END")
+    return f"CASE {nearby} WHEN true THEN {short} WHEN false THEN {long} END"
 
 
 def _let(name: str, fields: dict[str, str], body: str) -> str:

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+The library is correct on any session; these settings only make it leaner.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The library is correct on any session; these settings only make it leaner.
-SESSION_CONFIG = {
+_STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run compiles several hundred classes, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or the caller has configured.
+_SQL_DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -28,4 +32,25 @@ def build_session(
     builder = SparkSession.builder.appName("ipanchor")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    fill_in(spark, _SQL_DEFAULTS | local_defaults(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine, which Spark's 200 would swamp."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
+def fill_in(spark: SparkSession, config: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has left unset, and return their names."""
+    unset = [key for key in config if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, config[key])
+    return unset

@@ -7,12 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from ipanchor.session import is_local
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

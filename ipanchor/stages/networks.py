@@ -6,12 +6,14 @@ bound when they gather an address's networks in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.clock import DAY_MS, elapsed_ms, seen_between
 from ipanchor.functions.coordinates import POSITION, bounding_box, mean_position, on_earth
-from ipanchor.functions.geodesy import WGS84
+from ipanchor.functions.geodesy import WGS84, geodesic
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
@@ -86,7 +88,8 @@ def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS)
         .where(F.expr(diagonal) <= settings.max_place_diagonal_m)
         .select(*IP, F.explode("networks").alias("network_id"))
     )
-    return lookup(attached.where(on_earth()), places.view(home_networks), IP_NETWORK, "left_semi")
+    bounded = places.view(home_networks, copies=settings.max_networks)
+    return lookup(attached.where(on_earth()), bounded, IP_NETWORK, "left_semi")
 
 
 def profile_networks(colocated: DataFrame) -> DataFrame:
@@ -163,7 +166,7 @@ def keep_lasting_networks(colocated: DataFrame, settings: Settings = DEFAULTS) -
 def drop_spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 6: drop addresses with two differently named networks too far apart for one site."""
     return (
-        _with_widest_pair(lasting)
+        _with_widest_pair(lasting, WGS84.short_way)
         .where(f"(widest.distance_m > {settings.max_spread_m}D) IS NOT TRUE")
         .selectExpr(*IP, "inline(networks)")
     )
@@ -171,7 +174,7 @@ def drop_spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def spread_ips(lasting: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The addresses that stage 6 drops, each with the pair of networks that is most to blame."""
-    widest = _with_widest_pair(lasting).selectExpr(*IP, "inline(array(widest))")
+    widest = _with_widest_pair(lasting, geodesic).selectExpr(*IP, "inline(array(widest))")
     return widest.where(F.col("distance_m") > settings.max_spread_m)
 
 
@@ -214,9 +217,9 @@ def _busiest_clusters(points: DataFrame) -> DataFrame:
     )
 
 
-def _with_widest_pair(lasting: DataFrame) -> DataFrame:
+def _with_widest_pair(lasting: DataFrame, measure: Callable[..., str]) -> DataFrame:
     """One row per address, with its ``networks`` and the ``widest`` pair of different names."""
-    metres = WGS84.short_way("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    metres = measure("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     widest = f"""
         array_max(transform(networks, a -> array_max(transform(
             filter(networks, b -> a.network_id < b.network_id AND a.ssid != b.ssid),

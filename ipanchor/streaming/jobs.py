@@ -24,8 +24,8 @@ from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.snapshots import snapshot
+from ipanchor.session import fill_in, local_defaults
 from ipanchor.settings import DEFAULTS, Settings
-from ipanchor.sources.scratch import is_local
 from ipanchor.sources.store import PARQUET_OPTIONS, KeyedTable, WholeTable
 from ipanchor.sources.tables import SCHEMAS, union_all
 from ipanchor.stages.dictionaries import listed_access_points
@@ -258,15 +258,9 @@ def _addressed(sightings: DataFrame) -> DataFrame:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    config = dict(_STATE_CONFIG)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
-        config["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in config if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, config[key])
+    filled = fill_in(spark, _STATE_CONFIG | local_defaults(spark))
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)

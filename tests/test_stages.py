@@ -164,6 +164,12 @@ def test_only_different_names_make_an_address_spread(spark):
     assert column(networks.spread_ips(lasting), "distance_m") == [pytest.approx(751, abs=0.01)]
 
 
+def test_the_reported_spread_is_exact_across_an_ocean(spark):
+    rows = [anchor("x", "a", "West", (40.6, -73.8)), anchor("x", "b", "East", (51.6, -0.5))]
+    spread = networks.spread_ips(frame(spark, rows, LASTING))
+    assert column(spread, "distance_m") == [pytest.approx(5_551_759.400, abs=0.001)]
+
+
 def test_a_split_name_keeps_its_position_only_above_nine_tenths(spark):
     rows = [anchor("90 %", "a", events=90), anchor("90 %", "b", at=north(600), events=10)]
     rows += [anchor("91 %", "a", events=91), anchor("91 %", "b", at=north(600), events=9)]
