@@ -22,7 +22,7 @@ from ipanchor.reports.tuning import run_drift
 from ipanchor.session import build_session
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
-from ipanchor.sources.tables import Sources
+from ipanchor.sources.tables import SchemaError, Sources
 from ipanchor.streaming import jobs
 from ipanchor.streaming.inbox import FILES_PER_BATCH, read_inbox
 
@@ -38,9 +38,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ipanchor").setLevel(logging.INFO)
 
-    result = args.command(build_session(), args)
-    if result is None:
-        return
+    try:
+        result = args.command(build_session(), args)
+    except (SchemaError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
+    if result is not None:
+        _deliver(result, args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.format(args.format).option("header", True).save(args.save)
     elif args.save_table:

@@ -84,6 +84,11 @@ def test_a_run_does_not_drift_from_itself(spark, command, finished_run, tmp_path
     assert kept > 0 and changes == [0, 0, 0, 0]
 
 
+def test_a_report_without_a_run_says_what_is_missing(command, tmp_path):
+    with pytest.raises(SystemExit, match="no finished table"):
+        command("report", "funnel", "--stages", tmp_path)
+
+
 def test_validate_counts_what_it_stored(spark, command, small_dir, tmp_path):
     command("validate", "--data", small_dir, "--output", tmp_path, "--save", tmp_path / "counts")
     counts = spark.read.parquet(f"{tmp_path}/counts")
