@@ -68,6 +68,17 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def unnest(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Spread out the struct ``row`` with ``columns`` added, in place of any that have their names.
+
+    Operators carry their input in such a struct, where its columns cannot clash with their own.
+    """
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, F.col(column) if isinstance(column, str) else column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def annotate(docs: DataFrame, describe: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` makes from a portion of the texts.
 

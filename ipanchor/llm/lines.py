@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ipanchor.llm.frames import document_key, stored
+from ipanchor.llm.frames import document_key, stored, unnest
 from ipanchor.operators.joins import lookup
 
 MIN_LINES = 3
@@ -44,13 +44,12 @@ def remove_repeated_lines(
             F.array_except(F.sequence(F.lit(0), F.size(every) - 1), removed), lambda at: every[at]
         ),
     )[0]
-    row = (
-        F.col("row")
-        .withField("text", F.when(removed.isNull(), text).otherwise(F.array_join(remaining, "\n")))
-        .withField("n_lines", F.when(text != "", F.size(lines)).otherwise(0).cast("long"))
-        .withField("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
+    return unnest(
+        rows,
+        text=F.when(removed.isNull(), text).otherwise(F.array_join(remaining, "\n")),
+        n_lines=F.when(text != "", F.size(lines)).otherwise(0).cast("long"),
+        removed_lines=F.coalesce(removed, F.array().cast("array<int>")),
     )
-    return rows.select(F.inline(F.array(row)))
 
 
 def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:

@@ -7,9 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipanchor.llm import bpe, lines, pii, quality, simhash
+from ipanchor.llm import (
+    bpe,
+    de_bruijn,
+    decontamination,
+    language,
+    lines,
+    pii,
+    quality,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+# Which fold out of how many each model is not shown.
+LANGUAGE_HOLDOUT = (1, 3)
+TOXICITY_HOLDOUT = (0, 5)
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +34,59 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that has not seen a third of them."""
+    docs = read(spark, data_dir, "documents")
+    return with_languages(docs).select(
+        "doc_id", in_fold(*LANGUAGE_HOLDOUT).alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones have in 50-byte strings, and a digest of the rest."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_bytes(docs).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away items of ``benchmark``, which ones, and how fully."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        F.exists("leaks", lambda leak: leak["has_answer"]).alias("has_answer"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones have in 50-word runs, and a digest of the rest."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("kept", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return de_bruijn.remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2(single_spaced, 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that has not seen a fifth of the labels."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLDOUT)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "top_gain"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = simhash.simhash_groups(read(spark, data_dir, "documents"))
@@ -67,6 +134,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_languages(docs: DataFrame) -> DataFrame:
+    """Classify ``docs`` by a model learned from those of them that are not held out."""
+    model = language.fit_languages(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
+    return language.identify_languages(docs, model)
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of so many folds. Without an id it is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables of a folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -75,3 +153,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def word_vocabulary(folder: str | None = None) -> str:
     """The production tokenizer file, in ``folder`` or the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+
+
+def _total_length(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
