@@ -68,10 +68,11 @@ def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     filled = F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit("")))
     gram = f"xxhash64(slice(lines, at, {gram_lines}).hash)"
     window = f"transform(sequence(top, top + {width - 1}), at -> struct({gram} AS fingerprint, at))"
-    minima = f"transform(sequence(1, size(lines) - {min_lines - 1}), top -> array_min({window}))"
-    before = f"least(pick.at, {width}) - 1"
-    around = f"slice(lines, pick.at - ({before}), {before} + {min_lines}) AS around"
-    picks = f"transform(array_distinct({minima}), pick -> struct(pick.fingerprint, {around}))"
+    tops = f"sequence(1, size(lines) - {min_lines - 1})"
+    minima = f"array_distinct(transform({tops}, top -> array_min({window}).at))"
+    before = f"(least(at, {width}) - 1)"
+    around = f"slice(lines, at - {before}, {before} + {min_lines})"
+    picks = f"transform({minima}, at -> struct({gram} AS fingerprint, {around} AS around))"
     return (
         # A generator keeps the filter from being pushed below the hashing and repeating it.
         docs.select(document_key(), F.explode(F.array(filled)).alias("lines"))
