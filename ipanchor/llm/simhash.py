@@ -80,23 +80,18 @@ def close_pairs(
     """
     if not 0 <= max_distance <= 62:
         raise ValueError("max_distance must be from 0 to 62")
-    spark, bucket = prints.sparkSession, ["mask", "bits"]
-    crowded, masks, settled = prints.select("fingerprint", F.lit(0).alias("mask")), [0], []
-    while masks:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        # The number of masks depends on the distance alone, not on the data.
-        choices = F.broadcast(spark.createDataFrame(pa.table(list(zip(*steps)), ["mask", "finer"])))
-        keyed = crowded.join(choices, "mask").selectExpr(
-            "fingerprint", "finer AS mask", "fingerprint & finer AS bits"
-        )
+    bucket, settled = ["mask", "bits"], []
+    first_masks = F.lit(_finer_masks(0, max_distance)).cast("array<long>")
+    masked = prints.select("fingerprint", F.explode(first_masks).alias("mask"))
+    while masked is not None:
+        keyed = masked.withColumn("bits", F.expr("fingerprint & mask"))
         # The join is salted where a bucket is hot, and leaves out fingerprints that are alone.
         sized = lookup(keyed, keyed.groupBy(*bucket).count().where("count > 1"), bucket)
-        large, small = split(
+        crowded, small = split(
             sized, f"count > {bucket_size} AND bit_count(~mask) >= {max_distance + 2}"
         )
         settled.append(small.rows)
-        crowded = large.rows
-        masks = crowded.agg(F.collect_set("mask")).first()[0] if large.count else []
+        masked = _refined(crowded.rows, max_distance) if crowded.count else None
 
     members = union_all(settled)
     pairs = members.selectExpr(*bucket, "fingerprint AS src").join(
@@ -117,6 +112,14 @@ def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     return led.union(alone.rows.select("fingerprint", "member"))
 
 
+def _refined(crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Each row under all finer masks. How many masks exist depends on the distance alone."""
+    masks = crowded.agg(F.collect_set("mask")).first()[0]
+    steps = pa.table({"mask": masks, "finer": [_finer_masks(m, max_distance) for m in masks]})
+    choices = crowded.join(F.broadcast(crowded.sparkSession.createDataFrame(steps)), "mask")
+    return choices.select("fingerprint", F.explode("finer").alias("mask"))
+
+
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
     """``mask`` with each choice of two blocks of its free bits added, as signed 64-bit numbers."""
     free = [1 << bit if bit < 63 else -(1 << bit) for bit in range(64) if not mask >> bit & 1]
