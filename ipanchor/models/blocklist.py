@@ -14,25 +14,25 @@ from ipanchor.functions.geodesy import great_circle_m
 from ipanchor.functions.names import PLACEHOLDER_BSSIDS, contains_any
 from ipanchor.keys import ACCESS_POINT
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.ranking import top_rows
+from ipanchor.operators.ranking import number_rows
 from ipanchor.operators.snapshots import checkpoint, snapshot
 from ipanchor.settings import BLOCKED_WORDS
 from ipanchor.sources.tables import union_all
 
-# Shorter runs of letters occur by chance inside too many innocent names, and no router can
-# broadcast a longer one.
-_SHORTEST_WORD, _LONGEST_WORD = 4, 32
-# Two fixes cannot tell a journey from a stray. From five on, neither quartile is an extreme.
+# Shorter runs of letters occur by chance inside too many innocent names.
+_SHORTEST_WORD = 4
+# A word is looked up by this many of its first letters, and then matched in full.
+_KEY_LETTERS = 32
+# Two fixes cannot tell a journey from a stray.
 _MIN_FIXES = 3
-_MANY_FIXES = 5
 
 
 def label_access_points(sightings: DataFrame, bssid_dictionary: DataFrame) -> DataFrame:
     """The usual name and the events of each access point, and whether it ``travels``.
 
-    Its fixes are the positions of the devices on it and its own measurements. It travels if even
-    the middle half of them spans more than a kilometre, so a stray fix does not condemn it. Access
-    points with too few fixes to tell are left out.
+    Its fixes are the positions of the devices on it and its own measurements. It travels if they
+    spread more than half a kilometre to both sides of their median, so a stray fix does not condemn
+    it. With too few fixes to tell, ``travels`` is null.
     """
     sightings = sightings.where(~F.col("bssid").isin(*PLACEHOLDER_BSSIDS))
     feeds = [rows.select(*ACCESS_POINT, *POSITION) for rows in (sightings, bssid_dictionary)]
@@ -46,7 +46,7 @@ def label_access_points(sightings: DataFrame, bssid_dictionary: DataFrame) -> Da
         .where(F.col("fixes") >= _MIN_FIXES)
         .select(*ACCESS_POINT, (great_circle_m(*corners) > TRAVEL_M).alias("travels"))
     )
-    return usual_names(sightings).join(verdicts, ACCESS_POINT)
+    return usual_names(sightings).join(verdicts, ACCESS_POINT, "left")
 
 
 def suggest_blocklist_words(
@@ -54,40 +54,42 @@ def suggest_blocklist_words(
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     min_travelling: int = 2,
     min_precision: float = 0.8,
-    top: int = 50,
 ) -> DataFrame:
-    """The ``top`` words to add to the blocklist, from the rows of ``label_access_points``.
+    """All words worth adding to the blocklist, from the rows of ``label_access_points``.
 
     Only names that are not blocked yet count. A word is judged as the blocklist would apply it,
-    anywhere in a name: ``precision`` is the travelling share of the access points it would catch,
-    and ``confidence`` a lower bound on that share. ``explains`` counts the travellers for which it
-    is the best word; a word that merely accompanies a better one is not suggested.
+    anywhere in a name: ``access_points`` and ``events`` are all that it would catch. ``precision``
+    is the travelling share of those access points that could be ``judged``, and ``confidence`` a
+    lower bound on that share. ``explains`` counts the travellers for which it is the best word; a
+    word that merely accompanies a better one is not suggested.
     """
     names = checkpoint(
         access_points.where(~contains_any("ssid", blocked_words))
         .groupBy("ssid")
         .agg(
             F.count("*").alias("access_points"),
+            F.count("travels").alias("judged"),
             F.count_if("travels").alias("travelling"),
             F.sum("events").alias("events"),
         )
     )
 
     def convincing(hits: DataFrame) -> DataFrame:
-        totals = [F.sum(count).alias(count) for count in ("access_points", "travelling", "events")]
+        totals = [F.sum(count).alias(count) for count in names.columns if count != "ssid"]
         return (
             hits.groupBy("word")
             .agg(*totals, F.min("ssid").alias("example"))
-            .withColumn("precision", F.expr("travelling / access_points"))
+            .withColumn("precision", F.try_divide("travelling", "judged"))
             .where((F.col("travelling") >= min_travelling) & (F.col("precision") >= min_precision))
-            .withColumn("confidence", _wilson_lower_bound("precision", "access_points"))
+            .withColumn("confidence", _wilson_lower_bound("precision", "judged"))
         )
 
     # Candidates are whole runs of letters. Each is then tried on every name that holds it anywhere.
     runs = names.withColumn("runs", _runs_of_letters("ssid"))
-    candidates = convincing(runs.withColumn("word", F.explode("runs"))).select("word")
-    inside = runs.select(*names.columns, F.explode(_parts_of("runs")).alias("word"))
-    hits = snapshot(lookup(inside, candidates, ["word"], "left_semi"))
+    candidates = convincing(runs.withColumn("word", F.explode("runs")))
+    keyed = candidates.select("word", F.left("word", F.lit(_KEY_LETTERS)).alias("part"))
+    inside = runs.select(*names.columns, F.explode(_parts_of("runs")).alias("part"))
+    hits = snapshot(lookup(inside, keyed, ["part"]).where("contains(ssid, word)").drop("part"))
 
     words = hits.view(convincing(hits.rows))
     confidence = words.select("word", "confidence")
@@ -100,7 +102,7 @@ def suggest_blocklist_words(
         .where(F.col("explains") >= min_travelling)
     )
     best_first = [F.desc("confidence"), "word"]
-    return top_rows(words.rows.join(explained, "word"), [], best_first, top, "place")
+    return number_rows(words.rows.join(explained, "word"), [], best_first, "place")
 
 
 def _runs_of_letters(text: str) -> Column:
@@ -110,20 +112,16 @@ def _runs_of_letters(text: str) -> Column:
 
 
 def _parts_of(runs: str) -> Column:
-    """The distinct stretches of the runs that have the length of a word."""
+    """The distinct stretches of the runs by which a word could be looked up."""
     return F.expr(f"""
         array_distinct(flatten(transform({runs}, run -> flatten(transform(
-            sequence({_SHORTEST_WORD}, least(length(run), {_LONGEST_WORD})),
+            sequence({_SHORTEST_WORD}, least(length(run), {_KEY_LETTERS})),
             n -> transform(sequence(1, length(run) - n + 1), at -> substring(run, at, n)))))))""")
 
 
 def _half_spread(quartiles: str) -> str:
-    """SQL for half the range between the outer quartiles.
-
-    Among few fixes either of those may be a stray, so only the narrower side counts.
-    """
-    below, above = f"{quartiles}[1] - {quartiles}[0]", f"{quartiles}[2] - {quartiles}[1]"
-    return f"IF(fixes >= {_MANY_FIXES}, ({below} + {above}) / 2, least({below}, {above}))"
+    """SQL for the distance from the median to the nearer quartile; the other may be a stray."""
+    return f"least({quartiles}[1] - {quartiles}[0], {quartiles}[2] - {quartiles}[1])"
 
 
 def _wilson_lower_bound(share: str, trials: str, z: float = 1.96) -> Column:

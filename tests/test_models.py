@@ -83,7 +83,7 @@ def test_suggested_words_catch_travellers_that_were_held_out(spark, large_dir):
 
     learnt = suggest_blocklist_words(access_points.where(~held_out), blocked_words=[])
     caught = contains_any("ssid", [row.word for row in learnt.collect()]).alias("caught")
-    judged = access_points.where(held_out).select("travels", caught).toPandas()
+    judged = access_points.where(held_out).select("travels", caught).dropna().toPandas()
     assert judged.travels[judged.caught].mean() >= 0.9
     assert judged.caught[judged.travels].mean() >= 0.6
 
@@ -103,6 +103,30 @@ def test_only_new_and_harmless_words_are_suggested(spark):
     assert suggested.collect() == [("Roamer", 3, 1)]
 
 
+def test_every_qualifying_word_is_suggested_whatever_its_length(spark):
+    words = [f"Go{first}{second}" for first in "abcdefghij" for second in "klmnopqr"] + ["Long" * 10]
+    rows = [(f"{word} {n}", True, 1) for word in [*words, "Wide" * 10] for n in range(2)]
+    rows += [(f"Hotel{'Wide' * 10}", False, 1), ("Long" * 9, False, 1)]
+    found = suggest_blocklist_words(frame(spark, rows, "ssid string, travels boolean, events bigint"))
+    assert sorted(found.select("place", "word").collect()) == list(enumerate(sorted(words), 1))
+
+
+def test_access_points_with_too_few_fixes_still_count_as_caught(spark):
+    fixes = {"Roamer 1": 3, "Roamer 2": 8, "Roamer 3": 2}
+    rows = [
+        sighting(ssid=name, bssid=name, at=moved(HERE, 9000 * n))
+        for name, count in fixes.items()
+        for n in range(count)
+    ]
+    rows.append(sighting(ssid="Roamer 4", at=(0.0, 0.0)))
+    access_points = label_access_points(
+        frame(spark, rows, "sightings"), frame(spark, [], "bssid_dictionary")
+    )
+    found = suggest_blocklist_words(access_points)
+    columns = ["word", "access_points", "judged", "travelling", "events", "precision"]
+    assert found.select(*columns).collect() == [("Roamer", 4, 2, 2, 14, 1.0)]
+
+
 def test_suggestions_for_the_feed_are_not_blocked_yet(spark, awkward_dir):
     words = [row.word for row in queries.suggest_blocklist_words(spark, awkward_dir).collect()]
     assert "IPHONE" in words
