@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipanchor.keys import finest_first
@@ -30,6 +31,27 @@ _PIECES_PER_TASK = 4
 _COUNT_ONE_IN = 50
 
 
+class Traffic:
+    """The hot keys of one frame, for all the joins of rows that stem from it.
+
+    A single pass, made when a join first has to shuffle, finds them for each of the ``key_sets``.
+    That suits joins whose table has only a few rows for each of those keys.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self.rows, self._key_sets = rows, key_sets
+
+    def key_within(self, keys: Sequence[str]) -> Column:
+        """The hash of the first key set that a join on ``keys`` keeps together."""
+        number = next(n for n, key_set in enumerate(self._key_sets) if {*key_set} <= {*keys})
+        return F.xxhash64(F.lit(number), *self._key_sets[number])
+
+    @cached_property
+    def hot_keys(self) -> Snapshot:
+        """Those hashes that are hot, with the number of pieces to cut each into."""
+        return _hot_keys(self.rows, [self.key_within(keys) for keys in self._key_sets])
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Snapshot,
@@ -37,7 +59,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
-    traffic: DataFrame | None = None,
+    traffic: DataFrame | Traffic | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` without piling a hot key of ``rows`` on one task.
 
@@ -46,8 +68,8 @@ def lookup(
     of each hot key are spread over many tasks, and the table's rows for that key go to all of them.
 
     Hot keys are found by a look at ``traffic``, which defaults to ``rows``. Pass another frame with
-    a similar spread of keys when ``rows`` is a stream or is costly to compute twice; it steers the
-    balance of the work, never the result.
+    a similar spread of keys when ``rows`` is a stream or is costly to compute twice, or a
+    ``Traffic`` that several joins share. It steers the balance of the work, never the result.
 
     Returns the columns of ``rows``, then the other columns of ``table``.
     """
@@ -61,10 +83,14 @@ def lookup(
         return _join(rows, F.broadcast(table.rows), keys, how, match_nulls)
 
     keys = finest_first(keys)
-    hot = _hot_keys(rows if traffic is None else traffic, table.rows, keys)
+    if isinstance(traffic, Traffic):
+        key, hot = traffic.key_within(keys), traffic.hot_keys
+    else:
+        key = F.xxhash64(*keys)
+        hot = _hot_keys(rows if traffic is None else traffic, [key], table.rows)
     entries = table.rows
     if hot.count:
-        rows, entries = _salted(rows, hot, keys), _copied(entries, hot, keys)
+        rows, entries = _salted(rows, hot, key), _copied(entries, hot, key)
         keys = [*keys, "_salt"]
     if table.size_bytes <= _HASH_TABLE_BYTES:
         entries = entries.hint("shuffle_hash")
@@ -92,19 +118,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapshot:
+def _hot_keys(rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None) -> Snapshot:
     """The hashes of the keys whose rows and matches exceed one piece of the work, and by how much.
 
     Fewer keys than there are pieces can do so, which makes the result safe to broadcast: its size
     follows the number of shuffle partitions, not the data.
     """
-    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*keys).alias("_hot_key")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * tasks * len(hashes)
+    key = F.explode(F.array(*hashes)).alias("_hot_key")
+    sample = rows.sample(1 / _COUNT_ONE_IN, seed=0)
+    counted = sample.select(key, F.lit(_COUNT_ONE_IN).alias("n"), F.lit(0).alias("matches"))
+    if table is not None:
+        counted = counted.union(table.select(key, F.lit(0), F.lit(1)))
     loads = (
-        rows.sample(1 / _COUNT_ONE_IN, seed=0)
-        .select(key, F.lit(_COUNT_ONE_IN).alias("n"), F.lit(0).alias("matches"))
-        .union(table.select(key, F.lit(0), F.lit(1)))
-        .groupBy("_hot_key")
+        counted.groupBy("_hot_key")
         .agg(F.sum("n").alias("n"), F.sum("matches").alias("matches"))
         .withColumn("work", F.expr("double(n) * greatest(matches, 1)"))
     )
@@ -114,24 +142,24 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Snapsho
     return snapshot(seen_twice.select("_hot_key", needed).where("_pieces > 1"))
 
 
-def _salted(rows: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
     """Give each row the ``_salt`` of one piece of its key.
 
     A retried task must salt its rows as before, so the salt cannot be random. The partition id
     spreads exact copies, which the row's own values would keep together.
     """
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
-    return _with_pieces(rows, hot, keys).select(*rows.columns, salt.alias("_salt"))
+    return _with_pieces(rows, hot, key).select(*rows.columns, salt.alias("_salt"))
 
 
-def _copied(table: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
+def _copied(table: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
     """Repeat each row with the ``_salt`` of every piece of its key."""
     every_salt = F.explode(F.expr("sequence(0L, _pieces - 1)"))
-    return _with_pieces(table, hot, keys).select(*table.columns, every_salt.alias("_salt"))
+    return _with_pieces(table, hot, key).select(*table.columns, every_salt.alias("_salt"))
 
 
-def _with_pieces(side: DataFrame, hot: Snapshot, keys: Sequence[str]) -> DataFrame:
-    found = side.join(F.broadcast(hot.rows), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+def _with_pieces(side: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
+    found = side.join(F.broadcast(hot.rows), key == F.col("_hot_key"), "left")
     return found.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
 

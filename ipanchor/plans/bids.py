@@ -12,12 +12,12 @@ from ipanchor.keys import IP, IP_NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.settings import COUNTRY_CODE_PATTERN
 from ipanchor.sources.store import PartitionedTable
-from ipanchor.stages.locations import placed_ips
+from ipanchor.stages.locations import per_address, placed_ips
 
 
 def locate_bids(bids: DataFrame, located: DataFrame) -> DataFrame:
     """Every request, with the network, position and accuracy of its address where it has one."""
-    positions = placed_ips(located).select(*IP_NETWORK, *POSITION, "accuracy")
+    positions = placed_ips(per_address(located)).select(*IP_NETWORK, *POSITION, "accuracy")
     return lookup(bids, positions, IP, "left")
 
 

@@ -6,7 +6,8 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ipanchor.plans.stages import STAGES, StageFrames, stages_through
 from ipanchor.settings import COUNTRIES, DEFAULT_COUNTRY, DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
-from ipanchor.sources.tables import Sources
+from ipanchor.sources.tables import SchemaError, Sources
 from ipanchor.stages.locations import locate_ips_by_network
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ ALL_STAGES = tuple(STAGES)
 # What the users of a run need. The six stages before 5 are each about as large as the feed.
 RESULT_STAGES = ("6.1", "final")
 
+_BY_NETWORK = {"form": "by_network"}
+
 
 class StageStore:
     """The stage tables in one output folder, each partitioned by country.
@@ -36,6 +39,18 @@ class StageStore:
         self.countries = countries
 
     def __getitem__(self, label: str) -> DataFrame:
+        table = self.table(label)
+        if label == "final":
+            tags = table.tags(self.countries or table.partition_values())
+            if detailed := [c for c, tag in tags.items() if tag and tag | _BY_NETWORK == tag]:
+                raise SchemaError(
+                    f"the final table of {', '.join(detailed)} has a row per network, not per"
+                    " address; resume the run to get that form back"
+                )
+        return table.read(self.countries)
+
+    def in_any_form(self, label: str) -> DataFrame:
+        """A stage as it is stored, even a final table that has a row per network."""
         return self.table(label).read(self.countries)
 
     def table(self, label: str) -> PartitionedTable:
@@ -46,6 +61,12 @@ class StageStore:
         """The same store, read for these countries alone."""
         return StageStore(self.spark, self.folder, countries)
 
+    def require(self, labels: Sequence[str], countries: Sequence[str]) -> None:
+        """Raise ``FileNotFoundError`` unless each country's last run stored all these stages."""
+        for label in labels:
+            if missing := [c for c, tag in self.table(label).tags(countries).items() if not tag]:
+                raise FileNotFoundError(f"stage {label} is not stored for {', '.join(missing)}")
+
     def mixed_countries(self, countries: Sequence[str]) -> list[str]:
         """Those countries whose stages do not belong together, because a rerun stopped halfway."""
         tags = [self.table(label).tags(countries) for label in STAGES]
@@ -60,11 +81,21 @@ class StageStore:
 
         return [country for country in countries if not is_whole(country)]
 
+    def stored_settings(self, countries: Sequence[str]) -> list[Settings]:
+        """The settings under which the countries last ran, once for each group that shares them."""
+        tags = [self.table(label).tags(countries) for label in STAGES]
+        names, groups = {field.name for field in fields(Settings)}, {}
+        for country in countries:
+            latest = next((t[country]["rules"] for t in reversed(tags) if t[country]), {})
+            settings = Settings(**{name: latest[name] for name in names & latest.keys()})
+            groups.setdefault(settings, []).append(country)
+        return [replace(settings, countries=members) for settings, members in groups.items()]
+
     def create_views(self) -> None:
         """Open every stored stage to SQL, as a temporary view with the name of its table."""
         for label, stage in STAGES.items():
             if self.table(label).exists():
-                self[label].createOrReplaceTempView(stage.table)
+                self.in_any_form(label).createOrReplaceTempView(stage.table)
 
 
 def run_job(
@@ -107,35 +138,38 @@ def store_stages(
     Of the stages before ``through``, only those in ``keep`` are stored. The others are computed on
     the way, and their tables are emptied of what older runs left for these countries.
 
-    Each finished partition is tagged with its run and with the settings that shaped it. With
-    ``resume``, a country continues its stored run up to the first stage that is missing, stems from
-    another run, or was made under other settings. That restarts a stopped run, and it also lets a
-    late threshold be tuned without reading the feed again.
+    Each finished partition is tagged with its run, and with the settings and the versions of the
+    input tables that shaped it. With ``resume``, a country continues its stored run up to the first
+    stage that is missing, stems from another run, or was made from other settings or inputs. That
+    restarts a stopped run, and it also lets a late threshold be tuned without reading the feed.
     """
     labels = stages_through(through)
     kept = [label for label in labels if label in keep or label == through]
     sources.require(*[name for label in labels for name in STAGES[label].source_tables()])
 
     first_tags = store.table(kept[0]).tags(settings.countries) if resume else {}
-    rules = _rules(kept[0], settings)
+    rules = stage_rules(kept[0], settings, sources)
     continued = {c: tag["run"] for c, tag in first_tags.items() if tag and tag["rules"] == rules}
     runs = {country: continued.get(country, uuid.uuid4().hex) for country in settings.countries}
     for country in runs:
         log.info("%s: %s", country, "resumed" if country in continued else "started")
 
+    @cache
+    def run_of(*countries: str) -> StageFrames:
+        scope = replace(settings, countries=countries)
+        return _PartlyStored(sources, scope, store.only(countries), kept)
+
     reused, remade = set(), set()
     for label in labels:
-        table = store.table(label)
-        tags = {c: {"run": run, "rules": _rules(label, settings)} for c, run in runs.items()}
+        table, rules = store.table(label), stage_rules(label, settings, sources)
+        tags = {country: {"run": run, "rules": rules} for country, run in runs.items()}
         outdated = [c for c, tag in table.tags(runs).items() if tag != tags[c] or c in remade]
         if label not in kept:
             table.clear(outdated)
             continue
         reused |= {(country, label) for country in runs if country not in outdated}
         if outdated:
-            scope = replace(settings, countries=tuple(outdated))
-            earlier = _PartlyStored(sources, scope, store.only(outdated), kept)
-            rows = STAGES[label].build(earlier, sources, scope)
+            rows = STAGES[label].build(run_of(*outdated))
             table.replace(rows, {country: tags[country] for country in outdated})
             remade.update(outdated)
             log.info("stage %s stored for %s", label, ", ".join(outdated))
@@ -144,14 +178,33 @@ def store_stages(
     return reused
 
 
+def by_network(store: StageStore, countries: Sequence[str], radius_m: float = 500.0) -> DataFrame:
+    """The last step in its form with a row per network, from the stored stages 1 and 6.1."""
+    store.require(["1", "6.1"], countries)
+    return locate_ips_by_network(store.only(countries)["6.1"], store.only(countries)["1"], radius_m)
+
+
 def store_by_network(
     store: StageStore, countries: Sequence[str] = COUNTRIES, radius_m: float = 500.0
 ) -> DataFrame:
-    """Replace the countries' final table, columns and all, by its form with a row per network."""
+    """Replace the countries' final table, columns and all, by its form with a row per network.
+
+    Jobs and reports that need one row per address refuse that form.
+    """
     store = store.only(countries)
-    detailed = locate_ips_by_network(store["6.1"], store["1"], radius_m)
-    store.table("final").replace(detailed, dict.fromkeys(countries))
-    return store["final"]
+    detailed = by_network(store, countries, radius_m)
+    tags = {c: tag and tag | _BY_NETWORK for c, tag in store.table("6.1").tags(countries).items()}
+    store.table("final").replace(detailed, tags)
+    return store.in_any_form("final")
+
+
+def stage_rules(label: str, settings: Settings, sources: Sources | None = None) -> dict:
+    """The settings and input versions behind a stage and those before it, as a tag holds them."""
+    stages = [STAGES[earlier] for earlier in stages_through(label)]
+    rules = {name: getattr(settings, name) for stage in stages for name in stage.rules}
+    if sources is not None:
+        rules |= {name: sources.version(name) for stage in stages for name in stage.source_tables()}
+    return json.loads(json.dumps(rules))
 
 
 class _PartlyStored(StageFrames):
@@ -165,9 +218,3 @@ class _PartlyStored(StageFrames):
 
     def __getitem__(self, label: str) -> DataFrame:
         return self._store[label] if label in self._kept else super().__getitem__(label)
-
-
-def _rules(label: str, settings: Settings) -> dict[str, object]:
-    """The settings that shape a stage and those before it, as they read back from a tag."""
-    names = [name for earlier in stages_through(label) for name in STAGES[earlier].rules]
-    return json.loads(json.dumps({name: getattr(settings, name) for name in names}))

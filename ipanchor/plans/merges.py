@@ -2,38 +2,54 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipanchor.functions.clock import seen_between
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import IP, IP_NAME
+from ipanchor.operators.joins import lookup
+from ipanchor.operators.snapshots import Snapshot, snapshot
+from ipanchor.plans.job import stage_rules
 from ipanchor.settings import COUNTRIES, Settings
 from ipanchor.sources.store import PartitionedTable, WholeTable
-from ipanchor.sources.tables import union_all
-from ipanchor.stages.locations import placed_ips
+from ipanchor.sources.tables import Sources, union_all
+from ipanchor.stages.locations import per_address, placed_ips
 from ipanchor.stages.sightings import in_countries, names_a_network
 
+log = logging.getLogger(__name__)
+
+_DEVICE = [*IP_NAME, "ifa"]
 _LOCATION_COLUMNS = ["network_id", *POSITION, "accuracy", "window_end"]
 
 
-def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Settings) -> None:
+def merge_located_ips(
+    table: PartitionedTable, located: DataFrame, settings: Settings, sources: Sources | None = None
+) -> None:
     """Merge the result of the run with ``settings`` into a table of last known positions.
 
     ``outcome`` tells what this merge did to an address: 'inserted', 'updated' (``moved_m`` is then
-    how far it moved) or 'retained' from an earlier run. A country that already holds this run's
-    window, or a later one, is left alone, so a merge can safely be repeated.
+    how far it moved) or 'retained' from an earlier run. A country that already holds this very run,
+    or a later window, is left alone and logged, so a merge can safely be repeated. A run of the same
+    window with other settings, or from other ``sources``, is a correction and is merged.
     """
-    merged_until = table.tags(settings.countries)
-    countries = [c for c, hour in merged_until.items() if hour is None or hour < settings.last_hour]
+    rules, countries = stage_rules("final", settings, sources), []
+    for country, held in table.tags(settings.countries).items():
+        if held == rules:
+            log.info("%s: not merged, the table already holds this run", country)
+        elif held and held["last_hour"] > settings.last_hour:
+            log.warning("%s: not merged, the table holds a later window", country)
+        else:
+            countries.append(country)
     if not countries:
         return
 
     new = (
-        placed_ips(located)
+        placed_ips(per_address(located))
         .where(in_countries(countries) & F.col("longitude").isNotNull())
         .withColumn("window_end", F.lit(settings.last_hour).cast("bigint"))
     )
@@ -51,7 +67,7 @@ def merge_located_ips(table: PartitionedTable, located: DataFrame, settings: Set
             F.round(moved).cast("bigint").alias("moved_m"),
         )
     )
-    table.replace(merged, dict.fromkeys(countries, settings.last_hour))
+    table.replace(merged, dict.fromkeys(countries, rules))
 
 
 def sightings_of_month(
@@ -65,8 +81,9 @@ def sightings_of_month(
 class NameHistory:
     """How often, by how many devices and over what time each address has reported each name.
 
-    Months are merged one by one, in any order. A side table sums each month up by device, so a
-    merge can tell which devices are new without reading any earlier sightings.
+    Months are merged one by one, in any order. A side table lists each device of an address and
+    name once, so a merge can tell which are new without reading any earlier sightings. Stored rows
+    are matched to the month's keys first, and only those that it touches are aggregated again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,39 +107,35 @@ class NameHistory:
         merged = self.months()
         if month in merged:
             return False
-        devices = self._by_device(sightings, merged)
-        self._devices.replace(devices.withColumn("month", F.lit(month)), {month: None})
-
-        parts = [self._devices.read([month]).withColumn("months", F.lit(0))]
-        if merged:
-            parts.append(self.read())
-        history = union_all(parts).groupBy(*IP_NAME).agg(*_history_totals())
-        self._history.replace(history, tag=sorted([*merged, month]))
-        return True
+        seen = snapshot(
+            sightings.where("ip IS NOT NULL")
+            .groupBy(*_DEVICE)
+            .agg(F.count("*").alias("events"), *seen_between("timestamp_ms", "timestamp_ms"))
+        )
+        new_devices = self._new_devices(seen, merged).withColumn("month", F.lit(month))
+        self._devices.replace(new_devices, {month: None})
 
-    def _by_device(self, sightings: DataFrame, merged: Sequence[int]) -> DataFrame:
-        """One row per address, name and device. ``ifas`` is 1 if no merged month had the device."""
-        device = [*IP_NAME, "ifa"]
-        rows = [sightings.where("ip IS NOT NULL").selectExpr(*device, "timestamp_ms", "0 AS ifas")]
+        changes = [seen.rows, self._devices.read([month]).withColumn("ifas", F.lit(1))]
+        keys, untouched = seen.select(*IP_NAME), []
         if merged:
-            rows.append(self._devices.read(merged).where("ifas = 1").select(*device, "ifas"))
-        return (
-            union_all(rows)
-            .groupBy(*device)
-            .agg(
-                F.expr("count_if(ifas = 0) AS events"),
-                F.expr("IF(ifa IS NULL, 0, 1 - max(ifas)) AS ifas"),
-                *seen_between("timestamp_ms", "timestamp_ms"),
-            )
-            .where("events > 0")
+            keys = keys.view(keys.rows.distinct())
+            changes.append(lookup(self.read(), keys, IP_NAME, "left_semi"))
+            untouched.append(lookup(self.read(), keys, IP_NAME, "left_anti"))
+        totals = union_all(changes).groupBy(*IP_NAME)
+        touched = totals.agg(
+            F.sum("events").alias("events"),
+            F.zeroifnull(F.sum("ifas")).alias("ifas"),
+            *seen_between(),
+            F.expr("zeroifnull(sum(months)) + 1" if merged else "1L").alias("months"),
         )
+        self._history.replace(union_all([touched, *untouched]), tag=sorted([*merged, month]))
+        return True
 
-
-def _history_totals() -> list[Column]:
-    """Aggregates over stored rows, which have ``months``, and new ones, which have a ``month``."""
-    return [
-        F.sum("events").alias("events"),
-        F.sum("ifas").alias("ifas"),
-        *seen_between(),
-        F.expr("sum(months) + IF(count(month) > 0, 1, 0) AS months"),
-    ]
+    def _new_devices(self, seen: Snapshot, merged: Sequence[int]) -> DataFrame:
+        """Those of the month's devices that no merged month had at their address and name."""
+        devices = seen.select(*_DEVICE)
+        new = devices.rows.where("ifa IS NOT NULL")
+        if not merged:
+            return new
+        known = lookup(self._devices.read(merged), devices, _DEVICE, "left_semi")
+        return new.join(known, _DEVICE, "left_anti")

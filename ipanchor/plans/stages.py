@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from ipanchor.operators.joins import Traffic
 from ipanchor.operators.snapshots import columnar_checkpoint
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import Sources
@@ -25,22 +27,25 @@ class Stage:
     """One step of the job.
 
     ``inputs`` holds labels of earlier stages and names of source tables. ``rules`` names the
-    settings that the step obeys; a stored stage stays valid while other settings change.
+    settings that the step obeys; a stored stage stays valid while other settings change. A step
+    that ``shares_traffic`` joins on addresses or names, and is told the hot ones of its run.
     """
 
     table: str
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     rules: tuple[str, ...] = ()
+    shares_traffic: bool = False
 
     def source_tables(self) -> list[str]:
         """The inputs that are not stages."""
         return [name for name in self.inputs if name not in STAGES]
 
-    def build(self, earlier: StageTables, sources: Sources, settings: Settings) -> DataFrame:
+    def build(self, run: StageFrames) -> DataFrame:
         """The stage's rows."""
-        inputs = [earlier[name] if name in STAGES else sources[name] for name in self.inputs]
-        return self.transform(*inputs, settings)
+        inputs = [run[name] if name in STAGES else run.sources[name] for name in self.inputs]
+        shared = {"traffic": run.traffic} if self.shares_traffic else {}
+        return self.transform(*inputs, run.settings, **shared)
 
 
 STAGES = {
@@ -55,18 +60,21 @@ STAGES = {
         sightings.drop_outliers,
         inputs=("1",),
         rules=("outlier_rank", "exact_counts"),
+        shares_traffic=True,
     ),
     "3": Stage(
         "without_blocked",
         sightings.drop_datacenters_and_names,
         inputs=("2", "datacenters"),
         rules=("blocked_words",),
+        shares_traffic=True,
     ),
     "3.1": Stage(
         "with_locations",
         sightings.require_locations,
         inputs=("3",),
         rules=("min_locations", "location_digits"),
+        shares_traffic=True,
     ),
     "4": Stage(
         "with_networks",
@@ -78,6 +86,7 @@ STAGES = {
         networks.keep_colocated_networks,
         inputs=("4",),
         rules=("max_networks", "place_link_m", "min_place_share", "max_place_diagonal_m"),
+        shares_traffic=True,
     ),
     "5": Stage(
         "lasting_networks",
@@ -108,6 +117,7 @@ STAGES = {
             "accuracy_step_m",
             "list_unobserved",
         ),
+        shares_traffic=True,
     ),
 }
 
@@ -145,10 +155,15 @@ class StageFrames:
             self._frames[label] = columnar_checkpoint(rows) if label in self._reused else rows
         return self._frames[label]
 
+    @cached_property
+    def traffic(self) -> Traffic:
+        """The hot addresses and names of the run."""
+        return sightings.feed_traffic(self["1"])
+
     def _build(self, label: str) -> DataFrame:
         if label == "2":
-            return sightings.without_outliers(self["1"], self.settings)
+            return sightings.without_outliers(self["1"], self.settings, traffic=self.traffic)
         if label == "4":
             inputs = self["3.1"], self.sources["network_dictionary"]
             return networks.attach_networks(*inputs, self.settings, traffic=self["1"])
-        return STAGES[label].build(self, self.sources, self.settings)
+        return STAGES[label].build(self)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,20 +37,25 @@ class SchemaError(ValueError):
 class Sources:
     """The input tables by name. Each is opened and checked against its schema on first use."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], whole_files: bool = False
+    ):
+        """``whole_files`` promises that each table is its files, with nothing filtered or added."""
         self.spark = spark
         self._open_table = open_table
+        self._whole_files = whole_files
         self._tables: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
         """Tables stored as ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"), True)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, **table_names: str) -> Sources:
         """Catalog tables, under their own names unless ``table_names`` gives another."""
-        return cls(spark, lambda name: spark.read.table(table_names.get(name, name)))
+        return cls(spark, lambda name: spark.read.table(table_names.get(name, name)), True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -59,6 +67,16 @@ class Sources:
         for name in names:
             self[name]
 
+    def version(self, name: str) -> str:
+        """A text that changes when one of the table's files is added, removed or rewritten.
+
+        A table that is not plain files has a version that no other ``Sources`` shares.
+        """
+        if name not in self._versions:
+            files = self[name].inputFiles() if self._whole_files else []
+            self._versions[name] = _describe_files(self.spark, files) if files else uuid.uuid4().hex
+        return self._versions[name]
+
     def create_views(self) -> None:
         """Open the input tables to SQL as temporary views, leaving out those that are absent."""
         for name in SCHEMAS:
@@ -91,3 +109,10 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _describe_files(spark: SparkSession, uris: list[str]) -> str:
+    """A hash of the files' paths, sizes and times. Their content is not read."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    listing = spark.read.format("binaryFile").load(literal_paths).coalesce(1)
+    return str(listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0])

@@ -1,31 +1,37 @@
 """The last step: locate every address that reported the name of an anchor close to that anchor.
 
-By definition every anchor row is paired with every observation of its name. Those pairs are never
-formed: anchors at one position become a single weighted site, placed observations meet only the
-sites around them, and pairs without a distance are counted by multiplication.
+By definition every anchor row is paired with every observation of its name. Those pairs are not
+formed. Anchors at one position become a single weighted site, and placed observations meet only the
+sites around them. Pairs without a distance are counted from one summary per name, so the number of
+rows stays linear even if a name has very many anchors and very many addresses without a position.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed, on_earth
-from ipanchor.keys import IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
-from ipanchor.operators.joins import lookup, stored_lookup
+from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
+from ipanchor.operators.joins import Traffic, lookup
 from ipanchor.operators.proximity import join_within
-from ipanchor.operators.snapshots import Snapshot, snapshot, split
+from ipanchor.operators.snapshots import Snapshot, columnar_checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
-from ipanchor.sources.tables import union_all
+from ipanchor.sources.tables import SchemaError, union_all
+from ipanchor.stages.sightings import feed_traffic
 
-# What a set of pairs adds to the usual network and to the mean position of its address.
-_SUMS = ["pairs", "latitude_sum", "latitude_count", "longitude_sum", "longitude_count"]
+# What a set of pairs adds to the mean position of its address.
+_SUMS = ["latitude_sum", "latitude_count", "longitude_sum", "longitude_count"]
 
 
 def locate_ips(
-    anchors: DataFrame, sightings: DataFrame, settings: Settings = DEFAULTS
+    anchors: DataFrame,
+    sightings: DataFrame,
+    settings: Settings = DEFAULTS,
+    *,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """One row per located address, from the anchors of stage 6.1 and the sightings of stage 1.
 
@@ -34,26 +40,27 @@ def locate_ips(
     distance. The matches give the address its usual ``network_id``, all its ``networks``, its mean
     position, its distances and its ``accuracy`` radius; ``ifas``, ``events`` and ``ssids`` count
     all its sightings. Anchors whose name nobody observed are listed in one row per country that
-    has no address.
+    has no address. A network id stands for one name, as stage 5 makes sure.
     """
+    traffic = traffic or feed_traffic(sightings)
     sightings = sightings.where("ip IS NOT NULL")
     gateways, addresses = split(_activity(sightings), f"ssids > {settings.max_names}")
+    reported = sightings.select(*IP_NAME, *POSITION).withColumns(cleaned_position())
     # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
-    reported = stored_lookup(sightings.select(*IP_NAME, *POSITION), gateways, IP, "left_anti")
-
-    placed_sites, blank_sites = split(_sites(anchors).withColumn("placed", on_earth()), "placed")
-    sites = placed_sites.union(blank_sites)
-    observed = snapshot(_observed_names(reported, blank_sites))
-
-    matches = [_matches_nearby(reported, placed_sites, settings), _matches_blind(observed, sites)]
-    if settings.list_unobserved:
-        names = observed.view(observed.rows.select(*NAME).distinct())
-        unobserved = lookup(sites.rows, names, NAME, "left_anti")
-        matches.append(unobserved.selectExpr(*NETWORK, "anchors AS pairs"))
-    located = _summarise(union_all(matches), settings)
-    return located.join(addresses.rows, finest_first(IP), "left").select(
+    observations = columnar_checkpoint(
+        lookup(reported, gateways, IP, "left_anti", traffic=traffic).distinct()
+    )
+
+    sites = snapshot(_with_network_totals(_sites(anchors)))
+    names = sites.view(_name_summaries(sites.rows), copies=4)
+    nearby = _matches_nearby(observations, sites.view(sites.rows.where(on_earth())), settings)
+    located = _summarise(nearby, _matches_blind(observations, names, traffic), settings)
+    located = located.join(addresses.rows, finest_first(IP), "left").select(
         *located.columns, "ifas", "events", "ssids"
     )
+    if not settings.list_unobserved:
+        return located
+    return union_all([located, _unobserved(names.rows, observations)])
 
 
 def locate_ips_by_network(
@@ -83,6 +90,13 @@ def placed_ips(rows: DataFrame) -> DataFrame:
     return rows.where("ip IS NOT NULL AND latitude IS NOT NULL")
 
 
+def per_address(located: DataFrame) -> DataFrame:
+    """A final table, unless it has a row per network, which would multiply whatever joins it."""
+    if "ssid" in located.columns:
+        raise SchemaError("the located addresses have a row per network, not per address")
+    return located
+
+
 def _activity(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*IP).agg(
         F.count_distinct("ifa").alias("ifas"),
@@ -95,78 +109,101 @@ def _sites(anchors: DataFrame) -> DataFrame:
     return anchors.groupBy(*NETWORK, "ssid", *POSITION).agg(F.count("*").alias("anchors"))
 
 
-def _observed_names(reported: DataFrame, blank_sites: Snapshot) -> DataFrame:
-    """Total an address's placed observations of a name, and its unplaced ones.
+def _with_network_totals(sites: DataFrame) -> DataFrame:
+    """Add the anchors of each site's whole network: ``total``, and ``blank`` without a position."""
+    blank = F.sum(F.when(on_earth(), 0).otherwise(F.col("anchors"))).alias("blank")
+    totals = sites.groupBy(*NETWORK).agg(F.sum("anchors").alias("total"), blank)
+    return sites.join(totals, finest_first(NETWORK))
+
+
+def _name_summaries(sites: DataFrame) -> DataFrame:
+    """All that pairs without a distance need to know of a name, in one row.
 
-    These totals only serve pairs without a distance. Most sightings are placed and name no blank
-    site; all that is kept of those is one row per name, to show that the name was observed.
+    Such pairs with a network number ``unplaced * total + placed * blank``. Whatever an address's
+    two counts are, its best network is among the ``contenders``: two for each value of ``blank``.
+    Counts that add up to n take fewer than sqrt(2n) values, so that list stays short.
     """
-    blank_names = blank_sites.rows.selectExpr(*NAME, "true AS blank").distinct()
+    network = "struct(network_id, total, blank)"
     return (
-        lookup(reported, blank_sites.view(blank_names), NAME, "left")
-        .withColumns({"placed": is_placed(), **cleaned_position()})
-        .selectExpr(
-            *NAME,
-            "placed",
-            *[f"IF(blank OR NOT placed, {c}, NULL) AS {c}" for c in ("ip", *POSITION)],
-        )
+        sites.select(*NAME, "network_id", "total", "blank")
         .distinct()
-        .groupBy(*IP_NAME, "placed")
+        .groupBy(*NAME, "blank")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("blank").alias("blanks"),
+            F.expr(f"min_by({network}, struct(-total, network_id)) AS largest"),
+            F.expr(f"min({network}) AS first"),
+            F.collect_list("network_id").alias("networks"),
+        )
+        .groupBy(*NAME)
         .agg(
-            F.count("*").alias("pairs"),
-            *[F.sum(c).alias(f"{c}_sum") for c in POSITION],
-            *[F.count(c).alias(f"{c}_count") for c in POSITION],
+            F.sum("total").alias("name_total"),
+            F.sum("blanks").alias("name_blank"),
+            F.expr("flatten(collect_list(array(largest, first))) AS contenders"),
+            F.expr("flatten(collect_list(networks)) AS networks"),
+            F.expr("flatten(collect_list(networks) FILTER (WHERE blank > 0)) AS blank_networks"),
         )
     )
 
 
-def _matches_nearby(reported: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
-    placed = reported.where(is_placed())
-    return join_within(placed, sites, NAME, settings.match_radius_m, distinct=True).selectExpr(
-        *IP_NETWORK,
-        "distance",
-        "anchors AS pairs",
-        *[f"anchors * {c} AS {c}_sum" for c in POSITION],
-        *[f"anchors AS {c}_count" for c in POSITION],
+def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
+    """One tally for each address and network that came within the match radius of each other."""
+    pairs = join_within(observations.where(is_placed()), sites, NAME, settings.match_radius_m)
+    figures = [F.expr(f"{merge}({one}) AS {n}") for n, (merge, one) in _figures(settings).items()]
+    return pairs.groupBy(*IP_NETWORK, "ssid", "total", "blank").agg(
+        F.sum("anchors").alias("pairs"), *figures
     )
 
 
-def _matches_blind(observed: Snapshot, sites: Snapshot) -> DataFrame:
-    """An unplaced observation matches all sites of its name, a placed one the blank sites.
+def _matches_blind(observations: DataFrame, names: Snapshot, traffic: Traffic) -> DataFrame:
+    """One tally for each address and name, under the network that has most of its pairs.
 
-    Both sides are summed first, so the join yields at most two rows per entry of ``networks``.
+    An unplaced observation matches all anchors of its name, and a placed one the blank anchors.
     """
-    served = F.expr("explode(IF(placed, array(false), array(false, true)))")
-    networks = (
-        sites.rows.withColumn("placed", served)
-        .groupBy(*NAME, "placed", "network_id")
-        .agg(F.sum("anchors").alias("anchors"))
+
+    def sums(rows: str) -> Column:
+        each = (f"{t}(IF({rows}, {c}, NULL)) AS {c}_{t}" for c in POSITION for t in ("sum", "count"))
+        return F.expr(f"struct({', '.join(each)})")
+
+    observed = (
+        observations.withColumn("is_placed", is_placed())
+        .groupBy(*IP_NAME)
+        .agg(
+            F.expr("count_if(NOT is_placed) AS unplaced"),
+            F.expr("count_if(is_placed) AS placed"),
+            sums("NOT is_placed").alias("u"),
+            sums("is_placed").alias("p"),
+        )
     )
-    pairs = lookup(observed.rows, sites.view(networks, copies=2), ["placed", *NAME])
-    return pairs.selectExpr(*IP_NETWORK, *[f"anchors * {total} AS {total}" for total in _SUMS])
-
-
-def _summarise(matches: DataFrame, settings: Settings) -> DataFrame:
-    """Reduce an address's matches to one row, by way of a tally per network."""
-    # Each figure of a tally: the aggregate that merges it, and its value for a single match.
-    figures = {
-        **{total: ("sum", total) for total in _SUMS},
-        "min_distance": ("min", "distance"),
-        "max_distance": ("max", "distance"),
-    }
-    for radius in _accuracy_radii(settings):
-        figures[f"pairs_within_{radius}"] = ("sum", f"IF(distance <= {radius}, pairs, NULL)")
-        figures[f"last_within_{radius}"] = ("max", f"IF(distance <= {radius}, distance, NULL)")
-        figures[f"first_beyond_{radius}"] = ("min", f"IF(distance > {radius}, distance, NULL)")
     return (
-        matches.groupBy(*IP_NETWORK)
-        .agg(*[F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in figures.items()])
-        .groupBy(*finest_first(IP))
-        .agg(
-            F.expr("min_by(network_id, struct(-pairs, network_id)) AS network_id"),
-            F.expr("sort_array(collect_list(network_id)) AS networks"),
-            *[F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in figures.items()],
+        lookup(observed, names, NAME, traffic=traffic)
+        .where("unplaced > 0 OR name_blank > 0")
+        .selectExpr(
+            *IP_NAME,
+            "unplaced",
+            "placed",
+            _best_contender("unplaced * c.total + placed * c.blank"),
+            "IF(unplaced > 0, networks, blank_networks) AS networks",
+            *[f"name_total * nvl(u.{s}, 0) + name_blank * nvl(p.{s}, 0) AS {s}" for s in _SUMS],
         )
+    )
+
+
+def _summarise(nearby: DataFrame, blind: DataFrame, settings: Settings) -> DataFrame:
+    """Reduce an address's tallies to one row.
+
+    A nearby network also gets the pairs without a distance that it has through its name.
+    """
+    of_name = Window.partitionBy(*finest_first(IP), "ssid")
+    unplaced, placed = (F.zeroifnull(F.max(c).over(of_name)) for c in ("unplaced", "placed"))
+    pairs = F.zeroifnull("pairs") + unplaced * F.col("total") + placed * F.col("blank")
+    merged = [F.expr(f"{merge}({n}) AS {n}") for n, (merge, _) in _figures(settings).items()]
+    return (
+        union_all([nearby.withColumn("networks", F.array("network_id")), blind])
+        .repartition(*finest_first(IP))
+        .withColumn("pairs", pairs)
+        .groupBy(*finest_first(IP))
+        .agg(*_usual_and_all_networks(), *merged)
         .select(
             *IP_NETWORK,
             "networks",
@@ -178,6 +215,41 @@ def _summarise(matches: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _unobserved(names: DataFrame, observations: DataFrame) -> DataFrame:
+    """One row per country for the names that nobody observed. Each anchor counts as one pair."""
+    return (
+        names.join(observations.select(*NAME).distinct(), NAME, "left_anti")
+        .selectExpr(*COUNTRY, "networks", _best_contender("c.total"))
+        .withColumnRenamed("total", "pairs")
+        .groupBy(*COUNTRY)
+        .agg(*_usual_and_all_networks())
+    )
+
+
+def _best_contender(pairs: str) -> str:
+    """SQL for the columns of the contender ``c`` with most ``pairs``; on a tie, the first."""
+    return f"inline(array(array_min(transform(contenders, c -> struct(-({pairs}), c AS best))).best))"
+
+
+def _usual_and_all_networks() -> list[Column]:
+    return [
+        F.expr("min_by(network_id, struct(-pairs, network_id)) AS network_id"),
+        F.expr("sort_array(array_distinct(flatten(collect_list(networks)))) AS networks"),
+    ]
+
+
+def _figures(settings: Settings) -> dict[str, tuple[str, str]]:
+    """Each figure of a tally: the aggregate that merges it, and its value for one nearby site."""
+    figures = {"min_distance": ("min", "distance"), "max_distance": ("max", "distance")}
+    for c in POSITION:
+        figures |= {f"{c}_sum": ("sum", f"anchors * {c}"), f"{c}_count": ("sum", "anchors")}
+    for radius in _accuracy_radii(settings):
+        figures[f"pairs_within_{radius}"] = ("sum", f"IF(distance <= {radius}, anchors, NULL)")
+        figures[f"last_within_{radius}"] = ("max", f"IF(distance <= {radius}, distance, NULL)")
+        figures[f"first_beyond_{radius}"] = ("min", f"IF(distance > {radius}, distance, NULL)")
+    return figures
+
+
 def _accuracy_radii(settings: Settings) -> range:
     step = settings.accuracy_step_m
     return range(0, math.ceil(settings.match_radius_m / step) * step + 1, step)

@@ -17,7 +17,7 @@ from ipanchor.functions.geodesy import WGS84, geodesic
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
-from ipanchor.operators.joins import lookup
+from ipanchor.operators.joins import Traffic, lookup
 from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
@@ -79,7 +79,9 @@ def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapsh
     return settled.union(snapshot(_busiest_clusters(cluster_on_grid(modest, IP, link_m))))
 
 
-def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def keep_colocated_networks(
+    attached: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
+) -> DataFrame:
     """Stage 4.1: keep the networks of the one small place that has most of an address's rows."""
     places = main_places(attached, settings.place_link_m, settings.max_networks)
     diagonal = WGS84.short_way("south", "west", "north", "east")
@@ -89,7 +91,7 @@ def keep_colocated_networks(attached: DataFrame, settings: Settings = DEFAULTS)
         .select(*IP, F.explode("networks").alias("network_id"))
     )
     bounded = places.view(home_networks, copies=settings.max_networks)
-    return lookup(attached.where(on_earth()), bounded, IP_NETWORK, "left_semi")
+    return lookup(attached.where(on_earth()), bounded, IP_NETWORK, "left_semi", traffic=traffic)
 
 
 def profile_networks(colocated: DataFrame) -> DataFrame:

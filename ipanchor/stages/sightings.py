@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, rounded
 from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
-from ipanchor.keys import COUNTRY, IP, IP_NAME
-from ipanchor.operators.joins import fits_broadcast, lookup
+from ipanchor.keys import COUNTRY, IP, IP_NAME, NAME
+from ipanchor.operators.joins import Traffic, fits_broadcast, lookup
 from ipanchor.operators.ranking import count_histogram
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
@@ -43,7 +43,14 @@ def select_sightings(sightings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return sightings.where(wanted).select(*RAW_COLUMNS)
 
 
-def drop_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def feed_traffic(sightings: DataFrame) -> Traffic:
+    """The hot addresses and names of stage 1. Pass it to later stages, so that none looks again."""
+    return Traffic(sightings, IP_NAME, NAME, ["ip"])
+
+
+def drop_outliers(
+    sightings: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
+) -> DataFrame:
     """Stage 2: drop sightings of addresses with very many names, or names with very many addresses.
 
     The former are gateways and the latter factory defaults; neither marks a place. Ranks count
@@ -55,18 +62,21 @@ def drop_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     if all(map(fits_broadcast, ranks.values())):
         return _with_ranks(sightings, ranks).where(_is_ordinary(settings))
     # Judging the distinct pairs first leaves one shuffle of the sightings instead of two.
-    pairs = checkpoint(sightings.select(*IP_NAME).distinct())
-    ordinary = _with_ranks(pairs, ranks).where(_is_ordinary(settings))
-    return lookup(sightings, ordinary, IP_NAME, match_nulls=True)
+    pairs = sightings.select(*IP_NAME).distinct()
+    traffic = traffic or feed_traffic(sightings)
+    ordinary = _with_ranks(pairs, ranks, traffic).where(_is_ordinary(settings))
+    return lookup(sightings, ordinary, IP_NAME, match_nulls=True, traffic=traffic)
 
 
-def without_outliers(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def without_outliers(
+    sightings: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
+) -> DataFrame:
     """The rows of ``drop_outliers`` without the added columns. This joins only the few outliers."""
     outliers = _partner_ranks(sightings, settings).where(F.col("rank") >= settings.outlier_rank)
-    kept = sightings
+    kept, traffic = sightings, traffic or feed_traffic(sightings)
     for side, listed in _by_side(outliers).items():
         keys = [*COUNTRY, side]
-        kept = lookup(kept, listed, keys, "left_anti", match_nulls=True, traffic=sightings)
+        kept = lookup(kept, listed, keys, "left_anti", match_nulls=True, traffic=traffic)
     return kept
 
 
@@ -83,22 +93,29 @@ def datacenter_ips(datacenters: DataFrame) -> DataFrame:
 
 
 def drop_datacenters_and_names(
-    sightings: DataFrame, datacenters: DataFrame, settings: Settings = DEFAULTS
+    sightings: DataFrame,
+    datacenters: DataFrame,
+    settings: Settings = DEFAULTS,
+    *,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Stage 3: drop data-centre addresses and blocked names. Later stages no longer need names."""
     allowed = sightings.where(~contains_any("ssid", settings.blocked_words))
     unnamed = allowed.select(*[column for column in RAW_COLUMNS if column != "ssid"])
-    return lookup(unnamed, datacenter_ips(datacenters), ["ip"], "left_anti")
+    return lookup(unnamed, datacenter_ips(datacenters), ["ip"], "left_anti", traffic=traffic)
 
 
-def require_locations(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def require_locations(
+    sightings: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
+) -> DataFrame:
     """Stage 3.1: keep addresses seen at enough distinct positions, and add their ``locations``.
 
     Real fixes always scatter a little. One or two repeated positions are cached or faked.
     """
     position = [rounded(column, settings.location_digits) for column in POSITION]
     counts = sightings.groupBy(*IP).agg(F.count_distinct(*position).alias("locations"))
-    return lookup(sightings, counts.where(F.col("locations") >= settings.min_locations), IP)
+    enough = counts.where(F.col("locations") >= settings.min_locations)
+    return lookup(sightings, enough, IP, traffic=traffic)
 
 
 def _count_pairs(sightings: DataFrame) -> DataFrame:
@@ -145,8 +162,10 @@ def _by_side(ranked: DataFrame) -> dict[str, Snapshot]:
     return tables
 
 
-def _with_ranks(rows: DataFrame, ranks: dict[str, Snapshot]) -> DataFrame:
-    joined = rows
+def _with_ranks(
+    rows: DataFrame, ranks: dict[str, Snapshot], traffic: Traffic | None = None
+) -> DataFrame:
+    joined, traffic = rows, traffic or feed_traffic(rows)
     for side, table in ranks.items():
-        joined = lookup(joined, table, [*COUNTRY, side], match_nulls=True, traffic=rows)
+        joined = lookup(joined, table, [*COUNTRY, side], match_nulls=True, traffic=traffic)
     return joined.selectExpr(*rows.columns, *_PARTNER_COUNTS.values(), *_PARTNER_RANKS)

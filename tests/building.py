@@ -18,6 +18,8 @@ from ipanchor.sources.tables import SCHEMAS
 
 JULY_MS = 1_656_633_600_000
 HERE = (33.9, 35.5)
+# Metres per degree along the meridian at HERE, on the ellipsoid.
+MERIDIAN_M = 110_920.6
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -72,6 +74,18 @@ def sighting(day: float = 0, at: tuple = HERE, **values) -> dict:
     }
 
 
+def stage_rows(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Sightings with the columns of later stages as well. Their network is "net" unless given."""
+    later = "network_id string, ifas bigint, events bigint, max_distance double, accuracy bigint"
+    schema = f"{SCHEMAS['sightings']}, {later}"
+    return frame(spark, [{"network_id": "net", **row} for row in rows], schema)
+
+
+def north(metres: float) -> tuple[float, float]:
+    """The position ``metres`` north of ``HERE``."""
+    return HERE[0] + metres / MERIDIAN_M, HERE[1]
+
+
 def moved(origin: tuple[float, float], metres: float, bearing: float = 0.0) -> tuple[float, float]:
     """The position ``metres`` from ``origin`` along a great circle, also across a pole."""
     lat, lon, course = map(math.radians, (*origin, bearing))

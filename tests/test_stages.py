@@ -13,7 +13,7 @@ from ipanchor.functions.coordinates import rounded
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import read_table
 from ipanchor.stages import locations, networks, sightings
-from tests.building import HERE, frame, moved, plan_of, sighting
+from tests.building import HERE, frame, moved, north, plan_of, sighting
 from tests.comparing import assert_same_rows
 
 ATTACHED = (
@@ -25,13 +25,6 @@ LASTING = (
     " latitude double, longitude double, ifas bigint, events bigint"
 )
 
-# Metres per degree along the meridian at HERE, on the ellipsoid.
-MERIDIAN_M = 110_920.6
-
-
-def north(metres: float) -> tuple[float, float]:
-    return HERE[0] + metres / MERIDIAN_M, HERE[1]
-
 
 def raw(spark, rows):
     return sightings.select_sightings(frame(spark, rows, "sightings"))
@@ -218,6 +211,66 @@ def test_matches_are_weighted_by_anchor_rows_and_ties_go_to_the_smallest_id(spar
     assert_same_rows(locate(Settings(list_unobserved=False)), addresses)
 
 
+def test_nearby_and_blind_pairs_decide_the_usual_network_together(spark, either_plan):
+    far, blank, no_fix = north(5000), (None, None), (0.0, 0.0)
+    sites = {"near": [HERE] * 3, "mixed": [HERE] * 2 + [far] * 4, "far": [far] * 7}
+    sites |= {"blank": [blank] * 2, "blank too": [blank] * 2 + [far]}
+    anchors = [anchor(str(n), id_, at=at) for id_, ats in sites.items() for n, at in enumerate(ats)]
+    seen = {"placed": [HERE], "blind": [no_fix], "both": [HERE, no_fix], "away": [north(2000)]}
+    seen |= {"mostly away": [(1.0, 0.0), north(2000), north(3000), north(4000)]}
+    rows = [sighting(ip=ip, at=at) for ip, ats in seen.items() for at in ats]
+    located = locations.locate_ips(frame(spark, anchors, LASTING), raw(spark, rows))
+    assert_same_rows(
+        located.select("ip", "network_id", "networks", "latitude"),
+        [
+            ("placed", "near", ["blank", "blank too", "mixed", "near"], HERE[0]),
+            ("blind", "far", sorted(sites), None),
+            ("both", "mixed", sorted(sites), HERE[0]),
+            ("away", "blank", ["blank", "blank too"], north(2000)[0]),
+            ("mostly away", "blank too", sorted(sites), (21 + 12 * north(3000)[0]) / 33),
+        ],
+    )
+
+
+def test_a_hot_name_is_not_paired_with_every_unplaced_address(spark, either_plan):
+    many = spark.range(20_000).selectExpr("'LBN' country_code", "string(id) ip", "'Hot' ssid", "id")
+    anchors = many.selectExpr("*", "ip AS network_id", "1 + id / 1e3 latitude", "35D AS longitude")
+    reports = many.selectExpr("*", "ip AS ifa", "0D AS latitude", "0D AS longitude")
+    located = locations.locate_ips(anchors, reports).drop("networks").checkpoint()
+    assert located.groupBy("network_id").count().collect() == [("0", 20_000)]
+
+
+def test_a_sighting_is_attached_once_to_each_listing_of_its_access_point(spark):
+    entries = [("LBN", "a", "", "x,y,x", 1.0, 2.0), ("LBN", "a", "", "x", 3.0, None)]
+    entries += [("LBN", "b", "", "w, z", 1.0, 2.0), ("LBN", "", "", "z"), ("SGP", "c", "", "z")]
+    rows = raw(spark, [sighting(bssid=bssid) for bssid in "xxyz"]).withColumn("locations", F.lit(3))
+    found = networks.attach_networks(rows, frame(spark, entries, "network_dictionary"))
+    expected = [("a", 3, 1.0, 2.0), ("a", 3, 3.0, None)]
+    assert_same_rows(found.select("network_id", "locations", "latitude", "longitude"), expected)
+
+
+def test_a_profile_weighs_every_row_and_lists_each_known_device_once(spark):
+    seen = [("q", 7, 1.0), ("q", None, 1.0), ("p", 9, 2.0), (None, 5, 4.0)]
+    rows = [attached("x", "a", (degrees, 8.0), ifa, ms) for ifa, ms, degrees in seen]
+    rows.append(attached("x", "b", (1.0, 1.0), None, None))
+    assert_same_rows(
+        networks.profile_networks(frame(spark, rows, ATTACHED)).drop("country_code", "ip"),
+        [("a", 2.0, 8.0, ["p", "q"], 5, 9, 4), ("b", 1.0, 1.0, [], None, None, 1)],
+    )
+
+
+def test_the_detailed_last_step_counts_pairs_of_anchor_rows_and_distinct_observations(spark):
+    anchors = [anchor("x", "a"), anchor("y", "a"), anchor("x", "zero", at=(0.0, 0.0))]
+    anchors.append(anchor("x", "blank", at=(None, None)))
+    rows = [sighting(ip="one", at=north(metres)) for metres in (100, 100, 499, 501)]
+    rows += [sighting(ip=None, at=(0.0, 0.0)), sighting(at=(None, None))]
+    found = locations.locate_ips_by_network(frame(spark, anchors, LASTING), raw(spark, rows))
+    assert_same_rows(
+        found.selectExpr("ip", "network_id", "round(min_distance)", "round(max_distance)", "events"),
+        [("one", "a", 100.0, 499.0, 4), (None, "zero", 0.0, 0.0, 1)],
+    )
+
+
 @pytest.mark.parametrize(
     "changes",
     [
