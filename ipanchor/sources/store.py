@@ -13,11 +13,9 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ipanchor.keys import finest_first
 from ipanchor.sources.files import Folder
 from ipanchor.sources.tables import union_all
 
@@ -82,9 +80,6 @@ class _VersionedTable:
         self._versions.add(_version_file(self._version + 1), json.dumps(parts, indent=1))
         self._version += 1
 
-    def _scan_whole(self, parts: list[dict]) -> DataFrame:
-        return self._scan(parts[-1]["schema"], [part["folder"] for part in parts])
-
     def _scan(self, schema: str, subfolders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
@@ -96,7 +91,8 @@ class WholeTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan_whole(self._parts_to_read())
+        (part,) = self._parts_to_read()
+        return self._scan(part["schema"], [part["folder"]])
 
     def tag(self, default: Any = None) -> Any:
         """What the last writer recorded; ``default`` if there has been none."""
@@ -179,57 +175,3 @@ class PartitionedTable(_VersionedTable):
 
     def _partition(self, value: PartitionValue) -> str:
         return f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
-
-
-class KeyedTable(_VersionedTable):
-    """A table that takes numbered batches of changes, each exactly once.
-
-    A batch writes only its own rows, which replace all older rows with the same keys when the table
-    is read. Every ``merge_every`` writes of a like size are merged into one, which keeps reading
-    cheap. Key columns may hold nulls.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        merge_every: int = 12,
-    ):
-        super().__init__(spark, path)
-        self.keys = tuple(keys)
-        self.partition_by = tuple(partition_by)
-        self.merge_every = merge_every
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether ``batch`` or a later one is already part of the table."""
-        return any(batch <= part["batch"] for part in self._parts())
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest_rows(self._parts_to_read())
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace the keys of ``rows``, unless this batch has been applied before."""
-        if self.has_batch(batch):
-            return
-        parts = [*self._parts(), self._write_batch(rows, batch, merges=0)]
-        self._commit(parts)
-        many = self.merge_every
-        while len(parts) >= many and parts[-many]["merges"] == parts[-1]["merges"]:
-            merged = self._newest_rows(parts[-many:]).hint("rebalance", *self.partition_by)
-            parts[-many:] = [self._write_batch(merged, batch, parts[-1]["merges"] + 1)]
-            self._commit(parts)
-
-    def _write_batch(self, rows: DataFrame, batch: int, merges: int) -> dict:
-        numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        return {**self._write(numbered, self.partition_by), "batch": batch, "merges": merges}
-
-    def _newest_rows(self, parts: list[dict]) -> DataFrame:
-        rows = self._scan_whole(parts)
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*finest_first(self.keys)).orderBy(F.desc("_batch"))
-            age = F.rank().over(newest_first)
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_batch", "_age")

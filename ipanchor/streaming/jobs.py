@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,15 +23,19 @@ from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import snapshot
+from ipanchor.operators.snapshots import Snapshot, snapshot
 from ipanchor.session import fill_in, local_defaults
 from ipanchor.settings import DEFAULTS, Settings
-from ipanchor.sources.store import PARQUET_OPTIONS, KeyedTable, WholeTable
+from ipanchor.sources.files import Folder
+from ipanchor.sources.store import PARQUET_OPTIONS, PartitionedTable, WholeTable
 from ipanchor.sources.tables import SCHEMAS, union_all
 from ipanchor.stages.dictionaries import listed_access_points
-from ipanchor.stages.locations import placed_ips
+from ipanchor.stages.locations import per_address, placed_ips
 from ipanchor.stages.sightings import RAW_COLUMNS, in_countries, names_a_network, select_sightings
 
+# Stored tables are laid out by this number, so changing it means starting the jobs afresh.
+_BUCKETS = 32
+
 # State that no watermark trims must live on disk, not on the executors' heaps.
 _STATE_CONFIG = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,59 +75,101 @@ class StreamJob(ABC):
 class RawSightings(StreamJob):
     """Stage 1, fed continuously. A report is stored once, however often and late it is re-sent.
 
-    The state holds the reports of the settings' window of arrival hours and stops growing with it.
+    The table is plain Parquet and is its own memory, so there is no state. Copies share their device
+    time, and a batch is checked only against the weeks that it touches. A batch that comes again,
+    even after a partial write, adds just what is missing.
     """
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(SCHEMAS["sightings"]).parquet(self.table_path)
-        return stored.select(*RAW_COLUMNS)
+        return self._stored().select(*RAW_COLUMNS)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{SCHEMAS['sightings']}, bucket int").parquet(self.table_path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The state store compares bytes, to which 0.0 and -0.0, or two NaNs, can differ.
-        canonical = {c: F.expr(f"nanvl({c} + 0D, double('NaN'))") for c in POSITION}
-        reports = select_sightings(stream, self.settings).withColumns(canonical).dropDuplicates()
-        writer = reports.writeStream.format("parquet").partitionBy(*COUNTRY)
-        return writer.options(path=self.table_path, **PARQUET_OPTIONS)
+        return select_sightings(stream, self.settings).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, _number: int) -> None:
+        week = F.zeroifnull(floor_div("timestamp_ms", 7 * DAY_MS))
+        reports = snapshot(batch.distinct().withColumn("bucket", _bucket(week)))
+        new = reports.rows
+        if Folder(self.spark, self.table_path).names():
+            touched = self._stored().where(F.col("bucket").isin(_buckets_of(new)))
+            arrived = reports.select(*RAW_COLUMNS)
+            known = lookup(touched, arrived, RAW_COLUMNS, "left_semi", match_nulls=True)
+            new = new.subtract(known.select(*new.columns))
+        writer = new.hint("rebalance", *COUNTRY, "bucket").write.options(**PARQUET_OPTIONS)
+        writer.partitionBy(*COUNTRY, "bucket").parquet(self.table_path, mode="append")
+
+
+class _BucketedJob(StreamJob):
+    """A job whose batches each replace, in one step, the buckets of the table that they touch."""
+
+    @cached_property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.table_path, ["bucket"])
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
+
+    def _apply(self, changes: DataFrame, number: int) -> None:
+        """The batch runs even if the table got it before a crash, for the sake of any state."""
+        changed = snapshot(changes)
+        if number in self.table.tags(range(_BUCKETS)).values():
+            return
+        rows, buckets = changed.rows, _buckets_of(changed.rows)
+        if self.table.exists():
+            rows = self._merge(self.table.read(buckets), changed)
+        self.table.replace(rows.hint("rebalance", "bucket"), dict.fromkeys(buckets, number))
+
+    @abstractmethod
+    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
+        """The new rows of the touched buckets."""
 
-class _UpsertJob(StreamJob):
-    """A streaming aggregate whose batches replace the stored rows of the keys that they changed."""
+
+class _TotalsJob(StreamJob):
+    """Counts for so few ``keys`` that they need no state.
+
+    Each batch adds to the stored totals and replaces them, tagged with its number so that a repeated
+    batch is not added twice.
+    """
 
     keys: list[str]
-    partition_by = COUNTRY
 
     @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path, self.keys, self.partition_by)
+    def table(self) -> WholeTable:
+        return WholeTable(self.spark, self.table_path)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         wanted = stream.where(in_countries(self.settings.countries))
-        return self._transform(wanted).writeStream.outputMode("update").foreachBatch(self._apply)
+        return wanted.writeStream.foreachBatch(self._add)
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        if self.table.has_batch(number):
-            # The table got this batch before a crash. It still has to run, for the state's sake.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, number)
+    def _add(self, batch: DataFrame, number: int) -> None:
+        if number <= self.table.tag(default=-1):
+            return
+        flags = self._flags(batch)
+        counts = [column for column in flags.columns if column not in self.keys]
+        rows = flags.withColumns({count: F.expr(f"IF({count}, 1L, 0L)") for count in counts})
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read())
+        totals = rows.groupBy(*self.keys).agg(*[F.sum(count).alias(count) for count in counts])
+        self.table.replace(totals, number)
 
     @abstractmethod
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        """The aggregate, with one row per value of ``keys``."""
+    def _flags(self, batch: DataFrame) -> DataFrame:
+        """Each row's ``keys``, and for each count whether the row adds to it."""
 
 
-class NetworkProfiles(_UpsertJob):
+class NetworkProfiles(_BucketedJob):
     """A live profile of each address and known network, flagged ``lasting`` by stage 5's limits.
 
     Devices are counted exactly. Each is one entry of a de-duplication ahead of the aggregation, so
     the state of a gateway is spread over all tasks and no entry grows.
     """
 
-    keys = IP_NETWORK
-
     def __init__(
         self,
         spark: SparkSession,
@@ -138,8 +184,16 @@ class NetworkProfiles(_UpsertJob):
         self._networks = snapshot(listed.drop(*POSITION).distinct())
         self._traffic = typical_sightings
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        reported = _addressed(stream).select(*IP, "bssid", "ifa", "timestamp_ms")
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        profiles = self._profiles(stream).withColumn("bucket", _bucket(F.xxhash64(*IP_NETWORK)))
+        return profiles.writeStream.outputMode("update").foreachBatch(self._apply)
+
+    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
+        unchanged = lookup(stored, changed.select(*IP_NETWORK), IP_NETWORK, "left_anti")
+        return unchanged.unionByName(changed.rows)
+
+    def _profiles(self, stream: DataFrame) -> DataFrame:
+        reported = _addressed(stream, self.settings).select(*IP, "bssid", "ifa", "timestamp_ms")
         attached = lookup(reported, self._networks, ACCESS_POINT, traffic=self._traffic)
         events = attached.select(*IP_NETWORK, "timestamp_ms", F.lit(1).alias("event"))
         new_devices = attached.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa").dropDuplicates()
@@ -158,73 +212,51 @@ class NetworkProfiles(_UpsertJob):
         )
 
 
-class DailyActivity(_UpsertJob):
+class DailyActivity(_TotalsJob):
     """The feed's volume and flaws per day of the device clock. Late rows correct their day."""
 
     keys = [*COUNTRY, "event_day"]
-    partition_by = []
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        unnamed = F.col("ssid").isNull() | F.col("ssid").isin("", UNKNOWN_SSID)
-        return (
-            stream.withColumn("event_day", clock_day())
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(arrival_day() > F.col("event_day")).alias("late_events"),
-                F.count_if(unnamed).alias("unnamed_events"),
-                F.count_if(~is_placed()).alias("unplaced_events"),
-            )
+    def _flags(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("event_day", clock_day()).select(
+            *self.keys,
+            F.lit(True).alias("events"),
+            (arrival_day() > F.col("event_day")).alias("late_events"),
+            (F.col("ssid").isNull() | F.col("ssid").isin("", UNKNOWN_SSID)).alias("unnamed_events"),
+            (~is_placed()).alias("unplaced_events"),
         )
 
 
-class BidCoverage(StreamJob):
-    """Per country and day, the share of ad requests whose address has a position.
-
-    The totals are few, so they need no state: each batch adds to the stored ones and replaces them,
-    tagged with its number so that a repeated batch is not added twice.
-    """
+class BidCoverage(_TotalsJob):
+    """Per country and day, the share of ad requests whose address has a position."""
 
     source = "bids"
+    keys = [*COUNTRY, "pday"]
 
     def __init__(
         self, spark: SparkSession, folder: str, located: DataFrame, settings: Settings = DEFAULTS
     ):
         super().__init__(spark, folder, settings)
-        self.table = WholeTable(spark, self.table_path)
-        self._placed = snapshot(placed_ips(located).select(*IP, F.lit(True).alias("placed")))
+        placed = placed_ips(per_address(located))
+        self._placed = snapshot(placed.select(*IP, F.lit(True).alias("located_events")))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return super().read().selectExpr("*", "located_events / total_events AS ratio")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        wanted = stream.where(in_countries(self.settings.countries))
-        return wanted.writeStream.foreachBatch(self._add)
-
-    def _add(self, batch: DataFrame, number: int) -> None:
-        if number <= self.table.tag(default=-1):
-            return
-        day, counts = [*COUNTRY, "pday"], ["total_events", "located_events"]
-        rows = lookup(batch, self._placed, IP, "left").selectExpr(
-            *day, "1L AS total_events", "IF(placed, 1L, 0L) AS located_events"
-        )
-        if self.table.exists():
-            rows = rows.unionByName(self.read().select(*day, *counts))
-        totals = rows.groupBy(*day).agg(*[F.sum(count).alias(count) for count in counts])
-        self.table.replace(totals.selectExpr("*", "located_events / total_events AS ratio"), number)
+    def _flags(self, batch: DataFrame) -> DataFrame:
+        marked = lookup(batch, self._placed, IP, "left")
+        return marked.selectExpr(*self.keys, "true AS total_events", "located_events")
 
 
-class AddressSpells(_UpsertJob):
+class AddressSpells(_BucketedJob):
     """The unbroken periods in which an address keeps reporting a name.
 
     A silence of ``min_days`` ends a spell. No such silence fits into a time slot of that length, so
-    the rows of a slot are always one piece of a spell. The stream keeps those pieces up to date,
-    and ``read`` joins them up. A batch thus touches only its own slots, and a late row that bridges
-    two spells leaves nothing stale behind.
+    the rows of a slot are always one piece of a spell. The table holds those pieces, and ``read``
+    joins them up. A batch thus needs no state and replaces only the buckets of its own slots, and a
+    late row that bridges two spells leaves nothing stale behind.
     """
 
-    keys = ["slot", *IP_NAME]
-
     def read(self) -> DataFrame:
         # The sort sees two pieces per month of an address and name, however many rows it has.
         in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("slot")
@@ -238,21 +270,38 @@ class AddressSpells(_UpsertJob):
             .drop("spell")
         )
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _addressed(stream)
-            .where("timestamp_ms IS NOT NULL")
-            .groupBy(*IP_NAME, floor_div("timestamp_ms", self._silence_ms).alias("slot"))
-            .agg(*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events"))
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        timed = _addressed(stream, self.settings).where("timestamp_ms IS NOT NULL")
+        return timed.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        slot = floor_div("timestamp_ms", self._silence_ms)
+        pieces = batch.groupBy(*IP_NAME, slot.alias("slot"), _bucket(slot).alias("bucket")).agg(
+            *seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events")
         )
+        self._apply(pieces, number)
+
+    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
+        pieces = stored.unionByName(changed.rows).groupBy(*IP_NAME, "slot", "bucket")
+        return pieces.agg(*seen_between(), F.sum("events").alias("events"))
 
     @property
     def _silence_ms(self) -> int:
         return self.settings.min_days * DAY_MS
 
 
-def _addressed(sightings: DataFrame) -> DataFrame:
-    return sightings.where(names_a_network() & F.col("ip").isNotNull())
+def _addressed(sightings: DataFrame, settings: Settings) -> DataFrame:
+    wanted = in_countries(settings.countries) & names_a_network()
+    return sightings.where(wanted & F.col("ip").isNotNull())
+
+
+def _bucket(number: Column) -> Column:
+    """Wrap a number around, so that even absurd clocks make only so many folders."""
+    return F.pmod(number, F.lit(_BUCKETS)).cast("int")
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set("bucket")).first()[0]
 
 
 @contextmanager

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ipanchor.sources.files import Folder
 from ipanchor.sources.scratch import new_folder, shared_folder
-from ipanchor.sources.store import KeyedTable, PartitionedTable, WholeTable
+from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import SchemaError, Sources, conform, read_table
-from tests.building import frame
+from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows
 
 ROWS = "country_code string, n int"
@@ -100,19 +100,10 @@ class TestPartitionedTable:
         assert (table.read().columns, table.read().count()) == (["country_code", "n"], 0)
 
 
-class TestKeyedTable:
-    def test_a_batch_replaces_all_rows_of_its_keys_and_counts_once(self, spark, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["country_code"])
-        table.upsert(frame(spark, [("LBN", 1), ("LBN", 2), ("SGP", 3), (None, 4)], ROWS), 0)
-        table.upsert(frame(spark, [("LBN", 5), (None, 6), (None, 7)], ROWS), 1)
-        KeyedTable(spark, tmp_path, ["country_code"]).upsert(frame(spark, [("SGP", 8)], ROWS), 1)
-        assert_same_rows(table.read(), [("LBN", 5), ("SGP", 3), (None, 6), (None, 7)])
-
-    def test_merging_small_writes_keeps_the_rows(self, spark, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["country_code"], merge_every=2)
-        batches = [[("LBN", n), (f"C{n}", n)] for n in range(5)]
-        for n, rows in enumerate(batches):
-            table.upsert(frame(spark, rows, ROWS).coalesce(1), n)
-        everything = [row for rows in batches for row in rows]
-        assert_same_rows(table.read(), dict(everything).items())
-        assert len(table.read().inputFiles()) == 2
+def test_a_tables_version_follows_its_files(spark, tmp_path):
+    def version(rows=None):
+        if rows:
+            write_tables(tmp_path / "my tables", {"watched_ips": rows})
+        return Sources.in_folder(spark, tmp_path / "my tables").version("watched_ips")
+
+    assert version([("192.0.2.1",)]) == version() != version([("192.0.2.2",)])

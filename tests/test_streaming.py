@@ -52,6 +52,20 @@ def test_a_report_is_stored_once_however_late_its_copy(spark, tmp_path, deliver)
     deliver(job, [sighting(), sighting(), sighting(400), sighting(latitude=0.0, **odd)])
     copies = [sighting(ptime=2022101800), sighting(latitude=-0.0, **odd)]
     assert deliver(job, [*copies, sighting(-9)]).count() == 4
+    assert not (tmp_path / "progress/state").exists()
+
+
+def test_reports_are_not_repeated_even_if_all_progress_is_lost(spark, tmp_path, deliver):
+    job = jobs.RawSightings(spark, tmp_path)
+    deliver(job, [sighting(day) for day in (0, 1, 50)])
+    job.progress_path = f"{tmp_path}/new-progress"
+    assert deliver(job, [sighting(2)]).count() == spark.read.parquet(job.table_path).count() == 4
+
+
+def test_a_batch_of_spells_leaves_the_files_of_other_times_alone(spark, tmp_path, deliver):
+    job = jobs.AddressSpells(spark, tmp_path)
+    before = set(deliver(job, [sighting(0), sighting(100)]).inputFiles())
+    assert len(before & set(deliver(job, [sighting(100)]).inputFiles())) == 1 < len(before)
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, deliver):
