@@ -1,8 +1,11 @@
 """Join keys that bring together texts which are a few edits apart.
 
-Cut a text into ``edits + 1`` pieces, and that many edits must leave one piece intact. Any text
-within the limit therefore holds one of the pieces, close to its old position (Li, Deng, Wang and
-Feng, "Pass-Join", 2011). Equal keys are necessary for a match but do not prove one.
+Cut a text anywhere into ``edits + 1`` pieces, and that many edits must leave one piece intact. Any
+text within the limit therefore holds one of the pieces, close to its old position (Li, Deng, Wang
+and Feng, "Pass-Join", 2011). Equal keys are necessary for a match but do not prove one.
+
+``cuts`` names an array with the start of every piece, from 0, and then the length of the text. Keys
+are mixed with ``parent``, the key of the group that they split.
 """
 
 from __future__ import annotations
@@ -11,30 +14,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def piece_keys(text: str, edits: int) -> Column:
+def piece_keys(text: str, cuts: str, parent: str, edits: int) -> Column:
     """The keys of the text's own pieces."""
-    key = _key(text, f"length({text})", "0", edits)
-    return F.expr(f"transform(sequence(0, {edits}), piece -> {key})")
+    return F.array(*[_key(text, cuts, parent, piece, 0) for piece in range(edits + 1)])
 
 
-def probe_keys(text: str, edits: int) -> Column:
-    """Keys that include a piece key of every text, no longer than this one, within ``edits``."""
-    probes = ", ".join(
-        f"named_struct('shorter', {shorter}, 'piece', {piece}, 'shift', {shift})"
-        for shorter in range(edits + 1)
+def probe_keys(text: str, cuts: str, parent: str, edits: int) -> Column:
+    """Keys that include a piece key of every text within ``edits`` that was cut at ``cuts``."""
+    longer = F.length(text) - F.col(cuts)[edits + 1]
+    # Some intact piece has at most as many edits on each side as it has pieces on that side.
+    probes = [
+        F.when(F.abs(longer - shift) <= edits - piece, _key(text, cuts, parent, piece, shift))
         for piece in range(edits + 1)
-        # Some intact piece has at most as many edits on each side as it has pieces on that side.
         for shift in range(-piece, piece + 1)
-        if abs(shorter - shift) <= edits - piece
-    )
-    key = _key(text, f"(length({text}) - p.shorter)", "p.shift", edits, piece="p.piece")
-    possible = f"filter(array({probes}), p -> p.shorter <= length({text}))"
-    return F.expr(f"array_distinct(transform({possible}, p -> {key}))")
+    ]
+    return F.array_distinct(F.array_compact(F.array(*probes)))
 
 
-def _key(text: str, length: str, shift: str, edits: int, piece: str = "piece") -> str:
-    """Hash the part of ``text`` at which a text of ``length`` has its piece, moved by ``shift``."""
-    start = f"int({piece} * {length} div {edits + 1})"
-    end = f"int(({piece} + 1) * {length} div {edits + 1})"
+def _key(text: str, cuts: str, parent: str, piece: int, shift: int) -> Column:
+    start, end = f"{cuts}[{piece}]", f"{cuts}[{piece + 1}]"
     part = f"substring({text}, 1 + greatest({start} + {shift}, 0), {end} - {start})"
-    return f"xxhash64({length}, {piece}, {part})"
+    return F.expr(f"xxhash64({parent}, {piece}, {part})")

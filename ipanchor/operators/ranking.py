@@ -67,9 +67,18 @@ def count_histogram(
 
 
 def quantile(
-    rows: DataFrame, groups: Sequence[str], value: str, fraction: float, name: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    fraction: float,
+    name: str,
+    lower: bool = False,
 ) -> DataFrame:
-    """Per group, the exact and linearly interpolated quantile of the non-null ``value``."""
+    """Per group, the exact quantile of the non-null ``value``.
+
+    Between two values it is interpolated linearly, or is the ``lower`` of them.
+    """
+    below = F.expr(f"max({value}) FILTER (WHERE {_holds('floor', fraction)})")
     ranged = checkpoint(
         rows.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
@@ -87,7 +96,7 @@ def quantile(
         accumulate(ranged.join(decisive, "_range"), ["_range"], value)
         .withColumns({"below": F.expr("below + _range_below"), "total": F.col("_group_total")})
         .groupBy(*groups)
-        .agg(interpolate(fraction, value, value).alias(name))
+        .agg((below if lower else interpolate(fraction, value, value)).alias(name))
     )
 
 

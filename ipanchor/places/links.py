@@ -13,10 +13,16 @@ from ipanchor.functions.spelling import piece_keys, probe_keys
 from ipanchor.keys import COUNTRY, IP, NETWORK
 from ipanchor.operators.components import connected_components
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import checkpoint, snapshot
+from ipanchor.operators.ranking import accumulate
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
+from ipanchor.sources.tables import union_all
+from ipanchor.stages.dictionaries import listed_access_points
 
 CROWDED_BLOCK = 200
 
+_BLOCK = [*COUNTRY, "block"]
+_GROUP = [*_BLOCK, "key"]
+
 
 def similar_network_names(
     network_dictionary: DataFrame,
@@ -27,10 +33,9 @@ def similar_network_names(
     """Pairs of nearby networks whose names are at most ``max_edits`` apart, ignoring ASCII case.
 
     Entries are compared within blocks of space. Where more than ``crowded_block`` of them share a
-    block, as in a tower or at a default position, they must also share a piece of their names.
-    Neither restriction loses a pair.
+    block, as in a tower or at a default position, they must also share a telling piece of their
+    names. Neither restriction loses a pair.
     """
-    block = [*COUNTRY, "block"]
     complete = has_text("country_code") & has_text("network_id") & has_text("ssid") & is_placed()
     entries = checkpoint(
         network_dictionary.where(complete)
@@ -40,20 +45,11 @@ def similar_network_names(
     )
     residents = entries.withColumn("block", block_of("point", radius_m))
     visitors = entries.withColumn("block", F.explode(blocks_around("point", "point", radius_m)))
-    crowds = snapshot(residents.groupBy(*block).count().where(F.col("count") > crowded_block))
-
-    def keyed(side: DataFrame, keys_in_crowd: Column, alias: str) -> DataFrame:
-        keys = F.when(F.isnull("count"), F.expr("array(0L)")).otherwise(keys_in_crowd)
-        return lookup(side, crowds, block, "left").select(
-            *block,
-            F.explode(keys).alias("key"),
-            F.struct(F.length("name").alias("size"), "network_id", "name", "point").alias(alias),
-        )
-
-    residents = keyed(residents, piece_keys("name", max_edits), "a")
-    visitors = keyed(visitors, probe_keys("name", max_edits), "b")
+    residents, visitors = _thin_out(residents, visitors, max_edits, crowded_block)
+    entry = F.struct(F.length("name").alias("size"), "network_id", "name", "point")
+    residents = residents.select(*_GROUP, entry.alias("a"))
     return (
-        lookup(visitors, residents, [*block, "key"])
+        lookup(visitors.select(*_GROUP, entry.alias("b")), residents, _GROUP)
         .where("a < b AND a.network_id != b.network_id")
         .selectExpr(
             *COUNTRY,
@@ -68,6 +64,36 @@ def similar_network_names(
     )
 
 
+def network_families(network_dictionary: DataFrame) -> DataFrame:
+    """One row per network, with the ``canonical_id`` of the family that similar names link it to.
+
+    The member with the most access points names the family, and on a tie the smallest id. A family's
+    access points are counted once however many members list them.
+    """
+
+    def node(network_id: str) -> Column:
+        return F.to_json(F.array(*COUNTRY, network_id))
+
+    links = similar_network_names(network_dictionary)
+    edges = snapshot(links.select(node("network_a").alias("src"), node("network_b").alias("dst")))
+    named = network_dictionary.where(has_text("country_code") & has_text("network_id"))
+    listed = union_all([listed_access_points(named).drop(*POSITION), named.select(*NETWORK)])
+    listed = listed.withColumn("node", node("network_id"))
+    listed = checkpoint(
+        lookup(listed, connected_components(edges), ["node"], "left")
+        .select(*NETWORK, "bssid", F.coalesce("component", "node").alias("family"))
+        .distinct()
+    )
+    members = snapshot(listed.groupBy(*NETWORK, "family").agg(F.count("bssid").alias("bssids")))
+    families = members.rows.groupBy("family").agg(
+        F.expr("min_by(network_id, struct(-bssids, network_id)) AS canonical_id"),
+        F.count("*").alias("family_networks"),
+    )
+    reach = listed.groupBy("family").agg(F.count_distinct("bssid").alias("family_bssids"))
+    described = members.view(families.join(reach, "family"))
+    return lookup(members.rows, described, ["family"]).drop("family")
+
+
 def ip_network_sites(anchors: DataFrame) -> DataFrame:
     """One row per site: addresses and anchor networks that are linked through each other.
 
@@ -92,3 +118,66 @@ def ip_network_sites(anchors: DataFrame) -> DataFrame:
         )
         .drop("site")
     )
+
+
+def _thin_out(
+    residents: DataFrame, visitors: DataFrame, edits: int, crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``key`` that a resident shares with every similar visitor that is no shorter.
+
+    A crowded block is split by length. A group that is still crowded is split by pieces of its
+    names, and so on, for as long as the names differ enough for that to pay.
+    """
+
+    def crowded(rows: DataFrame, group: list[str]) -> Snapshot:
+        return snapshot(rows.groupBy(*group).count().where(F.col("count") > crowd))
+
+    sides, crowds = (residents, visitors), crowded(residents, _BLOCK)
+    if not crowds.count:
+        return tuple(side.withColumn("key", F.lit(0)) for side in sides)
+    lengths = [f"sequence(length(name) - {shorter}L, length(name))" for shorter in (0, edits)]
+    sides = [
+        lookup(side, crowds, _BLOCK, "left").selectExpr(
+            *side.columns, f"explode(IF(count IS NULL, array(0L), {keys})) AS key"
+        )
+        for side, keys in zip(sides, lengths)
+    ]
+    settled = [], []
+    while (crowds := crowded(sides[0], _GROUP)).count:
+        cuts = snapshot(_telling_cuts(lookup(sides[0], crowds, _GROUP, "left_semi"), edits))
+        if not cuts.count:
+            break
+        for n, keys in enumerate((piece_keys, probe_keys)):
+            cut, whole = split(lookup(sides[n], cuts, _GROUP, "left"), "cuts IS NOT NULL")
+            settled[n].append(whole.rows.drop("cuts"))
+            finer = F.explode(keys("name", "cuts", "key", edits))
+            sides[n] = cut.rows.withColumn("key", finer).drop("cuts")
+    return tuple(union_all([*done, side]) for done, side in zip(settled, sides))
+
+
+def _telling_cuts(residents: DataFrame, edits: int) -> DataFrame:
+    """Where to cut each group's names, which have one length, so that all pieces tell them apart.
+
+    A position weighs minus the log of the chance that two names agree in it. A brand that all have
+    thus weighs nothing and never fills a piece. Groups in which most pairs would still share a piece
+    are left out, since their names are nearly all similar anyway.
+    """
+    pieces = range(edits + 1)
+    positions = (
+        residents.select(*_GROUP, F.posexplode(F.split("name", "")).alias("at", "letter"))
+        .groupBy(*_GROUP, "at", "letter")
+        .count()
+        .groupBy(*_GROUP, "at")
+        .agg(F.expr("ln(pow(sum(count), 2) / sum(pow(count, 2))) AS weight"))
+    )
+    piece = F.expr(f"least(floor(try_divide(below + weight / 2, total) * {edits + 1}), {edits})")
+    starts = [F.count_if(F.col("piece") < n) for n in pieces]
+    meeting = " + ".join(f"exp(-sum(IF(piece = {n}, weight, 0)))" for n in pieces)
+    return (
+        accumulate(positions, _GROUP, "at")
+        .withColumn("piece", piece)
+        .groupBy(*_GROUP)
+        .agg(F.array(*starts, F.count("*")).alias("cuts"), F.expr(f"{meeting} < 0.5 AS pays"))
+        .where("pays")
+        .select(*_GROUP, F.col("cuts").cast("array<int>"))
+    )

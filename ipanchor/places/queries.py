@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipanchor.places import clusters, links
+from ipanchor.places import access_points, clusters, history, links
 from ipanchor.plans.stages import StageFrames
+from ipanchor.settings import COUNTRIES
 from ipanchor.sources.scratch import new_folder
-from ipanchor.sources.store import PartitionedTable
+from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import Sources, conform, read_table
 
 
@@ -62,3 +63,43 @@ def ip_network_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     A site is all addresses and networks that are linked through each other, such as one venue.
     """
     return links.ip_network_sites(StageFrames(Sources.in_folder(spark, data_dir))["6.1"])
+
+
+def ip_place_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the periods in which each address served one place, replacing those in ``output``.
+
+    They tell when an address moved, and where it was when an old request was made.
+    """
+    periods = history.place_history(StageFrames(Sources.in_folder(spark, data_dir))["4"])
+    return _store_by_country(periods, output or new_folder(spark, "place-history"))
+
+
+def locate_access_points(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a position and a radius for each sighted access point, replacing those in ``output``.
+
+    That also covers the access points which nobody has measured.
+    """
+    sources = Sources.in_folder(spark, data_dir)
+    sightings, measurements = StageFrames(sources)["1"], sources["bssid_dictionary"]
+    located = access_points.locate_access_points(sightings, measurements)
+    return _store_by_country(located, output or new_folder(spark, "access-points"))
+
+
+def consolidate_networks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store each network's canonical id, replacing the mapping in ``output``.
+
+    With it, the bands and the guest network of one router can be counted as one.
+    """
+    table = WholeTable(spark, output or new_folder(spark, "network-families"))
+    table.replace(links.network_families(read_table(spark, data_dir, "network_dictionary")))
+    return table.read()
+
+
+def _store_by_country(rows: DataFrame, folder: str) -> DataFrame:
+    table = PartitionedTable(rows.sparkSession, folder)
+    table.replace(rows, dict.fromkeys(COUNTRIES))
+    return table.read()

@@ -1,4 +1,4 @@
-"""Similar names and sites against brute force."""
+"""Places, similar names and sites, against brute force and hand-worked cases."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from ipanchor.places.links import ip_network_sites, similar_network_names
+from ipanchor.places.access_points import locate_access_points
+from ipanchor.places.clusters import build_network_dictionary, single_place_ips
+from ipanchor.places.history import place_history
+from ipanchor.places.links import ip_network_sites, network_families, similar_network_names
 from tests.brute_force import edit_distance
-from tests.building import frame, moved
+from tests.building import HERE, frame, moved, north, sighting, stage_rows
 from tests.comparing import assert_same_rows
 
 
@@ -39,15 +42,96 @@ def test_no_similar_pair_is_missed(spark, max_edits, crowded_block):
     )
 
 
-def test_a_crowd_at_one_position_is_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize("name", ["%.32s", "TP-Link_%.12s", "%.12s_Guest_Network"])
+def test_a_crowd_at_one_position_is_not_compared_pair_by_pair(spark, name):
     crowd = spark.range(60_000).selectExpr(
         "'LBN' AS country_code",
         "string(id) AS network_id",
-        "md5(string(id div 2)) || IF(id % 2 = 0, '', '-5G') AS ssid",
+        f"format_string('{name}', md5(string(id div 2))) || IF(id % 2 = 0, '', '-5G') AS ssid",
         "33.9D AS latitude",
         "35.5D AS longitude",
     )
-    assert similar_network_names(crowd).count() == 30_000
+    pairs = similar_network_names(crowd).collect()
+    names = dict(crowd.select("network_id", "ssid").collect())
+    by_chance = [pair for pair in pairs if int(pair.network_a) // 2 != int(pair.network_b) // 2]
+    assert len(pairs) - len(by_chance) == 30_000
+    assert all(edit_distance(names[a], names[b]) == edits for _, a, b, edits, _ in by_chance)
+
+
+def test_no_pair_is_missed_when_crowds_of_brands_are_split_again_and_again(spark):
+    chance = random.Random(9)
+    brands = ["Router_{}", "{}-guest", "Net{}Home"]
+    serials = ["".join(chance.choices("01234567", k=chance.randint(5, 7))) for _ in range(500)]
+    names = {f"n{n:03}": chance.choice(brands).format(serial) for n, serial in enumerate(serials)}
+    rows = [("LBN", *named, "", *HERE) for named in names.items()]
+    found = similar_network_names(frame(spark, rows, "network_dictionary"), crowded_block=8)
+    expected = [(a, b, edit_distance(names[a], names[b])) for a, b in combinations(names, 2)]
+    close = [pair for pair in expected if pair[2] <= 3]
+    assert_same_rows(found.select("network_a", "network_b", "edits"), close)
+
+
+def test_a_family_follows_chains_and_counts_a_shared_access_point_once(spark):
+    chain = [("a", "Cafe", "x", 0), ("c", "Cafe-5G", "x,y", 200), ("b", "Cafe-5G-ex", "y,z,", 400)]
+    rows = [("LBN", network, name, bssids, *north(m)) for network, name, bssids, m in chain * 2]
+    rows += [("LBN", "lone"), ("SGP", "a", "Cafe", "x", *HERE), ("LBN", ""), ("", "a")]
+    assert_same_rows(
+        network_families(frame(spark, rows, "network_dictionary")),
+        [
+            *[("LBN", network, bssids, "b", 3, 3) for network, bssids in zip("abc", (1, 2, 2))],
+            ("LBN", "lone", 0, "lone", 1, 0),
+            ("SGP", "a", 1, "a", 1, 1),
+        ],
+    )
+
+
+def test_a_single_place_is_one_chain_of_at_most_ten_networks(spark):
+    metres = {"chain": [0, 190, 380], "split": [0, 210], "crowded": [0] * 11}
+    rows = [
+        sighting(ip=ip, network_id=str(n), at=north(m))
+        for ip, each in metres.items()
+        for n, m in enumerate(each)
+    ]
+    assert_same_rows(single_place_ips(stage_rows(spark, rows)), [("LBN", "chain", 3, 3, *north(190))])
+
+
+def test_a_rebuilt_network_is_the_measured_access_points_of_a_name_at_one_place(spark):
+    blank = "02:00:00:00:00:00"
+    spots = [("c", 0), ("b", 100), ("b", 300), ("a", 5000), (blank, 0), ("unsighted", 0)]
+    measured = [("LBN", bssid, *north(m)) for bssid, m in spots] + [("LBN", "c", 0.0, 0.0)]
+    rows = [sighting(bssid=bssid) for bssid in ["a", "b", "b", "c", "unmeasured", blank]]
+    found = build_network_dictionary(
+        frame(spark, rows, "sightings"), frame(spark, measured, "bssid_dictionary")
+    )
+    assert_same_rows(
+        found.drop("country_code", "ssid"),
+        [("LBN_Cafe_0", "a", *north(5000)), ("LBN_Cafe_1", "b,c", *north(100))],
+    )
+
+
+def test_returning_to_a_place_starts_a_period_and_a_split_month_ends_none(spark, either_plan):
+    spots = {"home": HERE, "annex": north(900), "away": north(9000)}
+    by_day = {-100: ["away"], -80: ["home"] * 4 + ["away"], -50: ["home", "away"]}
+    by_day |= {-20: ["annex"] * 4, 40: ["away"], 122.9: ["home"], 123: ["away"] * 9}
+    rows = [sighting(day, spots[n], network_id=n) for day, seen in by_day.items() for n in seen]
+    assert_same_rows(
+        place_history(stage_rows(spark, rows)).drop("country_code", "ip"),
+        [
+            (202204, 202208, "annex", *spots["annex"], 8),
+            (202208, 202210, "away", *spots["away"], 1),
+            (202210, None, "home", *HERE, 1),
+        ],
+    )
+
+
+def test_an_access_point_lies_at_the_lower_median_of_its_distinct_reports(spark, either_plan):
+    rows = [sighting(bssid="a", at=north(metres)) for metres in (0, 10, 40, 400, 400, 400)]
+    rows += [sighting(bssid="a", at=(0.0, 1.0)), sighting(bssid="A", ifa=None)]
+    rows += [sighting(bssid="00:00:00:00:00:00")]
+    measured = frame(spark, [("LBN", "a", 1.0, 1.0), ("LBN", "A", 0.0, 0.0)], "bssid_dictionary")
+    assert_same_rows(
+        locate_access_points(frame(spark, rows, "sightings"), measured),
+        [("LBN", "a", *north(10), 150, 4, 1, True), ("LBN", "A", *HERE, 0, 1, 0, False)],
+    )
 
 
 def test_sites_follow_chains_but_not_countries_or_spelling(spark, either_plan):
