@@ -8,15 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.clock import DAY_MS, elapsed_ms
-from ipanchor.functions.coordinates import POSITION, box_diagonal_m
+from ipanchor.functions.coordinates import (
+    POSITION,
+    bounding_box,
+    box_diagonal_m,
+    mean_position,
+    on_earth,
+)
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK
+from ipanchor.operators.clustering import cluster_positions
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import snapshot
+from ipanchor.operators.snapshots import columnar_checkpoint, snapshot
 from ipanchor.operators.zeros import with_zeros
 from ipanchor.plans.stages import NARROWING_STAGES, STAGES, StageTables
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
 from ipanchor.sources.tables import union_all
-from ipanchor.stages.networks import main_places
 
 _STEPS = {label: step for step, label in enumerate(STAGES)}
 _COUNTRY_STEP = [*COUNTRY, "step"]
@@ -120,11 +126,27 @@ def address_outcomes(stages: StageTables) -> DataFrame:
 
 
 def main_place_profile(attached: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The figures on which stage 4.1 decides: the share and size of each address's main place."""
-    places = main_places(attached, settings.place_link_m, settings.max_networks).rows
-    networks = F.sort_array("networks").alias("networks")
-    diagonal = box_diagonal_m().alias("diagonal_m")
-    return places.select(*IP, networks, "events", "share", diagonal, *POSITION)
+    """The three figures on which stage 4.1 decides, for every address that has a position.
+
+    They are the ``share`` and the ``diagonal_m`` of its busiest place, and ``ip_networks``, the
+    number of all its networks. ``networks`` counts those of that place.
+    """
+    points = columnar_checkpoint(
+        attached.where(on_earth()).groupBy(*IP_NETWORK, *POSITION).agg(F.count("*").alias("events"))
+    )
+    networks = F.count_distinct("network_id")
+    figures = [*bounding_box(), *mean_position(weight="events"), networks.alias("networks")]
+    return (
+        cluster_positions(points, IP, settings.place_link_m)
+        .groupBy(*IP, "cluster")
+        .agg(F.struct(F.sum("events").alias("events"), *figures).alias("place"))
+        .groupBy(*IP)
+        .agg(F.max("place").alias("busiest"), F.sum("place.events").alias("ip_events"))
+        .join(points.groupBy(*IP).agg(networks.alias("ip_networks")), IP)
+        .selectExpr("*", "busiest.*", "busiest.events / ip_events AS share")
+        .withColumn("diagonal_m", box_diagonal_m())
+        .select(*IP, "networks", "ip_networks", "events", "share", "diagonal_m", *POSITION)
+    )
 
 
 def _for_every_stage(

@@ -14,7 +14,7 @@ from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK, NETWORK
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import number_rows, quantile
-from ipanchor.operators.snapshots import columnar_checkpoint
+from ipanchor.operators.snapshots import checkpoint, columnar_checkpoint
 from ipanchor.plans.stages import StageTables
 from ipanchor.reports.funnel import stack_stages, stage_label
 from ipanchor.settings import DEFAULTS
@@ -44,6 +44,13 @@ def search_by_network_pattern(stages: StageTables, patterns: Sequence[str]) -> D
     return number_rows(found, ["stage", *COUNTRY], order, "place")
 
 
+def search_by_name_pattern(anchors: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The anchors whose name fits a LIKE pattern, in the order of ``place``: most devices first."""
+    found = checkpoint(anchors.where(_fits_any("ssid", patterns)))
+    order = [F.desc_nulls_last("ifas"), *IP_NETWORK]
+    return number_rows(found, [], order, "place").orderBy("place")
+
+
 def inspect_stage(
     rows: DataFrame,
     ips: Sequence[str] = (),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ipanchor.plans.job import ALL_STAGES, RESULT_STAGES, StageStore, store_stages
 from ipanchor.plans.stages import StageFrames
-from ipanchor.reports import coverage, funnel, located, profiles, tuning
-from ipanchor.settings import NEWER_WINDOW
+from ipanchor.reports import address, coverage, funnel, located, profiles, tuning
+from ipanchor.settings import DEFAULT_COUNTRY, NEWER_WINDOW
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.tables import Sources, read_table
 from ipanchor.stages import networks
@@ -18,6 +18,8 @@ from ipanchor.stages import networks
 NETWORK_PATTERNS = ("LBN_Qelvo_%", '"LBN_%')
 # Two kinds of venue.
 NAME_PATTERNS = ("%Hotel%", "%Cafe%")
+# A carrier gateway, the address that raises the most questions.
+GATEWAY = "100.64.0.1"
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def address_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_place_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share and size of each address's main place, as stage 4.1 sees them."""
+    """The share and size of each address's main place, and its number of networks."""
     return funnel.main_place_profile(StageFrames(Sources.in_folder(spark, data_dir))["4"])
 
 
@@ -132,8 +134,8 @@ def search_by_name_pattern(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = NAME_PATTERNS
 ) -> DataFrame:
     """The anchors whose name fits one of ``patterns``, those with most devices first."""
-    anchors = StageFrames(Sources.in_folder(spark, data_dir), reused=["6.1"])["6.1"]
-    return located.inspect_stage(anchors, name_patterns=patterns, largest_first="ifas")
+    anchors = StageFrames(Sources.in_folder(spark, data_dir))["6.1"]
+    return located.search_by_name_pattern(anchors, patterns)
 
 
 def rank_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,21 +164,37 @@ def locate_by_bssid(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.locate_by_bssid(StageFrames(sources)["1"], sources["bssid_dictionary"])
 
 
-def ip_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each address reported recently.
+def ip_name_profile(spark: SparkSession, data_dir: str, ip: str | None = None) -> DataFrame:
+    """The names that each address, or only ``ip``, reported recently.
 
     Many times but one position or device betray a cached or faked report.
     """
-    return profiles.recent_name_profile(read_table(spark, data_dir, "sightings"))
+    return profiles.recent_name_profile(_of_address(read_table(spark, data_dir, "sightings"), ip))
 
 
-def ip_name_profile_located(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of each address in stage 1, by the measured positions of their access points.
+def ip_name_profile_located(spark: SparkSession, data_dir: str, ip: str | None = None) -> DataFrame:
+    """The names of each address in stage 1, or only of ``ip``, by where their access points are.
 
     A name with many such positions is a chain or a hotspot rather than one place.
     """
     sources = Sources.in_folder(spark, data_dir)
-    return profiles.located_name_profile(StageFrames(sources)["1"], sources["bssid_dictionary"])
+    sightings = _of_address(StageFrames(sources)["1"], ip)
+    return profiles.located_name_profile(sightings, sources["bssid_dictionary"])
+
+
+def inspect_address(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    ip: str = GATEWAY,
+    output: str | None = None,
+) -> DataFrame:
+    """What one address reported under each name, in the window and since, and what is listed.
+
+    Its sightings are stored in ``output`` for a closer look, in place of its earlier extract.
+    """
+    folder = output or new_folder(spark, "extracts")
+    return address.inspect_address(Sources.in_folder(spark, data_dir), folder, country, ip)
 
 
 def revisit_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +213,10 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.monthly_reach(read_table(spark, data_dir, "sightings"))
 
 
+def _of_address(sightings: DataFrame, ip: str | None) -> DataFrame:
+    return located.inspect_stage(sightings, ips=[] if ip is None else [ip])
+
+
 def _stored(
     sources: Sources, through: str = "final", keep: Sequence[str] = ALL_STAGES
 ) -> StageStore:

@@ -1 +1,2 @@
-SELECT * FROM anchor_networks WHERE ssid LIKE '%Hotel%' OR ssid LIKE '%Cafe%'
+SELECT *, row_number() OVER (ORDER BY ifas DESC, country_code, ip, network_id) AS place
+FROM anchor_networks WHERE ssid LIKE '%Hotel%' OR ssid LIKE '%Cafe%'
