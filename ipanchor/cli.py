@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -15,6 +16,7 @@ from ipanchor.plans.bids import LocatedBids, locate_bids
 from ipanchor.plans.intake import validate_sightings
 from ipanchor.plans.job import ALL_STAGES, RESULT_STAGES, StageStore, run_job, store_by_network
 from ipanchor.plans.merges import NameHistory, merge_located_ips, sightings_of_month
+from ipanchor.plans.publishing import publish, publish_run
 from ipanchor.registry import QUERIES, REPORTS, STREAMS, StoredRun
 from ipanchor.reports.coverage import REPORT_DAY
 from ipanchor.reports.located import inspect_stage
@@ -22,10 +24,18 @@ from ipanchor.reports.tuning import run_drift
 from ipanchor.session import build_session
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
-from ipanchor.sources.tables import SchemaError, Sources
+from ipanchor.sources.tables import SchemaError, Sources, union_all
 from ipanchor.streaming import jobs
 from ipanchor.streaming.inbox import FILES_PER_BATCH, read_inbox
 
+# What some of the named queries can be told.
+_QUERY_OPTIONS = {
+    "country": "the one country to look at",
+    "ip": "the one address to look at",
+    "name": "the network name to look up",
+    "output": "folder of the table that the query stores",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -40,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = args.command(build_session(), args)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         _deliver(result, args)
@@ -50,7 +60,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.format(args.format).option("header", True).save(args.save)
     elif args.save_table:
-        result.write.format(args.format).saveAsTable(args.save_table)
+        publish(result, args.save_table, kind=args.format)
     else:
         result.show(args.show, truncate=60)
 
@@ -63,11 +73,22 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     sources = _sources(spark, args)
     result = run_job(sources, args.stages, args.settings, keep=keep, resume=args.resume)
     if args.merge_into:
-        merge_located_ips(PartitionedTable(spark, args.merge_into), result, args.settings)
+        merge_located_ips(PartitionedTable(spark, args.merge_into), result, args.settings, sources)
     if args.by_network:
         store_by_network(_store(spark, args), args.countries)
 
 
+def _by_network(spark: SparkSession, args: Namespace) -> None:
+    """Replace a stored run's final table by its form with one row per network."""
+    store_by_network(_store(spark, args), args.countries)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Create or replace each country's catalog tables of anchors and located addresses."""
+    store = _store(spark, args)
+    publish_run(store, args.countries, per_network=args.by_network, folder=args.output)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split the feed into accepted and quarantined sightings, and count both."""
     return validate_sightings(_sources(spark, args)["sightings"], args.output, args.settings)
@@ -104,22 +125,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report on a stored run."""
-    run = StoredRun(_store(spark, args), _sources(spark, args), args.settings, args.day)
-    if mixed := run.stages.mixed_countries(args.countries):
+    """Report on a stored run, under the settings that it was made with."""
+    store, sources = _store(spark, args), _sources(spark, args)
+    if mixed := store.mixed_countries(args.countries):
         raise SystemExit(f"the last run of {', '.join(mixed)} is unfinished; resume it first")
-    return REPORTS[args.name](run)
+    return union_all(
+        REPORTS[args.name](StoredRun(store.only(settings.countries), sources, settings, args.day))
+        for settings in store.stored_settings(args.countries)
+    )
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the addresses that were kept, gained, lost or moved since an earlier run."""
-    earlier = StageStore(spark, args.earlier, args.countries)
-    return run_drift(earlier["final"], _store(spark, args)["final"], args.settings)
+    stores = StageStore(spark, args.earlier), _store(spark, args)
+    return union_all(
+        run_drift(*[store.only(settings.countries)["final"] for store in stores], settings)
+        for settings in stores[1].stored_settings(args.countries)
+    )
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show or export rows of a stored stage."""
-    rows = _store(spark, args)[args.stage]
+    rows = _store(spark, args).in_any_form(args.stage)
     return inspect_stage(rows, args.ip, args.network_like, args.name_like, args.largest)
 
 
@@ -134,7 +161,11 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one named query from the input tables alone, with the default settings."""
-    return QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.query]
+    given = {name: vars(args)[name] for name in _QUERY_OPTIONS if vars(args)[name] is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.query} takes no --{min(unknown)}")
+    return query(spark, args.data, **given)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +231,7 @@ def _parser() -> ArgumentParser:
     target = result.add_mutually_exclusive_group()
     target.add_argument("--show", type=int, default=60, help="print this many rows")
     target.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
-    target.add_argument("--save-table", metavar="TABLE", help="write all rows to a new table")
+    target.add_argument("--save-table", metavar="TABLE", help="create or replace a catalog table")
     result.add_argument("--format", default="parquet", help="any format that the session can write")
 
     parser = ArgumentParser(prog="ipanchor", description=__doc__)
@@ -218,6 +249,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("--merge-into", help="also merge the result into this table of last positions")
     run.add_argument("--by-network", action="store_true", help="end with one row per network")
 
+    command("by-network", _by_network, countries, stages)
+
+    tables = command("publish", _publish, countries, stages)
+    tables.add_argument("--by-network", action="store_true", help="with one row per network")
+    tables.add_argument("--output", help="folder of the tables' files (default: the warehouse)")
+
     command("validate", _validate, inputs, rules, output, result)
 
     bids = command("locate-bids", _locate_bids, inputs, stages, output)
@@ -233,7 +270,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes' (default: catch up, then stop)")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
-    report = command("report", _report, inputs, rules, stages, result)
+    report = command("report", _report, inputs, stages, result)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--day", type=int, default=REPORT_DAY, metavar="yyyyMMdd")
 
@@ -252,8 +289,10 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--stages", help="folder of the stage tables")
 
     query = command("query", _query, result)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("query", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
+    for name, meaning in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name}", help=meaning)
 
     command("unused", _unused, stages)
     return parser

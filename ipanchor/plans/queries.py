@@ -12,12 +12,14 @@ from ipanchor.keys import IP_NAME
 from ipanchor.plans import bids, intake
 from ipanchor.plans.job import StageStore, run_country, run_job, store_by_network, store_stages
 from ipanchor.plans.merges import NameHistory, merge_located_ips
-from ipanchor.plans.stages import STAGES, StageFrames
+from ipanchor.plans.publishing import describe_published, publish_run
+from ipanchor.plans.stages import StageFrames
 from ipanchor.reports.funnel import stage_sizes
 from ipanchor.settings import DEFAULT_COUNTRY, DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.store import PartitionedTable
-from ipanchor.sources.tables import Sources, read_table
+from ipanchor.sources.tables import Sources, read_table, union_all
+from ipanchor.stages.networks import keep_colocated_networks
 from ipanchor.stages.sightings import in_countries, names_a_network
 
 
@@ -81,7 +83,7 @@ def resume_from_saved_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "stages")
     broken = StageStore(spark, folder)
     store_stages(sources, broken, through="4")
-    broken.table("4.1").draft(STAGES["4.1"].build(broken, sources, DEFAULTS))
+    broken.table("4.1").draft(keep_colocated_networks(broken["4"]))
 
     store = StageStore(spark, folder)
     reused = store_stages(Sources.in_folder(spark, data_dir), store, resume=True)
@@ -91,6 +93,26 @@ def resume_from_saved_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a run as catalog tables, then its form with a row per network, then one country anew.
+
+    Returns what a reader finds under each table's name after each of the three publications.
+    """
+    sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "published")
+    store, found = StageStore(spark, new_folder(spark, "stages")), []
+
+    def publish(**scope: object) -> None:
+        publish_run(store, folder=folder, **scope)
+        found.append(describe_published(spark).selectExpr(f"{len(found) + 1}L AS publication", "*"))
+
+    store_stages(sources, store, keep=["1", "6.1"])
+    publish()
+    publish(labels=["final"], per_network=True)
+    store_stages(sources, store, replace(NEWER_WINDOW, countries=[DEFAULT_COUNTRY]), keep=["6.1"])
+    publish(countries=[DEFAULT_COUNTRY])
+    return union_all(found)
+
+
 def validate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into accepted and quarantined sightings, and count both.
 

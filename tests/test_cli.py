@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from ipanchor.plans.bids import LocatedBids
@@ -9,7 +11,7 @@ from ipanchor.plans.job import StageStore
 from ipanchor.plans.merges import NameHistory
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.streaming.jobs import AddressSpells
-from tests.building import frame, sighting
+from tests.building import frame, sighting, write_tables
 from tests.comparing import assert_matches_definition, assert_same_rows, evaluate
 
 
@@ -65,7 +67,7 @@ def test_a_run_takes_thresholds_and_can_merge_its_result(spark, command, small_d
     store = StageStore(spark, tmp_path)
     rules = store.table("6.1").tags(["LBN"])["LBN"]["rules"]
     assert (rules["min_days"], rules["last_seen"], rules["blocked_words"]) == (7, "max", ["x"])
-    assert not store.table("2").exists() and "ssid" in store["final"].columns
+    assert not store.table("2").exists() and "ssid" in store.in_any_form("final").columns
     assert PartitionedTable(spark, tmp_path / "known").partition_values() == ["LBN"]
 
 
@@ -77,6 +79,39 @@ def test_a_wrong_threshold_is_refused_before_any_work(command, tmp_path, assignm
         command("run", "--stages", tmp_path, "--set", assignment)
 
 
+def test_a_report_goes_by_the_settings_of_each_countrys_run(
+    spark, command, finished_run, small_dir, tmp_path
+):
+    scope = ["--data", small_dir, "--stages", shutil.copytree(finished_run, tmp_path / "stages")]
+    command("run", *scope, "--countries", "LBN", "--last-hour", 2022113023, "--lean")
+    command("report", "backtest", *scope, "--save", tmp_path / "report")
+    by_default = evaluate("accuracy_backtest", small_dir)[1]
+    others = [row for row in by_default if row[0] != "LBN"]
+    assert 0 < len(others) < len(by_default)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), others)
+
+
+def test_a_stored_run_can_be_published_and_turned_by_network(spark, command, finished_run, tmp_path):
+    scope = ["--stages", shutil.copytree(finished_run, tmp_path / "stages"), "--countries", "TUR"]
+    command("publish", *scope)
+    assert "accuracy" in spark.table("located_ips_tur").columns
+    command("by-network", *scope)
+    with pytest.raises(SystemExit, match="row per network"):
+        command("report", "ranks", *scope)
+    command("inspect", "final", *scope, "--save-table", "located_ips_tur")
+    assert "accuracy" not in spark.table("located_ips_tur").columns
+
+
+def test_a_query_takes_only_its_own_options(spark, command, tmp_path):
+    entries = [("LBN", "a", "Cafe"), ("LBN", "b", "Bar"), ("SGP", "c", "Cafe")]
+    query = ["query", "networks_of_name", "--data", tmp_path]
+    write_tables(tmp_path, {"network_dictionary": entries})
+    command(*query, "--country", "LBN", "--name", "Cafe", "--save-table", "cafes")
+    assert spark.table("cafes").select("network_id").collect() == [("a",)]
+    with pytest.raises(SystemExit, match="takes no --ip"):
+        command(*query, "--ip", "192.0.2.1")
+
+
 def test_a_run_does_not_drift_from_itself(spark, command, finished_run, tmp_path):
     saved = str(tmp_path / "drift")
     command("compare", "--stages", finished_run, "--earlier", finished_run, "--save", saved)

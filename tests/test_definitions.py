@@ -16,6 +16,12 @@ from tests.building import configured
 from tests.comparing import assert_matches_definition
 
 DEFINED = sorted(set(QUERIES) & definitions.names())
+# The whole job, one clustering and one stream always meet the harder conditions.
+ALWAYS = ("locate_ips_all_countries", "ip_position_clusters", "stream_raw_sightings")
+MOSTLY_EXHAUSTIVE = [
+    pytest.param(name, marks=() if name in ALWAYS else pytest.mark.exhaustive)
+    for name in sorted(QUERIES)
+]
 
 
 @contextmanager
@@ -54,7 +60,6 @@ class TestAwkwardTables:
         checks[name].result()
 
 
-@pytest.mark.exhaustive
 class TestPlansForLargeData:
     @pytest.fixture(scope="class")
     @classmethod
@@ -63,12 +68,11 @@ class TestPlansForLargeData:
             with checks_in_background(request, spark, awkward_dir) as started:
                 yield started
 
-    @pytest.mark.parametrize("name", sorted(QUERIES))
+    @pytest.mark.parametrize("name", MOSTLY_EXHAUSTIVE)
     def test_query_needs_no_broadcast(self, checks, name):
         checks[name].result()
 
 
-@pytest.mark.exhaustive
 class TestEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod
@@ -76,6 +80,6 @@ class TestEmptyTables:
         with checks_in_background(request, spark, empty_dir) as started:
             yield started
 
-    @pytest.mark.parametrize("name", sorted(QUERIES))
+    @pytest.mark.parametrize("name", MOSTLY_EXHAUSTIVE)
     def test_query_needs_no_rows(self, checks, name):
         checks[name].result()

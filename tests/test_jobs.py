@@ -8,21 +8,24 @@ from dataclasses import fields, replace
 
 import pytest
 
-from ipanchor.plans.bids import LocatedBids
+from ipanchor.plans.bids import LocatedBids, locate_bids
 from ipanchor.plans.intake import validate_sightings
 from ipanchor.plans.job import (
     RESULT_STAGES,
     StageStore,
+    by_network,
     run_country,
     run_job,
     store_by_network,
     store_stages,
 )
 from ipanchor.plans.merges import NameHistory, merge_located_ips
+from ipanchor.plans.publishing import publish, publish_run
 from ipanchor.plans.stages import STAGES, StageFrames, stages_through
 from ipanchor.settings import COUNTRIES, DEFAULTS
 from ipanchor.sources.store import PartitionedTable, WholeTable
 from ipanchor.sources.tables import SchemaError, Sources
+from ipanchor.streaming.jobs import BidCoverage
 from tests.building import JULY_MS, frame, sighting
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -82,6 +85,18 @@ def test_resuming_over_other_hours_starts_over(spark, store, small_dir):
     assert store_stages(sources, store, shorter, through="2", resume=True) == set()
 
 
+def test_resuming_redoes_the_stages_whose_input_has_changed(spark, store, small_dir, medium_dir):
+    other_feed = Sources.in_folder(spark, medium_dir)
+
+    def other_list(name):
+        return (other_feed if name == "datacenters" else Sources.in_folder(spark, small_dir))[name]
+
+    sources = Sources(spark, other_list, whole_files=True)
+    reused = store_stages(sources, store, LEBANON, through="3", resume=True)
+    assert reused == {("LBN", "1"), ("LBN", "2")}
+    assert store_stages(other_feed, store, LEBANON, through="1", resume=True) == set()
+
+
 def test_a_changed_threshold_redoes_only_the_stages_from_there_on(spark, store, small_dir):
     stricter = replace(DEFAULTS, min_days=120)
     sources = Sources.in_folder(spark, small_dir)
@@ -109,6 +124,44 @@ def test_the_detailed_last_step_replaces_one_countrys_columns(store):
     assert "accuracy" in store.only(["SGP"])["final"].columns
 
 
+def test_a_table_with_a_row_per_network_multiplies_no_bids(spark, store, small_dir, tmp_path):
+    sources, detailed = Sources.in_folder(spark, small_dir), store_by_network(store, ["LBN"])
+    for use in (
+        lambda: store["final"],
+        lambda: locate_bids(sources["bids"], store.in_any_form("final")),
+        lambda: BidCoverage(spark, tmp_path, detailed),
+        lambda: merge_located_ips(PartitionedTable(spark, tmp_path), detailed, LEBANON),
+    ):
+        with pytest.raises(SchemaError, match="row per network"):
+            use()
+    assert len(store_stages(sources, store, resume=True)) == 59
+    assert locate_bids(sources["bids"], store["final"]).count() == sources["bids"].count()
+
+
+def test_publishing_again_leaves_only_the_new_rows_and_columns(spark, store, tmp_path):
+    publish_run(store, ["LBN", "SGP"], folder=tmp_path)
+    untouched = spark.table("located_ips_sgp").inputFiles()
+    assert_same_rows(spark.table("located_ips_lbn"), store.only(["LBN"])["final"])
+
+    publish_run(store, ["LBN"], labels=["final"], per_network=True, folder=tmp_path)
+    published = spark.table("located_ips_lbn")
+    its_folder = published.inputFiles()[0].rpartition("/")[0]
+    for rows in (published, spark.read.parquet(its_folder)):
+        assert_same_rows(rows, by_network(store, ["LBN"]))
+    assert spark.table("located_ips_sgp").inputFiles() == untouched
+
+    publish(published.select("ip").limit(0), "located_ips_lbn", tmp_path)
+    emptied = spark.table("located_ips_lbn")
+    assert (emptied.columns, emptied.count()) == (["ip"], 0)
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), "precious", tmp_path)
+    assert spark.table("precious").count() == 3
+
+
 def test_rejected_sightings_are_quarantined_unchanged(spark, tmp_path):
     rejected = sighting(country_code="", ssid="")
     feed = frame(spark, [sighting(ip=None), rejected], "sightings")
@@ -152,6 +205,16 @@ def test_a_merge_keeps_lost_addresses_and_ignores_repeated_or_older_runs(spark,
     )
 
 
+def test_a_corrected_run_of_the_same_window_is_merged(spark, tmp_path, caplog):
+    table, corrected = PartitionedTable(spark, tmp_path), replace(LEBANON, min_days=7)
+    with caplog.at_level(logging.INFO, "ipanchor"):
+        for ips, settings in [("a", LEBANON), ("ab", corrected), ("abc", corrected)]:
+            located = frame(spark, [("LBN", ip, "n", 1.0, 1.0) for ip in ips], LOCATED)
+            merge_located_ips(table, located, settings)
+    assert_same_rows(table.read().select("ip", "outcome"), [("a", "updated"), ("b", "inserted")])
+    assert caplog.messages.count("LBN: not merged, the table already holds this run") == 1
+
+
 def test_a_history_merge_that_stops_halfway_counts_nothing_twice(spark, tmp_path, monkeypatch):
     july = frame(spark, [sighting(ifa="a"), sighting(ifa="a"), sighting(ifa=None)], "sightings")
     august = frame(spark, [sighting(ifa="a"), sighting(ifa="b", timestamp_ms=5)], "sightings")
