@@ -8,11 +8,13 @@ import re
 import struct
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +23,15 @@ from ipanchor.llm.arrays import Bytes
 from ipanchor.llm.frames import annotate, share, small_batches
 
 # How much each worker remembers about the words that it has met.
-_MEMO_WORDS, _MEMO_WORD_LENGTH = 400_000, 40
+_MEMO_WORDS, _MEMO_WORD_LENGTH = 650_000, 40
+# The steps that a tokenizer file must take before it merges.
+_STEPS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, round_trip: bool = False) -> DataFrame:
@@ -91,28 +101,32 @@ def merge_symbols(
 class Vocabulary:
     """A word-level BPE model in the JSON format of the ``tokenizers`` library.
 
-    The file's own rules for normalising and splitting text are applied through that library, since
-    they depend on its Unicode tables. Merging and decoding are done here. A file that keeps white
-    space, has a decoder or needs other options is refused rather than encoded differently.
+    Such a model composes and lower-cases a text, drops its white space, cuts it into pieces by a
+    pattern, and merges the bytes of each piece. A file that asks for anything else is refused.
     """
 
     def __init__(self, tokenizer_file: str):
         spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-        model, added = spec["model"], spec["added_tokens"]
-        bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._rules = Tokenizer.from_str(json.dumps(spec | bare))
-        if _unsupported(spec) or self._pieces("a \t\n\v\f\r b c") != ["a", "b", "c"]:
+        if not _is_word_level(spec):
             raise ValueError(f"{tokenizer_file} is not a plain word-level BPE model")
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        model, added, ids = spec["model"], spec["added_tokens"], spec["model"]["vocab"]
+        splitter = spec["pre_tokenizer"]["pretokenizers"][0]
+        bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._rules = Tokenizer.from_str(json.dumps(spec | bare | {"pre_tokenizer": splitter}))
+        self._piece_pattern = regex.compile(splitter["pattern"]["Regex"])
+        self._inner, self._final = (
+            [ids[letter + suffix] for letter in _byte_letters()]
+            for suffix in ("", model["end_of_word_suffix"] or "")
+        )
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
+            (ids[left], ids[right]): (rank, ids[left + right])
             for rank, (left, right) in enumerate(pairs)
         }
         self._special = {token["content"].encode(): _packed([token["id"]]) for token in added}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._special_pattern = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
-        names = {number: name for name, number in self._ids.items()}
+        names = {number: name for name, number in ids.items()}
         names |= {token["id"]: token["content"] for token in added}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)])
 
@@ -140,15 +154,17 @@ class Vocabulary:
         return _Memo(lambda word: b"".join(map(merged.__getitem__, self._pieces(word.decode()))))
 
     def _pieces(self, word: str) -> list[str]:
-        normalizer, splitter = self._rules.normalizer, self._rules.pre_tokenizer
-        word = normalizer.normalize_str(word) if normalizer is not None else word
-        if splitter is None:
-            return [word]
-        return [piece for piece, _ in splitter.pre_tokenize_str(word)]
+        """Latin-1 is the same in every version of Unicode. Other characters are left to the
+        ``tokenizers`` library, whose own tables decide how they are composed and classed."""
+        if max(word) <= "\xff":
+            return self._piece_pattern.findall(word.lower())
+        normalised = self._rules.normalizer.normalize_str(word)
+        return [piece for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normalised)]
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
-        return _packed(merge_symbols([s for s in symbols if s is not None], self._merges))
+        *inner, last = piece.encode()
+        symbols = [*map(self._inner.__getitem__, inner), self._final[last]]
+        return _packed(merge_symbols(symbols, self._merges))
 
 
 class _Memo(dict):
@@ -170,12 +186,24 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _unsupported(spec: dict) -> bool:
+def _byte_letters() -> list[str]:
+    """The letter for each byte: itself if that is visible, else the next free one from U+0100."""
+    spare = map(chr, count(256))
+    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
+
+
+def _is_word_level(spec: dict) -> bool:
+    model = spec["model"]
+    steps = [
+        *(spec["normalizer"] or {}).get("normalizers", []),
+        *(spec["pre_tokenizer"] or {}).get("pretokenizers", []),
+    ]
     options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
     flags = "single_word lstrip rstrip normalized".split()
     return (
-        spec["model"].get("type") != "BPE"
-        or spec.get("decoder") is not None
-        or any(spec["model"].get(option) for option in options)
-        or any(token[flag] for token in spec["added_tokens"] for flag in flags)
+        (model["type"], spec["decoder"], len(steps)) == ("BPE", None, len(_STEPS))
+        and all(step | wanted == step for step, wanted in zip(steps, _STEPS))
+        and not any(model.get(option) for option in options)
+        and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
+        and regex.findall(steps[-2]["pattern"]["Regex"], "a \t\n b 1 !") == list("ab1!")
     )
