@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
-from itertools import compress, pairwise
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +42,7 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
     def gains(self, texts: Iterable[bytes]) -> list[np.ndarray]:
-        """For every window of each text, the bytes that the toxic dictionary saves over the other."""
+        """For every window of each text, how many bytes fewer the toxic dictionary needs."""
         toxic, ordinary = map(_compressor, self)
         found = []
         for text in texts:
@@ -57,13 +57,13 @@ def train_dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> Dictionaries:
     """Train on texts of lower-case words between spaces. With one class, both come out the same."""
     vocabularies = _fresh_words(texts)
     toxic, ordinary = (list(compress(vocabularies, chosen)) for chosen in (is_toxic, ~is_toxic))
-    stems = _toxic_stems(toxic, ordinary) if toxic and ordinary else set()
-    in_toxic, in_ordinary = (Counter(b" ".join(each).split()) for each in (toxic, ordinary))
+    in_toxic, in_ordinary = (Counter(_each_word(each)) for each in (toxic, ordinary))
+    stems = _toxic_stems(toxic, in_toxic, in_ordinary)
+    most_uses = in_ordinary.total() / max(1, in_toxic.total()) / _WORD_ODDS
     telling = [
         word
         for word, count in in_toxic.most_common()
-        if _stems(word) & stems
-        and count * len(ordinary) >= _WORD_ODDS * in_ordinary[word] * len(toxic)
+        if _stems(word) & stems and in_ordinary[word] <= count * most_uses
     ][:_TOXIC_WORDS]
 
     unexplained, lookalikes = set().union(*map(_matchable, telling)), []
@@ -91,20 +91,30 @@ def _fresh_words(texts: pa.Array) -> list[bytes]:
     return found
 
 
-def _toxic_stems(toxic: list[bytes], ordinary: list[bytes]) -> set[bytes]:
-    """The word beginnings that toxic texts have much more often, and not just by chance."""
-    in_toxic = Counter(stem for words in toxic for stem in _stems(words))
-    tried = {stem for stem, count in in_toxic.items() if count >= _MIN_TEXTS}
-    in_ordinary = Counter(stem for words in ordinary for stem in _stems(words) & tried)
+def _each_word(vocabularies: list[bytes]) -> Iterable[bytes]:
+    return chain.from_iterable(map(bytes.split, vocabularies))
 
-    def is_telling(stem: bytes) -> bool:
-        seen = [(in_toxic[stem], len(toxic)), (in_ordinary[stem], len(ordinary))]
-        overall = (in_toxic[stem] + in_ordinary[stem]) / (len(toxic) + len(ordinary))
-        evidence = sum(count * math.log(count / size / overall) for count, size in seen if count)
-        odds_are_high = seen[0][0] * len(ordinary) >= _STEM_ODDS * seen[1][0] * len(toxic)
+
+def _toxic_stems(toxic: list[bytes], in_toxic: Counter, in_ordinary: Counter) -> set[bytes]:
+    """The word beginnings that toxic texts use much more often, and not just by chance.
+
+    Each form of a stem in a text is one use, so a few texts can be enough to learn a word family.
+    """
+    holders = Counter(stem for words in toxic for stem in _stems(words))
+    tried = {stem for stem, count in holders.items() if count >= _MIN_TEXTS}
+    sizes, uses = (in_toxic.total(), in_ordinary.total()), {stem: [0, 0] for stem in tried}
+    for side, words in enumerate((in_toxic, in_ordinary)):
+        for word, count in words.items():
+            for stem in _stems(word) & tried:
+                uses[stem][side] += count
+
+    def is_telling(counts: list[int]) -> bool:
+        overall = sum(counts) / sum(sizes)
+        evidence = sum(n * math.log(n / size / overall) for n, size in zip(counts, sizes) if n)
+        odds_are_high = counts[0] * sizes[1] > _STEM_ODDS * counts[1] * sizes[0]
         return odds_are_high and evidence >= math.log(len(tried) / 2)
 
-    return set(filter(is_telling, tried))
+    return {stem for stem, counts in uses.items() if is_telling(counts)}
 
 
 def _stems(words: bytes) -> set[bytes]:
