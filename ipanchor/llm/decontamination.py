@@ -117,8 +117,11 @@ class ItemIndex:
         hashes = terms.values()
         found = [{} for _ in texts]
         for text, item, low, high, cosine in self._candidates(terms, hashes):
-            if leak := self._verify(item, hashes[low:high].tolist(), cosine):
-                found[text][item] = max(leak, found[text].get(item, leak))
+            best = found[text].get(item)
+            if best and best.overlap == 1 and best.has_answer:
+                found[text][item] = best._replace(cosine=max(best.cosine, _rounded(cosine)))
+            elif leak := self._verify(item, hashes[low:high].tolist(), cosine):
+                found[text][item] = max(leak, best or leak)
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, terms: Terms, hashes: np.ndarray) -> Iterator[tuple]:
@@ -146,7 +149,7 @@ class ItemIndex:
         has_answer = any(stretch[at : at + len(answer)] == answer for at in range(len(stretch)))
         if overlap < (least if has_answer else rules.min_overlap):
             return None
-        return Leak(self._ids[item], overlap, has_answer, round(min(cosine, 1.0), 2))
+        return Leak(self._ids[item], overlap, has_answer, _rounded(cosine))
 
 
 def _search(rows: DataFrame, index: ItemIndex) -> DataFrame:
@@ -165,5 +168,9 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
             yield block
 
 
+def _rounded(cosine: float) -> float:
+    return round(min(cosine, 1.0), 2)
+
+
 def _word_lists(terms: Terms) -> list[list[int]]:
     return [words.tolist() for words in np.split(terms.values(), terms.bounds[1:-1])]
