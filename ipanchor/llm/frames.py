@@ -109,7 +109,10 @@ def total_over_texts(
 
 
 def total(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], np.ndarray],
+    size: int,
+    kind: type = np.float64,
 ) -> np.ndarray:
     """The sum of the vectors that ``measure`` makes from all batches of ``rows``.
 
@@ -117,20 +120,29 @@ def total(
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sum(map(measure, batches), np.zeros(size))
+        found = np.zeros(size, kind)
+        for batch in batches:
+            found += measure(batch)
         for at in range(0, size, _STRIPE):
             if found[at : at + _STRIPE].any():
                 yield _stripe(at, found[at : at + _STRIPE])
 
+    def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, added = 0, 0
+        for batch in batches:
+            at = batch["at"][0].as_py()
+            added = sum((np.frombuffer(each, kind) for each in batch["numbers"].to_pylist()), added)
+        yield _stripe(at, added)
+
     schema = "at long, numbers binary"
     groups = -(-rows.sparkSession.sparkContext.defaultParallelism // _FAN_IN)
     stripes = small_batches(rows).mapInArrow(sum_task, schema)
     if groups > 1:
         spread = stripes.withColumn("group", F.spark_partition_id() % groups)
-        stripes = spread.groupBy("at", "group").applyInArrow(_add_stripes, schema)
-    result = np.zeros(size)
-    for at, numbers in stripes.groupBy("at").applyInArrow(_add_stripes, schema).collect():
-        result[at : at + _STRIPE] = np.frombuffer(numbers)
+        stripes = spread.groupBy("at", "group").applyInArrow(add_stripes, schema)
+    result = np.zeros(size, kind)
+    for at, numbers in stripes.groupBy("at").applyInArrow(add_stripes, schema).collect():
+        result[at : at + _STRIPE] = np.frombuffer(numbers, kind)
     return result
 
 
@@ -157,11 +169,3 @@ def _in_portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 def _stripe(at: int, numbers: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"at": [at], "numbers": [numbers.tobytes()]})
-
-
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    at, added = 0, 0.0
-    for batch in batches:
-        at = batch["at"][0].as_py()
-        added = sum(map(np.frombuffer, batch["numbers"].to_pylist()), added)
-    yield _stripe(at, added)

@@ -17,6 +17,8 @@ from ipanchor.llm.frames import lottery, readable_text, share, total, total_over
 from ipanchor.operators.snapshots import checkpoint
 
 _OVERSAMPLING = 8
+# A basis is widened to double precision only in parts.
+_SLABS = 32
 _SAMPLE_PASSAGES_PER_TASK = 10_000
 # Of a sampled document, at least one passage in this many is taken.
 _THINNING = 10
@@ -66,8 +68,9 @@ class LatentSpace:
 
     def _add_up(self, rows: np.ndarray) -> np.ndarray:
         sums = self.vectors.take(rows[:, 0], axis=0)
+        taken = np.empty_like(sums)
         for column in rows.T[1:]:
-            sums += self.vectors.take(column, axis=0)
+            sums += self.vectors.take(column, axis=0, out=taken, mode="clip")
         return sums
 
 
@@ -90,16 +93,13 @@ def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings(
     idf = np.append(np.log1p((blocks + 1) / _COMMON / (np.array(holders) + 1)), 0).astype("f4")
     sample = _sample_passages(docs, settings, rate=2 * settings.sample_passages / (blocks + 1))
 
-    shape = len(idf), settings.rank + _OVERSAMPLING
-    random = np.random.default_rng(0).standard_normal(shape, np.float32)
-    singular, _ = randomised_svd(sample, idf, random, settings.rank, settings.power_steps)
-    is_seen = np.abs(singular).sum(axis=1, keepdims=True) > 0
-    directions = unit_rows(np.where(is_seen, singular, random[:, : settings.rank]))
-
+    directions = _term_directions(sample, idf, settings)
     spread = _total_product(sample, idf, directions, _covariance, settings.rank)
     variances, axes = np.linalg.eigh(spread)
     whitening = axes / np.sqrt(variances.clip(0) + 0.05 * variances.mean() + 1)
-    return LatentSpace(settings, unit_rows(directions @ whitening) * idf[:, None])
+    directions = unit_rows(directions @ whitening)
+    directions *= idf[:, None]
+    return LatentSpace(settings, directions)
 
 
 def randomised_svd(
@@ -118,10 +118,19 @@ def randomised_svd(
     return vectors[:, :rank], np.sqrt(values[:rank])
 
 
+def _term_directions(sample: DataFrame, idf: np.ndarray, settings: LatentSettings) -> np.ndarray:
+    shape = len(idf), settings.rank + _OVERSAMPLING
+    random = np.random.default_rng(0).standard_normal(shape, np.float32)
+    singular, _ = randomised_svd(sample, idf, random, settings.rank, settings.power_steps)
+    is_unseen = ~singular.any(axis=1)
+    singular[is_unseen] = random[is_unseen, : settings.rank]
+    return unit_rows(singular)
+
+
 def _left_singular(thin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The left singular vectors and singular values of a tall matrix, with zeros past its rank."""
-    precise = thin.astype(np.float64)
-    squares, right = np.linalg.eigh(precise.T @ precise)
+    slabs = (slab.astype(np.float64) for slab in np.array_split(thin, _SLABS))
+    squares, right = np.linalg.eigh(sum(slab.T @ slab for slab in slabs))
     values, right = np.sqrt(squares.clip(0))[::-1], right[:, ::-1]
     scale = np.divide(1, values, out=np.zeros_like(values), where=values > 1e-5 * values[0])
     return thin @ (right * scale).astype(np.float32), values
@@ -140,9 +149,9 @@ def _total_product(
         projected = sum(vectors[term] * weight[:, None] for term, weight in zip(terms.T, weights.T))
         return finish(terms, weights, projected).ravel()
 
-    found = total(passages, multiply, height * basis.shape[1])
+    found = total(passages, multiply, height * basis.shape[1], np.float32)
     shared.destroy()
-    return found.astype(np.float32).reshape(height, -1)
+    return found.reshape(height, -1)
 
 
 def _gram_product(
