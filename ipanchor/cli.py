@@ -113,8 +113,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from arriving files."""
     kind, static_inputs = STREAMS[args.name], []
     if kind is jobs.NetworkProfiles:
-        sources = _sources(spark, args)
-        static_inputs = [sources["network_dictionary"], sources["sightings"]]
+        static_inputs = [_sources(spark, args)["network_dictionary"]]
     elif kind is jobs.BidCoverage:
         if not args.stages:
             raise SystemExit("bid-coverage needs --stages")

@@ -13,7 +13,7 @@ from ipanchor.sources.scratch import new_folder
 from ipanchor.sources.store import PARQUET_OPTIONS
 from ipanchor.sources.tables import SCHEMAS, Sources
 
-# Bounds the work of one batch, and with it what a hot key can load onto one task.
+# Bounds the work of one batch.
 FILES_PER_BATCH = 1000
 
 _ARRIVAL_COLUMNS = {"sightings": "ptime", "bids": "pday"}

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ipanchor.functions.clock import (
     DAY_MS,
@@ -23,8 +22,7 @@ from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import Snapshot, snapshot
-from ipanchor.session import fill_in, local_defaults
+from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.files import Folder
 from ipanchor.sources.store import PARQUET_OPTIONS, PartitionedTable, WholeTable
@@ -36,17 +34,13 @@ from ipanchor.stages.sightings import RAW_COLUMNS, in_countries, names_a_network
 # Stored tables are laid out by this number, so changing it means starting the jobs afresh.
 _BUCKETS = 32
 
-# State that no watermark trims must live on disk, not on the executors' heaps.
-_STATE_CONFIG = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
-    """A streaming query together with the table that it keeps."""
+    """A streaming query together with the table that it keeps.
+
+    Rows may come weeks late, so no watermark could ever trim a state store. The jobs therefore keep
+    no state. Each batch is reduced by itself, which also tames hot keys, and merged into the table.
+    """
 
     source = "sightings"
 
@@ -59,80 +53,93 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Continue from the saved progress, ``every`` interval or until the inbox is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", self.progress_path)
-        with _state_settings(self.spark):
-            return writer.trigger(**trigger).start()
+        writer = stream.where(in_countries(self.settings.countries)).writeStream.trigger(**trigger)
+        return writer.foreachBatch(self._add).start(checkpointLocation=self.progress_path)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as stored."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query and its sink."""
+    def _add(self, batch: DataFrame, number: int) -> None:
+        """Take in one batch. After a crash, the last one may come again."""
+
+
+class _GrowingSet:
+    """Plain Parquet that is only appended to, and is searched in just the buckets in question."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+        self._spark, self._path = spark, path
+        self._schema, self._partition_by = f"{schema}, bucket int", [*partition_by, "bucket"]
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def missing(self, offered: Snapshot, among: str = "true") -> DataFrame:
+        """The distinct rows on offer that are not ``among`` the stored ones. Nulls are equal."""
+        rows = offered.rows
+        if not Folder(self._spark, self._path).names():
+            return rows
+        touched = self.read().where(F.col("bucket").isin(_buckets_of(rows))).where(among)
+        known = lookup(touched.select(*rows.columns), offered, rows.columns, match_nulls=True)
+        return rows.subtract(known)
+
+    def append(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", *self._partition_by).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy(*self._partition_by).parquet(self._path, mode="append")
 
 
 class RawSightings(StreamJob):
     """Stage 1, fed continuously. A report is stored once, however often and late it is re-sent.
 
-    The table is plain Parquet and is its own memory, so there is no state. Copies share their device
-    time, and a batch is checked only against the weeks that it touches. A batch that comes again,
-    even after a partial write, adds just what is missing.
+    The table is plain Parquet. Copies share their device time, so a batch is checked only against
+    the weeks that it touches. A batch that comes again, even after a partial write, adds just what
+    is missing.
     """
 
-    def read(self) -> DataFrame:
-        return self._stored().select(*RAW_COLUMNS)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(f"{SCHEMAS['sightings']}, bucket int").parquet(self.table_path)
+    @cached_property
+    def _reports(self) -> _GrowingSet:
+        return _GrowingSet(self.spark, self.table_path, SCHEMAS["sightings"], COUNTRY)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return select_sightings(stream, self.settings).writeStream.foreachBatch(self._append)
+    def read(self) -> DataFrame:
+        return self._reports.read().select(*RAW_COLUMNS)
 
-    def _append(self, batch: DataFrame, _number: int) -> None:
+    def _add(self, batch: DataFrame, number: int) -> None:
         week = F.zeroifnull(floor_div("timestamp_ms", 7 * DAY_MS))
-        reports = snapshot(batch.distinct().withColumn("bucket", _bucket(week)))
-        new = reports.rows
-        if Folder(self.spark, self.table_path).names():
-            touched = self._stored().where(F.col("bucket").isin(_buckets_of(new)))
-            arrived = reports.select(*RAW_COLUMNS)
-            known = lookup(touched, arrived, RAW_COLUMNS, "left_semi", match_nulls=True)
-            new = new.subtract(known.select(*new.columns))
-        writer = new.hint("rebalance", *COUNTRY, "bucket").write.options(**PARQUET_OPTIONS)
-        writer.partitionBy(*COUNTRY, "bucket").parquet(self.table_path, mode="append")
+        reports = select_sightings(batch, self.settings).withColumn("bucket", _bucket(week))
+        self._reports.append(self._reports.missing(snapshot(reports.distinct())))
 
 
 class _BucketedJob(StreamJob):
-    """A job whose batches each replace, in one step, the buckets of the table that they touch."""
+    """Totals for very many ``keys``. A batch replaces, in one step, the buckets that it touches."""
+
+    keys: list[str]
 
     @cached_property
     def table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.table_path, ["bucket"])
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
-
-    def _apply(self, changes: DataFrame, number: int) -> None:
-        """The batch runs even if the table got it before a crash, for the sake of any state."""
-        changed = snapshot(changes)
+    def _add(self, batch: DataFrame, number: int) -> None:
         if number in self.table.tags(range(_BUCKETS)).values():
             return
-        rows, buckets = changed.rows, _buckets_of(changed.rows)
+        rows = self._changes(batch, number)
+        buckets = _buckets_of(rows)
         if self.table.exists():
-            rows = self._merge(self.table.read(buckets), changed)
-        self.table.replace(rows.hint("rebalance", "bucket"), dict.fromkeys(buckets, number))
+            rows = rows.unionByName(self.table.read(buckets))
+        totals = rows.groupBy(*self.keys, "bucket").agg(*self._totals())
+        self.table.replace(totals.hint("rebalance", "bucket"), dict.fromkeys(buckets, number))
 
     @abstractmethod
-    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
-        """The new rows of the touched buckets."""
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """What a batch adds, with the columns of the table. These rows are read twice."""
 
+    @abstractmethod
+    def _totals(self) -> list[Column]:
+        """The aggregates that merge a key's stored row with its changes."""
 
-class _TotalsJob(StreamJob):
-    """Counts for so few ``keys`` that they need no state.
 
-    Each batch adds to the stored totals and replaces them, tagged with its number so that a repeated
-    batch is not added twice.
-    """
+class _TotalsJob(StreamJob):
+    """Counts for so few ``keys`` that each batch replaces them all, tagged with its number."""
 
     keys: list[str]
 
@@ -143,10 +150,6 @@ class _TotalsJob(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        wanted = stream.where(in_countries(self.settings.countries))
-        return wanted.writeStream.foreachBatch(self._add)
-
     def _add(self, batch: DataFrame, number: int) -> None:
         if number <= self.table.tag(default=-1):
             return
@@ -166,50 +169,45 @@ class _TotalsJob(StreamJob):
 class NetworkProfiles(_BucketedJob):
     """A live profile of each address and known network, flagged ``lasting`` by stage 5's limits.
 
-    Devices are counted exactly. Each is one entry of a de-duplication ahead of the aggregation, so
-    the state of a gateway is spread over all tasks and no entry grows.
+    Devices are counted exactly. A side table lists each one with the batch that first brought it,
+    so a batch that comes again finds the same devices new.
     """
 
+    keys = IP_NETWORK
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         network_dictionary: DataFrame,
-        typical_sightings: DataFrame,
         settings: Settings = DEFAULTS,
     ):
-        """``typical_sightings`` shows the hot access points, in case the dictionary is large."""
         super().__init__(spark, folder, settings)
         listed = listed_access_points(network_dictionary.where(in_countries(settings.countries)))
         self._networks = snapshot(listed.drop(*POSITION).distinct())
-        self._traffic = typical_sightings
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        profiles = self._profiles(stream).withColumn("bucket", _bucket(F.xxhash64(*IP_NETWORK)))
-        return profiles.writeStream.outputMode("update").foreachBatch(self._apply)
+        columns = "country_code string, ip string, network_id string, ifa string, batch bigint"
+        self._devices = _GrowingSet(spark, f"{folder}/devices", columns, partition_by=())
 
-    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
-        unchanged = lookup(stored, changed.select(*IP_NETWORK), IP_NETWORK, "left_anti")
-        return unchanged.unionByName(changed.rows)
-
-    def _profiles(self, stream: DataFrame) -> DataFrame:
-        reported = _addressed(stream, self.settings).select(*IP, "bssid", "ifa", "timestamp_ms")
-        attached = lookup(reported, self._networks, ACCESS_POINT, traffic=self._traffic)
-        events = attached.select(*IP_NETWORK, "timestamp_ms", F.lit(1).alias("event"))
-        new_devices = attached.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa").dropDuplicates()
+    def read(self) -> DataFrame:
         lasting = (elapsed_ms("min_ts", "max_ts") >= self.settings.min_days * DAY_MS) & (
             F.col("ifas") >= self.settings.min_devices
         )
-        return (
-            union_all([events, new_devices])
-            .groupBy(*IP_NETWORK)
-            .agg(
-                F.count("event").alias("events"),
-                F.count("ifa").alias("ifas"),
-                *seen_between("timestamp_ms", "timestamp_ms"),
-            )
-            .withColumn("lasting", lasting.eqNullSafe(True))
+        return self.table.read().drop("bucket").withColumn("lasting", lasting.eqNullSafe(True))
+
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        reported = _addressed(batch).select(*IP, "bssid", "ifa", "timestamp_ms")
+        seen = snapshot(
+            lookup(reported, self._networks, ACCESS_POINT)
+            .groupBy(*IP_NETWORK, "ifa", _bucket(F.xxhash64(*IP)).alias("bucket"))
+            .agg(*_times_and_events())
         )
+        devices = seen.rows.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa", "bucket")
+        new = checkpoint(self._devices.missing(seen.view(devices), among=f"batch < {number}"))
+        self._devices.append(new.selectExpr("*", f"{number}L AS batch"))
+        return union_all([seen.rows, new.selectExpr("*", "1L AS ifas")]).drop("ifa")
+
+    def _totals(self) -> list[Column]:
+        return [*[F.zeroifnull(F.sum(c)).alias(c) for c in ("events", "ifas")], *seen_between()]
 
 
 class DailyActivity(_TotalsJob):
@@ -253,10 +251,12 @@ class AddressSpells(_BucketedJob):
 
     A silence of ``min_days`` ends a spell. No such silence fits into a time slot of that length, so
     the rows of a slot are always one piece of a spell. The table holds those pieces, and ``read``
-    joins them up. A batch thus needs no state and replaces only the buckets of its own slots, and a
-    late row that bridges two spells leaves nothing stale behind.
+    joins them up. A batch thus replaces only the buckets of its own slots, and a late row
+    that bridges two spells leaves nothing stale behind.
     """
 
+    keys = [*IP_NAME, "slot"]
+
     def read(self) -> DataFrame:
         # The sort sees two pieces per month of an address and name, however many rows it has.
         in_order = Window.partitionBy(*finest_first(IP_NAME)).orderBy("slot")
@@ -270,29 +270,29 @@ class AddressSpells(_BucketedJob):
             .drop("spell")
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        timed = _addressed(stream, self.settings).where("timestamp_ms IS NOT NULL")
-        return timed.writeStream.foreachBatch(self._add)
-
-    def _add(self, batch: DataFrame, number: int) -> None:
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         slot = floor_div("timestamp_ms", self._silence_ms)
-        pieces = batch.groupBy(*IP_NAME, slot.alias("slot"), _bucket(slot).alias("bucket")).agg(
-            *seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events")
+        return checkpoint(
+            _addressed(batch)
+            .where("timestamp_ms IS NOT NULL")
+            .groupBy(*IP_NAME, slot.alias("slot"), _bucket(slot).alias("bucket"))
+            .agg(*_times_and_events())
         )
-        self._apply(pieces, number)
 
-    def _merge(self, stored: DataFrame, changed: Snapshot) -> DataFrame:
-        pieces = stored.unionByName(changed.rows).groupBy(*IP_NAME, "slot", "bucket")
-        return pieces.agg(*seen_between(), F.sum("events").alias("events"))
+    def _totals(self) -> list[Column]:
+        return [*seen_between(), F.sum("events").alias("events")]
 
     @property
     def _silence_ms(self) -> int:
         return self.settings.min_days * DAY_MS
 
 
-def _addressed(sightings: DataFrame, settings: Settings) -> DataFrame:
-    wanted = in_countries(settings.countries) & names_a_network()
-    return sightings.where(wanted & F.col("ip").isNotNull())
+def _addressed(sightings: DataFrame) -> DataFrame:
+    return sightings.where(names_a_network() & F.col("ip").isNotNull())
+
+
+def _times_and_events() -> list[Column]:
+    return [*seen_between("timestamp_ms", "timestamp_ms"), F.count("*").alias("events")]
 
 
 def _bucket(number: Column) -> Column:
@@ -302,14 +302,3 @@ def _bucket(number: Column) -> Column:
 
 def _buckets_of(rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set("bucket")).first()[0]
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    filled = fill_in(spark, _STATE_CONFIG | local_defaults(spark))
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)

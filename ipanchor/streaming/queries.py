@@ -26,7 +26,7 @@ def stream_network_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lasting`` shows a new anchor on the way, without waiting for the next run.
     """
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "network-profiles")
-    job = jobs.NetworkProfiles(spark, folder, sources["network_dictionary"], sources["sightings"])
+    job = jobs.NetworkProfiles(spark, folder, sources["network_dictionary"])
     return _backfill(job, sources)
 
 

@@ -24,6 +24,7 @@ def deliver(spark, tmp_path):
         if rows:
             frame(spark, rows, job.source).coalesce(1).write.parquet(inbox, "append")
         job.start(read_inbox(spark, inbox, job.source)).awaitTermination()
+        assert not (tmp_path / "progress/state").exists()
         return job.read()
 
     return deliver
@@ -52,7 +53,6 @@ def test_a_report_is_stored_once_however_late_its_copy(spark, tmp_path, deliver)
     deliver(job, [sighting(), sighting(), sighting(400), sighting(latitude=0.0, **odd)])
     copies = [sighting(ptime=2022101800), sighting(latitude=-0.0, **odd)]
     assert deliver(job, [*copies, sighting(-9)]).count() == 4
-    assert not (tmp_path / "progress/state").exists()
 
 
 def test_reports_are_not_repeated_even_if_all_progress_is_lost(spark, tmp_path, deliver):
@@ -68,18 +68,16 @@ def test_a_batch_of_spells_leaves_the_files_of_other_times_alone(spark, tmp_path
     assert len(before & set(deliver(job, [sighting(100)]).inputFiles())) == 1 < len(before)
 
 
-def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, deliver):
+def test_the_session_is_left_as_it_was(spark, tmp_path, deliver):
     before = spark.conf.getAll
     deliver(jobs.DailyActivity(spark, tmp_path), [sighting()])
-    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
     assert spark.conf.getAll == before
 
 
 def test_profiles_survive_a_crash(spark, tmp_path, either_plan, deliver, deliver_and_crash):
     listed = [("LBN", "LBN_Cafe_0", "Cafe", sighting()["bssid"], *at) for at in (HERE, (1.0, 1.0))]
     dictionary = frame(spark, listed, "network_dictionary")
-    typical = frame(spark, [sighting()] * 500, "sightings")
-    job = jobs.NetworkProfiles(spark, tmp_path, dictionary, typical)
+    job = jobs.NetworkProfiles(spark, tmp_path, dictionary)
 
     def summary(profiles):
         return profiles.select("events", "ifas", "lasting")
