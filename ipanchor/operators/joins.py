@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ipanchor.keys import finest_first
@@ -118,7 +118,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _hot_keys(rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None) -> Snapshot:
+def _hot_keys(
+    rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None
+) -> Snapshot:
     """The hashes of the keys whose rows and matches exceed one piece of the work, and by how much.
 
     Fewer keys than there are pieces can do so, which makes the result safe to broadcast: its size
@@ -136,10 +138,14 @@ def _hot_keys(rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None
         .agg(F.sum("n").alias("n"), F.sum("matches").alias("matches"))
         .withColumn("work", F.expr("double(n) * greatest(matches, 1)"))
     )
-    share = F.try_divide("work", loads.select(F.sum("work")).scalar())
-    needed = F.least(F.ceil(share * pieces), F.col("n")).alias("_pieces")
-    seen_twice = loads.where(F.col("n") > _COUNT_ONE_IN)
-    return snapshot(seen_twice.select("_hot_key", needed).where("_pieces > 1"))
+    total = Observation()
+    seen_twice = snapshot(
+        loads.observe(total, F.sum("work").alias("work")).where(F.col("n") > _COUNT_ONE_IN)
+    )
+    needed = F.least(F.ceil(F.col("work") / (total.get["work"] or 1) * pieces), F.col("n"))
+    return seen_twice.view(
+        seen_twice.rows.select("_hot_key", needed.alias("_pieces")).where("_pieces > 1")
+    )
 
 
 def _salted(rows: DataFrame, hot: Snapshot, key: Column) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, is_placed, mean_position
 from ipanchor.functions.names import PLACEHOLDER_BSSIDS
-from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, NAME
-from ipanchor.operators.clustering import cluster_dense_positions, cluster_positions
+from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, NAME, finest_first
+from ipanchor.operators.clustering import SMALL_GROUP, cluster_dense_positions, cluster_positions
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import number_rows
 from ipanchor.operators.snapshots import checkpoint, columnar_checkpoint, snapshot
@@ -31,8 +31,19 @@ def ip_position_clusters(sightings: DataFrame, link_m: float = 1000.0) -> DataFr
         .groupBy(*IP, "cluster")
         .agg(F.count("*").alias("positions"), F.sum("events").alias("events"))
     )
-    totals = places.view(places.rows.groupBy(*IP).agg(F.sum("events").alias("ip_events")))
-    numbered = number_rows(lookup(places.rows, totals, IP), IP, ["cluster"], "cluster_id", start=0)
+    totals = places.rows.groupBy(*IP).agg(
+        F.sum("events").alias("ip_events"), F.count("*").alias("places")
+    )
+    roaming = snapshot(totals.where(F.col("places") > SMALL_GROUP).drop("places"))
+    address = Window.partitionBy(*finest_first(IP))
+    number = F.row_number().over(address.orderBy("cluster")).cast("bigint") - 1
+    numbered = lookup(places.rows, roaming, IP, "left_anti").withColumns(
+        {"ip_events": F.sum("events").over(address), "cluster_id": number}
+    )
+    # Only the few addresses with too many places for one task need a distributed sort.
+    if roaming.count:
+        many = lookup(places.rows, roaming, IP)
+        numbered = numbered.unionByName(number_rows(many, IP, ["cluster"], "cluster_id", start=0))
     return numbered.selectExpr(
         *IP, "cluster_id", *_FIRST_POSITION, "positions", "events", "events / ip_events event_share"
     )

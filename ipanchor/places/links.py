@@ -67,8 +67,8 @@ def similar_network_names(
 def network_families(network_dictionary: DataFrame) -> DataFrame:
     """One row per network, with the ``canonical_id`` of the family that similar names link it to.
 
-    The member with the most access points names the family, and on a tie the smallest id. A family's
-    access points are counted once however many members list them.
+    The member with the most access points names the family, and on a tie the smallest id. A
+    family's access points are counted once however many members list them.
     """
 
     def node(network_id: str) -> Column:
@@ -159,8 +159,8 @@ def _telling_cuts(residents: DataFrame, edits: int) -> DataFrame:
     """Where to cut each group's names, which have one length, so that all pieces tell them apart.
 
     A position weighs minus the log of the chance that two names agree in it. A brand that all have
-    thus weighs nothing and never fills a piece. Groups in which most pairs would still share a piece
-    are left out, since their names are nearly all similar anyway.
+    thus weighs nothing and never fills a piece. Groups in which most pairs would still share a
+    piece are left out, since their names are nearly all similar anyway.
     """
     pieces = range(edits + 1)
     positions = (

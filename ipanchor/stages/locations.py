@@ -17,7 +17,7 @@ from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed
 from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
 from ipanchor.operators.joins import Traffic, lookup
 from ipanchor.operators.proximity import join_within
-from ipanchor.operators.snapshots import Snapshot, columnar_checkpoint, snapshot, split
+from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import SchemaError, union_all
 from ipanchor.stages.sightings import feed_traffic
@@ -54,13 +54,14 @@ def locate_ips(
     sites = snapshot(_with_network_totals(_sites(anchors)))
     names = sites.view(_name_summaries(sites.rows), copies=4)
     nearby = _matches_nearby(observations, sites.view(sites.rows.where(on_earth())), settings)
-    located = _summarise(nearby, _matches_blind(observations, names, traffic), settings)
+    observed = checkpoint(_observed_names(observations))
+    located = _summarise(nearby, _matches_blind(observed, names, traffic), settings)
     located = located.join(addresses.rows, finest_first(IP), "left").select(
         *located.columns, "ifas", "events", "ssids"
     )
     if not settings.list_unobserved:
         return located
-    return union_all([located, _unobserved(names.rows, observations)])
+    return union_all([located, _unobserved(names.rows, observed)])
 
 
 def locate_ips_by_network(
@@ -155,26 +156,31 @@ def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings
     )
 
 
-def _matches_blind(observations: DataFrame, names: Snapshot, traffic: Traffic) -> DataFrame:
-    """One tally for each address and name, under the network that has most of its pairs.
-
-    An unplaced observation matches all anchors of its name, and a placed one the blank anchors.
-    """
+def _observed_names(observations: DataFrame) -> DataFrame:
+    """Count an address's ``unplaced`` and ``placed`` observations of a name, and sum up both."""
 
-    def sums(rows: str) -> Column:
-        each = (f"{t}(IF({rows}, {c}, NULL)) AS {c}_{t}" for c in POSITION for t in ("sum", "count"))
+    def sums(of: str) -> Column:
+        each = (f"{t}(IF({of}, {c}, NULL)) AS {c}_{t}" for c in POSITION for t in ("sum", "count"))
         return F.expr(f"struct({', '.join(each)})")
 
-    observed = (
+    return (
         observations.withColumn("is_placed", is_placed())
         .groupBy(*IP_NAME)
         .agg(
             F.expr("count_if(NOT is_placed) AS unplaced"),
             F.expr("count_if(is_placed) AS placed"),
-            sums("NOT is_placed").alias("u"),
-            sums("is_placed").alias("p"),
+            sums("NOT is_placed").alias("of_unplaced"),
+            sums("is_placed").alias("of_placed"),
         )
     )
+
+
+def _matches_blind(observed: DataFrame, names: Snapshot, traffic: Traffic) -> DataFrame:
+    """One tally for each address and name, under the network that has most of its pairs.
+
+    An unplaced observation matches all anchors of its name, and a placed one the blank anchors.
+    """
+    weighted = "name_total * nvl(of_unplaced.{0}, 0) + name_blank * nvl(of_placed.{0}, 0) AS {0}"
     return (
         lookup(observed, names, NAME, traffic=traffic)
         .where("unplaced > 0 OR name_blank > 0")
@@ -184,7 +190,7 @@ def _matches_blind(observations: DataFrame, names: Snapshot, traffic: Traffic) -
             "placed",
             _best_contender("unplaced * c.total + placed * c.blank"),
             "IF(unplaced > 0, networks, blank_networks) AS networks",
-            *[f"name_total * nvl(u.{s}, 0) + name_blank * nvl(p.{s}, 0) AS {s}" for s in _SUMS],
+            *map(weighted.format, _SUMS),
         )
     )
 
@@ -215,10 +221,10 @@ def _summarise(nearby: DataFrame, blind: DataFrame, settings: Settings) -> DataF
     )
 
 
-def _unobserved(names: DataFrame, observations: DataFrame) -> DataFrame:
+def _unobserved(names: DataFrame, observed: DataFrame) -> DataFrame:
     """One row per country for the names that nobody observed. Each anchor counts as one pair."""
     return (
-        names.join(observations.select(*NAME).distinct(), NAME, "left_anti")
+        names.join(observed.select(*NAME).distinct(), NAME, "left_anti")
         .selectExpr(*COUNTRY, "networks", _best_contender("c.total"))
         .withColumnRenamed("total", "pairs")
         .groupBy(*COUNTRY)
@@ -228,7 +234,8 @@ def _unobserved(names: DataFrame, observations: DataFrame) -> DataFrame:
 
 def _best_contender(pairs: str) -> str:
     """SQL for the columns of the contender ``c`` with most ``pairs``; on a tie, the first."""
-    return f"inline(array(array_min(transform(contenders, c -> struct(-({pairs}), c AS best))).best))"
+    ranked = f"transform(contenders, c -> struct(-({pairs}), c AS best))"
+    return f"inline(array(array_min({ranked}).best))"
 
 
 def _usual_and_all_networks() -> list[Column]:

@@ -58,11 +58,13 @@ def drop_outliers(
     country's rows is not dropped here however many names it has. The rows that stay get both counts
     and their ranks.
     """
-    ranks = _by_side(_partner_ranks(sightings, settings))
+    pairs = _count_pairs(sightings)
+    if settings.exact_counts:
+        pairs = checkpoint(pairs)
+    ranks = _by_side(_partner_ranks(sightings, pairs, settings))
     if all(map(fits_broadcast, ranks.values())):
         return _with_ranks(sightings, ranks).where(_is_ordinary(settings))
     # Judging the distinct pairs first leaves one shuffle of the sightings instead of two.
-    pairs = sightings.select(*IP_NAME).distinct()
     traffic = traffic or feed_traffic(sightings)
     ordinary = _with_ranks(pairs, ranks, traffic).where(_is_ordinary(settings))
     return lookup(sightings, ordinary, IP_NAME, match_nulls=True, traffic=traffic)
@@ -72,7 +74,8 @@ def without_outliers(
     sightings: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
 ) -> DataFrame:
     """The rows of ``drop_outliers`` without the added columns. This joins only the few outliers."""
-    outliers = _partner_ranks(sightings, settings).where(F.col("rank") >= settings.outlier_rank)
+    ranks = _partner_ranks(sightings, _count_pairs(sightings), settings)
+    outliers = ranks.where(F.col("rank") >= settings.outlier_rank)
     kept, traffic = sightings, traffic or feed_traffic(sightings)
     for side, listed in _by_side(outliers).items():
         keys = [*COUNTRY, side]
@@ -126,10 +129,10 @@ def _is_ordinary(settings: Settings) -> Column:
     return F.greatest(*_PARTNER_RANKS) < settings.outlier_rank
 
 
-def _partner_ranks(sightings: DataFrame, settings: Settings) -> DataFrame:
+def _partner_ranks(sightings: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
     """Exact counts need the distinct pairs of address and name. Sketches save that shuffle."""
     if settings.exact_counts:
-        return _rank_pairs(_count_pairs(sightings), settings)
+        return _rank_pairs(pairs, settings)
     return _rank_pairs(sightings.withColumn("events", F.lit(1)), settings)
 
 
