@@ -34,8 +34,8 @@ def merge_located_ips(
 
     ``outcome`` tells what this merge did to an address: 'inserted', 'updated' (``moved_m`` is then
     how far it moved) or 'retained' from an earlier run. A country that already holds this very run,
-    or a later window, is left alone and logged, so a merge can safely be repeated. A run of the same
-    window with other settings, or from other ``sources``, is a correction and is merged.
+    or a later window, is left alone and logged, so a merge can safely be repeated. A run of the
+    same window with other settings, or from other ``sources``, is a correction and is merged.
     """
     rules, countries = stage_rules("final", settings, sources), []
     for country, held in table.tags(settings.countries).items():

@@ -20,9 +20,9 @@ from ipanchor.stages.sightings import in_countries
 def publish(rows: DataFrame, name: str, folder: str | None = None, kind: str = "parquet") -> None:
     """Make the catalog table ``name`` hold exactly these rows and columns.
 
-    They go to a new subfolder of ``folder``, by default of the warehouse, and the name is pointed at
-    it once they are whole. No file is deleted: a replaced table's folder is left to a retention job,
-    and a managed table, whose files the catalog would delete, is refused.
+    They go to a new subfolder of ``folder``, by default of the warehouse, and the name is pointed
+    at it once they are whole. No file is deleted: a replaced table's folder is left to a retention
+    job, and a managed table, whose files the catalog would delete, is refused.
     """
     spark = rows.sparkSession
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -47,7 +47,7 @@ def publish_run(
     the stored stages 1 and 6.1, and the run itself stays as it is.
     """
     if mixed := store.mixed_countries(countries):
-        raise FileNotFoundError(f"the last run of {', '.join(mixed)} is unfinished; resume it first")
+        raise FileNotFoundError(f"the last run of {', '.join(mixed)} is unfinished")
     detailed = {"final"} & set(labels) if per_network else set()
     store.require([label for label in labels if label not in detailed], countries)
     stages = {label: store.only(countries)[label] for label in labels if label not in detailed}

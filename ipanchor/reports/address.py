@@ -22,9 +22,9 @@ def inspect_address(
 ) -> DataFrame:
     """Store the address's rows of stage 1, and return one row per name that it reported.
 
-    ``events`` and the ``located_`` counts describe the run's window, the ``recent_`` counts the time
-    since, and ``networks`` the dictionary's entries of the name. A missing count is 0. The country
-    and the address are filtered in the scan.
+    ``events`` and the ``located_`` counts describe the run's window, the ``recent_`` counts the
+    time since, and ``networks`` the dictionary's entries of the name. A missing count is 0. The
+    country and the address are filtered in the scan.
     """
     own = sources["sightings"].where(F.col("ip") == ip)
     extract = extract_table(sources, folder, country, ip)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from ipanchor.session import is_local
+from ipanchor.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,17 +16,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    Only a session that runs on one machine may leave the setting out and get a temporary folder.
+    Only a session that runs on one machine may leave the setting out and get a temporary folder,
+    which goes when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ipanchor-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = f"file:{tempfile.mkdtemp(prefix='ipanchor-')}"
+    Folder(spark, folder).delete_on_exit()
+    return folder

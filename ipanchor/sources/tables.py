@@ -114,5 +114,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _describe_files(spark: SparkSession, uris: list[str]) -> str:
     """A hash of the files' paths, sizes and times. Their content is not read."""
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    listing = spark.read.format("binaryFile").load(literal_paths).coalesce(1)
-    return str(listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0])
+    listing = spark.read.format("binaryFile").load(literal_paths)
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

@@ -26,7 +26,7 @@ def entries(spark):
 
 
 def test_a_word_is_credited_alone_only_where_no_other_catches_the_name(spark):
-    seen = [("iPhone", "a"), ("iPhone", "a"), ("Family iPhone", "b"), ("iphone", "c"), ("Family", None)]
+    seen = [("iPhone", "a")] * 2 + [("Family iPhone", "b"), ("iphone", "c"), ("Family", None)]
     rows = frame(spark, [sighting(ssid=name, ip=ip) for name, ip in seen], "sightings")
     blocklist = {"hotspot": ["iPhone", "vivo"], "home": ["Family"]}
     assert_same_rows(

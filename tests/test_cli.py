@@ -91,7 +91,7 @@ def test_a_report_goes_by_the_settings_of_each_countrys_run(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), others)
 
 
-def test_a_stored_run_can_be_published_and_turned_by_network(spark, command, finished_run, tmp_path):
+def test_a_run_can_be_published_and_turned_by_network(spark, command, finished_run, tmp_path):
     scope = ["--stages", shutil.copytree(finished_run, tmp_path / "stages"), "--countries", "TUR"]
     command("publish", *scope)
     assert "accuracy" in spark.table("located_ips_tur").columns

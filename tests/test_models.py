@@ -104,10 +104,11 @@ def test_only_new_and_harmless_words_are_suggested(spark):
 
 
 def test_every_qualifying_word_is_suggested_whatever_its_length(spark):
-    words = [f"Go{first}{second}" for first in "abcdefghij" for second in "klmnopqr"] + ["Long" * 10]
+    words = [f"Go{a}{b}" for a in "abcdefghij" for b in "klmnopqr"] + ["Long" * 10]
     rows = [(f"{word} {n}", True, 1) for word in [*words, "Wide" * 10] for n in range(2)]
     rows += [(f"Hotel{'Wide' * 10}", False, 1), ("Long" * 9, False, 1)]
-    found = suggest_blocklist_words(frame(spark, rows, "ssid string, travels boolean, events bigint"))
+    access_points = frame(spark, rows, "ssid string, travels boolean, events bigint")
+    found = suggest_blocklist_words(access_points)
     assert sorted(found.select("place", "word").collect()) == list(enumerate(sorted(words), 1))
 
 

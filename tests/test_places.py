@@ -91,7 +91,8 @@ def test_a_single_place_is_one_chain_of_at_most_ten_networks(spark):
         for ip, each in metres.items()
         for n, m in enumerate(each)
     ]
-    assert_same_rows(single_place_ips(stage_rows(spark, rows)), [("LBN", "chain", 3, 3, *north(190))])
+    found = single_place_ips(stage_rows(spark, rows))
+    assert_same_rows(found, [("LBN", "chain", 3, 3, *north(190))])
 
 
 def test_a_rebuilt_network_is_the_measured_access_points_of_a_name_at_one_place(spark):

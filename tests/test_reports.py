@@ -57,7 +57,7 @@ def bids(spark):
 
 
 def test_the_funnel_counts_the_null_address_and_lists_empty_countries(stages):
-    found = funnel.stage_funnel(stages, ["LBN", "TUR"]).select("country_code", "stage", "ips", "ratio")
+    found = funnel.stage_funnel(stages, ["LBN", "TUR"])
     labels = "1 2 3 3.1 4 4.1 5 6 6.1".split()
     ratios = [None, 0.75, 1.0, 2 / 3, 1.0, 0.5, 1.0, 1.0, 1.0]
     expected = [("LBN", *row) for row in zip(labels, [4, 3, 3, 2, 2, 1, 1, 1, 1], ratios)]
@@ -147,8 +147,9 @@ def test_unlocated_addresses_are_placed_by_traffic_and_then_by_address(stages, b
 
 
 def test_a_shared_network_needs_four_addresses(spark):
-    lists = [("d", 1, "x y z"), ("b", 2, "x y z"), ("c", 3, "x y z"), ("a", 4, "x y"), ("e", 9, "y")]
-    rows = [("LBN", ip, events, ids.split()) for ip, events, ids in [*lists, (None, None, "z")]]
+    lists = [("d", 1, "x y z"), ("b", 2, "x y z"), ("c", 3, "x y z"), ("a", 4, "x y")]
+    lists += [("e", 9, "y"), (None, None, "z")]
+    rows = [("LBN", ip, events, ids.split()) for ip, events, ids in lists]
     schema = "country_code string, ip string, events long, networks array<string>"
     assert_same_rows(
         located.shared_networks(spark.createDataFrame(rows, schema)),
@@ -160,8 +161,9 @@ def test_a_network_search_places_each_stage_by_devices(spark):
     ids = {"a": ("LBN_Q_1", 2), "b": ("LBNxQ_2", 5), "c": ("LBN_q_1", 9), None: ("LBN_Q_3", None)}
     rows = [sighting(ip=ip, network_id=network, ifas=ifas) for ip, (network, ifas) in ids.items()]
     stages = {"6.1": stage_rows(spark, rows[:1]), "final": stage_rows(spark, rows)}
+    found = located.search_by_network_pattern(stages, ["LBN_Q_%", "%Q_1"])
     assert_same_rows(
-        located.search_by_network_pattern(stages, ["LBN_Q_%", "%Q_1"]).select("stage", "ip", "place"),
+        found.select("stage", "ip", "place"),
         [("6.1", "a", 1), ("final", "b", 1), ("final", "a", 2), ("final", None, 3)],
     )
 
@@ -170,7 +172,7 @@ def test_a_name_search_comes_with_most_devices_first(spark, either_plan):
     anchors = [("c", "Cafe", 2), ("a", "My Cafe", 2), ("d", "Cafe 2", 7), ("b", "cafe", 9)]
     rows = [sighting(network_id=network, ssid=name, ifas=ifas) for network, name, ifas in anchors]
     found = located.search_by_name_pattern(stage_rows(spark, rows), ["%Cafe%"])
-    assert [(row.network_id, row.place) for row in found.collect()] == [("d", 1), ("a", 2), ("c", 3)]
+    assert [(r.network_id, r.place) for r in found.collect()] == [("d", 1), ("a", 2), ("c", 3)]
 
 
 def test_ranks_ignore_millimetres_and_put_nulls_last(spark):
@@ -201,9 +203,8 @@ def measured(spark):
 def test_sightings_move_to_the_mean_of_their_access_point(spark, measured):
     rows = [sighting(bssid=bssid) for bssid in ("one", "one", "two", "abroad", "ONE")]
     found = profiles.locate_by_bssid(frame(spark, rows, "sightings"), measured)
-    assert_same_rows(
-        found.select("bssid", "latitude", "longitude"), [("one", 2.0, 10.0)] * 2 + [("two", 0.0, 0.0)]
-    )
+    expected = [("one", 2.0, 10.0)] * 2 + [("two", 0.0, 0.0)]
+    assert_same_rows(found.select("bssid", "latitude", "longitude"), expected)
 
 
 def test_the_located_profile_counts_positions_of_access_points(spark, measured):

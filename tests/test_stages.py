@@ -265,8 +265,9 @@ def test_the_detailed_last_step_counts_pairs_of_anchor_rows_and_distinct_observa
     rows = [sighting(ip="one", at=north(metres)) for metres in (100, 100, 499, 501)]
     rows += [sighting(ip=None, at=(0.0, 0.0)), sighting(at=(None, None))]
     found = locations.locate_ips_by_network(frame(spark, anchors, LASTING), raw(spark, rows))
+    metres = ["round(min_distance)", "round(max_distance)"]
     assert_same_rows(
-        found.selectExpr("ip", "network_id", "round(min_distance)", "round(max_distance)", "events"),
+        found.selectExpr("ip", "network_id", *metres, "events"),
         [("one", "a", 100.0, 499.0, 4), (None, "zero", 0.0, 0.0, 1)],
     )
 
