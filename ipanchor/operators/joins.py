@@ -7,14 +7,14 @@ sightings. A plain shuffle join would send that third to a single task.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ipanchor.keys import finest_first
-from ipanchor.operators.snapshots import Snapshot, columnar_checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot
 
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -47,7 +47,7 @@ class Traffic:
         return F.xxhash64(F.lit(number), *self._key_sets[number])
 
     @cached_property
-    def hot_keys(self) -> Snapshot:
+    def hot_keys(self) -> dict[int, int]:
         """Those hashes that are hot, with the number of pieces to cut each into."""
         return _hot_keys(self.rows, [self.key_within(keys) for keys in self._key_sets])
 
@@ -68,8 +68,8 @@ def lookup(
     of each hot key are spread over many tasks, and the table's rows for that key go to all of them.
 
     Hot keys are found by a look at ``traffic``, which defaults to ``rows``. Pass another frame with
-    a similar spread of keys when ``rows`` is a stream or is costly to compute twice, or a
-    ``Traffic`` that several joins share. It steers the balance of the work, never the result.
+    a similar spread of keys when ``rows`` is costly to compute twice, or a ``Traffic`` that several
+    joins share. It steers the balance of the work, never the result.
 
     Returns the columns of ``rows``, then the other columns of ``table``.
     """
@@ -89,7 +89,7 @@ def lookup(
         key = F.xxhash64(*keys)
         hot = _hot_keys(rows if traffic is None else traffic, [key], table.rows)
     entries = table.rows
-    if hot.count:
+    if hot:
         rows, entries = _salted(rows, hot, key), _copied(entries, hot, key)
         keys = [*keys, "_salt"]
     if table.size_bytes <= _HASH_TABLE_BYTES:
@@ -120,11 +120,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _hot_keys(
     rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None
-) -> Snapshot:
+) -> dict[int, int]:
     """The hashes of the keys whose rows and matches exceed one piece of the work, and by how much.
 
-    Fewer keys than there are pieces can do so, which makes the result safe to broadcast: its size
-    follows the number of shuffle partitions, not the data.
+    Fewer keys than there are pieces can do so, which makes the result safe to fetch and to write
+    into a plan: its size follows the number of shuffle partitions, not the data.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = _PIECES_PER_TASK * tasks * len(hashes)
@@ -139,16 +139,14 @@ def _hot_keys(
         .withColumn("work", F.expr("double(n) * greatest(matches, 1)"))
     )
     total = Observation()
-    seen_twice = snapshot(
-        loads.observe(total, F.sum("work").alias("work")).where(F.col("n") > _COUNT_ONE_IN)
-    )
-    needed = F.least(F.ceil(F.col("work") / (total.get["work"] or 1) * pieces), F.col("n"))
-    return seen_twice.view(
-        seen_twice.rows.select("_hot_key", needed.alias("_pieces")).where("_pieces > 1")
-    )
+    measured = loads.observe(total, F.sum("work").alias("work"))
+    seen_twice = checkpoint(measured.where(F.col("n") > _COUNT_ONE_IN))
+    needed = F.least(F.col("work") / (total.get["work"] or 1) * pieces, F.col("n"))
+    hot = seen_twice.where(needed > 1).select("_hot_key", F.ceil(F.log2(needed))).collect()
+    return {hashed: 2**doublings for hashed, doublings in hot}
 
 
-def _salted(rows: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
+def _salted(rows: DataFrame, hot: dict[int, int], key: Column) -> DataFrame:
     """Give each row the ``_salt`` of one piece of its key.
 
     A retried task must salt its rows as before, so the salt cannot be random. The partition id
@@ -158,15 +156,19 @@ def _salted(rows: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
     return _with_pieces(rows, hot, key).select(*rows.columns, salt.alias("_salt"))
 
 
-def _copied(table: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
+def _copied(table: DataFrame, hot: dict[int, int], key: Column) -> DataFrame:
     """Repeat each row with the ``_salt`` of every piece of its key."""
     every_salt = F.explode(F.expr("sequence(0L, _pieces - 1)"))
     return _with_pieces(table, hot, key).select(*table.columns, every_salt.alias("_salt"))
 
 
-def _with_pieces(side: DataFrame, hot: Snapshot, key: Column) -> DataFrame:
-    found = side.join(F.broadcast(hot.rows), key == F.col("_hot_key"), "left")
-    return found.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+def _with_pieces(side: DataFrame, hot: dict[int, int], key: Column) -> DataFrame:
+    def among(hashes: Iterable[int]) -> str:
+        return f"_hot_key IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
+
+    cases = [f"WHEN {among(h for h in hot if hot[h] == n)} THEN {n}L" for n in set(hot.values())]
+    pieces = F.expr(f"CASE WHEN NOT {among(hot)} THEN 1L {' '.join(cases)} END")
+    return side.withColumn("_hot_key", key).withColumn("_pieces", pieces)
 
 
 def _join(

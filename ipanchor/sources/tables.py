@@ -29,6 +29,8 @@ SCHEMAS = {
     "ip_labels": "ip string, is_fixed boolean, holdout boolean",
 }
 
+_FILES_PER_TASK = 10_000
+
 
 class SchemaError(ValueError):
     """An input table lacks a column or holds it with another type."""
@@ -115,5 +117,5 @@ def _describe_files(spark: SparkSession, uris: list[str]) -> str:
     """A hash of the files' paths, sizes and times. Their content is not read."""
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
     listing = spark.read.format("binaryFile").load(literal_paths)
-    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
+    listing = listing.coalesce(1 + len(uris) // _FILES_PER_TASK)
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
