@@ -47,9 +47,9 @@ _REPLY = np.dtype([("tag", "<u4"), ("home", "<i8")])
 class Windows:
     """What is compared: ``length`` consecutive ``units``, anchored by a gram of ``anchor`` units.
 
-    With a ``tile``, excerpts are also cut so that each has one *home*: the tile of so many units in
-    which its anchors were first stored. Equal windows then share a home, and a copied passage stays
-    in a few long excerpts because it has few homes.
+    With a ``tile``, an excerpt has at most so many windows, and one *home*: the tile in which its
+    anchors were first stored. Equal windows then share a home, and a copied passage stays in a few
+    long excerpts because it has few homes.
     """
 
     units: type[Bytes]
@@ -236,7 +236,14 @@ def _cut_excerpts(windows: Windows, buckets: int, pack: pa.Table, homes: pa.Tabl
     home = replies["home"][reply.drop_null().to_numpy()] * bool(windows.tile)
 
     heads, counts = arrays.runs(text[shared], shared - np.arange(len(shared)), home)
-    start, end = first[shared[heads]], last[shared[heads + counts - 1]] + windows.length
+    start, final = first[shared[heads]], last[shared[heads + counts - 1]]
+    if windows.tile:
+        # Text that repeats itself can stay at one home for any length.
+        pieces = 1 + (final - start) // windows.tile
+        heads, start, final = (np.repeat(each, pieces) for each in (heads, start, final))
+        start += windows.tile * arrays.ranges(np.zeros_like(pieces), pieces)
+        final = np.minimum(final, start + windows.tile - 1)
+    end = final + windows.length
     data, (low, high) = units.data.tobytes(), units.byte_range(start, end)
     texts = [data[at:stop] for at, stop in zip(low.tolist(), high.tolist())]
     return pa.table(

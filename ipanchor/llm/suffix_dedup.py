@@ -23,10 +23,12 @@ from ipanchor.operators.joins import lookup
 from ipanchor.operators.snapshots import snapshot
 
 MIN_BYTES = 50
-SHARD_BYTES = 512 * 1024
+SHARD_BYTES = 96 * 1024
 
 _TILE_BYTES, _FINE_TILE_BYTES = 512, 64
-_SORT_BYTES = 256 * 1024
+# With whole windows as anchors, a pack has about this many times more of them.
+_FINE_DENSITY = 10
+_SORT_BYTES = 512 * 1024
 
 
 def remove_repeated_bytes(
@@ -54,7 +56,7 @@ def _remove(docs: DataFrame, windows: Windows, shard_bytes: int, pack_bytes: int
 
     Many near copies, or a common anchor, can crowd a home. Its excerpts are then treated as a corpus
     of their own, with the whole window as the anchor. A home of that second kind can only hold
-    substrings of one short tile, so its size is bounded whatever the corpus is.
+    short runs of the windows of one short tile, so its size is bounded whatever the corpus is.
     """
     corpus = PackedCorpus(docs, windows, pack_bytes)
     excerpts = corpus.excerpts()
@@ -66,7 +68,7 @@ def _remove(docs: DataFrame, windows: Windows, shard_bytes: int, pack_bytes: int
         if crowded.count:
             rest = _judge_shards(lookup(distinct, crowded, ["home"], "left_anti"), windows.length)
             crowd = lookup(distinct, crowded, ["home"], "left_semi")
-            judged = _remove(crowd, fine, shard_bytes, pack_bytes)
+            judged = _remove(crowd, fine, shard_bytes, pack_bytes // _FINE_DENSITY)
             verdicts = rest.union(judged.select("row.digest", "row.doc_id", "removed"))
             return corpus.without_repeats(excerpts, verdicts)
     return corpus.without_repeats(excerpts, _judge_shards(distinct, windows.length))
@@ -80,7 +82,14 @@ def _judge_shards(excerpts: DataFrame, length: int) -> DataFrame:
 
 def _judge_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shards in _whole_shards(batches):
-        yield shards.select(["digest", "doc_id"]).append_column("removed", _repeats(shards, length))
+        # Once copies are collapsed, many shards hold one document and so have nothing to compare.
+        heads, sizes = arrays.runs(shards["home"].to_numpy())
+        ids = shards["doc_id"].to_numpy()
+        mixed = np.repeat(np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads), sizes)
+        alone, compared = shards.filter(~mixed), shards.filter(mixed)
+        spans = _repeats(compared, length)
+        for rows, removed in ((compared, spans), (alone, pa.nulls(len(alone), spans.type))):
+            yield rows.select(["digest", "doc_id"]).append_column("removed", removed)
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
