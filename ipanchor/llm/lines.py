@@ -33,7 +33,8 @@ def remove_repeated_lines(
     positions = stored(_winnow(docs.where(F.col("doc_id").isNotNull()), min_lines, gram_lines))
     doomed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("top", "bottom")))))
     cuts = _later_runs(positions, min_lines).groupBy("document").agg(doomed.alias("removed"))
-    rows = lookup(docs.select(document_key(), F.struct("*").alias("row")), cuts, ["document"], "left")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    rows = lookup(keyed, cuts, ["document"], "left")
 
     text, removed = F.col("row.text"), F.col("removed")
     lines = F.split(text, "\n")
@@ -66,12 +67,13 @@ def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         ),
     )
     filled = F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    gram = f"xxhash64(slice(lines, at, {gram_lines}).hash)"
+    # Lines are picked one by one, since every call of slice would copy the whole array.
+    gram = f"xxhash64({', '.join(f'lines[at + {n}].hash' for n in range(gram_lines))})"
     window = f"transform(sequence(top, top + {width - 1}), at -> struct({gram} AS fingerprint, at))"
-    tops = f"sequence(1, size(lines) - {min_lines - 1})"
+    tops = f"sequence(0, size(lines) - {min_lines})"
     minima = f"array_distinct(transform({tops}, top -> array_min({window}).at))"
-    before = f"(least(at, {width}) - 1)"
-    around = f"slice(lines, at - {before}, {before} + {min_lines})"
+    reach = f"sequence(greatest(at - {width - 1}, 0), least(at + {min_lines}, size(lines)) - 1)"
+    around = f"transform({reach}, n -> lines[n])"
     picks = f"transform({minima}, at -> struct({gram} AS fingerprint, {around} AS around))"
     return (
         # A generator keeps the filter from being pushed below the hashing and repeating it.
