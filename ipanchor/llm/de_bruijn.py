@@ -14,7 +14,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.llm import arrays
@@ -54,7 +54,8 @@ def remove_repeated_passages(
     )
     repeated = holders.where("first_id < last_id").drop("last_id")
     later = lookup(passages, repeated, ["unitig"]).where("doc_id > first_id")
-    spans = later.groupBy("walk").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passes")
+    spans = later.groupBy("walk").agg(in_order).select("walk", _joined("passes").alias("removed"))
     found = corpus.without_repeats(excerpts, walks.join(spans, "walk", "left"))
     return unnest(found, n_words="n_units", removed="removed", kept=F.col("kept").cast("string"))
 
@@ -81,6 +82,13 @@ def unitig_passages(walks: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _joined(spans: str) -> Column:
+    """Join those of some ordered spans that overlap. None of them may lie inside another."""
+    starts = f"filter({spans}, (s, i) -> (s.start <= get({spans}, i - 1).end) IS NOT TRUE).start"
+    ends = f"filter({spans}, (s, i) -> (s.end >= get({spans}, i + 1).start) IS NOT TRUE).end"
+    return F.expr(f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end))")
+
+
 def _visits(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of each walk, with a hash of the edges by which the walk arrives and leaves."""
     for batch in batches:
