@@ -77,6 +77,7 @@ def fit_toxicity(
     trained = sorted(
         _sample(docs, known, sample_texts, sample_bytes)
         .withColumn("fold", folds)
+        .repartitionById(_FOLDS + 1, "fold")
         .groupBy("fold")
         .applyInArrow(
             _train_fold,
