@@ -2,8 +2,8 @@
 
 Every k consecutive words are an *edge* from the *node* of their first k - 1 words to that of their
 last k - 1, so a text is a *walk* through the graph. A *junction* is a node where the graph branches
-or where a walk starts or ends. The path between two junctions, a *unitig*, is walked whole or not at
-all, and so can be judged once instead of edge by edge (compare Minkin et al., "TwoPaCo", 2017).
+or where a walk starts or ends. The path between two junctions, a *unitig*, is walked whole or not
+at all, and so can be judged once instead of edge by edge (compare Minkin et al., "TwoPaCo", 2017).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ipanchor.llm import arrays
 from ipanchor.llm.arrays import Words
@@ -35,9 +36,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word under a run of ``min_words`` that a document with a smaller id also has.
 
-    Words are the runs between ASCII white space and are compared exactly; the spacing is not. Returns
-    every row with its columns, ``n_words``, the maximal ``removed`` spans in words (from 0, end
-    exclusive), and the ``kept`` text, spaced as it was. Runs are judged on the input.
+    Words are the runs between ASCII white space and are compared exactly; the spacing is not.
+    Returns every row with its columns, ``n_words``, the maximal ``removed`` spans in words (from 0,
+    end exclusive), and the ``kept`` text, spaced as it was. Runs are judged on the input.
 
     A null text is empty. Rows with the same id do not count against each other, and rows with a
     null id are compared with nothing. ``pack_bytes`` shapes the work, never the result.
@@ -78,7 +79,7 @@ def unitig_passages(walks: DataFrame, k: int) -> DataFrame:
     return (
         walks.join(cuts, "walk", "left")
         .select("walk", "doc_id", "text", "cuts")
-        .mapInArrow(partial(_compact, k), "walk long, doc_id long, start long, end long, unitig binary")
+        .mapInArrow(partial(_compact, k), from_arrow_schema(_PASSAGE))
     )
 
 

@@ -6,7 +6,9 @@ These are for reading and for testing on small data, not for running at scale.
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 SUBSTRING_DEDUP = f"""
-WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS n, doc_id, {_WORDS} AS words FROM documents),
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, doc_id, {_WORDS} AS words FROM documents
+),
 places AS (SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
     SELECT n, doc_id, unnest(range(1, len(words) - 48)) AS start,
@@ -45,7 +47,8 @@ covered AS (
 judged AS (
     SELECT doc_id, len(words) AS n_words,
         coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
-        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(places, 0) AS n_repeat_words,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(places, 0) AS n_repeat_words,
         n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
         base_failed OR n_symbols > 1e-1 * n_words OR n_dup_lines > 3e-1 * len(lines) AS rule_failed,
         host

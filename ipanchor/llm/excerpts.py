@@ -1,12 +1,14 @@
 """Find the excerpts of a corpus that may repeat, and cut the repeats out once they are known.
 
 Most text occurs once, and exact substring methods are too costly to spend on it. Every window of a
-text has an *anchor*, the least hash of the shorter grams inside it. Equal windows have equal anchors,
-so a window whose anchor is in no other document cannot repeat and is left out. The remaining windows
-form *excerpts*. Anchors only choose what is compared: a collision adds work, never a match.
-
-Documents are stored once, in compressed *packs* of a few megabytes. Everything that is learned about
-a text finds its way back by pack and position, so ids may be null or repeated and no key is hot.
+text has an *anchor*, the least hash of the shorter grams inside it. Equal windows have equal
+anchors, so a window whose anchor is in no other document cannot repeat and is left out. The
+remaining windows form *excerpts*. Anchors only choose what is compared: a collision adds work,
+never a match.
+
+Documents are stored once, in compressed *packs* of a few megabytes. Everything that is learned
+about a text finds its way back by pack and position, so ids may be null or repeated and no key is
+hot.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from ipanchor.operators.snapshots import checkpoint
 SPANS = "array<struct<start: long, end: long>>"
 PACK_BYTES = 2 * 1024**2
 
+_EXCERPT = "doc_id long, text binary, digest binary, home long, pack long, start long, end long"
 _PACK_ROWS = 20_000
 _ANCHORS_PER_BUCKET = 500_000
 _WINDOWS_PER_STEP = 2**15
@@ -66,8 +69,8 @@ class PackedCorpus:
     """Documents with ``doc_id`` and a string or binary ``text``, stored in packs."""
 
     def __init__(self, docs: DataFrame, windows: Windows, pack_bytes: int = PACK_BYTES):
-        rows, size = docs.select(F.struct("*").alias("row")), Observation()
-        packs = small_batches(rows).mapInArrow(partial(_pack, pack_bytes), "rows binary, bytes long")
+        rows, size = small_batches(docs.select(F.struct("*").alias("row"))), Observation()
+        packs = rows.mapInArrow(partial(_pack, pack_bytes), "rows binary, bytes long")
         measured = packs.observe(size, F.sum("bytes").alias("bytes"))
         self._packs = checkpoint(measured.selectExpr("monotonically_increasing_id() pack", "rows"))
         self._windows, self._row, self._bytes = windows, rows.schema[0], size.get["bytes"] or 0
@@ -91,8 +94,7 @@ class PackedCorpus:
         cut = self._packs.groupBy("pack").cogroup(replies.groupBy("pack"))
         return stored(
             cut.applyInArrow(
-                lambda pack, homes: _cut_excerpts(windows, buckets, pack, homes),
-                "doc_id long, text binary, digest binary, home long, pack long, start long, end long",
+                lambda pack, homes: _cut_excerpts(windows, buckets, pack, homes), _EXCERPT
             )
         )
 
@@ -153,7 +155,7 @@ def _unpack(rows: pa.Scalar) -> pa.StructArray:
 def _anchor_runs(
     windows: Windows, buckets: int, rows: pa.StructArray, units: Bytes
 ) -> tuple[np.ndarray, ...]:
-    """The runs of windows with one anchor: its bucket and tag, the text, the first and last start."""
+    """Each run of windows with one anchor: its bucket and tag, text, first and last start."""
     values, bounds = units.values(), units.bounds
     is_edge = np.zeros(len(values) + 1, bool)
     is_edge[bounds] = is_edge[np.maximum(bounds[1:] - windows.length + 1, bounds[:-1])] = True

@@ -21,6 +21,8 @@ _K_MEANS_STEPS = 15
 # Texts are compared with those of about as many distinct n-grams, in this many bands per doubling.
 _BANDS_PER_DOUBLING = 2
 _BAND_TEXTS = 5
+# A text with no more distinct n-grams is rejected only if it shares none with any language.
+_FEW_GRAMS = 64
 
 
 @dataclass(frozen=True)
@@ -62,15 +64,18 @@ class LanguageModel:
         language, score, band = self.nearest(texts)
         rejected = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         for name in self.usual.keys() & set(language):
-            bands, cosines = self.usual[name]
-            # Below the shortest band seen, the cosine falls with the root of the number of grams.
-            decay = 2 ** (np.minimum(band - bands[0], 0) / _BANDS_PER_DOUBLING / 2)
-            # A few grams say little, so the limit fades out for the very shortest texts.
-            trust = 1 - np.minimum(1, 8 * 2 ** (-band / _BANDS_PER_DOUBLING / 2))
-            limit = self.settings.min_relative_cosine * np.interp(band, bands, cosines) * decay
-            rejected |= (language == name) & (score <= limit * trust)
+            rejected |= (language == name) & (score <= self._least_cosine(name, band))
         return language, score, rejected
 
+    def _least_cosine(self, language: str, band: np.ndarray) -> np.ndarray:
+        """A share of the usual cosine, less a margin for chance that shrinks with the text."""
+        bands, cosines = self.usual[language]
+        grams, fewest_seen = (2 ** (each / _BANDS_PER_DOUBLING) for each in (band, bands[0]))
+        # Below the shortest band seen, the cosine falls with the root of the number of grams.
+        usual = np.interp(band, bands, cosines) * np.sqrt(np.minimum(1, grams / fewest_seen))
+        margin = np.sqrt(np.minimum(1, _FEW_GRAMS / grams))
+        return self.settings.min_relative_cosine * usual * (1 - margin)
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score``, and whether the text is ``rejected``.

@@ -9,7 +9,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ipanchor.llm import arrays
 from ipanchor.llm.arrays import Terms, unit_rows
@@ -77,9 +76,9 @@ class LatentSpace:
 def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings()) -> LatentSpace:
     """Learn term vectors from the ``text`` of ``docs``; terms that keep company point alike.
 
-    A term's direction is its row of the right singular vectors of the TF-IDF passage matrix. Left at
-    their own length, the rows of rare terms would vanish, though those identify a passage best. So
-    they are rescaled, and whitened so that broad traits such as the language do not make all
+    A term's direction is its row of the right singular vectors of the TF-IDF passage matrix. Left
+    at their own length, the rows of rare terms would vanish, though those identify a passage best.
+    So they are rescaled, and whitened so that broad traits such as the language do not make all
     passages alike. A term that the sample lacks gets a random direction.
     """
 
@@ -105,10 +104,11 @@ def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings(
 def randomised_svd(
     passages: DataFrame, idf: np.ndarray, random: np.ndarray, rank: int, power_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading right singular vectors and singular values of the TF-IDF matrix A of ``passages``.
+    """The leading right singular vectors and values of the TF-IDF matrix A of ``passages``.
 
-    A stays on the executors. Each pass multiplies a thin basis by A and then by its transpose there,
-    and only the sum comes back, which is as large as the basis however many passages there are.
+    A stays on the executors. Each pass multiplies a thin basis by A and then by its transpose
+    there, and only the sum comes back, which is as large as the basis however many passages there
+    are.
     """
     gram = partial(_gram_product, len(idf))
     sketch = _total_product(passages, idf, random, gram, len(idf))
@@ -198,7 +198,8 @@ def _blocks(settings: LatentSettings, terms: Terms, hashes: np.ndarray) -> tuple
     """Each block's first word, the end of its text, and its row of terms."""
     counts = -(-np.diff(terms.bounds) // settings.block_words)
     places = arrays.ranges(np.zeros_like(counts), counts) * settings.block_words
-    starts, stops = np.repeat(terms.bounds[:-1], counts) + places, np.repeat(terms.bounds[1:], counts)
+    starts = np.repeat(terms.bounds[:-1], counts) + places
+    stops = np.repeat(terms.bounds[1:], counts)
     return starts, stops, _term_rows(settings, hashes, starts, stops, settings.block_words)
 
 

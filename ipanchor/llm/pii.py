@@ -53,9 +53,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``pii``, the ``Span`` of every identifier, ordered as in ``KINDS`` and then by start.
 
     Plain identifiers are the leftmost non-overlapping matches of each kind that pass its check:
-    address parts up to 255, 16 to 19 card digits with a Luhn sum, 8 to 15 phone digits after a plus.
-    Spans found only after undoing look-alike characters, spelled digits or "at" and "dot" are added
-    as ``disguised``. They never displace a plain span, so spans may overlap.
+    address parts up to 255, 16 to 19 card digits with a Luhn sum, 8 to 15 phone digits after a
+    plus. Spans found only after undoing look-alike characters, spelled digits or "at" and "dot" are
+    added as ``disguised``. They never displace a plain span, so spans may overlap.
 
     A null or empty text has no spans. Rows are searched whole and one by one, so ids and repeats
     do not matter.
@@ -101,7 +101,7 @@ def find_spans(texts: pa.Array) -> list[list[Span]]:
 
 @dataclass(frozen=True)
 class Alignment:
-    """A transducer's edits in order, each as (output start, output end, source start, source end)."""
+    """A transducer's edits in order, as start and end in the output and then in the source."""
 
     edits: list[tuple[int, int, int, int]]
 
@@ -124,15 +124,14 @@ class Transducer:
     pattern: re.Pattern
     rewrite: Callable[[str], str]
     cue: str
-    # If set, only what lies inside a match of this pattern is rewritten.
-    within: re.Pattern | None = None
+    # Only what lies inside a match of this pattern is rewritten.
+    within: re.Pattern = re.compile(".+", re.DOTALL)
 
     def apply(self, text: str) -> tuple[str, Alignment]:
         """The output for ``text``, and the way back."""
-        regions = [m.span() for m in self.within.finditer(text)] if self.within else [(0, len(text))]
         pieces, edits, read, written = [], [], 0, 0
-        for region in regions:
-            for match in self.pattern.finditer(text, *region):
+        for region in self.within.finditer(text):
+            for match in self.pattern.finditer(text, *region.span()):
                 output = self.rewrite(match[0])
                 if output != match[0]:
                     pieces += [text[read : match.start()], output]

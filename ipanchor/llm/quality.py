@@ -136,7 +136,7 @@ def _count_repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(under))
 
     def repeated(texts: Column) -> Column:
-        placed = F.transform(texts, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
+        placed = F.transform(texts, lambda run, i: F.struct(run.alias("window"), i.alias("start")))
         any_twins = F.size(F.array_distinct(texts)) < count
         return F.when(any_twins, _let(F.sort_array(placed), covered)).otherwise(0)
 

@@ -106,7 +106,8 @@ def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("member").alias("member")))
     components = connected_components(snapshot(close_pairs(distinct, max_distance)))
     labels = components.select("node AS fingerprint", "component")
-    linked, alone = split(lookup(distinct, labels, ["fingerprint"], "left"), "component IS NOT NULL")
+    labelled = lookup(distinct, labels, ["fingerprint"], "left")
+    linked, alone = split(labelled, "component IS NOT NULL")
     leaders = linked.view(linked.rows.groupBy("component").agg(F.min("member").alias("leader")))
     led = lookup(linked.rows, leaders, ["component"]).select("fingerprint", "leader")
     return led.union(alone.rows.select("fingerprint", "member"))

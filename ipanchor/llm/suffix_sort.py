@@ -1,12 +1,12 @@
 """Suffix arrays by grouping on Lyndon prefixes (Baier, "Linear-time suffix sorting", 2016).
 
-The *context* of a suffix is its longest prefix that is a Lyndon word; it ends where the next smaller
-suffix starts. The first phase sorts the suffixes into groups of equal context, and the second puts
-each group in order. Nothing is renamed or sorted recursively, and a suffix changes its group once
-for each time that it is some other's previous smaller suffix: at most n moves in all.
+The *context* of a suffix is its longest prefix that is a Lyndon word; it ends where the next
+smaller suffix starts. The first phase sorts the suffixes into groups of equal context, and the
+second puts each group in order. Nothing is renamed or sorted recursively, and a suffix changes its
+group once for each time that it is some other's previous smaller suffix: at most n moves in all.
 
-The groups of one array must be taken one after another. To give NumPy whole vectors to work on, many
-independent *shards* advance in lockstep, each by one group per step.
+The groups of one array must be taken one after another. To give NumPy whole vectors to work on,
+many independent *shards* advance in lockstep, each by one group per step.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ class _Step(NamedTuple):
 def suffix_arrays(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The suffix arrays of all shards, end to end, as positions in ``symbols``.
 
-    Shard ``i`` reaches from ``bounds[i]`` to ``bounds[i + 1]`` and is one or more texts, each closed
-    by ``END``.
+    Shard ``i`` reaches from ``bounds[i]`` to ``bounds[i + 1]`` and is one or more texts, each
+    closed by ``END``.
     """
     groups = _Groups(symbols, bounds)
     steps = _group_by_context(symbols, groups)

@@ -1,4 +1,4 @@
-"""Score toxicity by how much better a text compresses with a toxic dictionary than an ordinary one."""
+"""Score toxicity by whether a text compresses better with a toxic or an ordinary dictionary."""
 
 from __future__ import annotations
 
@@ -147,7 +147,8 @@ def _features(gains: list[np.ndarray], evidence: np.ndarray) -> np.ndarray:
     features = np.ones((len(gains), 3))
     for row, each in zip(features, gains):
         running = np.append(0, evidence[each.clip(0, _TOP_GAIN)].cumsum())
-        row[1:] = np.arcsinh([max(running[-1], 0), (running - np.minimum.accumulate(running)).max()])
+        steepest_rise = (running - np.minimum.accumulate(running)).max()
+        row[1:] = np.arcsinh([max(running[-1], 0), steepest_rise])
     return features
 
 

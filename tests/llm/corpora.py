@@ -57,7 +57,7 @@ def odd_rows() -> list[tuple]:
 
 
 def copied_rows(seed: int, count: int = 60, length: int = 150) -> list[tuple]:
-    """``(doc_id, text)`` in no order, patched together from fresh prose and edited earlier texts."""
+    """``(doc_id, text)`` in no order, patched from fresh prose and edited earlier texts."""
     chance, texts = random.Random(seed), []
     for _ in range(count):
         text = prose(chance, chance.randrange(length))
@@ -78,7 +78,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False
 
 
 def covered(rows: list[tuple], length: int) -> list[set[int]]:
-    """By brute force, the places of each ``(doc_id, sequence)`` under a window of an earlier one."""
+    """The places of each ``(doc_id, sequence)`` that lie under a window of an earlier one."""
 
     def windows(sequence):
         return [(at, sequence[at : at + length]) for at in range(len(sequence) - length + 1)]

@@ -106,4 +106,5 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, space, benchmark):
 def test_no_documents_or_no_usable_items(spark, space, benchmark):
     assert find_leaks(documents(spark, []), benchmark).collect() == []
     for items in (benchmark.limit(0), benchmark.where("item_id >= 90")):
-        assert not find_leaks(documents(spark, [(1, "ka")]), items, space=space).first().contaminated
+        found = find_leaks(documents(spark, [(1, "ka")]), items, space=space)
+        assert not found.first().contaminated

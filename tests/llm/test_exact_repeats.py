@@ -79,10 +79,11 @@ def test_repeated_passages_are_removed(spark, as_at_scale, length, pack_bytes):
 
 
 def test_a_match_needs_the_full_length_and_never_crosses_documents(spark):
-    text = "".join(map(chr, range(40, 140))).encode()[:50].decode()
+    text = "".join(map(chr, range(40, 90)))
     rows = [(1, text[:25]), (2, text[25:]), (3, text), (4, text[:49]), (5, f"é{text}")]
     found = remove_repeated_bytes(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"))
-    assert found.where("size(removed) > 0").select("doc_id", "removed").collect() == [(5, [(2, 52)])]
+    cut = found.where("size(removed) > 0").select("doc_id", "removed")
+    assert cut.collect() == [(5, [(2, 52)])]
 
 
 def test_walks_are_cut_where_the_graph_branches_or_a_walk_ends(spark):
@@ -139,9 +140,8 @@ def test_line_runs_of_odd_rows(spark, either_plan):
     docs = documents(spark, [row[:2] for row in before_and_after], clashing=True)
     found = remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_lines", "removed_lines"]
-    assert_same_rows(
-        found.select("doc_id", "text", "row"), [(n, after, "row") for n, _, after in before_and_after]
-    )
+    expected = [(doc_id, after, "row") for doc_id, _, after in before_and_after]
+    assert_same_rows(found.select("doc_id", "text", "row"), expected)
 
 
 @pytest.mark.parametrize(

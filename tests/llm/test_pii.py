@@ -19,7 +19,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"a_@.+- ()é\n", "1", "255", "256", "0007", "x@y.z", "1.2", "4111 1111", "11111111", " dot "]
+PIECES = [*"a_@.+- ()é\n", "1", "255", "256", "0007", "x@y.z", "1.2"]
+PIECES += ["4111 1111", "11111111", " dot "]
 
 
 def plain_spans(text: str) -> list[tuple]:

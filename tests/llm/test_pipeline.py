@@ -58,7 +58,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert gone == [{200}, {201}, {203}, {204}]
     assert [kept[n].text for n in range(CLEAN)] == texts
     assert (kept[202].text, kept[202].n_chars) == (own, len(own))
-    assert_same_rows(corpus_pipeline.run(spark, folder), corpus_pipeline.tokenize(spark, docs, folder))
+    tokens = corpus_pipeline.tokenize(spark, docs, folder)
+    assert_same_rows(corpus_pipeline.run(spark, folder), tokens)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
