@@ -1,7 +1,8 @@
 """Remove byte strings that an earlier document has, with suffix arrays (Lee et al., 2022).
 
 One suffix array of a whole corpus fits no machine. Instead, the excerpts that may repeat are dealt
-into small shards such that equal strings always meet, and each shard gets a suffix array of its own.
+into small shards such that equal strings always meet, and each shard gets a suffix array of its
+own.
 """
 
 from __future__ import annotations
@@ -54,24 +55,23 @@ def remove_repeated_bytes(
 def _remove(docs: DataFrame, windows: Windows, shard_bytes: int, pack_bytes: int) -> DataFrame:
     """A shard is the distinct excerpts of one home.
 
-    Many near copies, or a common anchor, can crowd a home. Its excerpts are then treated as a corpus
-    of their own, with the whole window as the anchor. A home of that second kind can only hold
-    short runs of the windows of one short tile, so its size is bounded whatever the corpus is.
+    Many near copies, or a common anchor, can crowd a home. Its excerpts are then treated as a
+    corpus of their own, with the whole window as the anchor. A home of that second kind can only
+    hold short runs of the windows of one short tile, so its size is bounded whatever the corpus is.
     """
     corpus = PackedCorpus(docs, windows, pack_bytes)
     excerpts = corpus.excerpts()
     distinct = stored(distinct_excerpts(excerpts))
     fine = Windows(Bytes, windows.length, anchor=windows.length, tile=_FINE_TILE_BYTES)
-    if windows != fine:
-        sizes = distinct.groupBy("home").agg(F.sum(F.octet_length("text")).alias("bytes"))
-        crowded = snapshot(sizes.where(F.col("bytes") > shard_bytes).select("home"))
-        if crowded.count:
-            rest = _judge_shards(lookup(distinct, crowded, ["home"], "left_anti"), windows.length)
-            crowd = lookup(distinct, crowded, ["home"], "left_semi")
-            judged = _remove(crowd, fine, shard_bytes, pack_bytes // _FINE_DENSITY)
-            verdicts = rest.union(judged.select("row.digest", "row.doc_id", "removed"))
-            return corpus.without_repeats(excerpts, verdicts)
-    return corpus.without_repeats(excerpts, _judge_shards(distinct, windows.length))
+    sizes = distinct.groupBy("home").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    too_large = sizes.where(F.col("bytes") > shard_bytes).select("home")
+    if windows == fine or not (crowded := snapshot(too_large)).count:
+        return corpus.without_repeats(excerpts, _judge_shards(distinct, windows.length))
+
+    crowd, rest = (lookup(distinct, crowded, ["home"], how) for how in ("left_semi", "left_anti"))
+    judged = _remove(crowd, fine, shard_bytes, pack_bytes // _FINE_DENSITY)
+    of_crowd = stored(judged.select("row.digest", "row.doc_id", "removed"))
+    return corpus.without_repeats(excerpts, of_crowd.union(_judge_shards(rest, windows.length)))
 
 
 def _judge_shards(excerpts: DataFrame, length: int) -> DataFrame:
