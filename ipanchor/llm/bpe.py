@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from ipanchor.llm.arrays import Bytes
 from ipanchor.llm.frames import annotate, share, small_batches
 
-# How much each worker remembers about the words that it has met.
-_MEMO_WORDS, _MEMO_WORD_LENGTH = 650_000, 40
+# How many words and pieces each worker remembers. A word is the cheaper one to work out again.
+_MEMO_WORDS, _MEMO_PIECES, _MEMO_KEY_LENGTH = 250_000, 650_000, 40
 # The steps that a tokenizer file must take before it merges.
 _STEPS = (
     {"type": "NFC"},
@@ -150,8 +150,8 @@ class Vocabulary:
     @cached_property
     def _words(self) -> _Memo:
         """The packed ids of a word. Its capitalised and punctuated forms share their merges."""
-        merged = _Memo(self._encode_piece)
-        return _Memo(lambda word: b"".join(map(merged.__getitem__, self._pieces(word.decode()))))
+        merged = _Memo(self._encode_piece, _MEMO_PIECES).__getitem__
+        return _Memo(lambda word: b"".join(map(merged, self._pieces(word.decode()))), _MEMO_WORDS)
 
     def _pieces(self, word: str) -> list[str]:
         """Latin-1 is the same in every version of Unicode. Other characters are left to the
@@ -170,13 +170,13 @@ class Vocabulary:
 class _Memo(dict):
     """A function's results for short arguments. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, size: int):
+        self._compute, self._size = compute, size
 
     def __missing__(self, key: str | bytes) -> bytes:
         value = self._compute(key)
-        if len(key) <= _MEMO_WORD_LENGTH:
-            if len(self) >= _MEMO_WORDS:
+        if len(key) <= _MEMO_KEY_LENGTH:
+            if len(self) >= self._size:
                 self.clear()
             self[key] = value
         return value
