@@ -6,6 +6,7 @@ passages of the benchmark. Around each close one, the words themselves are then
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 
 from ipanchor.llm import arrays
 from ipanchor.llm.arrays import Terms
-from ipanchor.llm.frames import annotate, readable_text, share, stored, unnest
+from ipanchor.llm.frames import annotate, readable_text, share, unnest
 from ipanchor.llm.latent import LatentSpace, fit_latent_space
+from ipanchor.operators.joins import lookup
+from ipanchor.operators.snapshots import checkpoint
+from ipanchor.sources.tables import union_all
 
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean, cosine: double>>"
-_PASSAGES_PER_PRODUCT = 512
+# Cosines are computed in tiles of this many passages of the texts and of the items.
+_TILE_ROWS, _TILE_COLUMNS = 512, 1024
 
 
 @dataclass(frozen=True)
@@ -29,18 +34,20 @@ class LeakRules:
     """When a stretch of text gives an item away.
 
     *Overlap* is the share of the item's words that the stretch has in the same order. A reworded
-    item has less of it, and counts only together with its answer.
+    item has less of it, and counts only together with its answer. A long item need not be quoted
+    in full: it is enough that ``part_words`` consecutive words of it reach ``min_overlap``.
     """
 
     min_cosine: float = 0.45
     min_overlap: float = 0.8
     min_overlap_with_answer: float = 0.6
+    part_words: int = 50
     # An item without an answer of its own is a text to be continued, so its last words are that.
     closing_words: int = 4
-    # Shorter items turn up in any large corpus by chance, and are not looked for.
+    # Shorter items turn up by chance. They count only word for word, with their own answer behind.
     min_item_words: int = 8
     # The benchmark is sent to the tasks in blocks of this size, with one pass over the corpus each.
-    block_bytes: int = 256 * 1024
+    block_bytes: int = 4 * 1024**2
 
 
 class Leak(NamedTuple):
@@ -64,14 +71,19 @@ def find_leaks(
     Case and punctuation are ignored. The ``space`` is learned from ``docs`` unless one is given.
     Null and empty texts are clean, and so is everything if the benchmark is empty. Documents are
     searched whole and one by one, so their ids and repeats do not matter. A repeated item counts
-    once, and one with a null id is reported under it.
+    once, and one with a null id is reported under it. A short item without an answer proves
+    nothing; the number of those is logged.
     """
     space = space or fit_latent_space(docs)
     answer = readable_text(answer_column) if answer_column else F.lit("")
     items = benchmark.select("item_id", readable_text().alias("text"), answer.alias("answer"))
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, block in enumerate(_in_blocks(items.distinct(), rules.block_bytes)):
-        rows = _search(stored(rows) if number else rows, ItemIndex(block, space, rules))
+    blocks = _in_blocks(items.distinct(), rules.block_bytes)
+    indexes = (ItemIndex(block, space, rules) for block in blocks)
+    first = next(indexes, None)
+    rows = _with_leaks_by_text(docs, indexes)
+    if first:
+        searched = _search(rows.withColumn("text", F.col("row.text")), first)
+        rows = searched.select("row", F.concat("leaks", "found").alias("leaks"))
     return unnest(rows, leaks=F.sort_array("leaks"), contaminated=F.size("leaks") > 0)
 
 
@@ -94,7 +106,7 @@ class ItemIndex:
     def __init__(self, items: Sequence[Row], space: LatentSpace, rules: LeakRules):
         self._space, self._rules, self._ids = space, rules, [item.item_id for item in items]
         terms, answers = (Terms(pa.array(item[c] for item in items)) for c in ("text", "answer"))
-        self._words = _word_lists(terms)
+        self._words, self._slack = _word_lists(terms), 2 * space.settings.block_words
         self._answers = [
             answer or words[-rules.closing_words :]
             for answer, words in zip(_word_lists(answers), self._words)
@@ -111,52 +123,99 @@ class ItemIndex:
         filled = np.minimum(1, lengths[self._item] / (2 * step))
         self._min_cosine = (rules.min_cosine * np.sqrt(filled)).astype(np.float32)
 
+        is_short, is_answered = counts == 0, (lengths > 0) & (np.diff(answers.bounds) > 0)
+        self._short: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero(is_short & is_answered).tolist():
+            words = np.array(self._words[item], np.uint64)
+            gram = arrays.gram_hashes(words, len(words)).item()
+            self._short.setdefault(len(words), {}).setdefault(gram, []).append(item)
+        if unusable := np.count_nonzero(is_short & ~is_answered):
+            logging.getLogger(__name__).warning("%d items are too short to prove a leak", unusable)
+
     def search(self, texts: pa.Array) -> list[list[Leak]]:
         """The leaks in each text."""
         terms = Terms(texts)
         hashes = terms.values()
-        found = [{} for _ in texts]
-        for text, item, low, high, cosine in self._candidates(terms, hashes):
+        words, found = np.split(hashes, terms.bounds[1:-1]), [{} for _ in texts]
+        for text, item, start, offset, cosine in self._candidates(terms, hashes):
             best = found[text].get(item)
             if best and best.overlap == 1 and best.has_answer:
                 found[text][item] = best._replace(cosine=max(best.cosine, _rounded(cosine)))
-            elif leak := self._verify(item, hashes[low:high].tolist(), cosine):
+            elif leak := self._verify(item, words[text], start - offset, offset, cosine):
                 found[text][item] = max(leak, best or leak)
+        for text, item, end in self._short_quotes(terms, hashes):
+            answer = self._answers[item]
+            if _holds(_between(words[text], end, end + self._slack + len(answer)), answer):
+                found[text][item] = Leak(self._ids[item], 1.0, True, 1.0)
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, terms: Terms, hashes: np.ndarray) -> Iterator[tuple]:
-        """For each close pair of passages, the words of the text where the whole item would lie."""
+        """Each close pair of passages: its text and item, its start in both, and its cosine."""
         starts, vectors = self._space.passages(terms, hashes)
-        for at in range(0, len(starts), _PASSAGES_PER_PRODUCT):
-            cosines = vectors[at : at + _PASSAGES_PER_PRODUCT] @ self._vectors.T
-            close = np.flatnonzero(cosines >= self._min_cosine)
-            passage, query = np.divmod(close, max(1, len(self._item)))
-            item, start = self._item[query], starts[at + passage]
-            text, opening = terms.text_of(start), start - self._offset[query]
-            length = np.array([len(self._words[each]) for each in item], int)
-            slack = 2 * self._space.settings.block_words + length // 4
-            answer = np.array([len(self._answers[each]) for each in item], int)
-            low = np.maximum(opening - slack, terms.bounds[text])
-            high = np.minimum(opening + length + answer + slack, terms.bounds[text + 1])
-            yield from zip(*(c.tolist() for c in (text, item, low, high, cosines.flat[close])))
-
-    def _verify(self, item: int, stretch: list[int], cosine: float) -> Leak | None:
+        texts = terms.text_of(starts)
+        starts = starts - terms.bounds[texts]
+        for left in range(0, len(self._item), _TILE_COLUMNS):
+            tile = slice(left, left + _TILE_COLUMNS)
+            for top in range(0, len(starts), _TILE_ROWS):
+                cosines = vectors[top : top + _TILE_ROWS] @ self._vectors[tile].T
+                close = np.flatnonzero(cosines >= self._min_cosine[tile])
+                row, column = np.divmod(close, cosines.shape[1])
+                passage, query = top + row, left + column
+                pairs = texts[passage], self._item[query], starts[passage], self._offset[query]
+                yield from zip(*(each.tolist() for each in (*pairs, cosines.flat[close])))
+
+    def _short_quotes(self, terms: Terms, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the end in the text of each occurrence of a short item."""
+        for length, items in self._short.items():
+            grams = arrays.gram_hashes(hashes, length)
+            starts = np.flatnonzero(np.isin(grams, np.fromiter(items, np.uint64)))
+            for start, text in zip(starts, terms.text_of(starts)):
+                for item in items[grams[start].item()]:
+                    yield text, item, start + length - terms.bounds[text]
+
+    def _verify(
+        self, item: int, text: np.ndarray, opening: int, offset: int, cosine: float
+    ) -> Leak | None:
+        """Check an item that would begin at ``opening``: whole, then its part from ``offset``."""
         words, answer, rules = self._words[item], self._answers[item], self._rules
+        slack = self._slack + len(words) // 4
+        stretch = _between(text, opening - slack, opening + len(words) + len(answer) + slack)
         least = min(rules.min_overlap, rules.min_overlap_with_answer)
-        if sum(map(set(stretch).__contains__, words)) / len(words) < least:
+        present = sum(map(set(stretch).__contains__, words))
+        if present / len(words) < least and present / rules.part_words < rules.min_overlap:
             return None
         overlap = common_subsequence(words, stretch) / len(words)
-        has_answer = any(stretch[at : at + len(answer)] == answer for at in range(len(stretch)))
-        if overlap < (least if has_answer else rules.min_overlap):
-            return None
-        return Leak(self._ids[item], overlap, has_answer, _rounded(cosine))
+        leak = Leak(self._ids[item], overlap, _holds(stretch, answer), _rounded(cosine))
+        if overlap >= (least if leak.has_answer else rules.min_overlap):
+            return leak
+        skipped = max(0, min(offset, len(words) - rules.part_words))
+        part, start = words[skipped : skipped + rules.part_words], opening + skipped
+        around = _between(text, start - self._slack, start + len(part) + self._slack)
+        return leak if common_subsequence(part, around) / len(part) >= rules.min_overlap else None
+
+
+def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
+    shared = share(texts.sparkSession, index)
+    return annotate(texts, lambda portion: [shared.value.search(portion)], f"found {_LEAKS}")
+
 
+def _with_leaks_by_text(docs: DataFrame, indexes: Iterable[ItemIndex]) -> DataFrame:
+    """Each document as ``row``, with its ``leaks`` from all of ``indexes``.
 
-def _search(rows: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = share(rows.sparkSession, index)
-    texts = rows.withColumn("text", F.col("row.text"))
-    searched = annotate(texts, lambda portion: [shared.value.search(portion)], f"found {_LEAKS}")
-    return searched.select("row", F.concat("leaks", "found").alias("leaks"))
+    A pass stores only its finds, under a digest of their text. So the corpus is never rewritten,
+    and a task holds one index at a time.
+    """
+    digest, nothing = F.sha2(readable_text(), 256).alias("digest"), F.array().cast(_LEAKS)
+    finds = []
+    for index in indexes:
+        leaking = _search(docs.select("text"), index).where(F.size("found") > 0)
+        finds.append(checkpoint(leaking.groupBy(digest).agg(F.max("found").alias("found"))))
+    rows = docs.select(F.struct("*").alias("row"), digest)
+    if not finds:
+        return rows.select("row", nothing.alias("leaks"))
+    known = union_all(finds).groupBy("digest").agg(F.expr("flatten(collect_list(found)) AS leaks"))
+    joined = lookup(rows, known, ["digest"], "left")
+    return joined.select("row", F.coalesce("leaks", nothing).alias("leaks"))
 
 
 def _in_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -168,6 +227,14 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
             yield block
 
 
+def _between(words: np.ndarray, start: int, stop: int) -> list[int]:
+    return words[max(start, 0) : max(stop, 0)].tolist()
+
+
+def _holds(words: list[int], run: list[int]) -> bool:
+    return any(words[at : at + len(run)] == run for at in range(len(words)))
+
+
 def _rounded(cosine: float) -> float:
     return round(min(cosine, 1.0), 2)
 

@@ -93,7 +93,41 @@ def test_a_paraphrase_counts_only_with_its_answer(spark, space):
     assert leaks_of(find_leaks(docs, items, space=space, answer_column="solution")) == {(0, 7)}
 
 
-def test_odd_rows_and_a_benchmark_in_several_blocks(spark, space, benchmark):
+def test_any_fifty_words_of_a_long_item_give_it_away_but_twenty_do_not(spark, space):
+    chance = random.Random(104)
+    item = words(chance, 403)
+    quotes = [item[at : at + size] for size in (50, 20) for at in [*range(0, 353, 7), 353]]
+    docs = documents(spark, [(n, surrounded(chance, quote)) for n, quote in enumerate(quotes)])
+    found = find_leaks(docs, frame(spark, [(3, " ".join(item))], BENCHMARK), space=space)
+    assert leaks_of(found) == {(n, 3) for n, quote in enumerate(quotes) if len(quote) == 50}
+
+
+def test_a_short_item_counts_only_with_its_own_answer_behind_it(spark, space, caplog):
+    # Made-up quiz questions.
+    quiz = [(1, "Who built Karumi?", "Old Tomo"), (2, "Where is Sashi?", None), (3, None, "Tomo")]
+    texts = [
+        "Quiz: WHO built Karumi? The answer is old Tomo.",
+        "Old Tomo asks who built Karumi",
+        "Old Tomo",
+        f"Who built Karumi? {'ka ' * 30} Old Tomo",
+        "Who built",
+        "Karumi? Old Tomo. Where is Sashi?",
+    ]
+    docs = frame(spark, enumerate(texts), "doc_id bigint, text string").coalesce(1)
+    items = frame(spark, quiz, f"{BENCHMARK}, answer string")
+    assert leaks_of(find_leaks(docs, items, space=space, answer_column="answer")) == {(0, 1)}
+    assert "2 items are too short" in caplog.text
+
+
+def test_a_block_of_thousands_of_passages_loses_no_item(spark, space):
+    chance = random.Random(105)
+    items = [words(chance, 40) for _ in range(800)]
+    docs = documents(spark, [(n, surrounded(chance, items[n])) for n in range(0, 800, 9)])
+    table = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    assert leaks_of(find_leaks(docs, table, space=space)) == {(n, n) for n in range(0, 800, 9)}
+
+
+def test_odd_rows_and_a_benchmark_in_several_blocks(spark, either_plan, space, benchmark):
     shouted = ",\n".join(ITEMS[0]).upper()
     long = f"{prose(random.Random(103), 30_000)} {shouted} {' '.join(ITEMS[29])}"
     docs = documents(spark, [*odd_rows(), (1, long), (None, shouted), (None, shouted)], True)
