@@ -6,6 +6,7 @@ Each transducer records its edits, so that a find in its output maps back to sou
 
 from __future__ import annotations
 
+import html
 import re
 import string
 import unicodedata
@@ -54,8 +55,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Plain identifiers are the leftmost non-overlapping matches of each kind that pass its check:
     address parts up to 255, 16 to 19 card digits with a Luhn sum, 8 to 15 phone digits after a
-    plus. Spans found only after undoing look-alike characters, spelled digits or "at" and "dot" are
-    added as ``disguised``. They never displace a plain span, so spans may overlap.
+    plus. Spans found only after undoing escapes, look-alike characters, spelled digits or "at" and
+    "dot" are added as ``disguised``. They never displace a plain span, so spans may overlap.
 
     A null or empty text has no spans. Rows are searched whole and one by one, so ids and repeats
     do not matter.
@@ -155,6 +156,10 @@ def _digit(name: str) -> str:
     return str(_DIGIT_NAMES.index(name.lower()))
 
 
+def _repeated_digit(phrase: str) -> str:
+    return phrase[-1] * (2 if phrase.lower().startswith("double") else 3)
+
+
 def _ascii_pattern(pattern: str) -> re.Pattern:
     return re.compile(pattern, re.ASCII | re.IGNORECASE)
 
@@ -169,10 +174,20 @@ _LOOKALIKE_TABLE = str.maketrans(*map("".join, zip(*_LOOKALIKES)))
 _ODD_CHARACTER = r"[^\x00-\x7F\xC0-\xFF]"
 _DIGIT_NAME = rf"\b(?:{'|'.join(_DIGIT_NAMES)})\b"
 _SPACED_OCTET = "[0-9](?:[ -][0-9]){0,2}"
+_ENTITY = "&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period);"
+_REPEATED_DIGIT = r"\b(?:double|triple) [0-9]\b"
+_LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 
 _CASCADE = (
+    Transducer(re.compile(_ENTITY), html.unescape, _ENTITY),
+    Transducer(re.compile(r"%40(?=[A-Za-z])"), lambda _: "@", "%40"),
     Transducer(re.compile(_ODD_CHARACTER), _plain_character, _ODD_CHARACTER),
     Transducer(_ascii_pattern(_DIGIT_NAME), _digit, f"(?i){_DIGIT_NAME}"),
+    Transducer(_ascii_pattern(_REPEATED_DIGIT), _repeated_digit, f"(?i){_REPEATED_DIGIT}"),
+    # These pass for parts of a number only between digits.
+    Transducer(_ascii_pattern("(?<=[0-9] )oh(?= [0-9])"), lambda _: "0", "(?i)[0-9] oh [0-9]"),
+    Transducer(_ascii_pattern("(?<=[0-9]) dash (?=[0-9])"), lambda _: "-", "(?i)[0-9] dash [0-9]"),
+    Transducer(re.compile("(?<=[0-9])[OoIl](?=[0-9])"), _LETTER_DIGITS.get, "[0-9][OoIl][0-9]"),
     Transducer(_ascii_pattern(r"\bplus ?(?=[0-9])"), lambda _: "+", "(?i)plus ?[0-9]"),
     _bracketed("at|@", "@"),
     # A bare "at" is everyday prose, unless the name after it goes on with a disguised dot.
@@ -181,6 +196,7 @@ _CASCADE = (
         lambda _: "@",
         r"(?i)dot|\. ?[\])}>]",
     ),
+    Transducer(re.compile("(?<=[a-z0-9]) AT (?=[a-z])"), lambda _: "@", " AT "),
     Transducer(_ascii_pattern(r"\b @ \b"), lambda _: "@", " @ "),
     _bracketed(r"dot|\.", "."),
     Transducer(_ascii_pattern(r"\b dot \b"), lambda _: ".", "(?i) dot "),

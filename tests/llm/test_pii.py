@@ -56,6 +56,11 @@ def test_plain_spans_are_those_of_the_literal_patterns(text):
         ("email", "ｋｉｍ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "kіm@еx​ample.οrg"),
         ("email", "oﬃce@example.ﬁ"),
+        ("email", "kim AT example.org"),
+        ("email", "&#107;im&#x40;example&period;or&#103;"),
+        ("email", "kim%40example.org"),
+        ("card", "4111 dash 1l11 dash 11I1 1111"),
+        ("phone", "plus one two oh two triple five 01 double four"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -76,8 +81,9 @@ def test_prose_is_left_alone():
         "Look at example.org at noon, on the dot of one.",
         "One, two, three: someone weighs eighty-nine plus five.",
         "Привет, это обычный текст. Version 1.2.3 costs 4.50.",
+        "ORDER NOW AT EXAMPLE.ORG, %40 off, oh, a double 7 &#0; &#xD800; &#9999999; &#1;",
     ]
-    assert find_spans(pa.array(texts)) == [[], [], []]
+    assert find_spans(pa.array(texts)) == [[]] * len(texts)
 
 
 def test_long_runs_take_linear_time():
