@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from heapq import heappop, heappush
 from itertools import count
 from pathlib import Path
 
@@ -22,8 +23,12 @@ from tokenizers import Tokenizer
 from ipanchor.llm.arrays import Bytes
 from ipanchor.llm.frames import annotate, share, small_batches
 
-# How many words and pieces each worker remembers. A word is the cheaper one to work out again.
-_MEMO_WORDS, _MEMO_PIECES, _MEMO_KEY_LENGTH = 250_000, 650_000, 40
+# How many words each worker remembers, and up to what length.
+_MEMO_WORDS, _MEMO_KEY_LENGTH = 800_000, 40
+# A queue entry is one number: a merge's rank, and in the low bits its place in the word.
+_PLACE_BITS = 32
+_PLACE_MASK = 2**_PLACE_BITS - 1
+_STOP_AFTER_LETTER = re.compile(rb"[.,;:!?](?<=[a-z].)")
 # The steps that a tokenizer file must take before it merges.
 _STEPS = (
     {"type": "NFC"},
@@ -69,33 +74,47 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return small_batches(rows).withColumn("decoded", spell("token_ids"))
 
 
-def merge_symbols(
-    symbols: Sequence[int], merges: dict[tuple[int, int], tuple[int, int]]
-) -> list[int]:
-    """Apply ``merges``, which map a pair to its rank and product: lowest rank, then leftmost.
-
-    The symbols are a doubly linked list and the possible merges a priority queue. A merge leaves
-    the entries of its neighbours in the queue; they are skipped as stale when their turn comes.
-    """
-    # The closing None stands for both ends of the list, at index len(symbols) and at -1.
-    symbol = [*symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 2))
-    pairs = enumerate(zip(symbol, symbol[1:]))
-    queue = [(merges[pair], at) for at, pair in pairs if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((symbol[left], symbol[right])) != merge:
-            continue
-        product, previous, following = merge[1], before[left], after[right]
-        symbol[left], symbol[right] = product, None
-        after[left], before[following] = following, left
-        if merge := merges.get((symbol[previous], product)):
-            heapq.heappush(queue, (merge, previous))
-        if merge := merges.get((product, symbol[following])):
-            heapq.heappush(queue, (merge, left))
-    return [token for token in symbol if token is not None]
+class Merges:
+    """A merge table, made from the rank and the product of each pair of symbols."""
+
+    def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]):
+        self._ranks, self._products = defaultdict(dict), [None]
+        for (left, right), (_, product) in sorted(merges.items(), key=lambda merge: merge[1]):
+            self._ranks[left][right] = len(self._products) << _PLACE_BITS
+            self._products.append(product)
+
+    def apply(self, symbols: Sequence[int]) -> list[int]:
+        """Merge for as long as that is possible: lowest rank first, then leftmost.
+
+        The symbols are a doubly linked list and the possible merges a priority queue. A merge
+        leaves the entries of its neighbours in the queue. They are no longer ``due`` at their place
+        when their turn comes, and are skipped as stale.
+        """
+        ranks, products, size = self._ranks, self._products, len(symbols)
+        # The closing None stands for both ends of the list, at index size and at -1.
+        symbol, due = [*symbols, None], [0] * (size + 1)
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        for at in range(size - 1):
+            if rank := ranks[symbol[at]].get(symbol[at + 1]):
+                due[at] = rank + at
+        queue = sorted(filter(None, due))
+        while queue:
+            entry = heappop(queue)
+            left = entry & _PLACE_MASK
+            if due[left] != entry:
+                continue
+            right, previous = after[left], before[left]
+            following = after[left] = after[right]
+            product = symbol[left] = products[entry >> _PLACE_BITS]
+            before[following] = left
+            symbol[right] = due[previous] = due[left] = due[right] = None
+            if rank := ranks[symbol[previous]].get(product):
+                due[previous] = rank + previous
+                heappush(queue, due[previous])
+            if rank := ranks[product].get(symbol[following]):
+                due[left] = rank + left
+                heappush(queue, due[left])
+        return [token for token in symbol if token is not None]
 
 
 class Vocabulary:
@@ -119,10 +138,9 @@ class Vocabulary:
             for suffix in ("", model["end_of_word_suffix"] or "")
         )
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (ids[left], ids[right]): (rank, ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        self._merges = Merges(
+            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        )
         self._special = {token["content"].encode(): _packed([token["id"]]) for token in added}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._special_pattern = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
@@ -133,7 +151,7 @@ class Vocabulary:
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
         parts = self._special_pattern.split(text)
-        parts[::2] = [b"".join(map(self._words.__getitem__, part.split())) for part in parts[::2]]
+        parts[::2] = [b"".join(map(self._ids.__getitem__, _words(part))) for part in parts[::2]]
         parts[1::2] = [self._special[part] for part in parts[1::2]]
         return b"".join(parts)
 
@@ -148,10 +166,13 @@ class Vocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(bounds, names), " ")
 
     @cached_property
-    def _words(self) -> _Memo:
-        """The packed ids of a word. Its capitalised and punctuated forms share their merges."""
-        merged = _Memo(self._encode_piece, _MEMO_PIECES).__getitem__
-        return _Memo(lambda word: b"".join(map(merged, self._pieces(word.decode()))), _MEMO_WORDS)
+    def _ids(self) -> _Memo:
+        return _Memo(self._encode_word, _MEMO_WORDS)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self._encode_piece(word.lower())
+        return b"".join([self._encode_piece(each.encode()) for each in self._pieces(word.decode())])
 
     def _pieces(self, word: str) -> list[str]:
         """Latin-1 is the same in every version of Unicode. Other characters are left to the
@@ -161,10 +182,10 @@ class Vocabulary:
         normalised = self._rules.normalizer.normalize_str(word)
         return [piece for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normalised)]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        *inner, last = piece.encode()
+    def _encode_piece(self, piece: bytes) -> bytes:
+        *inner, last = piece
         symbols = [*map(self._inner.__getitem__, inner), self._final[last]]
-        return _packed(merge_symbols(symbols, self._merges))
+        return _packed(self._merges.apply(symbols))
 
 
 class _Memo(dict):
@@ -173,7 +194,7 @@ class _Memo(dict):
     def __init__(self, compute: Callable, size: int):
         self._compute, self._size = compute, size
 
-    def __missing__(self, key: str | bytes) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
         value = self._compute(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= self._size:
@@ -182,6 +203,17 @@ class _Memo(dict):
         return value
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Cut a text where pieces are sure to end, so that most forms of a word are merged only once.
+
+    Lower-casing A to Z before composing changes nothing, unless there are combining accents. In
+    UTF-8 those begin with one of two bytes.
+    """
+    if 0xCC not in text and 0xCD not in text:
+        text = text.lower()
+    return _STOP_AFTER_LETTER.sub(rb" \g<0>", text).split()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -205,5 +237,5 @@ def _is_word_level(spec: dict) -> bool:
         and all(step | wanted == step for step, wanted in zip(steps, _STEPS))
         and not any(model.get(option) for option in options)
         and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
-        and regex.findall(steps[-2]["pattern"]["Regex"], "a \t\n b 1 !") == list("ab1!")
+        and regex.findall(steps[-2]["pattern"]["Regex"], "a \t\nbc,. 1") == ["a", "bc", ",.", "1"]
     )

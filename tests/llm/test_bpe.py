@@ -51,7 +51,7 @@ def test_the_lowest_rank_is_merged_first_and_then_the_leftmost(symbols, chance):
     while options := [(merges[p], at) for at, p in enumerate(zip(left, left[1:])) if p in merges]:
         (_, product), at = min(options)
         left[at : at + 2] = [product]
-    assert bpe.merge_symbols(symbols, merges) == left
+    assert bpe.Merges(merges).apply(symbols) == left
 
 
 @given(st.text(max_size=40) | st.text(st.characters(max_codepoint=255), max_size=40))
@@ -62,6 +62,12 @@ def test_any_text_is_encoded_as_the_library_does(library, vocabulary, text):
     assert vocabulary.decode(pa.array([packed])).to_pylist() == [decoded]
 
 
+@given(st.lists(st.sampled_from([*"aJsT'.,!?;: 1é\u030c\u0341", "<|endoftext|>"])).map("".join))
+@settings(deadline=None, database=None, max_examples=500)
+def test_capitals_accents_and_stops_are_cut_as_the_library_does(library, vocabulary, text):
+    assert vocabulary.encode(text.encode()) == round_trip(library, text)[1]
+
+
 def test_every_latin_1_character_is_classed_as_the_library_does(library, vocabulary):
     text = " ".join(f"a{c}b 1{c}{c}! '{c}" for c in map(chr, range(256)))
     assert vocabulary.encode(text.encode()) == round_trip(library, text)[1]
