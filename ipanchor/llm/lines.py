@@ -31,7 +31,7 @@ def remove_repeated_lines(
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     positions = stored(_winnow(docs.where(F.col("doc_id").isNotNull()), min_lines, gram_lines))
-    doomed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("top", "bottom")))))
+    doomed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("top", "bottom")))))
     cuts = _later_runs(positions, min_lines).groupBy("document").agg(doomed.alias("removed"))
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
     rows = lookup(keyed, cuts, ["document"], "left")
