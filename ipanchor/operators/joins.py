@@ -7,8 +7,8 @@ sightings. A plain shuffle join would send that third to a single task.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,24 +32,35 @@ _COUNT_ONE_IN = 50
 
 
 class Traffic:
-    """The hot keys of one frame, for all the joins of rows that stem from it.
+    """A stored sample of one frame, which shows the hot keys of all rows that stem from it.
 
-    A single pass, made when a join first has to shuffle, finds them for each of the ``key_sets``.
-    That suits joins whose table has only a few rows for each of those keys.
+    The frame is read once, when a join first has to shuffle. Joins that keep one of the
+    ``key_sets`` together also share one count, which suits tables with only a few rows for each of
+    those keys. Any other join weighs the sample by the matches in its own table.
     """
 
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
         self.rows, self._key_sets = rows, key_sets
-
-    def key_within(self, keys: Sequence[str]) -> Column:
-        """The hash of the first key set that a join on ``keys`` keeps together."""
-        number = next(n for n, key_set in enumerate(self._key_sets) if {*key_set} <= {*keys})
-        return F.xxhash64(F.lit(number), *self._key_sets[number])
+        self._hashes = [F.xxhash64(F.lit(number), *keys) for number, keys in enumerate(key_sets)]
+        self._sample = cache(lambda: checkpoint(_sample(rows)))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Traffic:
+        """The traffic of the rows that ``step`` makes of these, from the same sample."""
+        later = Traffic(step(self.rows))
+        later._sample = lambda: step(self._sample())
+        return later
+
+    def hot_keys(self, keys: Sequence[str], table: DataFrame) -> tuple[Column, dict[int, int]]:
+        """A hash of some or all of ``keys``, and the pieces to cut each of its hot values into."""
+        for key_set, key in zip(self._key_sets, self._hashes):
+            if {*key_set} <= {*keys}:
+                return key, self._shared_count
+        key = F.xxhash64(*keys)
+        return key, _hot_keys(self._sample(), [key], table)
 
     @cached_property
-    def hot_keys(self) -> dict[int, int]:
-        """Those hashes that are hot, with the number of pieces to cut each into."""
-        return _hot_keys(self.rows, [self.key_within(keys) for keys in self._key_sets])
+    def _shared_count(self) -> dict[int, int]:
+        return _hot_keys(self._sample(), self._hashes)
 
 
 def lookup(
@@ -84,10 +95,10 @@ def lookup(
 
     keys = finest_first(keys)
     if isinstance(traffic, Traffic):
-        key, hot = traffic.key_within(keys), traffic.hot_keys
+        key, hot = traffic.hot_keys(keys, table.rows)
     else:
         key = F.xxhash64(*keys)
-        hot = _hot_keys(rows if traffic is None else traffic, [key], table.rows)
+        hot = _hot_keys(_sample(rows if traffic is None else traffic), [key], table.rows)
     entries = table.rows
     if hot:
         rows, entries = _salted(rows, hot, key), _copied(entries, hot, key)
@@ -118,18 +129,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(1 / _COUNT_ONE_IN, seed=0)
+
+
 def _hot_keys(
-    rows: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None
+    sample: DataFrame, hashes: Sequence[Column], table: DataFrame | None = None
 ) -> dict[int, int]:
     """The hashes of the keys whose rows and matches exceed one piece of the work, and by how much.
 
     Fewer keys than there are pieces can do so, which makes the result safe to fetch and to write
     into a plan: its size follows the number of shuffle partitions, not the data.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = _PIECES_PER_TASK * tasks * len(hashes)
     key = F.explode(F.array(*hashes)).alias("_hot_key")
-    sample = rows.sample(1 / _COUNT_ONE_IN, seed=0)
     counted = sample.select(key, F.lit(_COUNT_ONE_IN).alias("n"), F.lit(0).alias("matches"))
     if table is not None:
         counted = counted.union(table.select(key, F.lit(0), F.lit(1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ipanchor.functions.geodesy import WGS84, Surface, squared_distance
 from ipanchor.functions.grid import block_of, blocks_around
-from ipanchor.operators.joins import lookup
+from ipanchor.operators.joins import Traffic, lookup
 from ipanchor.operators.snapshots import Snapshot
 
 
@@ -21,6 +21,7 @@ def join_within(
     surface: Surface = WGS84,
     *,
     distinct: bool = False,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Pair each row with the sites that have the same ``keys`` and are at most ``radius_m`` away.
 
@@ -30,7 +31,8 @@ def join_within(
 
     A row is only compared with the sites that reach into its own block of space, so a name that is
     used all over a country costs no more per row than a name used once. Sites are copied into
-    neighbouring blocks: pass the smaller side as ``sites``.
+    neighbouring blocks: pass the smaller side as ``sites``. Hot blocks are found in ``traffic``,
+    which needs the keys and valid positions too, or else by a pass over ``rows``.
     """
 
     def in_blocks(positions: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def join_within(
         in_blocks(rows.distinct() if distinct else rows),
         sites.view(reaching, copies=8),
         [*keys, "_block"],
-        traffic=in_blocks(rows),
+        traffic=(traffic or rows).transform(in_blocks),
     )
     gap = squared_distance("_point", "_site")
     return (

@@ -28,7 +28,7 @@ class Stage:
 
     ``inputs`` holds labels of earlier stages and names of source tables. ``rules`` names the
     settings that the step obeys; a stored stage stays valid while other settings change. A step
-    that ``shares_traffic`` joins on addresses or names, and is told the hot ones of its run.
+    that ``shares_traffic`` joins on keys of the feed, and is told the hot ones of its run.
     """
 
     table: str
@@ -80,6 +80,7 @@ STAGES = {
         "with_networks",
         networks.attach_networks,
         inputs=("3.1", "network_dictionary"),
+        shares_traffic=True,
     ),
     "4.1": Stage(
         "colocated_networks",
@@ -157,13 +158,10 @@ class StageFrames:
 
     @cached_property
     def traffic(self) -> Traffic:
-        """The hot addresses and names of the run."""
+        """The hot keys of the run."""
         return sightings.feed_traffic(self["1"])
 
     def _build(self, label: str) -> DataFrame:
         if label == "2":
             return sightings.without_outliers(self["1"], self.settings, traffic=self.traffic)
-        if label == "4":
-            inputs = self["3.1"], self.sources["network_dictionary"]
-            return networks.attach_networks(*inputs, self.settings, traffic=self["1"])
         return STAGES[label].build(self)

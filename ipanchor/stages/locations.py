@@ -53,7 +53,7 @@ def locate_ips(
 
     sites = snapshot(_with_network_totals(_sites(anchors)))
     names = sites.view(_name_summaries(sites.rows), copies=4)
-    nearby = _matches_nearby(observations, sites.view(sites.rows.where(on_earth())), settings)
+    nearby = _matches_nearby(observations, sites, settings, traffic)
     observed = checkpoint(_observed_names(observations))
     located = _summarise(nearby, _matches_blind(observed, names, traffic), settings)
     located = located.join(addresses.rows, finest_first(IP), "left").select(
@@ -147,15 +147,27 @@ def _name_summaries(sites: DataFrame) -> DataFrame:
     )
 
 
-def _matches_nearby(observations: DataFrame, sites: Snapshot, settings: Settings) -> DataFrame:
+def _matches_nearby(
+    observations: DataFrame, sites: Snapshot, settings: Settings, feed: Traffic
+) -> DataFrame:
     """One tally for each address and network that came within the match radius of each other."""
-    pairs = join_within(observations.where(is_placed()), sites, NAME, settings.match_radius_m)
+    pairs = join_within(
+        observations.where(is_placed()),
+        sites.view(sites.rows.where(on_earth())),
+        NAME,
+        settings.match_radius_m,
+        traffic=feed.transform(_placed_observations),
+    )
     figures = [F.expr(f"{merge}({one}) AS {n}") for n, (merge, one) in _figures(settings).items()]
     return pairs.groupBy(*IP_NETWORK, "ssid", "total", "blank").agg(
         F.sum("anchors").alias("pairs"), *figures
     )
 
 
+def _placed_observations(sightings: DataFrame) -> DataFrame:
+    return sightings.where(is_placed()).select(*IP_NAME, *POSITION).distinct()
+
+
 def _observed_names(observations: DataFrame) -> DataFrame:
     """Count an address's ``unplaced`` and ``placed`` observations of a name, and sum up both."""
 

@@ -44,8 +44,8 @@ def select_sightings(sightings: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def feed_traffic(sightings: DataFrame) -> Traffic:
-    """The hot addresses and names of stage 1. Pass it to later stages, so that none looks again."""
-    return Traffic(sightings, IP_NAME, NAME, ["ip"])
+    """The hot keys of stage 1. Pass it to later stages, so that none reads the feed for them."""
+    return Traffic(sightings.drop("ifa", "timestamp_ms"), IP_NAME, NAME, ["ip"])
 
 
 def drop_outliers(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ipanchor.functions.geodesy import SPHERE
-from ipanchor.operators.joins import broadcast_limit, lookup
+from ipanchor.operators.joins import Traffic, broadcast_limit, lookup
 from ipanchor.operators.proximity import join_within
 from ipanchor.operators.snapshots import snapshot
 from tests.brute_force import haversine_m
@@ -39,6 +39,21 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, as_at_scale):
     assert max(load["count"] for load in loads) < 90_000 / 4
 
 
+def test_one_stored_sample_spreads_shared_keys_and_derived_ones(spark, as_at_scale):
+    def doubled(keyed):
+        return keyed.selectExpr("2 * key AS twice")
+
+    rows = spark.range(0, 90_000, 1, 64).selectExpr("IF(id % 2 = 0, -1, id) AS key")
+    table = spark.range(-1, 90_000).selectExpr("id AS key")
+    traffic = Traffic(rows, ["key"])
+    for joined in (
+        lookup(rows, table, ["key"], traffic=traffic),
+        lookup(doubled(rows), doubled(table), ["twice"], traffic=traffic.transform(doubled)),
+    ):
+        loads = [load["count"] for load in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(loads) == 90_000 and max(loads) < 90_000 / 3
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(1000).withColumnRenamed("id", "key")
     narrow = rows.withColumn("text", F.lit("x"))
