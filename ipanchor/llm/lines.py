@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ipanchor.llm.frames import document_key, stored, unnest
+from ipanchor.llm.frames import WORD, document_key, stored, unnest
 from ipanchor.operators.joins import lookup
 
 MIN_LINES = 3
 GRAM_LINES = 2
+MIN_WORDS = 50
 
 _WHITE_SPACE = " \t\v\f\r"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int = GRAM_LINES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
+    """Delete from ``text`` every long run of whole lines that also starts earlier.
+
+    A run is long once it has ``min_lines`` lines or ``min_words`` words, so a paragraph on a single
+    line can be one. Words are what ASCII white space separates.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Lines are
     compared without the white space around them. Blank lines are skipped over: they do not count
@@ -30,7 +37,8 @@ def remove_repeated_lines(
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
-    positions = stored(_winnow(docs.where(F.col("doc_id").isNotNull()), min_lines, gram_lines))
+    compared = docs.where(F.col("doc_id").isNotNull())
+    positions = stored(_winnow(compared, min_lines, gram_lines, min_words))
     doomed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("top", "bottom")))))
     cuts = _later_runs(positions, min_lines).groupBy("document").agg(doomed.alias("removed"))
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
@@ -53,17 +61,20 @@ def remove_repeated_lines(
     )
 
 
-def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _winnow(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
     """The least gram hash of every ``min_lines`` lines, with the lines around it.
 
     Equal runs select the same gram, so each repeat is certain to share a ``fingerprint`` with its
     original. ``around`` reaches just far enough each way to complete any run that holds the gram.
+    A run of fewer lines that has ``min_words`` words is always selected, as a gram of its own.
     """
     width = min_lines - gram_lines + 1
     hashed = F.transform(
         F.split("text", "\n"),
         lambda line, number: F.struct(
-            F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE))).alias("hash"), number.alias("number")
+            F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE))).alias("hash"),
+            number.alias("number"),
+            F.regexp_count(line, F.lit(WORD)).alias("words"),
         ),
     )
     filled = F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit("")))
@@ -75,24 +86,36 @@ def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     reach = f"sequence(greatest(at - {width - 1}, 0), least(at + {min_lines}, size(lines)) - 1)"
     around = f"transform({reach}, n -> lines[n])"
     picks = f"transform({minima}, at -> struct({gram} AS fingerprint, {around} AS around))"
+    by_length = {n: _wordy_runs(n, min_words) for n in range(1, min_lines)} | {min_lines: picks}
+    fitting = [f"if(size(lines) >= {n}, {found}, array())" for n, found in by_length.items()]
     return (
         # A generator keeps the filter from being pushed below the hashing and repeating it.
         docs.select(document_key(), F.explode(F.array(filled)).alias("lines"))
-        .where(F.size("lines") >= min_lines)
-        .selectExpr("document", f"inline({picks})")
+        .where(F.size("lines") > 0)
+        .selectExpr("document", f"inline(concat({', '.join(fitting)}))")
     )
 
 
+def _wordy_runs(length: int, min_words: int) -> str:
+    """SQL for the ``fingerprint`` and the lines of each run of ``length`` with enough words."""
+    run = [f"lines[at + {n}]" for n in range(length)]
+    words = " + ".join(f"{line}.words" for line in run)
+    gram = f"xxhash64({', '.join(f'{line}.hash' for line in run)})"
+    tops = f"filter(sequence(0, size(lines) - {length}), at -> {words} >= {min_words})"
+    around = f"array({', '.join(run)})"
+    return f"transform({tops}, at -> struct({gram} AS fingerprint, {around} AS around))"
+
+
 def _later_runs(positions: DataFrame, min_lines: int) -> DataFrame:
     """The ``top`` and ``bottom`` line of each run that has an earlier twin.
 
     Positions that share a fingerprint are extended to full runs, in every mix of lines above and
     below. Each is then joined to the earliest position with the same extension, never to all of
     them. A longer match holds a fingerprint in each of its windows, so its extensions overlap and
-    cover it from end to end.
+    cover it from end to end. A run that was selected for its words is its own only extension.
     """
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    tops = f"sequence(1, size(around) - {min_lines - 1})"
+    tops = f"sequence(1, greatest(size(around) - {min_lines - 1}, 1))"
     extensions = f"explode(transform({tops}, top -> slice(around, top, {min_lines}))) AS lines"
     runs = stored(
         lookup(positions, shared, ["fingerprint"], "left_semi")
@@ -102,7 +125,7 @@ def _later_runs(positions: DataFrame, min_lines: int) -> DataFrame:
             "fingerprint",
             "xxhash64(lines.hash) AS extension",
             "lines[0].number AS top",
-            f"lines[{min_lines - 1}].number AS bottom",
+            "element_at(lines, -1).number AS bottom",
         )
     )
     match, place = ["fingerprint", "extension"], F.struct("document", "top")

@@ -113,7 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the repeated runs of lines that reach 3 lines or 50 words."""
     return lines.remove_repeated_lines(read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_lines",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
@@ -16,7 +16,7 @@ from ipanchor.llm.suffix_dedup import remove_repeated_bytes
 from ipanchor.llm.suffix_sort import END, suffix_arrays
 from tests.building import frame
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import copied_rows, covered, documents, odd_rows, prose, spans_of
+from tests.llm.corpora import copied_rows, covered, documents, odd_rows, prose, spans_of, words
 
 _TEXTS = st.builds(list.__mul__, st.lists(st.integers(1, 3), max_size=12), st.integers(1, 4))
 
@@ -122,6 +122,45 @@ def test_repeated_line_runs_are_removed(spark, length, gram):
     assert_same_rows(found.select("doc_id", "removed_lines", "text"), expected)
 
 
+def test_one_or_two_repeated_lines_go_once_they_have_fifty_words(spark, either_plan):
+    chance = random.Random(8)
+    long, almost, half, rest, own = (" ".join(words(chance, n)) for n in (50, 49, 25, 25, 60))
+    before_and_after = [
+        (long, long),
+        (long, ""),
+        (f"top\n {long}\r\nend", "top\nend"),
+        (f"{long}\nend\nmore", "more"),
+        (almost, almost),
+        (almost, almost),
+        (f"{half}\n{rest}", f"{half}\n{rest}"),
+        (f"{half}\n\n{rest}", ""),
+        (f"{rest}\n{half}", f"{rest}\n{half}"),
+        (f"{own}\n{own}", own),
+    ]
+    docs = documents(spark, enumerate(before for before, _ in before_and_after))
+    expected = list(enumerate(after for _, after in before_and_after))
+    assert_same_rows(remove_repeated_lines(docs).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize(("length", "gram"), [(3, 2), (5, 2), (2, 1)])
+def test_runs_of_long_and_short_lines_match_brute_force(spark, length, gram):
+    chance = random.Random(length)
+    pool = [" ".join(words(chance, n)) for n in (0, 0, 1, 2, 12, 13, 24, 25, 26, 49, 50, 120)]
+    texts = ["\n".join(chance.choices(pool, k=chance.randrange(9))) for _ in range(150)]
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        lines, removed = text.split("\n"), set()
+        filled = [number for number, line in enumerate(lines) if line]
+        for top, bottom in combinations_with_replacement(filled, 2):
+            run = tuple(filter(None, lines[top : bottom + 1]))
+            if run in seen and (len(run) >= length or len(" ".join(run).split()) >= 50):
+                removed.update(range(top, bottom + 1))
+            seen.add(run)
+        expected.append((doc_id, sorted(removed), "\n".join(without(lines, removed))))
+    found = remove_repeated_lines(documents(spark, enumerate(texts)), length, gram)
+    assert_same_rows(found.select("doc_id", "removed_lines", "text"), expected)
+
+
 def test_line_runs_of_odd_rows(spark, either_plan):
     run, long = "one\ntwo\nthree", "\n".join(map(str, range(20_000)))
     before_and_after = [
