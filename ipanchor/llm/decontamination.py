@@ -1,7 +1,8 @@
 """Find benchmark items in a corpus, word for word or reworded.
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with the
-passages of the benchmark. Around each close one, the words themselves are then checked.
+passages of the benchmark. Around each close one, the words themselves are then checked. Long
+verbatim runs are also looked up by hash, so they are found whatever their cosine.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from ipanchor.sources.tables import union_all
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean, cosine: double>>"
 # Cosines are computed in tiles of this many passages of the texts and of the items.
 _TILE_ROWS, _TILE_COLUMNS = 512, 1024
+# At most one in this many of the grams that no item has gets as far as the binary search.
+_SIEVE_SLOTS = 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,9 @@ class LeakRules:
     *Overlap* is the share of the item's words that the stretch has in the same order. A reworded
     item has less of it, and counts only together with its answer. A long item need not be quoted
     in full: it is enough that ``part_words`` consecutive words of it reach ``min_overlap``.
+
+    A verbatim run counts by itself if it has ``quote_words`` words, and is either ``quote_share``
+    of the item or half of ``part_words``.
     """
 
     min_cosine: float = 0.45
@@ -48,6 +54,10 @@ class LeakRules:
     min_item_words: int = 8
     # The benchmark is sent to the tasks in blocks of this size, with one pass over the corpus each.
     block_bytes: int = 4 * 1024**2
+    quote_words: int = 13
+    quote_share: float = 0.25
+    # Closing words are reworded along with their item, so this share of them, in order, is enough.
+    min_closing_overlap: float = 0.5
 
 
 class Leak(NamedTuple):
@@ -131,6 +141,7 @@ class ItemIndex:
             self._short.setdefault(len(words), {}).setdefault(gram, []).append(item)
         if unusable := np.count_nonzero(is_short & ~is_answered):
             logging.getLogger(__name__).warning("%d items are too short to prove a leak", unusable)
+        self._is_answered, self._quotes = is_answered, _QuoteIndex(terms, rules)
 
     def search(self, texts: pa.Array) -> list[list[Leak]]:
         """The leaks in each text."""
@@ -143,6 +154,12 @@ class ItemIndex:
                 found[text][item] = best._replace(cosine=max(best.cosine, _rounded(cosine)))
             elif leak := self._verify(item, words[text], start - offset, offset, cosine):
                 found[text][item] = max(leak, best or leak)
+        for text, item, opening in self._quotes.search(terms, hashes):
+            best = found[text].get(item)
+            if not (best and best.overlap == 1 and best.has_answer):
+                leak = self._evidence(item, self._stretch(item, words[text], opening), 1.0)
+                if not best or (leak.overlap, leak.has_answer) > (best.overlap, best.has_answer):
+                    found[text][item] = leak
         for text, item, end in self._short_quotes(terms, hashes):
             answer = self._answers[item]
             if _holds(_between(words[text], end, end + self._slack + len(answer)), answer):
@@ -177,22 +194,68 @@ class ItemIndex:
         self, item: int, text: np.ndarray, opening: int, offset: int, cosine: float
     ) -> Leak | None:
         """Check an item that would begin at ``opening``: whole, then its part from ``offset``."""
-        words, answer, rules = self._words[item], self._answers[item], self._rules
-        slack = self._slack + len(words) // 4
-        stretch = _between(text, opening - slack, opening + len(words) + len(answer) + slack)
+        words, rules, stretch = self._words[item], self._rules, self._stretch(item, text, opening)
         least = min(rules.min_overlap, rules.min_overlap_with_answer)
         present = sum(map(set(stretch).__contains__, words))
         if present / len(words) < least and present / rules.part_words < rules.min_overlap:
             return None
-        overlap = common_subsequence(words, stretch) / len(words)
-        leak = Leak(self._ids[item], overlap, _holds(stretch, answer), _rounded(cosine))
-        if overlap >= (least if leak.has_answer else rules.min_overlap):
+        leak = self._evidence(item, stretch, cosine)
+        if leak.overlap >= (least if leak.has_answer else rules.min_overlap):
             return leak
         skipped = max(0, min(offset, len(words) - rules.part_words))
         part, start = words[skipped : skipped + rules.part_words], opening + skipped
         around = _between(text, start - self._slack, start + len(part) + self._slack)
         return leak if common_subsequence(part, around) / len(part) >= rules.min_overlap else None
 
+    def _stretch(self, item: int, text: np.ndarray, opening: int) -> list[int]:
+        """The words where an item from ``opening`` and its answer would lie, with room to spare."""
+        words, answer = self._words[item], self._answers[item]
+        slack = self._slack + len(words) // 4
+        return _between(text, opening - slack, opening + len(words) + len(answer) + slack)
+
+    def _evidence(self, item: int, stretch: list[int], cosine: float) -> Leak:
+        """How much of an item a stretch has, and whether it has the answer."""
+        words, answer = self._words[item], self._answers[item]
+        matched, has_answer = common_subsequence(words, stretch), _holds(stretch, answer)
+        if not has_answer and not self._is_answered[item]:
+            # Only closing words that carry the match on count, not those that lie about nearby.
+            closing = matched - common_subsequence(words[: -len(answer)], stretch)
+            has_answer = closing / len(answer) >= self._rules.min_closing_overlap
+        return Leak(self._ids[item], matched / len(words), has_answer, _rounded(cosine))
+
+
+class _QuoteIndex:
+    """The verbatim runs that give items away, sorted by a hash of their first words."""
+
+    def __init__(self, items: Terms, rules: LeakRules):
+        self._words, self._bounds, self._width = items.values(), items.bounds, rules.quote_words
+        lengths = np.diff(items.bounds)
+        enough = np.ceil(np.minimum(rules.quote_share * lengths, rules.part_words / 2))
+        self._needed = np.maximum(enough, max(rules.quote_words, rules.min_item_words)).astype(int)
+        starts = arrays.ranges(items.bounds[:-1], np.maximum(lengths - self._needed + 1, 0))
+        grams = arrays.gram_hashes(self._words, self._width)[starts]
+        order = np.argsort(grams)
+        self._grams, self._starts = grams[order], starts[order]
+        self._item = items.text_of(self._starts)
+        bits = (_SIEVE_SLOTS * (len(grams) + 1)).bit_length()
+        self._sieve, self._shift = np.zeros(2**bits, bool), 64 - bits
+        self._sieve[grams >> self._shift] = True
+
+    def search(self, terms: Terms, hashes: np.ndarray) -> set[tuple[int, int, int]]:
+        """Each quote's text and item, and where in the text the whole item would begin."""
+        grams = arrays.gram_hashes(hashes, self._width)
+        starts = np.flatnonzero(self._sieve[(grams >> self._shift).view(np.int64)])
+        low, high = (self._grams.searchsorted(grams[starts], side) for side in ("left", "right"))
+        starts, low, high = (each[low < high] for each in (starts, low, high))
+        hits, found = (starts, terms.text_of(starts), low, high), set()
+        for start, text, first, stop in zip(*(each.tolist() for each in hits)):
+            rest, place = hashes[start : terms.bounds[text + 1]], start - terms.bounds[text]
+            for item, at in zip(self._item[first:stop].tolist(), self._starts[first:stop].tolist()):
+                quote, size = (text, item, int(place - at + self._bounds[item])), self._needed[item]
+                if quote not in found and np.array_equal(rest[:size], self._words[at : at + size]):
+                    found.add(quote)
+        return found
+
 
 def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
     shared = share(texts.sparkSession, index)

@@ -84,6 +84,38 @@ def test_recall_against_comparing_every_document_with_every_item(spark, space, b
     assert {(n, n % 30) for n in range(60)} <= found and len(found) >= 0.95 * len(expected)
 
 
+def test_either_half_of_an_item_gives_it_away(spark, space, benchmark):
+    chance = random.Random(106)
+    long = [(n, item, len(item) // 2) for n, item in enumerate(ITEMS) if len(item) >= 26]
+    quotes = [(n, half) for n, item, middle in long for half in (item[:middle], item[middle:])]
+    docs = documents(spark, enumerate(surrounded(chance, half) for _, half in quotes))
+    assert leaks_of(find_leaks(docs, benchmark, space=space)) == {*enumerate(n for n, _ in quotes)}
+
+
+@pytest.mark.parametrize(("length", "needed"), [(50, 13), (80, 20), (200, 25)])
+def test_a_quote_needs_its_full_length_in_one_text_but_no_cosine(spark, space, length, needed):
+    item = [f"w{n}" for n in range(length)]
+    whole = [item[at : at + needed] for at in range(length - needed + 1)]
+    texts = [*whole, item[: needed - 1], item[needed - 1 : 2 * needed - 2]]
+    docs = frame(spark, enumerate(map(" ".join, texts)), "doc_id bigint, text string").coalesce(1)
+    items = frame(spark, [(3, " ".join(item))], BENCHMARK)
+    found = find_leaks(docs, items, LeakRules(min_cosine=2), space)
+    assert leaks_of(found) == {(n, 3) for n in range(len(whole))}
+
+
+@pytest.mark.parametrize(("changed", "recall"), [(0.25, 0.9), (0.3, 0.85), (0.35, 0.8)])
+def test_recall_of_heavily_reworded_items(spark, space, benchmark, changed, recall):
+    # Items with words replaced at random, made up for the test.
+    chance, rows = random.Random(107), []
+    for n in range(300):
+        item = ITEMS[n % 30]
+        edits = chance.sample(range(len(item)), int(changed * len(item)))
+        reworded = [words(chance, 1)[0] if at in edits else w for at, w in enumerate(item)]
+        rows.append((n, surrounded(chance, reworded)))
+    found = leaks_of(find_leaks(documents(spark, rows), benchmark, space=space))
+    assert found <= {(n, n % 30) for n in range(300)} and len(found) >= recall * 300
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark, space):
     chance, item = random.Random(102), ITEMS[15]
     paraphrase = [word if at % 4 else "ka" for at, word in enumerate(item)]
