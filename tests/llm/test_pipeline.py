@@ -62,6 +62,16 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert_same_rows(corpus_pipeline.run(spark, folder), tokens)
 
 
+def test_a_rare_language_is_learned_whatever_the_ids_of_its_texts(spark, tmp_path):
+    chance, (fold, folds) = random.Random(9), queries.LANGUAGE_HOLDOUT
+    rare = [n for n in range(100, 130) if zlib.crc32(b"%d" % n) % folds == fold]
+    rows = [(n, prose(chance, 150), "aa") for n in range(40)]
+    # Random letters, made up as a language for the test.
+    rows += [(n, "".join(chance.choices("абвгдежзик  ", k=500)), "rare") for n in rare]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), str(tmp_path))
+    assert rare and sorted(row.doc_id for row in kept.collect()) == [*range(40), *rare]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_directly(spark, tmp_path, name):
     rows = [(1, None), (2, ""), (None, "a text"), (3, "twice over"), (3, "twice over")]
