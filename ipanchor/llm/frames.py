@@ -97,6 +97,17 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Sequence], schema:
     return with_fields(small_batches(docs), function(readable_text()))
 
 
+def map_texts(
+    docs: DataFrame, convert: Callable[[pa.Array], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows that ``convert`` makes from all portions of the texts."""
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(convert, _in_portions(batch[0] for batch in batches))
+
+    return small_batches(docs.select(readable_text().alias("text"))).mapInArrow(convert_all, schema)
+
+
 def total_over_texts(
     docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int
 ) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame
 
 from ipanchor.llm import arrays
 from ipanchor.llm.arrays import Terms, unit_rows
-from ipanchor.llm.frames import lottery, readable_text, share, total, total_over_texts
-from ipanchor.operators.snapshots import checkpoint
+from ipanchor.llm.frames import map_texts, share, stored, total, total_over_texts
 
 _OVERSAMPLING = 8
 # A basis is widened to double precision only in parts.
 _SLABS = 32
-_SAMPLE_PASSAGES_PER_TASK = 10_000
-# Of a sampled document, at least one passage in this many is taken.
-_THINNING = 10
+# Vectors are fetched this many at a time, so that they stay in the processor's cache.
+_FETCHED = 1024
 # A term that is in one block out of this many, or in more, says little about a passage.
 _COMMON = 50
 
@@ -29,14 +27,13 @@ _COMMON = 50
 class LatentSettings:
     """A text is cut into *blocks* of words, and each two neighbouring blocks are a *passage*.
 
-    Term weights are counted on the whole corpus. The SVD is of at most ``sample_passages``.
+    Both the term weights and the SVD come from every word of the corpus.
     """
 
     block_words: int = 10
     term_bits: int = 15
     rank: int = 128
     power_steps: int = 1
-    sample_passages: int = 20_000
 
     @property
     def no_term(self) -> int:
@@ -79,7 +76,7 @@ def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings(
     A term's direction is its row of the right singular vectors of the TF-IDF passage matrix. Left
     at their own length, the rows of rare terms would vanish, though those identify a passage best.
     So they are rescaled, and whitened so that broad traits such as the language do not make all
-    passages alike. A term that the sample lacks gets a random direction.
+    passages alike. A term that the corpus lacks gets a random direction.
     """
 
     def count(texts: pa.Array) -> np.ndarray:
@@ -90,10 +87,10 @@ def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings(
 
     *holders, blocks = total_over_texts(docs, count, settings.no_term + 1)
     idf = np.append(np.log1p((blocks + 1) / _COMMON / (np.array(holders) + 1)), 0).astype("f4")
-    sample = _sample_passages(docs, settings, rate=2 * settings.sample_passages / (blocks + 1))
+    passages = _all_passages(docs, settings)
 
-    directions = _term_directions(sample, idf, settings)
-    spread = _total_product(sample, idf, directions, _covariance, settings.rank)
+    directions = _term_directions(passages, idf, settings)
+    spread = _total_product(passages, idf, directions, _covariance, settings.rank)
     variances, axes = np.linalg.eigh(spread)
     whitening = axes / np.sqrt(variances.clip(0) + 0.05 * variances.mean() + 1)
     directions = unit_rows(directions @ whitening)
@@ -108,7 +105,7 @@ def randomised_svd(
 
     A stays on the executors. Each pass multiplies a thin basis by A and then by its transpose
     there, and only the sum comes back, which is as large as the basis however many passages there
-    are.
+    are. The ``terms`` of the passages are equally long, as arrays or packed into bytes.
     """
     gram = partial(_gram_product, len(idf))
     sketch = _total_product(passages, idf, random, gram, len(idf))
@@ -118,10 +115,10 @@ def randomised_svd(
     return vectors[:, :rank], np.sqrt(values[:rank])
 
 
-def _term_directions(sample: DataFrame, idf: np.ndarray, settings: LatentSettings) -> np.ndarray:
+def _term_directions(passages: DataFrame, idf: np.ndarray, settings: LatentSettings) -> np.ndarray:
     shape = len(idf), settings.rank + _OVERSAMPLING
     random = np.random.default_rng(0).standard_normal(shape, np.float32)
-    singular, _ = randomised_svd(sample, idf, random, settings.rank, settings.power_steps)
+    singular, _ = randomised_svd(passages, idf, random, settings.rank, settings.power_steps)
     is_unseen = ~singular.any(axis=1)
     singular[is_unseen] = random[is_unseen, : settings.rank]
     return unit_rows(singular)
@@ -144,21 +141,46 @@ def _total_product(
 
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
         term_weights, vectors = shared.value
-        terms = batch["terms"].flatten().to_numpy().reshape(len(batch), -1)
+        terms = _unpacked(batch["terms"], len(term_weights) - 1).reshape(len(batch), -1)
         weights = unit_rows(term_weights[terms])
-        projected = sum(vectors[term] * weight[:, None] for term, weight in zip(terms.T, weights.T))
-        return finish(terms, weights, projected).ravel()
+        return finish(terms, weights, _weighted_sums(vectors, terms, weights)).ravel()
 
     found = total(passages, multiply, height * basis.shape[1], np.float32)
     shared.destroy()
     return found.reshape(height, -1)
 
 
+def _unpacked(passages: pa.Array, no_term: int) -> np.ndarray:
+    if isinstance(passages, (pa.ListArray, pa.LargeListArray)):
+        return passages.flatten().to_numpy()
+    return np.frombuffer(b"".join(passages.to_numpy(False)), np.min_scalar_type(no_term))
+
+
+def _weighted_sums(vectors: np.ndarray, picks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the weighted sum of the vectors that it names."""
+    sums = np.empty((len(picks), vectors.shape[1]), np.float32)
+    step = max(1, _FETCHED // picks.shape[1])
+    for at in range(0, len(picks), step):
+        part = slice(at, at + step)
+        np.matmul(weights[part, None], vectors.take(picks[part], axis=0), out=sums[part, None])
+    return sums
+
+
 def _gram_product(
     height: int, terms: np.ndarray, weights: np.ndarray, projected: np.ndarray
 ) -> np.ndarray:
-    spread = ((weights * column[:, None]).ravel() for column in projected.T)
-    return np.stack([np.bincount(terms.ravel(), each, height).astype("f4") for each in spread], 1)
+    """Sum up each term's passages. Terms with about as many are padded and summed together."""
+    cells = np.flatnonzero(weights)
+    cells = cells[np.argsort(terms.take(cells), kind="stable")]
+    counts = np.bincount(terms.take(cells), minlength=height)
+    firsts, sums = np.cumsum(counts) - counts, np.zeros((height, projected.shape[1]), np.float32)
+    for doublings in range(int(counts.max()).bit_length() + 1):
+        places = np.arange(2**doublings)
+        alike = np.flatnonzero((len(places) // 2 < counts) & (counts <= len(places)))
+        held = cells.take(firsts[alike, None] + places, mode="clip")
+        shares = weights.take(held) * (places < counts[alike, None])
+        sums[alike] = _weighted_sums(projected, held // terms.shape[1], shares)
+    return sums
 
 
 def _covariance(_terms: np.ndarray, _weights: np.ndarray, projected: np.ndarray) -> np.ndarray:
@@ -166,32 +188,21 @@ def _covariance(_terms: np.ndarray, _weights: np.ndarray, projected: np.ndarray)
     return directions.T @ directions
 
 
-def _sample_passages(docs: DataFrame, settings: LatentSettings, rate: float) -> DataFrame:
-    """Distinct passages as arrays of ``terms``, from many documents and never beyond the bound."""
-    document_rate = min(1.0, _THINNING * rate)
-    step = max(1, int(document_rate / rate))
-    return checkpoint(
-        docs.where(lottery("text") < document_rate)
-        .select(readable_text().alias("text"))
-        .mapInArrow(partial(_some_passages, settings, step), "terms array<long>")
-        .distinct()
-        .orderBy(lottery("terms"))
-        .limit(settings.sample_passages)
-        .repartition(-(-settings.sample_passages // _SAMPLE_PASSAGES_PER_TASK))
-    )
-
-
-def _some_passages(
-    settings: LatentSettings, step: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    width = 2 * settings.block_words
-    for batch in batches:
-        terms = Terms(batch["text"])
-        starts = np.arange(0, len(terms.starts), step * width)
-        stops = terms.bounds[terms.text_of(starts) + 1]
-        rows = _term_rows(settings, terms.values(), starts, stops, width)
-        offsets = np.arange(len(rows) + 1) * width
-        yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, rows.ravel())})
+def _all_passages(docs: DataFrame, settings: LatentSettings) -> DataFrame:
+    """Cut every text into passages that lie end to end, and store the distinct ones' ``terms``."""
+    end_to_end = replace(settings, block_words=2 * settings.block_words)
+
+    def pack(texts: pa.Array) -> pa.RecordBatch:
+        terms = Terms(texts)
+        *_, rows = _blocks(end_to_end, terms, terms.values())
+        rows = rows.astype(np.min_scalar_type(settings.no_term))
+        kind = pa.binary(rows.itemsize * end_to_end.block_words)
+        packed = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows.tobytes())])
+        return pa.record_batch({"terms": packed.cast(pa.binary())})
+
+    # Each task hands on a sum as large as the basis, so a pass has no more tasks than cores.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return stored(map_texts(docs, pack, "terms binary").distinct()).coalesce(cores)
 
 
 def _blocks(settings: LatentSettings, terms: Terms, hashes: np.ndarray) -> tuple[np.ndarray, ...]:

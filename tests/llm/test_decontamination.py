@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ipanchor.llm import latent
 from ipanchor.llm.decontamination import LeakRules, common_subsequence, find_leaks
 from ipanchor.llm.latent import fit_latent_space, randomised_svd
 from tests.building import frame
@@ -66,6 +67,19 @@ def test_the_randomised_svd_finds_the_leading_directions(spark):
     assert np.abs(exact_vectors[:3] @ vectors) == pytest.approx(np.eye(3), abs=0.01)
 
 
+def test_the_space_is_fitted_on_every_distinct_passage(spark, monkeypatch):
+    fitted = []
+
+    def counting(passages, *arguments):
+        fitted.append(passages.count())
+        return randomised_svd(passages, *arguments)
+
+    monkeypatch.setattr(latent, "randomised_svd", counting)
+    text = "array_join(transform(sequence(1, 50), n -> concat('w', id % 9000, 'x', n)), ' ')"
+    fit_latent_space(spark.range(9500).selectExpr(f"{text} AS text"), latent.LatentSettings(rank=4))
+    assert fitted == [3 * 9000]
+
+
 def test_recall_against_comparing_every_document_with_every_item(spark, space, benchmark):
     chance, rows = random.Random(101), []
     for n in range(300):
