@@ -34,7 +34,7 @@ _COUNT_ONE_IN = 50
 class Traffic:
     """A stored sample of one frame, which shows the hot keys of all rows that stem from it.
 
-    The frame is read once, when a join first has to shuffle. Joins that keep one of the
+    The frame is read once, when a step first has to shuffle. Joins that keep one of the
     ``key_sets`` together also share one count, which suits tables with only a few rows for each of
     those keys. Any other join weighs the sample by the matches in its own table.
     """
@@ -50,7 +50,9 @@ class Traffic:
         later._sample = lambda: step(self._sample())
         return later
 
-    def hot_keys(self, keys: Sequence[str], table: DataFrame) -> tuple[Column, dict[int, int]]:
+    def hot_keys(
+        self, keys: Sequence[str], table: DataFrame | None = None
+    ) -> tuple[Column, dict[int, int]]:
         """A hash of some or all of ``keys``, and the pieces to cut each of its hot values into."""
         for key_set, key in zip(self._key_sets, self._hashes):
             if {*key_set} <= {*keys}:
@@ -70,6 +72,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    distinct: bool = False,
     traffic: DataFrame | Traffic | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` without piling a hot key of ``rows`` on one task.
@@ -82,6 +85,8 @@ def lookup(
     a similar spread of keys when ``rows`` is costly to compute twice, or a ``Traffic`` that several
     joins share. It steers the balance of the work, never the result.
 
+    With ``distinct``, equal rows are joined once. They are merged in the join's own shuffle.
+
     Returns the columns of ``rows``, then the other columns of ``table``.
     """
     if how not in _JOIN_KINDS:
@@ -91,6 +96,7 @@ def lookup(
     elif not table.is_stored and not fits_broadcast(table):
         table = snapshot(table.rows)
     if fits_broadcast(table):
+        rows = rows.distinct() if distinct else rows
         return _join(rows, F.broadcast(table.rows), keys, how, match_nulls)
 
     keys = finest_first(keys)
@@ -101,19 +107,48 @@ def lookup(
         hot = _hot_keys(_sample(rows if traffic is None else traffic), [key], table.rows)
     entries = table.rows
     if hot:
+        if distinct:
+            # Salting parts exact copies, so those of hot keys have to be merged before it.
+            is_hot = key.isin(*hot)
+            rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
         rows, entries = _salted(rows, hot, key), _copied(entries, hot, key)
         keys = [*keys, "_salt"]
+    if distinct:
+        rows = rows.repartition(*keys).distinct()
     if table.size_bytes <= _HASH_TABLE_BYTES:
         entries = entries.hint("shuffle_hash")
     return _join(rows, entries, keys, how, match_nulls).drop("_salt")
 
 
-def stored_lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[DataFrame], DataFrame],
+    traffic: Traffic | None,
+) -> DataFrame:
+    """``step(rows)`` for aggregations that all group by ``keys``, and perhaps by more.
+
+    Each of them would shuffle by its own columns and scatter the rows of a key. Here those rows
+    move once and stay together. Hot keys, and all keys if no ``traffic`` is known, take the usual
+    way, on which every task reduces its rows before it shuffles them.
+    """
+    if traffic is None:
+        return step(rows)
+    key, hot = traffic.hot_keys(keys)
+    if not hot:
+        return step(rows.repartition(*keys))
+    is_hot = key.isin(*hot)
+    return step(rows.where(~is_hot).repartition(*keys)).union(step(rows.where(is_hot)))
+
+
+def stored_lookup(
+    rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str, traffic: Traffic | None = None
+) -> DataFrame:
     """A ``lookup`` of stored rows whose result is cheap to read several times.
 
     A broadcast join costs less to repeat than to store. A join that shuffles is checkpointed.
     """
-    joined = lookup(rows, table, keys, how)
+    joined = lookup(rows, table, keys, how, traffic=traffic)
     return joined if fits_broadcast(table) else columnar_checkpoint(joined)
 
 

@@ -37,7 +37,7 @@ def join_within(
 
     def in_blocks(positions: DataFrame) -> DataFrame:
         points = positions.withColumn("_point", surface.point())
-        return points.withColumn("_block", block_of("_point", radius_m))
+        return points.withColumn("_block", block_of("_point", radius_m)).drop("_point")
 
     reaching = (
         sites.rows.withColumn("_site", surface.point())
@@ -45,14 +45,17 @@ def join_within(
         .withColumn("_block", F.explode(blocks_around("_site", "_site", radius_m)))
     )
     candidates = lookup(
-        in_blocks(rows.distinct() if distinct else rows),
+        in_blocks(rows),
         sites.view(reaching, copies=8),
         [*keys, "_block"],
+        distinct=distinct,
         traffic=(traffic or rows).transform(in_blocks),
     )
     gap = squared_distance("_point", "_site")
+    # A point is cheaper to work out again than to shuffle.
     return (
-        candidates.where(f"{gap} <= {surface.chord(radius_m) ** 2}D")
+        candidates.withColumn("_point", surface.point())
+        .where(f"{gap} <= {surface.chord(radius_m) ** 2}D")
         .withColumn("distance", F.expr(surface.arc(f"sqrt({gap})")))
         .drop("_point", "_site", "_block")
     )

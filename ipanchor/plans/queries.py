@@ -141,8 +141,9 @@ def upsert_located_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources.in_folder(spark, data_dir)
     table = PartitionedTable(spark, new_folder(spark, "last-known"))
-    merge_located_ips(table, StageFrames(sources)["final"], DEFAULTS)
-    newer = StageFrames(sources, NEWER_WINDOW)["final"]
+    earlier, later = StageFrames.overlapping(sources, DEFAULTS, NEWER_WINDOW)
+    merge_located_ips(table, earlier["final"], DEFAULTS)
+    newer = later["final"]
     merge_located_ips(table, newer, NEWER_WINDOW)
     merge_located_ips(table, newer, NEWER_WINDOW)
     return table.read()

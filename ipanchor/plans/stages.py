@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ipanchor.operators.joins import Traffic
 from ipanchor.operators.snapshots import columnar_checkpoint
@@ -94,6 +96,7 @@ STAGES = {
         networks.keep_lasting_networks,
         inputs=("4.1",),
         rules=("network_link_m", "min_days", "min_devices", "last_seen"),
+        shares_traffic=True,
     ),
     "6": Stage(
         "compact_networks",
@@ -126,7 +129,11 @@ STAGES = {
 NARROWING_STAGES = tuple(label for label in STAGES if label != "final")
 
 # The stage after each of these reads it twice: once to judge the addresses, once to filter.
-_READ_TWICE = ("3", "4")
+# Stage 3 is read twice too, but it only strikes rows, which costs less to repeat than to store.
+_READ_TWICE = ("4",)
+# A run that gets this far saves more by gathering stage 1 by address than that shuffle costs.
+_WORTH_GATHERING = "4"
+_STORED_ORDER = ("country_code", "ip", "network_id", "ssid", "bssid", "ifa", "timestamp_ms")
 
 
 def stages_through(last: str) -> list[str]:
@@ -135,6 +142,20 @@ def stages_through(last: str) -> list[str]:
     return labels[: labels.index(last) + 1]
 
 
+def laid_out(label: str, rows: DataFrame) -> DataFrame:
+    """A stage's rows in the order in which they are stored: by address, network and device.
+
+    Neighbours then share most of their text, which shrinks the files and every later shuffle. Only
+    stage 1 is shuffled for that, with a hot address split over tasks; the others keep its grouping.
+    """
+    order = [column for column in _STORED_ORDER if column in rows.columns]
+    if label == "1":
+        # Sorting first shrinks this shuffle too. Without the count, the optimizer drops that sort.
+        rows = rows.sortWithinPartitions(*order).observe("gathered", F.count("*"))
+        rows = rows.hint("rebalance", "ip")
+    return rows.sortWithinPartitions(*order)
+
+
 class StageFrames:
     """The stages of a run, built when asked for and not stored as tables.
 
@@ -148,12 +169,26 @@ class StageFrames:
         self._reused = set(reused)
         self._frames: dict[str, DataFrame] = {}
 
+    @classmethod
+    def overlapping(cls, sources: Sources, *settings: Settings) -> list[StageFrames]:
+        """One run for each of ``settings``. Sightings that they share are gathered only once."""
+        wanted = sources["sightings"].where(reduce(or_, map(sightings.is_selected, settings)))
+        feed = columnar_checkpoint(laid_out("1", wanted))
+        runs = [cls(sources, each) for each in settings]
+        for run in runs:
+            run._frames["1"] = sightings.select_sightings(feed, run.settings)
+        return runs
+
     def __getitem__(self, label: str) -> DataFrame:
         if label not in self._frames:
             # Marked only now, so that a stage which is itself the result is not stored for nothing.
             self._reused.update(name for name in STAGES[label].inputs if name in _READ_TWICE)
+            if label == _WORTH_GATHERING:
+                self._reused.add("1")
             rows = self._build(label)
-            self._frames[label] = columnar_checkpoint(rows) if label in self._reused else rows
+            if label in self._reused:
+                rows = columnar_checkpoint(laid_out(label, rows))
+            self._frames[label] = rows
         return self._frames[label]
 
     @cached_property

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed, on_earth
 from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
-from ipanchor.operators.joins import Traffic, lookup
+from ipanchor.operators.joins import Traffic, lookup, per_key, stored_lookup
 from ipanchor.operators.proximity import join_within
-from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot, split
+from ipanchor.operators.snapshots import Snapshot, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.tables import SchemaError, union_all
 from ipanchor.stages.sightings import feed_traffic
@@ -44,24 +44,23 @@ def locate_ips(
     """
     traffic = traffic or feed_traffic(sightings)
     sightings = sightings.where("ip IS NOT NULL")
-    gateways, addresses = split(_activity(sightings), f"ssids > {settings.max_names}")
+    activity = per_key(sightings, IP, _activity, traffic)
+    gateways, addresses = split(activity, f"ssids > {settings.max_names}")
     reported = sightings.select(*IP_NAME, *POSITION).withColumns(cleaned_position())
     # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
-    observations = columnar_checkpoint(
-        lookup(reported, gateways, IP, "left_anti", traffic=traffic).distinct()
-    )
+    reported = stored_lookup(reported, gateways, IP, "left_anti", traffic)
 
     sites = snapshot(_with_network_totals(_sites(anchors)))
     names = sites.view(_name_summaries(sites.rows), copies=4)
-    nearby = _matches_nearby(observations, sites, settings, traffic)
-    observed = checkpoint(_observed_names(observations))
+    nearby = _matches_nearby(reported, sites, settings, traffic)
+    observed = _observed_names(_blind_observations(reported, sites, traffic))
     located = _summarise(nearby, _matches_blind(observed, names, traffic), settings)
     located = located.join(addresses.rows, finest_first(IP), "left").select(
         *located.columns, "ifas", "events", "ssids"
     )
     if not settings.list_unobserved:
         return located
-    return union_all([located, _unobserved(names.rows, observed)])
+    return union_all([located, _unobserved(names.rows, reported)])
 
 
 def locate_ips_by_network(
@@ -99,10 +98,17 @@ def per_address(located: DataFrame) -> DataFrame:
 
 
 def _activity(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*IP).agg(
-        F.count_distinct("ifa").alias("ifas"),
-        F.count("*").alias("events"),
-        F.count_distinct("ssid").alias("ssids"),
+    """Devices and names are stacked, since two distinct counts would force another shuffle."""
+    return (
+        sightings.selectExpr(*IP, "stack(2, true, ifa, false, ssid) AS (is_device, value)")
+        .groupBy(*IP, "is_device", "value")
+        .agg(F.count("*").alias("events"))
+        .groupBy(*IP)
+        .agg(
+            F.expr("count(value) FILTER (WHERE is_device) AS ifas"),
+            F.expr("sum(events) FILTER (WHERE is_device) AS events"),
+            F.expr("count(value) FILTER (WHERE NOT is_device) AS ssids"),
+        )
     )
 
 
@@ -148,15 +154,16 @@ def _name_summaries(sites: DataFrame) -> DataFrame:
 
 
 def _matches_nearby(
-    observations: DataFrame, sites: Snapshot, settings: Settings, feed: Traffic
+    reported: DataFrame, sites: Snapshot, settings: Settings, feed: Traffic
 ) -> DataFrame:
     """One tally for each address and network that came within the match radius of each other."""
     pairs = join_within(
-        observations.where(is_placed()),
+        reported.where(is_placed()),
         sites.view(sites.rows.where(on_earth())),
         NAME,
         settings.match_radius_m,
-        traffic=feed.transform(_placed_observations),
+        distinct=True,
+        traffic=feed.transform(lambda sightings: sightings.where(is_placed())),
     )
     figures = [F.expr(f"{merge}({one}) AS {n}") for n, (merge, one) in _figures(settings).items()]
     return pairs.groupBy(*IP_NETWORK, "ssid", "total", "blank").agg(
@@ -164,8 +171,11 @@ def _matches_nearby(
     )
 
 
-def _placed_observations(sightings: DataFrame) -> DataFrame:
-    return sightings.where(is_placed()).select(*IP_NAME, *POSITION).distinct()
+def _blind_observations(reported: DataFrame, sites: Snapshot, traffic: Traffic) -> DataFrame:
+    """The observations that can lack a distance: unplaced, or of a name with a blank anchor."""
+    blanked = snapshot(sites.rows.where("blank > 0").select(*NAME).distinct())
+    placed = lookup(reported.where(is_placed()), blanked, NAME, "left_semi", traffic=traffic)
+    return reported.where(~is_placed()).unionByName(placed).distinct()
 
 
 def _observed_names(observations: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ipanchor.functions.geodesy import WGS84, geodesic
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
-from ipanchor.operators.joins import Traffic, lookup
+from ipanchor.operators.joins import Traffic, lookup, per_key
 from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
@@ -44,7 +44,7 @@ def attach_networks(
     """
     listed = listed_access_points(network_dictionary.where(in_countries(settings.countries)))
     attached = lookup(sightings.drop(*POSITION), listed.distinct(), ACCESS_POINT, traffic=traffic)
-    return attached.select(*ATTACHED_COLUMNS).distinct()
+    return per_key(attached.select(*ATTACHED_COLUMNS), IP, lambda rows: rows.distinct(), traffic)
 
 
 def main_places(attached: DataFrame, link_m: float, max_networks: int) -> Snapshot:
@@ -102,7 +102,9 @@ def profile_networks(colocated: DataFrame) -> DataFrame:
     return profile.select(*IP_NETWORK, *POSITION, "ifas", "min_ts", "max_ts", "events")
 
 
-def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) -> DataFrame:
+def place_lifetimes(
+    colocated: DataFrame, link_m: float, enough_devices: int, traffic: Traffic | None = None
+) -> DataFrame:
     """Profile each address and network, and describe the life of the place that it belongs to.
 
     Adds ``span_min`` and ``span_max``, the milliseconds from the place's first sighting until its
@@ -112,7 +114,7 @@ def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) ->
     devices = F.count("ifa").alias("ifas")
     if enough_devices <= 2:
         extremes = F.expr("array_compact(array(min(ifa), max(ifa))) AS some_ifas")
-        profile = _profile(colocated, devices, extremes)
+        profile = per_key(colocated, IP, lambda rows: _profile(rows, devices, extremes), traffic)
     else:
         known = colocated.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa").distinct()
         first_few = (
@@ -120,7 +122,8 @@ def place_lifetimes(colocated: DataFrame, link_m: float, enough_devices: int) ->
             .groupBy(*IP_NETWORK)
             .agg(F.collect_list("ifa").alias("some_ifas"))
         )
-        profile = _profile(colocated, devices).join(first_few, IP_NETWORK, "left")
+        profile = per_key(colocated, IP, lambda rows: _profile(rows, devices), traffic)
+        profile = profile.join(first_few, IP_NETWORK, "left")
 
     place = Window.partitionBy(*_BY_IP, "cluster")
     place_ifas = F.array_distinct(F.flatten(F.collect_list("some_ifas").over(place)))
@@ -154,10 +157,12 @@ def is_lasting(settings: Settings) -> Column:
     )
 
 
-def keep_lasting_networks(colocated: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def keep_lasting_networks(
+    colocated: DataFrame, settings: Settings = DEFAULTS, *, traffic: Traffic | None = None
+) -> DataFrame:
     """Stage 5: one row per address and network at a place that lasted, named after its id."""
     return (
-        place_lifetimes(colocated, settings.network_link_m, settings.min_devices)
+        place_lifetimes(colocated, settings.network_link_m, settings.min_devices, traffic)
         .where(is_lasting(settings))
         .withColumn("ssid", name_in_id())
         .select(*LASTING_COLUMNS)

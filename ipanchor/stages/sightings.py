@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ipanchor.functions.coordinates import POSITION, rounded
 from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME, NAME
-from ipanchor.operators.joins import Traffic, fits_broadcast, lookup
+from ipanchor.operators.joins import Traffic, fits_broadcast, lookup, per_key
 from ipanchor.operators.ranking import count_histogram
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
@@ -37,10 +37,14 @@ def in_window(settings: Settings = DEFAULTS) -> Column:
     return F.col("ptime").between(settings.first_hour, settings.last_hour)
 
 
+def is_selected(settings: Settings = DEFAULTS) -> Column:
+    """Whether a sighting passes stage 1."""
+    return in_countries(settings.countries) & in_window(settings) & names_a_network()
+
+
 def select_sightings(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 1: the sightings of the run's countries and hours that name a network."""
-    wanted = in_countries(settings.countries) & in_window(settings) & names_a_network()
-    return sightings.where(wanted).select(*RAW_COLUMNS)
+    return sightings.where(is_selected(settings)).select(*RAW_COLUMNS)
 
 
 def feed_traffic(sightings: DataFrame) -> Traffic:
@@ -116,7 +120,8 @@ def require_locations(
     Real fixes always scatter a little. One or two repeated positions are cached or faked.
     """
     position = [rounded(column, settings.location_digits) for column in POSITION]
-    counts = sightings.groupBy(*IP).agg(F.count_distinct(*position).alias("locations"))
+    locations = F.count_distinct(*position).alias("locations")
+    counts = per_key(sightings, IP, lambda rows: rows.groupBy(*IP).agg(locations), traffic)
     enough = counts.where(F.col("locations") >= settings.min_locations)
     return lookup(sightings, enough, IP, traffic=traffic)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ipanchor.functions.geodesy import SPHERE
-from ipanchor.operators.joins import Traffic, broadcast_limit, lookup
+from ipanchor.operators.joins import Traffic, broadcast_limit, lookup, per_key
 from ipanchor.operators.proximity import join_within
 from ipanchor.operators.snapshots import snapshot
 from tests.brute_force import haversine_m
@@ -54,6 +55,25 @@ def test_one_stored_sample_spreads_shared_keys_and_derived_ones(spark, as_at_sca
         assert sum(loads) == 90_000 and max(loads) < 90_000 / 3
 
 
+def test_equal_rows_are_joined_once_also_under_a_hot_key(spark, either_plan):
+    rows = spark.range(0, 9000, 1, 8).selectExpr("IF(id % 2 = 0, -1, id % 999) AS key", "id % 4 n")
+    table = spark.range(-1, 900).selectExpr("id AS key", "explode(array(1, 2)) AS value")
+    expected = rows.distinct().join(table, "key")
+    assert_same_rows(lookup(rows, table, ["key"], distinct=True), expected)
+
+
+def test_aggregations_per_key_share_one_shuffle_and_hot_keys_are_reduced_first(spark, as_at_scale):
+    def step(keyed):
+        return keyed.groupBy("key").agg(F.count_distinct("n"), F.count("*"))
+
+    even = spark.range(0, 90_000, 1, 8).selectExpr("nullif(id % 3000, 7) AS key", "id % 7 AS n")
+    skewed = even.selectExpr("IF(n < 3, NULL, key) AS key", "n")
+    for rows, shuffles in [(even, 1), (skewed, 3)]:
+        found = per_key(rows, ["key"], step, Traffic(rows, ["key"]))
+        assert len(re.findall(r"\d\) Exchange", plan_of(found))) == shuffles
+        assert_same_rows(found, step(rows))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(1000).withColumnRenamed("id", "key")
     narrow = rows.withColumn("text", F.lit("x"))
