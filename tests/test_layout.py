@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ipanchor.plans.stages import StageFrames
+from ipanchor.reports import queries as reports
 from ipanchor.settings import DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.tables import Sources
 from tests.building import HERE, north, sighting, write_tables
@@ -33,3 +34,10 @@ def test_overlapping_runs_share_one_sorted_feed_and_keep_their_own_rows(spark, d
     for run in runs:
         assert is_sorted_by_address(run["1"])
         assert_same_rows(run["1"], StageFrames(sources, run.settings)["1"])
+
+
+def test_the_runs_of_a_drift_report_share_one_sorted_feed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(StageFrames, "_build", lambda run, _: run["1"])
+    monkeypatch.setattr(reports.tuning, "run_drift", lambda *feeds: feeds)
+    earlier, later = reports.run_drift(spark, data_dir)
+    assert earlier.inputFiles() == later.inputFiles() and is_sorted_by_address(later)
