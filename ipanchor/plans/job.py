@@ -12,7 +12,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipanchor.plans.stages import STAGES, StageFrames, stages_through
+from ipanchor.plans.stages import STAGES, StageFrames, laid_out, stages_through
 from ipanchor.settings import COUNTRIES, DEFAULT_COUNTRY, DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.sources.tables import SchemaError, Sources
@@ -169,7 +169,7 @@ def store_stages(
             continue
         reused |= {(country, label) for country in runs if country not in outdated}
         if outdated:
-            rows = STAGES[label].build(run_of(*outdated))
+            rows = laid_out(label, STAGES[label].build(run_of(*outdated)))
             table.replace(rows, {country: tags[country] for country in outdated})
             remade.update(outdated)
             log.info("stage %s stored for %s", label, ", ".join(outdated))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
+from ipanchor.plans.job import StageStore, store_stages
 from ipanchor.plans.stages import StageFrames
 from ipanchor.reports import queries as reports
 from ipanchor.settings import DEFAULTS, NEWER_WINDOW
@@ -41,3 +44,10 @@ def test_the_runs_of_a_drift_report_share_one_sorted_feed(spark, data_dir, monke
     monkeypatch.setattr(reports.tuning, "run_drift", lambda *feeds: feeds)
     earlier, later = reports.run_drift(spark, data_dir)
     assert earlier.inputFiles() == later.inputFiles() and is_sorted_by_address(later)
+
+
+def test_a_rerun_stores_its_country_sorted_by_address(spark, data_dir, tmp_path):
+    sources, store = Sources.in_folder(spark, data_dir), StageStore(spark, tmp_path / "stages")
+    for settings in (DEFAULTS, replace(NEWER_WINDOW, countries=["LBN"])):
+        store_stages(sources, store, settings, through="1")
+        assert is_sorted_by_address(store["1"]) and store["1"].count() == 42
