@@ -22,7 +22,7 @@ from ipanchor.functions.coordinates import POSITION, is_placed
 from ipanchor.functions.names import UNKNOWN_SSID
 from ipanchor.keys import ACCESS_POINT, COUNTRY, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.joins import lookup
-from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot
+from ipanchor.operators.snapshots import checkpoint, snapshot
 from ipanchor.settings import DEFAULTS, Settings
 from ipanchor.sources.files import Folder
 from ipanchor.sources.store import PARQUET_OPTIONS, PartitionedTable, WholeTable
@@ -75,14 +75,28 @@ class _GrowingSet:
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._path)
 
-    def missing(self, offered: Snapshot, among: str = "true") -> DataFrame:
-        """The distinct rows on offer that are not ``among`` the stored ones. Nulls are equal."""
-        rows = offered.rows
-        if not Folder(self._spark, self._path).names():
-            return rows
-        touched = self.read().where(F.col("bucket").isin(_buckets_of(rows))).where(among)
-        known = lookup(touched.select(*rows.columns), offered, rows.columns, match_nulls=True)
-        return rows.subtract(known)
+    def missing(self, offered: DataFrame, among: str = "true") -> DataFrame:
+        """The distinct rows on offer that are not ``among`` the stored ones. Nulls are equal.
+
+        A row whose hash occurs just once is new. So only the hashes are shuffled, and those few
+        rows that share one are then compared in full. ``offered`` is read several times.
+        """
+        stored = offered.limit(0)
+        if Folder(self._spark, self._path).names():
+            stored = self.read().where(F.col("bucket").isin(_buckets_of(offered))).where(among)
+        hashed = [*offered.columns, F.xxhash64(*offered.columns).alias("_hash")]
+        new, old = offered.select(*hashed), stored.select(*hashed)
+        shared = snapshot(
+            new.selectExpr("_hash", "true AS is_offered")
+            .union(old.selectExpr("_hash", "false"))
+            .groupBy("_hash")
+            .agg(F.expr("count(*) > 1 AND any(is_offered) AS is_shared"))
+            .where("is_shared")
+            .select("_hash")
+        )
+        doubtful, known = (lookup(rows, shared, ["_hash"], "left_semi") for rows in (new, old))
+        unique = lookup(new, shared, ["_hash"], "left_anti")
+        return unique.union(doubtful.subtract(known.hint("merge"))).drop("_hash")
 
     def append(self, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", *self._partition_by).write.options(**PARQUET_OPTIONS)
@@ -107,7 +121,7 @@ class RawSightings(StreamJob):
     def _add(self, batch: DataFrame, number: int) -> None:
         week = F.zeroifnull(floor_div("timestamp_ms", 7 * DAY_MS))
         reports = select_sightings(batch, self.settings).withColumn("bucket", _bucket(week))
-        self._reports.append(self._reports.missing(snapshot(reports.distinct())))
+        self._reports.append(self._reports.missing(reports))
 
 
 class _BucketedJob(StreamJob):
@@ -202,7 +216,7 @@ class NetworkProfiles(_BucketedJob):
             .agg(*_times_and_events())
         )
         devices = seen.rows.where("ifa IS NOT NULL").select(*IP_NETWORK, "ifa", "bucket")
-        new = checkpoint(self._devices.missing(seen.view(devices), among=f"batch < {number}"))
+        new = checkpoint(self._devices.missing(devices, among=f"batch < {number}"))
         self._devices.append(new.selectExpr("*", f"{number}L AS batch"))
         return union_all([seen.rows, new.selectExpr("*", "1L AS ifas")]).drop("ifa")
 

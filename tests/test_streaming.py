@@ -55,6 +55,24 @@ def test_a_report_is_stored_once_however_late_its_copy(spark, tmp_path, deliver)
     assert deliver(job, [*copies, sighting(-9)]).count() == 4
 
 
+def test_only_shared_hashes_are_set_aside_and_they_decide_nothing(
+    spark, tmp_path, either_plan, deliver, monkeypatch
+):
+    kept, snapshot = [], jobs.snapshot
+
+    def recording(rows):
+        kept.append(snapshot(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(jobs, "snapshot", recording)
+    # A hash skips nulls, so these two different reports have the same one.
+    one, other = sighting(at=(1.0, None)), sighting(at=(None, 1.0))
+    job = jobs.RawSightings(spark, tmp_path)
+    deliver(job, [one, *[sighting(ifa=str(n)) for n in range(20)]])
+    assert deliver(job, [other, sighting(ifa="3"), sighting(ifa="new")]).count() == 23
+    assert [(each.rows.columns, each.count) for each in kept] == [(["_hash"], 0), (["_hash"], 2)]
+
+
 def test_reports_are_not_repeated_even_if_all_progress_is_lost(spark, tmp_path, deliver):
     job = jobs.RawSightings(spark, tmp_path)
     deliver(job, [sighting(day) for day in (0, 1, 50)])
