@@ -51,3 +51,9 @@ def test_a_rerun_stores_its_country_sorted_by_address(spark, data_dir, tmp_path)
     for settings in (DEFAULTS, replace(NEWER_WINDOW, countries=["LBN"])):
         store_stages(sources, store, settings, through="1")
         assert is_sorted_by_address(store["1"]) and store["1"].count() == 42
+
+
+def test_sketched_outlier_counts_leave_the_rows_sorted_by_address(spark, data_dir, tmp_path):
+    sources, store = Sources.in_folder(spark, data_dir), StageStore(spark, tmp_path / "stages")
+    store_stages(sources, store, replace(DEFAULTS, exact_counts=False), through="2")
+    assert is_sorted_by_address(store["2"]) and store["2"].count() == 42
