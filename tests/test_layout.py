@@ -7,12 +7,14 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from ipanchor.operators import snapshots
 from ipanchor.plans.job import StageStore, store_stages
 from ipanchor.plans.stages import StageFrames
 from ipanchor.reports import queries as reports
 from ipanchor.settings import DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.tables import Sources
-from tests.building import HERE, north, sighting, write_tables
+from ipanchor.stages.locations import locate_ips
+from tests.building import HERE, frame, north, sighting, stage_rows, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -57,3 +59,13 @@ def test_sketched_outlier_counts_leave_the_rows_sorted_by_address(spark, data_di
     sources, store = Sources.in_folder(spark, data_dir), StageStore(spark, tmp_path / "stages")
     store_stages(sources, store, replace(DEFAULTS, exact_counts=False), through="2")
     assert is_sorted_by_address(store["2"]) and store["2"].count() == 42
+
+
+def test_the_last_step_counts_copies_once_without_storing_the_sightings(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "new_folder", lambda *_: pytest.fail("sightings were stored"))
+    anchors = stage_rows(spark, [sighting(), sighting(at=(None, None), network_id="blank")])
+    reports = [sighting(at=north(metres)) for metres in (0, 0, 0, 100, 1000, 1000)]
+    located = locate_ips(anchors, frame(spark, reports, "sightings"))
+    assert_same_rows(
+        located.select("networks", "latitude", "events"), [(["blank", "net"], north(240)[0], 6)]
+    )
