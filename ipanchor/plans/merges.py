@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ipanchor.functions.clock import seen_between
 from ipanchor.functions.coordinates import POSITION
 from ipanchor.functions.geodesy import geodesic_m
-from ipanchor.keys import IP, IP_NAME
-from ipanchor.operators.joins import lookup
+from ipanchor.keys import IP, IP_NAME, finest_first
+from ipanchor.operators.joins import fits_broadcast, lookup
 from ipanchor.operators.snapshots import Snapshot, snapshot
 from ipanchor.plans.job import stage_rules
 from ipanchor.settings import COUNTRIES, Settings
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 _DEVICE = [*IP_NAME, "ifa"]
 _LOCATION_COLUMNS = ["network_id", *POSITION, "accuracy", "window_end"]
+# A month is worth broadcasting only to spare a history with this many times its rows a shuffle.
+_SMALL_MONTH = 20
 
 
 def merge_located_ips(
@@ -82,8 +84,9 @@ class NameHistory:
     """How often, by how many devices and over what time each address has reported each name.
 
     Months are merged one by one, in any order. A side table lists each device of an address and
-    name once, so a merge can tell which are new without reading any earlier sightings. Stored rows
-    are matched to the month's keys first, and only those that it touches are aggregated again.
+    name once, so a merge can tell which are new without reading any earlier sightings. A month
+    meets the stored rows in a shuffle and does not pass through the driver. Only one that is small
+    beside the history is broadcast, so that just the rows which it touches are aggregated again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -112,30 +115,38 @@ class NameHistory:
             .groupBy(*_DEVICE)
             .agg(F.count("*").alias("events"), *seen_between("timestamp_ms", "timestamp_ms"))
         )
-        new_devices = self._new_devices(seen, merged).withColumn("month", F.lit(month))
+        held = self.read().count() if merged else 0
+        is_small = fits_broadcast(seen) and seen.count * _SMALL_MONTH < held
+        new_devices = self._new_devices(seen, merged, is_small).withColumn("month", F.lit(month))
         self._devices.replace(new_devices, {month: None})
 
         changes = [seen.rows, self._devices.read([month]).withColumn("ifas", F.lit(1))]
         keys, untouched = seen.select(*IP_NAME), []
-        if merged:
+        if is_small:
             keys = keys.view(keys.rows.distinct())
             changes.append(lookup(self.read(), keys, IP_NAME, "left_semi"))
             untouched.append(lookup(self.read(), keys, IP_NAME, "left_anti"))
+        elif merged:
+            changes.append(self.read())
+        # Only stored rows have ``months``, so a null shows that this month holds the key too.
+        months = "zeroifnull(sum(months)) + IF(any(months IS NULL), 1, 0)" if merged else "1L"
         totals = union_all(changes).groupBy(*IP_NAME)
         touched = totals.agg(
             F.sum("events").alias("events"),
             F.zeroifnull(F.sum("ifas")).alias("ifas"),
             *seen_between(),
-            F.expr("zeroifnull(sum(months)) + 1" if merged else "1L").alias("months"),
+            F.expr(months).alias("months"),
         )
         self._history.replace(union_all([touched, *untouched]), tag=sorted([*merged, month]))
         return True
 
-    def _new_devices(self, seen: Snapshot, merged: Sequence[int]) -> DataFrame:
+    def _new_devices(self, seen: Snapshot, merged: Sequence[int], is_small: bool) -> DataFrame:
         """Those of the month's devices that no merged month had at their address and name."""
         devices = seen.select(*_DEVICE)
         new = devices.rows.where("ifa IS NOT NULL")
         if not merged:
             return new
-        known = lookup(self._devices.read(merged), devices, _DEVICE, "left_semi")
-        return new.join(known, _DEVICE, "left_anti")
+        known = self._devices.read(merged)
+        if is_small:
+            known = lookup(known, devices, _DEVICE, "left_semi")
+        return new.join(known.hint("merge"), finest_first(_DEVICE), "left_anti").select(*_DEVICE)

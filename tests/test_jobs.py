@@ -8,6 +8,7 @@ from dataclasses import fields, replace
 
 import pytest
 
+from ipanchor.plans import merges
 from ipanchor.plans.bids import LocatedBids, locate_bids
 from ipanchor.plans.intake import validate_sightings
 from ipanchor.plans.job import (
@@ -239,3 +240,20 @@ def test_a_month_that_is_delivered_late_is_still_merged(spark, tmp_path):
         assert history.merge(month, frame(spark, [sighting(ifa=d) for d in devices], "sightings"))
     assert history.months() == [202206, 202207, 202208]
     assert_same_rows(history.read().select("events", "ifas", "months"), [(4, 3, 2)])
+
+
+@pytest.mark.parametrize(("held", "is_broadcast"), [(3, False), (100, True)])
+def test_only_a_month_that_is_small_beside_the_history_is_broadcast(
+    spark, tmp_path, monkeypatch, held, is_broadcast
+):
+    looked_up, lookup = [], merges.lookup
+    monkeypatch.setattr(merges, "lookup", lambda *given: looked_up.append(given) or lookup(*given))
+    history = NameHistory(spark, tmp_path)
+    history.merge(202207, frame(spark, [sighting(ip=str(n)) for n in range(held)], "sightings"))
+    august = [sighting(ip="0"), sighting(ip="0", ifa="other"), sighting(ip="new")]
+    history.merge(202208, frame(spark, august, "sightings"))
+    assert bool(looked_up) == is_broadcast
+    assert_same_rows(
+        history.read().select("ip", "events", "ifas", "months"),
+        [("0", 3, 2, 2), ("new", 1, 1, 1), *[(str(n), 1, 1, 1) for n in range(1, held)]],
+    )
