@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, is_placed, round_up
 from ipanchor.functions.geodesy import geodesic_m
 from ipanchor.functions.names import PLACEHOLDER_BSSIDS
-from ipanchor.keys import ACCESS_POINT
+from ipanchor.keys import ACCESS_POINT, finest_first
 from ipanchor.operators.joins import lookup
 from ipanchor.operators.ranking import quantile
 from ipanchor.operators.snapshots import columnar_checkpoint, snapshot
 from ipanchor.settings import DEFAULTS, Settings
 
+# An access point with more reports than this is never gathered in one task.
+CROWDED = 20_000
+_REPORTS_PER_TASK = 200_000
+
+_BY_ACCESS_POINT = finest_first(ACCESS_POINT)
+_CENTRE = [f"mid_{c}" for c in POSITION]
+
 
 def locate_access_points(
     sightings: DataFrame, bssid_dictionary: DataFrame, settings: Settings = DEFAULTS
@@ -22,34 +31,63 @@ def locate_access_points(
 
     Each coordinate is the lower median, which stray fixes do not move. ``accuracy`` is the radius
     that holds three quarters of the reports, and ``measured`` tells whether the dictionary has a
-    position too. Medians and radii are exact, and no access point passes through a single task.
+    position too. Medians and radii are exact, and a task's share does not grow with the feed.
     """
-    real = is_placed() & ~F.col("bssid").isin(*PLACEHOLDER_BSSIDS)
-    fixes = sightings.where(real).distinct().select(*ACCESS_POINT, "ifa", *POSITION)
-    fixes = columnar_checkpoint(fixes)
+    reports = sightings.where(is_placed() & ~F.col("bssid").isin(*PLACEHOLDER_BSSIDS))
+    reports = reports.where("country_code IS NOT NULL")
+    crowded = snapshot(reports.groupBy(*ACCESS_POINT).count().where(F.col("count") > CROWDED))
+    cores = sightings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(reports.count() / _REPORTS_PER_TASK))
+    modest = lookup(reports, crowded, ACCESS_POINT, "left_anti")
+    located = _locate_modest(modest.repartition(tasks, *ACCESS_POINT).distinct(), settings)
+    if crowded.count:
+        others = lookup(reports, crowded, ACCESS_POINT, "left_semi")
+        located = located.unionByName(_locate_crowded(others.distinct(), settings))
+    measurements = bssid_dictionary.where(is_placed()).groupBy(*ACCESS_POINT).count()
+    return located.join(measurements, ACCESS_POINT, "left").select(
+        *ACCESS_POINT,
+        *[F.col(f"mid_{c}").alias(c) for c in POSITION],
+        round_up(F.col("radius"), settings.accuracy_step_m).alias("accuracy"),
+        "events",
+        "ifas",
+        F.isnotnull("count").alias("measured"),
+    )
+
+
+def _locate_modest(fixes: DataFrame, settings: Settings) -> DataFrame:
+    """Centre, radius and counts from lists of each access point's fixes, without a shuffle."""
+    median = "sort_array(fixes.{0})[int((size(fixes) - 1) div 2)] AS mid_{0}"
+    index = f"({settings.accuracy_quantile}D * (size(metres) - 1))"
+    lower, upper = (f"metres[int({rounding}{index})]" for rounding in ("floor", "ceil"))
+    return (
+        fixes.groupBy(*_BY_ACCESS_POINT)
+        .agg(
+            F.collect_list(F.struct(*POSITION)).alias("fixes"),
+            F.expr("bigint(size(collect_set(ifa))) AS ifas"),
+        )
+        .selectExpr("*", *map(median.format, POSITION))
+        .select(*ACCESS_POINT, *_CENTRE, "ifas", F.inline("fixes"))
+        .withColumn("metres", geodesic_m(*POSITION, *_CENTRE))
+        .groupBy(*_BY_ACCESS_POINT, *_CENTRE, "ifas")
+        .agg(F.sort_array(F.collect_list("metres")).alias("metres"), F.count("*").alias("events"))
+        .withColumn("radius", F.expr(f"{lower} + ({index} - floor{index}) * ({upper} - {lower})"))
+        .drop("metres")
+    )
+
+
+def _locate_crowded(fixes: DataFrame, settings: Settings) -> DataFrame:
+    """The same figures from ranges of each access point's fixes, spread over all tasks."""
+    fixes = columnar_checkpoint(fixes.select(*ACCESS_POINT, "ifa", *POSITION))
     degrees = fixes.unpivot(ACCESS_POINT, list(POSITION), "axis", "degrees")
     centres = snapshot(
         quantile(degrees, [*ACCESS_POINT, "axis"], "degrees", 0.5, "median", lower=True)
         .groupBy(*ACCESS_POINT)
         .agg(*[F.expr(f"max(median) FILTER (WHERE axis = '{c}') AS mid_{c}") for c in POSITION])
     )
-    metres = geodesic_m(*POSITION, "mid_latitude", "mid_longitude").alias("metres")
+    metres = geodesic_m(*POSITION, *_CENTRE).alias("metres")
     distances = lookup(fixes, centres, ACCESS_POINT).select(*ACCESS_POINT, metres)
     radii = quantile(distances, ACCESS_POINT, "metres", settings.accuracy_quantile, "radius")
     counts = fixes.groupBy(*ACCESS_POINT).agg(
         F.count("*").alias("events"), F.count_distinct("ifa").alias("ifas")
     )
-    measurements = bssid_dictionary.where(is_placed()).groupBy(*ACCESS_POINT).count()
-    return (
-        centres.rows.join(radii, ACCESS_POINT)
-        .join(counts, ACCESS_POINT)
-        .join(measurements, ACCESS_POINT, "left")
-        .select(
-            *ACCESS_POINT,
-            *[F.col(f"mid_{c}").alias(c) for c in POSITION],
-            round_up(F.col("radius"), settings.accuracy_step_m).alias("accuracy"),
-            "events",
-            "ifas",
-            F.isnotnull("count").alias("measured"),
-        )
-    )
+    return centres.rows.join(radii, ACCESS_POINT).join(counts, ACCESS_POINT)

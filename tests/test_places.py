@@ -7,12 +7,13 @@ from itertools import combinations
 
 import pytest
 
+from ipanchor.places import access_points
 from ipanchor.places.access_points import locate_access_points
 from ipanchor.places.clusters import build_network_dictionary, single_place_ips
 from ipanchor.places.history import place_history
 from ipanchor.places.links import ip_network_sites, network_families, similar_network_names
 from tests.brute_force import edit_distance
-from tests.building import HERE, frame, moved, north, sighting, stage_rows
+from tests.building import HERE, frame, moved, north, plan_of, sighting, stage_rows
 from tests.comparing import assert_same_rows
 
 
@@ -135,6 +136,23 @@ def test_an_access_point_lies_at_the_lower_median_of_its_distinct_reports(spark,
     )
 
 
+def test_crowded_and_modest_access_points_are_located_alike_in_bounded_tasks(spark, monkeypatch):
+    chance = random.Random(9)
+    rows = [
+        sighting(bssid=str(size), ifa=str(n % 5), at=moved(HERE, chance.uniform(0, 900), 7 * n))
+        for size in (1, 2, 3, 4, 30, 61)
+        for n in range(size)
+    ]
+    tables = frame(spark, rows * 2, "sightings"), frame(spark, [], "bssid_dictionary")
+    expected = locate_access_points(*tables).collect()
+    monkeypatch.setattr(access_points, "CROWDED", 4)
+    monkeypatch.setattr(access_points, "_REPORTS_PER_TASK", 2)
+    found = locate_access_points(*tables)
+    tasks = max(len(rows), spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(found)
+    assert_same_rows(found, expected)
+
+
 def test_sites_follow_chains_but_not_countries_or_spelling(spark, either_plan):
     chain = [("LBN", f"ip{n}", f"net{n + side:02}", 1) for n in range(40) for side in (0, 1)]
     others = [("SGP", "ip1", "net05", 7), ("LBN", "net05", "ip1", 9)]
