@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -13,8 +14,8 @@ from ipanchor.plans.stages import StageFrames
 from ipanchor.reports import queries as reports
 from ipanchor.settings import DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.tables import Sources
-from ipanchor.stages.locations import locate_ips
-from tests.building import HERE, frame, north, sighting, stage_rows, write_tables
+from ipanchor.stages.locations import locate_ips, locate_ips_by_network
+from tests.building import HERE, frame, north, plan_of, sighting, stage_rows, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -69,3 +70,11 @@ def test_the_last_step_counts_copies_once_without_storing_the_sightings(spark, m
     assert_same_rows(
         located.select("networks", "latitude", "events"), [(["blank", "net"], north(240)[0], 6)]
     )
+
+
+def test_the_form_by_network_shuffles_bare_observations_once(spark, as_at_scale):
+    reports = stage_rows(spark, [sighting(), sighting()])
+    located = locate_ips_by_network(stage_rows(spark, [sighting()]), reports)
+    shuffled = re.findall(r"\d\) Exchange\nInput.*", plan_of(located))
+    (observations,) = [each for each in shuffled if "ip#" in each and "network_id#" not in each]
+    assert "_point" not in observations and located.first().events == 1
