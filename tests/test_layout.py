@@ -78,3 +78,10 @@ def test_the_form_by_network_shuffles_bare_observations_once(spark, as_at_scale)
     shuffled = re.findall(r"\d\) Exchange\nInput.*", plan_of(located))
     (observations,) = [each for each in shuffled if "ip#" in each and "network_id#" not in each]
     assert "_point" not in observations and located.first().events == 1
+
+
+def test_a_resumed_run_stores_its_stages_sorted_by_address(spark, data_dir, tmp_path):
+    sources, store = Sources.in_folder(spark, data_dir), StageStore(spark, tmp_path / "stages")
+    store_stages(sources, store, through="1")
+    assert ("LBN", "1") in store_stages(sources, store, through="2", resume=True)
+    assert is_sorted_by_address(store["2"])
