@@ -10,7 +10,7 @@ import pytest
 
 from ipanchor.operators import snapshots
 from ipanchor.plans.job import StageStore, store_stages
-from ipanchor.plans.stages import StageFrames
+from ipanchor.plans.stages import STAGES, StageFrames
 from ipanchor.reports import queries as reports
 from ipanchor.settings import DEFAULTS, NEWER_WINDOW
 from ipanchor.sources.tables import Sources
@@ -85,3 +85,8 @@ def test_a_resumed_run_stores_its_stages_sorted_by_address(spark, data_dir, tmp_
     store_stages(sources, store, through="1")
     assert ("LBN", "1") in store_stages(sources, store, through="2", resume=True)
     assert is_sorted_by_address(store["2"])
+
+
+def test_every_stage_that_reports_read_is_sorted_by_address(spark, finished_run):
+    store = StageStore(spark, finished_run)
+    assert [label for label in STAGES if not is_sorted_by_address(store[label])] == []
