@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ipanchor.operators import snapshots
 from ipanchor.plans.job import StageStore, store_stages
@@ -90,3 +91,11 @@ def test_a_resumed_run_stores_its_stages_sorted_by_address(spark, data_dir, tmp_
 def test_every_stage_that_reports_read_is_sorted_by_address(spark, finished_run):
     store = StageStore(spark, finished_run)
     assert [label for label in STAGES if not is_sorted_by_address(store[label])] == []
+
+
+def test_only_a_run_that_reaches_the_networks_gathers_the_feed(spark, data_dir):
+    sources = Sources.in_folder(spark, data_dir)
+    assert StageFrames(sources)["1"].inputFiles() == sources["sightings"].inputFiles()
+    run = StageFrames(sources)
+    assert tuple(run["4"].agg(F.count("*"), F.count_distinct("ip")).first()) == (42, 7)
+    assert is_sorted_by_address(run["1"])
