@@ -98,12 +98,12 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Sequence], schema:
 
 
 def map_texts(
-    docs: DataFrame, convert: Callable[[pa.Array], pa.RecordBatch], schema: str
+    docs: DataFrame, convert: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """The rows that ``convert`` makes from all portions of the texts."""
+    """The rows that ``convert`` makes from the portions of each task's texts."""
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(convert, _in_portions(batch[0] for batch in batches))
+        return convert(_in_portions(batch[0] for batch in batches))
 
     return small_batches(docs.select(readable_text().alias("text"))).mapInArrow(convert_all, schema)
 
@@ -125,15 +125,25 @@ def total(
     size: int,
     kind: type = np.float64,
 ) -> np.ndarray:
-    """The sum of the vectors that ``measure`` makes from all batches of ``rows``.
+    """The sum of the vectors that ``measure`` makes from all batches of ``rows``."""
+    return total_of_tasks(
+        rows, lambda batches: sum(map(measure, batches), np.zeros(size, kind)), size, kind
+    )
+
+
+def total_of_tasks(
+    rows: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    kind: type = np.float64,
+) -> np.ndarray:
+    """The sum of the vectors that ``measure`` makes, one from all the batches of each task.
 
     The tasks' sums are added up on the executors, so one vector comes back however many there are.
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(size, kind)
-        for batch in batches:
-            found += measure(batch)
+        found = measure(batches).astype(kind, copy=False)
         for at in range(0, size, _STRIPE):
             if found[at : at + _STRIPE].any():
                 yield _stripe(at, found[at : at + _STRIPE])

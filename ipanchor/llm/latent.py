@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ipanchor.llm import arrays
 from ipanchor.llm.arrays import Terms, unit_rows
-from ipanchor.llm.frames import map_texts, share, stored, total, total_over_texts
+from ipanchor.llm.frames import map_texts, share, stored, total, total_of_tasks
 
 _OVERSAMPLING = 8
 # A basis is widened to double precision only in parts.
 _SLABS = 32
 # Vectors are fetched this many at a time, so that they stay in the processor's cache.
 _FETCHED = 1024
+# Each batch touches nearly the whole sum, so it needs about as many passages as that has rows.
+_BATCH_PASSAGES = 30_000
 # A term that is in one block out of this many, or in more, says little about a passage.
 _COMMON = 50
+_NO_TASK = -1
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,12 @@ class LatentSpace:
         starts, stops, blocks = _blocks(self.settings, terms, hashes)
         sums = self._add_up(blocks)
         goes_on = starts + self.settings.block_words < stops
-        sums[:-1] += sums[1:] * goes_on[:-1, None]
-        is_passage = goes_on | ~np.roll(goes_on, 1)
-        return starts[is_passage], unit_rows(sums[is_passage])
+        firsts = np.flatnonzero(goes_on | ~np.roll(goes_on, 1))
+        vectors = sums.take(firsts + 1, axis=0, mode="clip")
+        vectors[~goes_on[firsts]] = 0
+        vectors += sums.take(firsts, axis=0)
+        vectors *= _inverse_lengths(vectors)
+        return starts[firsts], vectors
 
     def embed(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The unit vectors of the passages from ``starts``, each cut short at its stop."""
@@ -78,19 +84,11 @@ def fit_latent_space(docs: DataFrame, settings: LatentSettings = LatentSettings(
     So they are rescaled, and whitened so that broad traits such as the language do not make all
     passages alike. A term that the corpus lacks gets a random direction.
     """
-
-    def count(texts: pa.Array) -> np.ndarray:
-        terms = Terms(texts)
-        *_, blocks = _blocks(settings, terms, terms.values())
-        counts = np.bincount(blocks.ravel(), minlength=settings.no_term + 1)
-        return np.append(counts[:-1], len(blocks))
-
-    *holders, blocks = total_over_texts(docs, count, settings.no_term + 1)
+    passages, (*holders, blocks) = _read_corpus(docs, settings)
     idf = np.append(np.log1p((blocks + 1) / _COMMON / (np.array(holders) + 1)), 0).astype("f4")
-    passages = _all_passages(docs, settings)
 
     directions = _term_directions(passages, idf, settings)
-    spread = _total_product(passages, idf, directions, _covariance, settings.rank)
+    spread = _total_product(passages, idf, directions, _add_covariance, settings.rank)
     variances, axes = np.linalg.eigh(spread)
     whitening = axes / np.sqrt(variances.clip(0) + 0.05 * variances.mean() + 1)
     directions = unit_rows(directions @ whitening)
@@ -107,10 +105,10 @@ def randomised_svd(
     there, and only the sum comes back, which is as large as the basis however many passages there
     are. The ``terms`` of the passages are equally long, as arrays or packed into bytes.
     """
-    gram = partial(_gram_product, len(idf))
-    sketch = _total_product(passages, idf, random, gram, len(idf))
+    sketch = _total_product(passages, idf, random, _add_gram_product, len(idf))
     for _ in range(power_steps):
-        sketch = _total_product(passages, idf, _left_singular(sketch)[0], gram, len(idf))
+        sketch, _ = _left_singular(sketch)
+        sketch = _total_product(passages, idf, sketch, _add_gram_product, len(idf))
     vectors, values = _left_singular(sketch)
     return vectors[:, :rank], np.sqrt(values[:rank])
 
@@ -134,75 +132,118 @@ def _left_singular(thin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _total_product(
-    passages: DataFrame, idf: np.ndarray, basis: np.ndarray, finish: Callable, height: int
+    passages: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Callable, height: int
 ) -> np.ndarray:
-    """The sum over all batches of ``finish(terms, weights, A @ basis)``."""
-    shared = share(passages.sparkSession, (idf, basis))
+    """The sum that ``add(sum, terms, idf, projected)`` builds up over all batches.
+
+    ``projected`` is A @ basis, but for A's rows before they are scaled to length one.
+    """
+    shared, shape = share(passages.sparkSession, (idf, basis)), (height, basis.shape[1])
 
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        term_weights, vectors = shared.value
-        terms = _unpacked(batch["terms"], len(term_weights) - 1).reshape(len(batch), -1)
-        weights = unit_rows(term_weights[terms])
-        return finish(terms, weights, _weighted_sums(vectors, terms, weights)).ravel()
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        weights, vectors = shared.value
+        found, vectors = np.zeros(shape, np.float32), vectors * weights[:, None]
+        for terms in _in_large_batches(batches, len(weights) - 1):
+            add(found, terms, weights, _sums(vectors, terms))
+        return found.ravel()
 
-    found = total(passages, multiply, height * basis.shape[1], np.float32)
+    found = total_of_tasks(passages, multiply, height * basis.shape[1], np.float32)
     shared.destroy()
-    return found.reshape(height, -1)
+    return found.reshape(shape)
+
+
+def _in_large_batches(batches: Iterable[pa.RecordBatch], no_term: int) -> Iterator[np.ndarray]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(_unpacked(batch["terms"], no_term).reshape(len(batch), -1))
+        if sum(map(len, held)) >= _BATCH_PASSAGES:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
 
 def _unpacked(passages: pa.Array, no_term: int) -> np.ndarray:
     if isinstance(passages, (pa.ListArray, pa.LargeListArray)):
         return passages.flatten().to_numpy()
-    return np.frombuffer(b"".join(passages.to_numpy(False)), np.min_scalar_type(no_term))
+    return arrays.Bytes(passages).data.view(np.min_scalar_type(no_term))
 
 
-def _weighted_sums(vectors: np.ndarray, picks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the weighted sum of the vectors that it names."""
+def _sums(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the vectors that it names."""
     sums = np.empty((len(picks), vectors.shape[1]), np.float32)
-    step = max(1, _FETCHED // picks.shape[1])
+    ones, step = np.ones(picks.shape[1], np.float32), max(1, _FETCHED // picks.shape[1])
     for at in range(0, len(picks), step):
-        part = slice(at, at + step)
-        np.matmul(weights[part, None], vectors.take(picks[part], axis=0), out=sums[part, None])
+        fetched = vectors.take(picks[at : at + step].T, axis=0)
+        np.matmul(ones, fetched.reshape(len(ones), -1), out=sums[at : at + step].ravel())
     return sums
 
 
-def _gram_product(
-    height: int, terms: np.ndarray, weights: np.ndarray, projected: np.ndarray
-) -> np.ndarray:
-    """Sum up each term's passages. Terms with about as many are padded and summed together."""
-    cells = np.flatnonzero(weights)
-    cells = cells[np.argsort(terms.take(cells), kind="stable")]
-    counts = np.bincount(terms.take(cells), minlength=height)
-    firsts, sums = np.cumsum(counts) - counts, np.zeros((height, projected.shape[1]), np.float32)
-    for doublings in range(int(counts.max()).bit_length() + 1):
-        places = np.arange(2**doublings)
-        alike = np.flatnonzero((len(places) // 2 < counts) & (counts <= len(places)))
-        held = cells.take(firsts[alike, None] + places, mode="clip")
-        shares = weights.take(held) * (places < counts[alike, None])
-        sums[alike] = _weighted_sums(projected, held // terms.shape[1], shares)
-    return sums
+def _add_gram_product(
+    sums: np.ndarray, terms: np.ndarray, idf: np.ndarray, projected: np.ndarray
+) -> None:
+    """Add each term's passages to its sum. Terms with equally many are summed together."""
+    projected *= _inverse_lengths(idf.take(terms)) ** 2
+    bits = len(terms).bit_length()
+    kind = np.min_scalar_type(len(idf) << bits)
+    cells = (terms.astype(kind) << bits | np.arange(len(terms), dtype=kind)[:, None]).ravel()
+    cells.sort()
+    bounds = cells.searchsorted(np.arange(len(idf) + 1, dtype=kind) << bits)
+    holders, counts = cells & 2**bits - 1, np.diff(bounds)
+    used = np.flatnonzero((counts > 0) & (idf != 0))
+    used = used[np.argsort(counts[used], kind="stable")]
+    for first, number in zip(*arrays.runs(counts[used])):
+        alike = used[first : first + number]
+        added = _sums(projected, holders.take(bounds[alike, None] + np.arange(counts[alike[0]])))
+        added *= idf[alike, None]
+        sums[alike] += added
+
 
+def _add_covariance(
+    sums: np.ndarray, _terms: np.ndarray, _idf: np.ndarray, projected: np.ndarray
+) -> None:
+    projected *= _inverse_lengths(projected)
+    sums += projected.T @ projected
 
-def _covariance(_terms: np.ndarray, _weights: np.ndarray, projected: np.ndarray) -> np.ndarray:
-    directions = unit_rows(projected)
-    return directions.T @ directions
 
+def _inverse_lengths(rows: np.ndarray) -> np.ndarray:
+    """The column of factors that scale rows to length one, and leave rows of zeros as they are."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    return 1 / np.where(lengths > 0, lengths, 1)[:, None]
 
-def _all_passages(docs: DataFrame, settings: LatentSettings) -> DataFrame:
-    """Cut every text into passages that lie end to end, and store the distinct ones' ``terms``."""
-    end_to_end = replace(settings, block_words=2 * settings.block_words)
 
-    def pack(texts: pa.Array) -> pa.RecordBatch:
-        terms = Terms(texts)
-        *_, rows = _blocks(end_to_end, terms, terms.values())
-        rows = rows.astype(np.min_scalar_type(settings.no_term))
-        kind = pa.binary(rows.itemsize * end_to_end.block_words)
-        packed = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows.tobytes())])
-        return pa.record_batch({"terms": packed.cast(pa.binary())})
+def _read_corpus(docs: DataFrame, settings: LatentSettings) -> tuple[DataFrame, np.ndarray]:
+    """In one pass, store the ``terms`` of the distinct passages and count the blocks of each term.
 
+    These passages lie end to end. The last count is that of all blocks.
+    """
+    end_to_end, size = replace(settings, block_words=2 * settings.block_words), settings.no_term + 1
+
+    def pack(portions: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for terms in map(Terms, portions):
+            hashes = terms.values()
+            blocks, rows = (_blocks(cut, terms, hashes)[-1] for cut in (settings, end_to_end))
+            counts[:-1] += np.bincount(blocks.ravel(), minlength=size)[:-1]
+            counts[-1] += len(blocks)
+            yield _packed(rows.astype(np.min_scalar_type(settings.no_term)), _NO_TASK)
+        yield _packed(counts[None], TaskContext.get().partitionId())
+
+    def add_counts(batch: pa.RecordBatch) -> np.ndarray:
+        return arrays.Bytes(batch["terms"]).data.view(np.int64).reshape(-1, size).sum(axis=0)
+
+    # A task's counts carry its number, so that equal counts of two tasks are not taken for copies.
+    rows = stored(map_texts(docs, pack, "terms binary, task int").distinct())
+    counts = total(rows.where(f"task != {_NO_TASK}").select("terms"), add_counts, size)
     # Each task hands on a sum as large as the basis, so a pass has no more tasks than cores.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return stored(map_texts(docs, pack, "terms binary").distinct()).coalesce(cores)
+    return rows.where(f"task = {_NO_TASK}").select("terms").coalesce(cores), counts
+
+
+def _packed(rows: np.ndarray, task: int) -> pa.RecordBatch:
+    offsets = np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize
+    terms = arrays.binary_array(rows.ravel(), offsets)
+    return pa.record_batch({"terms": terms, "task": np.full(len(rows), task, np.int32)})
 
 
 def _blocks(settings: LatentSettings, terms: Terms, hashes: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -6,11 +6,13 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ipanchor.llm import latent
+from ipanchor.llm import arrays, latent
 from ipanchor.llm.decontamination import LeakRules, common_subsequence, find_leaks
 from ipanchor.llm.latent import fit_latent_space, randomised_svd
 from tests.building import frame
@@ -80,6 +82,43 @@ def test_the_space_is_fitted_on_every_distinct_passage(spark, monkeypatch):
     assert fitted == [3 * 9000]
 
 
+def test_the_fit_reads_each_text_once_and_counts_tasks_with_equal_texts_apart(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.range(0, 200, 1, 4).selectExpr("'ka ru mi' AS text")
+    found = fit_latent_space(docs.mapInArrow(counting, docs.schema), latent.LatentSettings(rank=4))
+    weights = np.sort(np.linalg.norm(found.vectors[:-1], axis=1))
+    assert read.value == 200
+    assert weights[:4] == pytest.approx(np.log1p([1 / 50] * 3 + [201 / 50]), rel=1e-5)
+
+
+def test_the_gram_product_equals_that_of_the_dense_matrix():
+    chance = np.random.default_rng(1)
+    terms = np.array([[*chance.permutation(40)[:6], 50, 50] for _ in range(256)], np.uint16)
+    idf, basis = np.append(chance.random(50), 0).astype("f4"), chance.random((51, 5), "f4")
+    matrix, sums = np.zeros((256, 51), "f4"), np.ones_like(basis)
+    np.put_along_axis(matrix, terms, idf[terms], axis=1)
+    latent._add_gram_product(sums, terms, idf, matrix @ basis)
+    scaled = arrays.unit_rows(matrix)
+    assert sums == pytest.approx(1 + scaled.T @ scaled @ basis, rel=1e-5)
+
+
+def test_terms_follow_the_unicode_classes_and_judge_each_character_once(monkeypatch):
+    codes = [code for code in range(0, 0x20000, 3) if not 0xD800 <= code < 0xE000]
+    texts = pa.array([None, "", *(f"{chr(code)}A{chr(code)}b" for code in codes)])
+    plain = pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), r"[^\pL\pM\pN]", " "))
+    expected, found = arrays.Words(plain), arrays.Terms(texts)
+    assert np.array_equal(found.bounds, expected.bounds)
+    for name in ("replace_substring_regex", "match_substring_regex"):
+        monkeypatch.delattr(pc, name)
+    assert np.array_equal(arrays.Terms(texts).values(), expected.values())
+
+
 def test_recall_against_comparing_every_document_with_every_item(spark, space, benchmark):
     chance, rows = random.Random(101), []
     for n in range(300):
