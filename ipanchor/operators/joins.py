@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ipanchor.keys import finest_first
 from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot
+from ipanchor.session import shuffle_tasks
 
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -176,8 +177,7 @@ def _hot_keys(
     Fewer keys than there are pieces can do so, which makes the result safe to fetch and to write
     into a plan: its size follows the number of shuffle partitions, not the data.
     """
-    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = _PIECES_PER_TASK * tasks * len(hashes)
+    pieces = _PIECES_PER_TASK * shuffle_tasks(sample.sparkSession) * len(hashes)
     key = F.explode(F.array(*hashes)).alias("_hot_key")
     counted = sample.select(key, F.lit(_COUNT_ONE_IN).alias("n"), F.lit(0).alias("matches"))
     if table is not None:

@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from ipanchor.plans.stages import STAGES, StageFrames, laid_out, stages_through
+from ipanchor.session import tasks_sized_for
 from ipanchor.settings import COUNTRIES, DEFAULT_COUNTRY, DEFAULTS, Settings
 from ipanchor.sources.store import PartitionedTable
 from ipanchor.sources.tables import SchemaError, Sources
@@ -160,19 +161,20 @@ def store_stages(
         return _PartlyStored(sources, scope, store.only(countries), kept)
 
     reused, remade = set(), set()
-    for label in labels:
-        table, rules = store.table(label), stage_rules(label, settings, sources)
-        tags = {country: {"run": run, "rules": rules} for country, run in runs.items()}
-        outdated = [c for c, tag in table.tags(runs).items() if tag != tags[c] or c in remade]
-        if label not in kept:
-            table.clear(outdated)
-            continue
-        reused |= {(country, label) for country in runs if country not in outdated}
-        if outdated:
-            rows = laid_out(label, STAGES[label].build(run_of(*outdated)))
-            table.replace(rows, {country: tags[country] for country in outdated})
-            remade.update(outdated)
-            log.info("stage %s stored for %s", label, ", ".join(outdated))
+    with tasks_sized_for(sources["sightings"]):
+        for label in labels:
+            table, rules = store.table(label), stage_rules(label, settings, sources)
+            tags = {country: {"run": run, "rules": rules} for country, run in runs.items()}
+            outdated = [c for c, tag in table.tags(runs).items() if tag != tags[c] or c in remade]
+            if label not in kept:
+                table.clear(outdated)
+                continue
+            reused |= {(country, label) for country in runs if country not in outdated}
+            if outdated:
+                rows = laid_out(label, STAGES[label].build(run_of(*outdated)))
+                table.replace(rows, {country: tags[country] for country in outdated})
+                remade.update(outdated)
+                log.info("stage %s stored for %s", label, ", ".join(outdated))
     for country in runs:
         log.info("%s: completed through stage %s", country, through)
     return reused

@@ -12,6 +12,7 @@ from ipanchor.keys import COUNTRY
 from ipanchor.operators.snapshots import checkpoint, columnar_checkpoint
 from ipanchor.plans.job import RESULT_STAGES, StageStore, by_network
 from ipanchor.plans.stages import STAGES
+from ipanchor.session import tasks_sized_for
 from ipanchor.settings import COUNTRIES
 from ipanchor.sources.tables import union_all
 from ipanchor.stages.sightings import in_countries
@@ -51,7 +52,10 @@ def publish_run(
     detailed = {"final"} & set(labels) if per_network else set()
     store.require([label for label in labels if label not in detailed], countries)
     stages = {label: store.only(countries)[label] for label in labels if label not in detailed}
-    stages |= {label: columnar_checkpoint(by_network(store, countries)) for label in detailed}
+    if detailed:
+        store.require(["1"], countries)
+        with tasks_sized_for(store.only(countries)["1"]):
+            stages["final"] = columnar_checkpoint(by_network(store, countries))
     for label, rows in stages.items():
         for country in countries:
             publish(rows.where(in_countries([country])), table_name(label, country), folder)

@@ -5,9 +5,10 @@ The library is correct on any session; these settings only make it leaner.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
@@ -24,6 +25,14 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Sorted sightings take about twenty times more room in a task than in a file or a shuffle.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_ROWS_PER_TASK = 400_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -54,3 +63,27 @@ def fill_in(spark: SparkSession, config: Mapping[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, config[key])
     return unset
+
+
+@contextmanager
+def tasks_sized_for(feed: DataFrame) -> Iterator[None]:
+    """For a while, let the number of tasks follow the stored ``feed``, so that they need not spill.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregation.
+    """
+    spark, config = feed.sparkSession, dict(_SMALL_TASKS)
+    tasks = -(-feed.count() // _ROWS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        config[_INITIAL_PARTITIONS] = str(tasks)
+    changed = fill_in(spark, config)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
