@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ipanchor.keys import finest_first
-from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot
+from ipanchor.operators.snapshots import Snapshot, checkpoint, columnar_checkpoint, snapshot, split
 from ipanchor.session import shuffle_tasks
 
 _JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -31,6 +31,10 @@ _PIECES_PER_TASK = 4
 # A key that can hold up a task stands out clearly when just one row in this many is counted.
 _COUNT_ONE_IN = 50
 
+# Packed counts lie in pages of about this many keys, and take this much room for each of them.
+_PAGE_KEYS, _PACKED_BYTES = 64, 9
+_PACKING_ATTEMPTS = 3
+
 
 class Traffic:
     """A stored sample of one frame, which shows the hot keys of all rows that stem from it.
@@ -121,6 +125,36 @@ def lookup(
     return _join(rows, entries, keys, how, match_nulls).drop("_salt")
 
 
+def with_packed_count(
+    rows: DataFrame, counts: Snapshot, keys: Sequence[str], name: str
+) -> DataFrame | None:
+    """Add the bigint ``name`` from ``counts`` without moving ``rows``; ``None`` if it does not fit.
+
+    ``counts`` must have exactly one row for every key in ``rows``, null ones too, as it does if it
+    was counted from them. The keys themselves then need not be broadcast: hashes that are checked
+    to differ identify them exactly, in about a seventh of the room.
+    """
+    if counts.count * _PACKED_BYTES > broadcast_limit(rows.sparkSession):
+        return None
+    pages = counts.count // _PAGE_KEYS + 1
+    count = F.col(name).try_cast("int").alias("count")
+    for seed in range(_PACKING_ATTEMPTS):
+        hashed = _key_hash(keys, seed)
+        page, mark = F.pmod(hashed, pages), F.shiftright(hashed, 32).cast("int")
+        clashing, packed = split(
+            counts.rows.groupBy(page.alias("_page")).agg(
+                F.collect_list(F.struct(mark.alias("mark"), count)).alias("entries")
+            ),
+            "size(array_distinct(entries.mark)) < size(entries)"
+            " OR size(array_compact(entries.count)) < size(entries)",
+        )
+        if not clashing.count:
+            table = packed.rows.selectExpr("_page", "map_from_entries(entries) AS _counts")
+            paged = rows.withColumn("_page", page).join(F.broadcast(table), "_page", "left")
+            return paged.select(*rows.columns, F.col("_counts")[mark].cast("bigint").alias(name))
+    return None
+
+
 def per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -165,6 +199,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def _key_hash(keys: Sequence[str], seed: int = 0) -> Column:
+    return F.xxhash64(F.lit(seed), *keys)
+
+
 def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / _COUNT_ONE_IN, seed=0)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ipanchor.functions.coordinates import POSITION, rounded
 from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME, NAME
-from ipanchor.operators.joins import Traffic, fits_broadcast, lookup, per_key
+from ipanchor.operators.joins import Traffic, fits_broadcast, lookup, per_key, with_packed_count
 from ipanchor.operators.ranking import count_histogram
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
@@ -122,7 +122,13 @@ def require_locations(
     position = [rounded(column, settings.location_digits) for column in POSITION]
     locations = F.count_distinct(*position).alias("locations")
     counts = per_key(sightings, IP, lambda rows: rows.groupBy(*IP).agg(locations), traffic)
-    enough = counts.where(F.col("locations") >= settings.min_locations)
+    keyed = " AND ".join(f"{key} IS NOT NULL" for key in IP)
+    passes = f"{keyed} AND locations >= {settings.min_locations}"
+    enough, others = split(counts, passes)
+    if not fits_broadcast(enough):
+        counted = with_packed_count(sightings, enough.union(others), IP, "locations")
+        if counted is not None:
+            return counted.where(passes)
     return lookup(sightings, enough, IP, traffic=traffic)
 
 

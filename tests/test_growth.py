@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ipanchor import session
+from ipanchor.operators import joins
+from ipanchor.operators.snapshots import snapshot
 from ipanchor.plans.job import StageStore, store_stages
 from ipanchor.sources.tables import Sources
-from tests.building import sighting, write_tables
+from ipanchor.stages import sightings
+from tests.building import configured, plan_of, sighting, stage_rows, write_tables
+from tests.comparing import assert_same_rows
+
+LITTLE_ROOM = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
 
 def address(number: int) -> str:
@@ -24,3 +32,24 @@ def test_a_stored_run_takes_more_tasks_for_a_larger_feed(spark, tmp_path, monkey
     store_stages(sources, store, through="1")
     assert (len(store["1"].inputFiles()), store["1"].count()) == (before + 5, len(rows))
     assert session.shuffle_tasks(spark) == before
+
+
+@pytest.fixture
+def feed(spark):
+    rows = [sighting(0, (n / 99, 1.0), ip=address(n % 400), ssid=f"n{n % 301}") for n in range(1000)]
+    rows += [sighting(0, (n / 99, 1.0), ip=None, ssid=f"n{n}" if n else None) for n in range(8)]
+    return stage_rows(spark, rows)
+
+
+def test_location_counts_reach_the_sightings_without_moving_them(spark, feed):
+    expected = sightings.require_locations(feed).collect()
+    with configured(spark, LITTLE_ROOM):
+        found = sightings.require_locations(feed)
+        assert "hashpartitioning" not in plan_of(found) and len(expected) == 600
+        assert_same_rows(found, list(map(tuple, expected)))
+
+
+@pytest.mark.parametrize("rows", [[(None, "x", 1), ("x", None, 2)], [("x", "y", 2**31)]])
+def test_keys_with_one_hash_and_huge_counts_are_not_packed(spark, rows):
+    counts = snapshot(spark.createDataFrame(rows, "a string, b string, n long"))
+    assert joins.with_packed_count(counts.rows.drop("n"), counts, ["a", "b"], "n") is None
