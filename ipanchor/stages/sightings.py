@@ -68,6 +68,8 @@ def drop_outliers(
     ranks = _by_side(_partner_ranks(sightings, pairs, settings))
     if all(map(fits_broadcast, ranks.values())):
         return _with_ranks(sightings, ranks).where(_is_ordinary(settings))
+    if (ranked := _with_packed_ranks(sightings, ranks)) is not None:
+        return ranked.where(_is_ordinary(settings))
     # Judging the distinct pairs first leaves one shuffle of the sightings instead of two.
     traffic = traffic or feed_traffic(sightings)
     ordinary = _with_ranks(pairs, ranks, traffic).where(_is_ordinary(settings))
@@ -183,3 +185,15 @@ def _with_ranks(
     for side, table in ranks.items():
         joined = lookup(joined, table, [*COUNTRY, side], match_nulls=True, traffic=traffic)
     return joined.selectExpr(*rows.columns, *_PARTNER_COUNTS.values(), *_PARTNER_RANKS)
+
+
+def _with_packed_ranks(rows: DataFrame, ranks: dict[str, Snapshot]) -> DataFrame | None:
+    """``_with_ranks`` without a shuffle, if the counts can be packed. Ranks follow from counts."""
+    joined = rows
+    for (side, count), rank in zip(_PARTNER_COUNTS.items(), _PARTNER_RANKS):
+        joined = with_packed_count(joined, ranks[side], [*COUNTRY, side], count)
+        if joined is None:
+            return None
+        histogram = ranks[side].rows.select(*COUNTRY, count, rank).distinct()
+        joined = lookup(joined, histogram, [*COUNTRY, count], match_nulls=True)
+    return joined.select(*rows.columns, *_PARTNER_COUNTS.values(), *_PARTNER_RANKS)

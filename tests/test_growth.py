@@ -8,6 +8,7 @@ from ipanchor import session
 from ipanchor.operators import joins
 from ipanchor.operators.snapshots import snapshot
 from ipanchor.plans.job import StageStore, store_stages
+from ipanchor.settings import Settings
 from ipanchor.sources.tables import Sources
 from ipanchor.stages import sightings
 from tests.building import configured, plan_of, sighting, stage_rows, write_tables
@@ -53,3 +54,12 @@ def test_location_counts_reach_the_sightings_without_moving_them(spark, feed):
 def test_keys_with_one_hash_and_huge_counts_are_not_packed(spark, rows):
     counts = snapshot(spark.createDataFrame(rows, "a string, b string, n long"))
     assert joins.with_packed_count(counts.rows.drop("n"), counts, ["a", "b"], "n") is None
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_outlier_ranks_reach_the_sightings_without_moving_them(spark, feed, exact):
+    expected = sightings.drop_outliers(feed, Settings(exact_counts=exact)).collect()
+    with configured(spark, LITTLE_ROOM):
+        found = sightings.drop_outliers(feed, Settings(exact_counts=exact))
+        assert "hashpartitioning" not in plan_of(found) and 900 < len(expected) <= 1000
+        assert_same_rows(found, list(map(tuple, expected)))
