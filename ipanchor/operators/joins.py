@@ -34,6 +34,8 @@ _COUNT_ONE_IN = 50
 # Packed counts lie in pages of about this many keys, and take this much room for each of them.
 _PAGE_KEYS, _PACKED_BYTES = 64, 9
 _PACKING_ATTEMPTS = 3
+# A sieve has a 64-bit word for every few keys. Fuller than this, it would let most rows through.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD, _WORD_BYTES = 4, 32, 24
 
 
 class Traffic:
@@ -125,6 +127,40 @@ def lookup(
     return _join(rows, entries, keys, how, match_nulls).drop("_salt")
 
 
+def strike(
+    rows: DataFrame, table: Snapshot, keys: Sequence[str], traffic: Traffic | None = None
+) -> DataFrame:
+    """An anti join for a table that matches few of the stored ``rows``, which are read twice.
+
+    If the table is too large to broadcast, only the rows that ``sift`` suspects are shuffled.
+    """
+    suspects, clear = sift(rows, table, keys)
+    kept = lookup(suspects, table, keys, "left_anti", traffic=traffic)
+    return kept if clear is None else clear.union(kept)
+
+
+def sift(
+    rows: DataFrame, table: Snapshot, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose keys may be in ``table``, and those that a Bloom filter of it rules out.
+
+    The keys must have the same types on both sides. Nothing is ruled out, and ``None`` returned in
+    its place, if the table itself can be broadcast or if not even the filter can.
+    """
+    room = broadcast_limit(rows.sparkSession) // _WORD_BYTES
+    words = min(table.count // _KEYS_PER_WORD + 1, room)
+    if fits_broadcast(table) or table.count >= words * _MOST_KEYS_PER_WORD:
+        return rows, None
+    hashed, word = _key_hash(keys), F.pmod("_hash", F.lit(words))
+    bits = "shiftleft(1L, int(_hash >>> 58)) | shiftleft(1L, int((_hash >>> 52) & 63))"
+    probe = {"_word": word, "_bits": F.expr(bits)}
+    listed, probed = (s.withColumn("_hash", hashed).withColumns(probe) for s in (table.rows, rows))
+    sieve = checkpoint(listed.groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    probed = probed.join(F.broadcast(sieve), "_word", "left")
+    passes = F.expr("(_set & _bits) <=> _bits")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def with_packed_count(
     rows: DataFrame, counts: Snapshot, keys: Sequence[str], name: str
 ) -> DataFrame | None:

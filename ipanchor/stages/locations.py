@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ipanchor.functions.coordinates import POSITION, cleaned_position, is_placed, on_earth
 from ipanchor.keys import COUNTRY, IP, IP_NAME, IP_NETWORK, NAME, NETWORK, finest_first
-from ipanchor.operators.joins import Traffic, lookup, per_key, stored_lookup
+from ipanchor.operators.joins import Traffic, lookup, per_key, sift, stored_lookup
 from ipanchor.operators.proximity import join_within
 from ipanchor.operators.snapshots import Snapshot, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
@@ -48,7 +48,9 @@ def locate_ips(
     gateways, addresses = split(activity, f"ssids > {settings.max_names}")
     reported = sightings.select(*IP_NAME, *POSITION).withColumns(cleaned_position())
     # Few addresses have many names, so it is cheaper to strike those than to pick all the others.
-    reported = stored_lookup(reported, gateways, IP, "left_anti", traffic)
+    suspects, clear = sift(reported, gateways, IP)
+    reported = stored_lookup(suspects, gateways, IP, "left_anti", traffic)
+    reported = reported if clear is None else clear.union(reported)
 
     sites = snapshot(_with_network_totals(_sites(anchors)))
     names = sites.view(_name_summaries(sites.rows), copies=4)
@@ -174,7 +176,8 @@ def _matches_nearby(
 def _blind_observations(reported: DataFrame, sites: Snapshot, traffic: Traffic) -> DataFrame:
     """The observations that can lack a distance: unplaced, or of a name with a blank anchor."""
     blanked = snapshot(sites.rows.where("blank > 0").select(*NAME).distinct())
-    placed = lookup(reported.where(is_placed()), blanked, NAME, "left_semi", traffic=traffic)
+    suspects, _ = sift(reported.where(is_placed()), blanked, NAME)
+    placed = lookup(suspects, blanked, NAME, "left_semi", traffic=traffic)
     return reported.where(~is_placed()).unionByName(placed).distinct()
 
 

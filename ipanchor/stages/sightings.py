@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ipanchor.functions.coordinates import POSITION, rounded
 from ipanchor.functions.names import UNKNOWN_SSID, contains_any, has_text
 from ipanchor.keys import COUNTRY, IP, IP_NAME, NAME
-from ipanchor.operators.joins import Traffic, fits_broadcast, lookup, per_key, with_packed_count
+from ipanchor.operators.joins import (
+    Traffic,
+    fits_broadcast,
+    lookup,
+    per_key,
+    strike,
+    with_packed_count,
+)
 from ipanchor.operators.ranking import count_histogram
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import COUNTRIES, DEFAULTS, Settings
@@ -111,7 +118,7 @@ def drop_datacenters_and_names(
     """Stage 3: drop data-centre addresses and blocked names. Later stages no longer need names."""
     allowed = sightings.where(~contains_any("ssid", settings.blocked_words))
     unnamed = allowed.select(*[column for column in RAW_COLUMNS if column != "ssid"])
-    return lookup(unnamed, datacenter_ips(datacenters), ["ip"], "left_anti", traffic=traffic)
+    return strike(unnamed, snapshot(datacenter_ips(datacenters)), ["ip"], traffic=traffic)
 
 
 def require_locations(

@@ -63,3 +63,29 @@ def test_outlier_ranks_reach_the_sightings_without_moving_them(spark, feed, exac
         found = sightings.drop_outliers(feed, Settings(exact_counts=exact))
         assert "hashpartitioning" not in plan_of(found) and 900 < len(expected) <= 1000
         assert_same_rows(found, list(map(tuple, expected)))
+
+
+@pytest.fixture
+def joined_rows(spark, monkeypatch):
+    """The number of rows that enter each ``lookup``, while little can be broadcast."""
+    counts, join = [], joins._join
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "_join", counting)
+    with configured(spark, LITTLE_ROOM):
+        yield counts
+
+
+@pytest.fixture
+def listed(spark):
+    """Ten addresses of the feed, with two sightings each, among many others."""
+    return spark.createDataFrame(zip([None, *map(address, range(390, 900))]), "ip string")
+
+
+def test_a_long_list_of_data_centres_moves_only_suspected_sightings(feed, listed, joined_rows):
+    kept = sightings.drop_datacenters_and_names(feed, listed.toDF("ip_string"))
+    assert kept.count() == feed.where("ssid IS NOT NULL").count() - 20
+    assert 20 <= max(joined_rows) < 100
