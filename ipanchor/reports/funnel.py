@@ -17,7 +17,7 @@ from ipanchor.functions.coordinates import (
 )
 from ipanchor.keys import COUNTRY, IP, IP_NETWORK
 from ipanchor.operators.clustering import cluster_positions
-from ipanchor.operators.joins import lookup
+from ipanchor.operators.joins import lookup, sift
 from ipanchor.operators.snapshots import columnar_checkpoint, snapshot
 from ipanchor.operators.zeros import with_zeros
 from ipanchor.plans.stages import NARROWING_STAGES, STAGES, StageTables
@@ -69,8 +69,9 @@ def watchlist_overlap(
 ) -> DataFrame:
     """How many addresses of a list each country's stages hold, next to the size of the list."""
     watched = snapshot(watched_ips.select("ip").distinct())
+    suspects, _ = sift(stack_stages(stages, STAGES, IP), watched, ["ip"])
     counts = (
-        lookup(stack_stages(stages, STAGES, IP), watched, ["ip"], "left_semi")
+        lookup(suspects, watched, ["ip"], "left_semi")
         .groupBy(*_COUNTRY_STEP)
         .agg(F.count_distinct("ip").alias("matched_ips"))
     )

@@ -8,6 +8,8 @@ from ipanchor import session
 from ipanchor.operators import joins
 from ipanchor.operators.snapshots import snapshot
 from ipanchor.plans.job import StageStore, store_stages
+from ipanchor.plans.stages import STAGES
+from ipanchor.reports.funnel import watchlist_overlap
 from ipanchor.settings import Settings
 from ipanchor.sources.tables import Sources
 from ipanchor.stages import sightings
@@ -89,3 +91,9 @@ def test_a_long_list_of_data_centres_moves_only_suspected_sightings(feed, listed
     kept = sightings.drop_datacenters_and_names(feed, listed.toDF("ip_string"))
     assert kept.count() == feed.where("ssid IS NOT NULL").count() - 20
     assert 20 <= max(joined_rows) < 100
+
+
+def test_a_long_watchlist_moves_only_suspected_rows_of_the_stages(feed, listed, joined_rows):
+    found = watchlist_overlap(dict.fromkeys(STAGES, feed), listed, ["LBN"])
+    assert_same_rows(found.select("list_ips", "matched_ips"), [(511, 10)] * len(STAGES))
+    assert max(joined_rows) < 100 * len(STAGES)
