@@ -17,7 +17,7 @@ from ipanchor.functions.geodesy import WGS84, geodesic
 from ipanchor.functions.names import name_in_id
 from ipanchor.keys import ACCESS_POINT, IP, IP_NAME, IP_NETWORK, finest_first
 from ipanchor.operators.clustering import SMALL_GROUP, cluster_on_grid, cluster_small_groups
-from ipanchor.operators.joins import Traffic, lookup, per_key
+from ipanchor.operators.joins import Traffic, fits_broadcast, lookup, per_key, sift
 from ipanchor.operators.ranking import top_rows
 from ipanchor.operators.snapshots import Snapshot, checkpoint, snapshot, split
 from ipanchor.settings import DEFAULTS, Settings
@@ -90,7 +90,9 @@ def keep_colocated_networks(
         .select(*IP, F.explode("networks").alias("network_id"))
     )
     bounded = places.view(home_networks, copies=settings.max_networks)
-    return lookup(attached.where(on_earth()), bounded, IP_NETWORK, "left_semi", traffic=traffic)
+    homes = bounded if fits_broadcast(bounded) else snapshot(home_networks)
+    suspects, _ = sift(attached.where(on_earth()), homes, IP_NETWORK)
+    return lookup(suspects, homes, IP_NETWORK, "left_semi", traffic=traffic)
 
 
 def profile_networks(colocated: DataFrame) -> DataFrame:

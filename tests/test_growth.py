@@ -12,7 +12,7 @@ from ipanchor.plans.stages import STAGES
 from ipanchor.reports.funnel import watchlist_overlap
 from ipanchor.settings import Settings
 from ipanchor.sources.tables import Sources
-from ipanchor.stages import sightings
+from ipanchor.stages import networks, sightings
 from tests.building import configured, plan_of, sighting, stage_rows, write_tables
 from tests.comparing import assert_same_rows
 
@@ -39,8 +39,8 @@ def test_a_stored_run_takes_more_tasks_for_a_larger_feed(spark, tmp_path, monkey
 
 @pytest.fixture
 def feed(spark):
-    rows = [sighting(0, (n / 99, 1.0), ip=address(n % 400), ssid=f"n{n % 301}") for n in range(1000)]
-    rows += [sighting(0, (n / 99, 1.0), ip=None, ssid=f"n{n}" if n else None) for n in range(8)]
+    rows = [sighting(latitude=n / 99, ip=address(n % 400), ssid=f"n{n % 301}") for n in range(1000)]
+    rows += [sighting(latitude=n / 99, ip=None, ssid=f"n{n}" if n else None) for n in range(8)]
     return stage_rows(spark, rows)
 
 
@@ -97,3 +97,11 @@ def test_a_long_watchlist_moves_only_suspected_rows_of_the_stages(feed, listed,
     found = watchlist_overlap(dict.fromkeys(STAGES, feed), listed, ["LBN"])
     assert_same_rows(found.select("list_ips", "matched_ips"), [(511, 10)] * len(STAGES))
     assert max(joined_rows) < 100 * len(STAGES)
+
+
+def test_rows_of_a_gateway_are_not_moved_to_meet_the_home_networks(spark, joined_rows):
+    rows = [sighting(ip=address(n)) for n in range(200)]
+    rows += [sighting(n, network_id=f"net{n % 100}") for n in range(1000)]
+    kept = networks.keep_colocated_networks(stage_rows(spark, rows))
+    assert_same_rows(kept.select("ip"), [(address(n),) for n in range(200)])
+    assert max(joined_rows) < 300
